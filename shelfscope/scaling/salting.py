@@ -1,0 +1,17 @@
+"""A join that spreads hot keys by itself, for plans that adaptive execution cannot split."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], ways: int = 16) -> DataFrame:
+    """Left-join ``lookup`` on ``key``, sending the rows of one key to up to ``ways`` tasks.
+
+    The salt is a hash of the ``spread_by`` columns, so a retried task sends each row the same way.
+    """
+    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {int(ways)}) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {int(ways) - 1})) AS _salt")
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
