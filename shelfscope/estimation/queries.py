@@ -1,4 +1,4 @@
-"""The estimates, run over a whole panel folder."""
+"""The estimates, run over a whole panel."""
 
 from __future__ import annotations
 
@@ -8,50 +8,50 @@ from shelfscope.estimation import clipping, price_levels, raking, sampling, sket
 from shelfscope.functions.columns import as_doubles
 from shelfscope.operators.facts import expanded_records, store_item_prices
 from shelfscope.sinks.reports import write_table
-from shelfscope.sources.panel import Panel
+from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.vocabulary import IS_MONTHLY
 from shelfscope.workspace import work_folder
 
 
-def clipped_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+def clipped_benchmarks(spark: SparkSession, data: str | Panel) -> DataFrame:
     """A benchmark price per item, after removing outliers until none is left."""
-    return as_doubles(clipping.clipped_benchmarks(store_item_prices(Panel(spark, folder))))
+    return as_doubles(clipping.clipped_benchmarks(store_item_prices(open_panel(spark, data))))
 
 
-def rake_store_weights(spark: SparkSession, folder: str) -> DataFrame:
+def rake_store_weights(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Store weights adjusted so that each channel and area is fully represented in every period."""
-    return raking.rake_store_weights(Panel(spark, folder))
+    return raking.rake_store_weights(open_panel(spark, data))
 
 
-def store_price_levels(spark: SparkSession, folder: str) -> DataFrame:
+def store_price_levels(spark: SparkSession, data: str | Panel) -> DataFrame:
     """How dear each store is by its monthly prices, allowing for the items that it carries."""
-    return price_levels.store_price_levels(store_item_prices(Panel(spark, folder)).where(IS_MONTHLY))
+    return price_levels.store_price_levels(store_item_prices(open_panel(spark, data)).where(IS_MONTHLY))
 
 
-def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Each item's usual price band over the whole panel history."""
-    return sketches.price_bands(Panel(spark, folder).observations)
+    return sketches.price_bands(open_panel(spark, data).observations)
 
 
-def approx_panel_coverage(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def approx_panel_coverage(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """How many stores and listings back each category, answered from summaries that are stored first."""
-    panel, path = Panel(spark, folder), f"{destination or work_folder(spark, 'coverage')}/summaries"
+    panel, path = open_panel(spark, data), f"{destination or work_folder(spark, 'coverage')}/summaries"
     summaries = sketches.coverage_summaries(panel.observations, panel.products)
     write_table(summaries, path)
     return sketches.coverage_estimates(spark.read.schema(summaries.schema).parquet(path))
 
 
-def approx_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_items(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The items with so many records that selecting them makes a report very large."""
-    return sketches.frequent_items(Panel(spark, folder).observations)
+    return sketches.frequent_items(open_panel(spark, data).observations)
 
 
-def expanded_value_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def expanded_value_intervals(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The sampling error of each category's monthly expanded value, from resampling stores."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return sampling.expanded_value_intervals(expanded_records(panel).where(IS_MONTHLY), panel.products)
 
 
-def review_sample(spark: SparkSession, folder: str) -> DataFrame:
+def review_sample(spark: SparkSession, data: str | Panel) -> DataFrame:
     """A repeatable random sample of twenty prices from every channel and period."""
-    return as_doubles(sampling.review_sample(store_item_prices(Panel(spark, folder))))
+    return as_doubles(sampling.review_sample(store_item_prices(open_panel(spark, data))))

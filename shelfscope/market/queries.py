@@ -1,4 +1,4 @@
-"""The market measures, run over a whole panel folder."""
+"""The market measures, run over a whole panel."""
 
 from __future__ import annotations
 
@@ -7,50 +7,50 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.functions.columns import as_doubles
 from shelfscope.market import availability, totals, trends
 from shelfscope.operators.facts import expanded_records, store_item_prices
-from shelfscope.sources.panel import Panel
+from shelfscope.sources.panel import Panel, open_panel
 
 
-def market_totals(spark: SparkSession, folder: str) -> DataFrame:
+def market_totals(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Expanded sales and value for every market, category and period."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return totals.market_totals(expanded_records(panel), panel.products, panel.store_markets, panel.markets)
 
 
-def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def category_rollup(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Expanded sales and value per channel and period by module, by supergroup and overall."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return totals.category_rollup(expanded_records(panel), panel.products)
 
 
-def tag_totals(spark: SparkSession, folder: str) -> DataFrame:
+def tag_totals(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Monthly expanded sales and value under every hierarchy node, named by its tag."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return totals.tag_totals(expanded_records(panel), panel.hierarchy_nodes)
 
 
-def brand_shares(spark: SparkSession, folder: str) -> DataFrame:
+def brand_shares(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Brands ranked by their share of expanded value within each category and period."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return totals.brand_shares(expanded_records(panel), panel.products)
 
 
-def item_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def item_distribution(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The share of stores, and of store turnover, in which each item sells."""
-    return availability.item_distribution(Panel(spark, folder))
+    return availability.item_distribution(open_panel(spark, data))
 
 
-def out_of_stock_rates(spark: SparkSession, folder: str) -> DataFrame:
+def out_of_stock_rates(spark: SparkSession, data: str | Panel) -> DataFrame:
     """How often each item is out of stock, and how long its stock would last."""
-    return as_doubles(availability.out_of_stock_rates(Panel(spark, folder)))
+    return as_doubles(availability.out_of_stock_rates(open_panel(spark, data)))
 
 
-def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
+def chained_price_index(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Each category's price level over time, comparing only the same item in the same store."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return trends.chained_price_index(store_item_prices(panel), panel.periods, panel.products)
 
 
-def value_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def value_change_breakdown(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Each category's change in value, split into price, volume, gained and lost listings."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return as_doubles(trends.value_change_breakdown(store_item_prices(panel), panel.periods, panel.products))

@@ -1,4 +1,4 @@
-"""The models, fitted to and applied over a whole panel folder."""
+"""The models, fitted to and applied over a whole panel."""
 
 from __future__ import annotations
 
@@ -8,51 +8,51 @@ from shelfscope import standard
 from shelfscope.functions.columns import as_doubles
 from shelfscope.models import anomalies, benchmarks, demand, descriptions, edits, matching, segments
 from shelfscope.operators.facts import store_item_prices
-from shelfscope.sources.panel import Panel
+from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.vocabulary import IS_MONTHLY, IS_WEEKLY
 
 
-def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, data: str | Panel) -> DataFrame:
     """How strongly each item's weekly sales respond to its price."""
-    return demand.price_elasticity(store_item_prices(Panel(spark, folder)).where(IS_WEEKLY))
+    return demand.price_elasticity(store_item_prices(open_panel(spark, data)).where(IS_WEEKLY))
 
 
-def forecast_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_store_sales(spark: SparkSession, data: str | Panel) -> DataFrame:
     """A store's expected weekly sales of an item at its reported price, to check deliveries against."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     weekly = store_item_prices(panel).where(IS_WEEKLY)
     return as_doubles(demand.forecast_store_sales(weekly, panel.products, standard.LAST_HISTORY_WEEK))
 
 
-def estimate_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+def estimate_benchmarks(spark: SparkSession, data: str | Panel) -> DataFrame:
     """A price for every item from its category, brand and pack, learned from other items' benchmarks."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return as_doubles(benchmarks.estimate_benchmarks(panel.products, panel.price_benchmarks))
 
 
-def predict_edited_rows(spark: SparkSession, folder: str) -> DataFrame:
+def predict_edited_rows(spark: SparkSession, data: str | Panel) -> DataFrame:
     """How likely each new record is to need a manual edit."""
-    return edits.predict_edited_rows(Panel(spark, folder), standard.EDIT_HISTORY_END)
+    return edits.predict_edited_rows(open_panel(spark, data), standard.EDIT_HISTORY_END)
 
 
-def classify_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+def classify_descriptions(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The category that each retailer description suggests, for routing uncoded records to a coder."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return descriptions.classify_descriptions(panel.observations, panel.products, panel.code_texts)
 
 
-def match_descriptions_to_items(spark: SparkSession, folder: str) -> DataFrame:
+def match_descriptions_to_items(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The catalogue item that each retailer description most likely means."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return matching.match_descriptions_to_items(panel.observations, panel.products, panel.code_texts)
 
 
-def store_segments(spark: SparkSession, folder: str) -> DataFrame:
+def store_segments(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Up to five groups of stores with a similar mix of monthly sales."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return as_doubles(segments.store_segments(store_item_prices(panel).where(IS_MONTHLY), panel.products))
 
 
-def price_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def price_anomaly_scores(spark: SparkSession, data: str | Panel) -> DataFrame:
     """How unusual each record is in price, sales, factor and history together, with a draft comment."""
-    return anomalies.price_anomaly_scores(Panel(spark, folder))
+    return anomalies.price_anomaly_scores(open_panel(spark, data))

@@ -1,4 +1,4 @@
-"""Each report step on its own, run over a whole panel folder."""
+"""Each report step on its own, run over a whole panel."""
 
 from __future__ import annotations
 
@@ -18,58 +18,58 @@ from shelfscope.operators import (
     selection,
     stores,
 )
-from shelfscope.sources.panel import Panel
+from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, OBSERVATION, REPORT_ATTRIBUTES, STORE_PERIOD
 
 
-def decode_tags(spark: SparkSession, folder: str) -> DataFrame:
+def decode_tags(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The 21-digit node id of every tag in every request."""
-    decoded = selection.decode_tags(Panel(spark, folder).report_requests)
+    decoded = selection.decode_tags(open_panel(spark, data).report_requests)
     return decoded.select("request_id", "tag_position", "tag", "node_id")
 
 
-def resolve_tags(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_tags(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Every item under each requested tag in each requested hierarchy."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return selection.resolve_tags(panel.report_requests, panel.hierarchy_nodes)
 
 
-def select_items(spark: SparkSession, folder: str) -> DataFrame:
+def select_items(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The selection of every request that names its items by key."""
-    return selection.select_items(Panel(spark, folder).report_requests)
+    return selection.select_items(open_panel(spark, data).report_requests)
 
 
-def collect_tags(spark: SparkSession, folder: str) -> DataFrame:
+def collect_tags(spark: SparkSession, data: str | Panel) -> DataFrame:
     """For each request and selected item, all the tags that selected it."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     selected = selection.request_selections(panel.report_requests, panel.hierarchy_nodes)
     return selection.collect_tags(selected, "request_id")
 
 
-def trailing_periods(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_periods(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The weeks or months that each runnable request covers."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return calendar.trailing_periods(requests.runnable_requests(panel.report_requests), panel.periods)
 
 
-def pivot_attributes(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_attributes(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Each reportable item with its category path and five attribute columns."""
-    return items.pivot_attributes(Panel(spark, folder).products)
+    return items.pivot_attributes(open_panel(spark, data).products)
 
 
-def benchmark_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_ranges(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Each item's benchmark per store group, with its lowest and highest over all groups."""
-    return as_doubles(benchmarks.benchmark_ranges(benchmarks.item_benchmarks(Panel(spark, folder).price_benchmarks)))
+    return as_doubles(benchmarks.benchmark_ranges(benchmarks.item_benchmarks(open_panel(spark, data).price_benchmarks)))
 
 
-def list_factors(spark: SparkSession, folder: str) -> DataFrame:
+def list_factors(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The conversion factors registered for each item."""
-    return items.list_factors(Panel(spark, folder).cross_codes)
+    return items.list_factors(open_panel(spark, data).cross_codes)
 
 
-def extract_observations(spark: SparkSession, folder: str) -> DataFrame:
+def extract_observations(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The scan and audit records of all requested items in the standing channels, with their store."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     requested = selection.request_selections(panel.report_requests, panel.hierarchy_nodes)
     rows = observations.extract_observations(
         panel.observations, panel.stores, panel.periods, requested, standard.CHANNELS
@@ -79,41 +79,41 @@ def extract_observations(spark: SparkSession, folder: str) -> DataFrame:
     return as_doubles(rows.select(*OBSERVATION, "record_type", *slots, *store))
 
 
-def attach_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+def attach_descriptions(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Every observation with the retailer's description and the suffix valid in its period."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     described = observations.attach_descriptions(panel.observations, panel.code_texts)
     return described.select(*OBSERVATION, "code_group", "signature", "description", "description_suffix")
 
 
-def derive_measures(spark: SparkSession, folder: str) -> DataFrame:
+def derive_measures(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The prices, sales, value, stock and purchases of every scan and audit record."""
-    measured = measures.derive_measures(Panel(spark, folder).observations)
+    measured = measures.derive_measures(open_panel(spark, data).observations)
     return as_doubles(measured.select(*OBSERVATION, "record_type", *measures.MEASURES))
 
 
-def summarize_markets(spark: SparkSession, folder: str) -> DataFrame:
+def summarize_markets(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The labelled markets of each store in each period."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return stores.summarize_markets(panel.store_markets, panel.markets)
 
 
-def summarize_samples(spark: SparkSession, folder: str) -> DataFrame:
+def summarize_samples(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The markets, samples and expansion weight of each store in each period."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     market_summary = stores.summarize_markets(panel.store_markets, panel.markets)
     return as_doubles(stores.summarize_samples(market_summary, panel.store_samples))
 
 
-def store_market_history(spark: SparkSession, folder: str) -> DataFrame:
+def store_market_history(spark: SparkSession, data: str | Panel) -> DataFrame:
     """When each store entered and left each market."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return stores.market_history(panel.store_markets, panel.periods)
 
 
-def enrich_observations(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_observations(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The whole panel with period, market, sample, product, factor and benchmark details."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     records = stores.with_store(panel.observations.where(IS_SCAN_OR_AUDIT), panel.stores)
     enriched = enrichment.enrich_observations(records, enrichment.prepare_lookups(panel))
     store = ["period_label", "store_group", "markets", "samples", "sample_weight"]
@@ -121,15 +121,15 @@ def enrich_observations(spark: SparkSession, folder: str) -> DataFrame:
     return as_doubles(enriched.select(*OBSERVATION, *store, *items.ITEM_DETAILS, *REPORT_ATTRIBUTES, *expected))
 
 
-def expand_measures(spark: SparkSession, folder: str) -> DataFrame:
+def expand_measures(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Each record's sales and value, scaled by its store's weight to the whole trade."""
-    expanded = facts.expanded_records(Panel(spark, folder))
+    expanded = facts.expanded_records(open_panel(spark, data))
     return as_doubles(
         expanded.select(*OBSERVATION, "fact_sales", "value", "weight", "expanded_sales", "expanded_value")
     )
 
 
-def store_item_prices(spark: SparkSession, folder: str) -> DataFrame:
+def store_item_prices(spark: SparkSession, data: str | Panel) -> DataFrame:
     """One price per store, item and period, over all of the item's codes and pack sizes."""
-    prices = facts.store_item_prices(Panel(spark, folder))
+    prices = facts.store_item_prices(open_panel(spark, data))
     return as_doubles(prices.select(*STORE_PERIOD, "item_id", "records", "fact_sales", "value", "price"))

@@ -1,4 +1,4 @@
-"""The standing reports and upkeep jobs, run over a whole panel folder.
+"""The standing reports and upkeep jobs, run over a whole panel.
 
 Each stores its output at ``destination``, or in a new work folder if none is given.
 """
@@ -14,55 +14,55 @@ from shelfscope.plans import batch_reports, benchmark_refresh
 from shelfscope.plans.redeliveries import CurrentObservations
 from shelfscope.plans.report import STANDARD_MONTHLY, STANDARD_WEEKLY, run_item_report, run_tag_report
 from shelfscope.sinks.reports import ReportFolder
-from shelfscope.sources.panel import Panel
+from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.workspace import work_folder
 
 
-def report_tags_weekly(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def report_tags_weekly(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The price report on the standing tags over the last twelve weeks."""
     report = ReportFolder(spark, destination or work_folder(spark, "report"))
-    run_tag_report(Panel(spark, folder), STANDARD_WEEKLY, standard.TAGS, standard.HIERARCHY_IDS, report)
+    run_tag_report(open_panel(spark, data), STANDARD_WEEKLY, standard.TAGS, standard.HIERARCHY_IDS, report)
     return report.read("data")
 
 
-def report_tags_monthly(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def report_tags_monthly(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The price report on the standing tags over the last six months."""
     report = ReportFolder(spark, destination or work_folder(spark, "report"))
-    run_tag_report(Panel(spark, folder), STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
+    run_tag_report(open_panel(spark, data), STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
     return report.read("data")
 
 
-def report_items_weekly(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def report_items_weekly(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The price report on every item requested by key, over the last twelve weeks."""
-    panel, report = Panel(spark, folder), ReportFolder(spark, destination or work_folder(spark, "report"))
+    panel, report = open_panel(spark, data), ReportFolder(spark, destination or work_folder(spark, "report"))
     run_item_report(panel, STANDARD_WEEKLY, select_items(panel.report_requests), report)
     return report.read("data")
 
 
-def report_items_monthly(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def report_items_monthly(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The price report on every item requested by key, over the last six months."""
-    panel, report = Panel(spark, folder), ReportFolder(spark, destination or work_folder(spark, "report"))
+    panel, report = open_panel(spark, data), ReportFolder(spark, destination or work_folder(spark, "report"))
     run_item_report(panel, STANDARD_MONTHLY, select_items(panel.report_requests), report)
     return report.read("data")
 
 
-def report_all_requests(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def report_all_requests(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """Every analyst's requested report, each with its own items, channels and periods."""
     destination = destination or work_folder(spark, "requested-reports")
-    batch_reports.run_requested_reports(Panel(spark, folder), destination)
+    batch_reports.run_requested_reports(open_panel(spark, data), destination)
     return batch_reports.read_requested_reports(spark, destination)
 
 
-def validate_requests(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def validate_requests(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """What is wrong with each request; those that cannot run are stored for their authors."""
     quarantine = f"{destination or work_folder(spark, 'requests')}/quarantine"
-    validated = batch_reports.screen_requests(Panel(spark, folder).report_requests, quarantine)
+    validated = batch_reports.screen_requests(open_panel(spark, data).report_requests, quarantine)
     return validated.select("request_id", "runnable", "problems")
 
 
-def write_report(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def write_report(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """Store the weekly tag report, replace it by the monthly one, and count data rows per selected item."""
-    panel, destination = Panel(spark, folder), destination or work_folder(spark, "report")
+    panel, destination = open_panel(spark, data), destination or work_folder(spark, "report")
     run_tag_report(panel, STANDARD_WEEKLY, standard.TAGS, standard.HIERARCHY_IDS, ReportFolder(spark, destination))
     report = ReportFolder(spark, destination, replace=True)
     run_tag_report(panel, STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
@@ -72,21 +72,21 @@ def write_report(spark: SparkSession, folder: str, destination: str | None = Non
     )
 
 
-def write_report_csv(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def write_report_csv(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The monthly tag report, exported as CSV for spreadsheets and read back."""
     report = ReportFolder(spark, destination or work_folder(spark, "report"), file_format="csv")
-    run_tag_report(Panel(spark, folder), STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
+    run_tag_report(open_panel(spark, data), STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
     return report.read("data")
 
 
-def merge_redeliveries(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def merge_redeliveries(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The current version of every record, after upserting all deliveries quarter by quarter."""
     stored = CurrentObservations(spark, destination or work_folder(spark, "current-observations"))
-    stored.backfill(Panel(spark, folder).observations)
+    stored.backfill(open_panel(spark, data).observations)
     return as_doubles(stored.current.read())
 
 
-def refresh_benchmarks(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def refresh_benchmarks(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The benchmark table after upserting prices recomputed from the panel."""
     destination = destination or work_folder(spark, "benchmarks")
-    return as_doubles(benchmark_refresh.refresh_benchmarks(Panel(spark, folder), destination))
+    return as_doubles(benchmark_refresh.refresh_benchmarks(open_panel(spark, data), destination))

@@ -1,4 +1,4 @@
-"""The price checks, run over a whole panel folder."""
+"""The price checks, run over a whole panel."""
 
 from __future__ import annotations
 
@@ -10,70 +10,70 @@ from shelfscope.operators.calendar import newest_period_ids
 from shelfscope.operators.facts import measured_records, store_item_prices, with_period_weight
 from shelfscope.operators.measures import expand_measures
 from shelfscope.pricing import deviations, history, imputation, peers
-from shelfscope.sources.panel import Panel
+from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.vocabulary import MONTHLY, OBSERVATION
 
 
-def benchmark_deviations(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_deviations(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Observed prices that are off by more than half of their benchmark."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     found = deviations.benchmark_deviations(measured_records(panel), panel.price_benchmarks)
     comparison = ["fact_price", "mean_price", "price_ratio", "outside_range"]
     return as_doubles(found.select(*OBSERVATION, "record_type", "store_group", *comparison))
 
 
-def suggest_conversion_factors(spark: SparkSession, folder: str) -> DataFrame:
+def suggest_conversion_factors(spark: SparkSession, data: str | Panel) -> DataFrame:
     """For deviating scan prices, the registered conversion factor that would explain them."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     found = deviations.benchmark_deviations(measured_records(panel), panel.price_benchmarks)
     explained = deviations.suggest_conversion_factors(found, panel.cross_codes)
     comparison = ["conv_factor", "fact_price", "mean_price", "suggested_factor", "suggested_price"]
     return as_doubles(explained.select(*OBSERVATION, *comparison))
 
 
-def review_queue(spark: SparkSession, folder: str) -> DataFrame:
+def review_queue(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The ten suspect prices per category and period that distort expanded value the most."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     found = deviations.benchmark_deviations(measured_records(panel), panel.price_benchmarks)
     return as_doubles(deviations.review_queue(expand_measures(with_period_weight(found, panel)), panel.products))
 
 
-def peer_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def peer_price_outliers(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Stores whose price for an item is far from other stores' in the same period."""
-    return as_doubles(peers.peer_price_outliers(store_item_prices(Panel(spark, folder))))
+    return as_doubles(peers.peer_price_outliers(store_item_prices(open_panel(spark, data))))
 
 
-def retailer_price_index(spark: SparkSession, folder: str) -> DataFrame:
+def retailer_price_index(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Each retailer's prices relative to what other retailers charge for the same items."""
-    return as_doubles(peers.retailer_price_index(store_item_prices(Panel(spark, folder))))
+    return as_doubles(peers.retailer_price_index(store_item_prices(open_panel(spark, data))))
 
 
-def price_jumps(spark: SparkSession, folder: str) -> DataFrame:
+def price_jumps(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Sudden price changes within a store, telling spikes from lasting changes."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return as_doubles(history.price_jumps(store_item_prices(panel), panel.periods))
 
 
-def price_spells(spark: SparkSession, folder: str) -> DataFrame:
+def price_spells(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Prices unchanged for so long that they may have been copied forward."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return as_doubles(history.price_spells(store_item_prices(panel), panel.periods))
 
 
-def promotion_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def promotion_episodes(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Runs of weeks sold below the regular price, with their sales uplift."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return as_doubles(history.promotion_episodes(panel.observations, panel.periods))
 
 
-def price_grid(spark: SparkSession, folder: str) -> DataFrame:
+def price_grid(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The last six months of prices side by side for each store and item, next to the benchmark."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     months = newest_period_ids(panel.periods, MONTHLY, standard.LAST_MONTH, standard.MONTHS_BACK)
     prices = store_item_prices(panel.during(MONTHLY, months))
     return as_doubles(history.price_grid(prices, panel.price_benchmarks, months, standard.MONTHS_BACK))
 
 
-def impute_audit_prices(spark: SparkSession, folder: str) -> DataFrame:
+def impute_audit_prices(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Missing audit prices, filled from the store's history or from other stores."""
-    return as_doubles(imputation.impute_audit_prices(Panel(spark, folder).observations))
+    return as_doubles(imputation.impute_audit_prices(open_panel(spark, data).observations))

@@ -1,4 +1,4 @@
-"""The data quality checks, run over a whole panel folder."""
+"""The data quality checks, run over a whole panel."""
 
 from __future__ import annotations
 
@@ -8,78 +8,78 @@ from shelfscope import standard
 from shelfscope.functions.columns import as_doubles
 from shelfscope.operators.facts import measured_records, store_item_prices
 from shelfscope.quality import coding, coverage, deliveries, lookups
-from shelfscope.sources.panel import Panel
+from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.workspace import work_folder
 
 
-def report_row_funnel(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def report_row_funnel(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """How many observations reports leave out, by period and reason; the rows themselves are stored."""
     quarantine = f"{destination or work_folder(spark, 'left-out')}/quarantine"
-    return coverage.report_row_funnel(Panel(spark, folder), quarantine)
+    return coverage.report_row_funnel(open_panel(spark, data), quarantine)
 
 
-def benchmark_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_gaps(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Traded items that have no usable benchmark in a store group."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return as_doubles(coverage.benchmark_gaps(store_item_prices(panel), panel.price_benchmarks))
 
 
-def weight_fallbacks(spark: SparkSession, folder: str) -> DataFrame:
+def weight_fallbacks(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Where reports fall back to a store's default weight, why, and how much value that affects."""
-    return as_doubles(coverage.weight_fallbacks(Panel(spark, folder)))
+    return as_doubles(coverage.weight_fallbacks(open_panel(spark, data)))
 
 
-def store_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def store_quality_scorecard(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Each store's counts of uncoded, unpriced, edited and deviating records."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return deliveries.store_quality_scorecard(measured_records(panel), panel.price_benchmarks)
 
 
-def missing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def missing_deliveries(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Sampled stores that delivered nothing, or far less than usual, in a period."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return deliveries.missing_deliveries(panel.observations, panel.store_samples)
 
 
-def audit_stock_balance(spark: SparkSession, folder: str) -> DataFrame:
+def audit_stock_balance(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Audit records whose stock does not follow from the previous stock, purchases and sales."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return as_doubles(deliveries.audit_stock_balance(panel.observations, panel.periods))
 
 
-def weekly_monthly_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_monthly_reconciliation(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Stores and items whose weekly scan data does not add up to their monthly data."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return as_doubles(deliveries.weekly_monthly_reconciliation(panel.observations, panel.periods))
 
 
-def repeated_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_lookup_keys(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Repeated description and benchmark keys, which multiply report rows."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return lookups.repeated_lookup_keys(measured_records(panel), panel.code_texts, panel.price_benchmarks)
 
 
-def suffix_range_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def suffix_range_conflicts(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Description suffixes whose validity ranges overlap or can never match."""
-    return lookups.suffix_range_conflicts(Panel(spark, folder).code_texts)
+    return lookups.suffix_range_conflicts(open_panel(spark, data).code_texts)
 
 
-def hierarchy_differences(spark: SparkSession, folder: str) -> DataFrame:
+def hierarchy_differences(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Where the two standing hierarchies place the same item differently."""
-    return lookups.hierarchy_differences(Panel(spark, folder).hierarchy_nodes, *standard.HIERARCHY_IDS)
+    return lookups.hierarchy_differences(open_panel(spark, data).hierarchy_nodes, *standard.HIERARCHY_IDS)
 
 
-def code_reassignments(spark: SparkSession, folder: str) -> DataFrame:
+def code_reassignments(spark: SparkSession, data: str | Panel) -> DataFrame:
     """When a product code moved from one item to another, which breaks price histories."""
-    return coding.code_reassignments(Panel(spark, folder).observations)
+    return coding.code_reassignments(open_panel(spark, data).observations)
 
 
-def description_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+def description_mismatches(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Retailer descriptions that look nothing like the item they were matched to."""
-    panel = Panel(spark, folder)
+    panel = open_panel(spark, data)
     return coding.description_mismatches(panel.observations, panel.products, panel.code_texts)
 
 
-def linked_item_groups(spark: SparkSession, folder: str) -> DataFrame:
+def linked_item_groups(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Groups of items that have shared a product code, directly or through others."""
-    return coding.linked_item_groups(Panel(spark, folder).observations)
+    return coding.linked_item_groups(open_panel(spark, data).observations)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfscope.functions.columns import named
 from shelfscope.sources.panel import Panel
@@ -32,11 +32,7 @@ def count_rows_and_nulls(table_name: str, rows: DataFrame) -> DataFrame:
 
 def take_census(panel: Panel) -> DataFrame:
     """Check every table against its declared schema, then count its rows and nulls in one scan."""
+    checked = panel.checked()
     with ThreadPoolExecutor() as pool:
-        counts = pool.map(lambda name: count_rows_and_nulls(name, panel.checked_table(name)), SCHEMAS)
+        counts = pool.map(lambda name: count_rows_and_nulls(name, checked.table(name)), SCHEMAS)
         return reduce(DataFrame.unionByName, counts)
-
-
-def load_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all inputs under their declared schemas and account for every row and null."""
-    return take_census(Panel(spark, folder))

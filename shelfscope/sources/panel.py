@@ -39,6 +39,13 @@ class _Extract:
         return [self.condition(table, [period_id]) for period_id in self.period_ids]
 
 
+def _of_known_tables(sources: dict[str, Source]) -> dict[str, Source]:
+    unknown = sorted(set(sources) - set(SCHEMAS))
+    if unknown:
+        raise ValueError(f"unknown tables: {', '.join(unknown)}")
+    return sources
+
+
 def _table(name: str) -> property:
     return property(lambda panel: panel.table(name), doc=f"The ``{name}`` table.")
 
@@ -65,14 +72,12 @@ class Panel:
     report_requests = _table("report_requests")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **sources: Source) -> None:
-        unknown = sorted(set(sources) - set(SCHEMAS))
-        if unknown:
-            raise ValueError(f"unknown tables: {', '.join(unknown)}")
         allow_skew_splitting(spark)
         self.spark = spark
         in_folder = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} if folder else {}
-        self._sources: dict[str, Source] = {**in_folder, **sources}
+        self._sources: dict[str, Source] = {**in_folder, **_of_known_tables(sources)}
         self._extract: _Extract | None = None
+        self._checks_files = False
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -81,44 +86,51 @@ class Panel:
             self._tables[name] = self._read(name)
         return self._tables[name]
 
-    def checked_table(self, name: str) -> DataFrame:
-        """Like :meth:`table`, but first compare a Parquet source's own schema with the declared one.
+    def checked(self) -> Panel:
+        """The same panel, but comparing each Parquet source's own schema with the declared one.
 
-        Other sources are always compared. For Parquet it takes a look into the files, without
+        Other sources are always compared. For Parquet that takes a look into the files, without
         which a missing column would read as nulls.
         """
-        source = self._source(name)
-        if isinstance(source, str):
-            conform(name, self.spark.read.parquet(source))
-        return self.table(name)
+        checked = self._copy()
+        checked._checks_files = True
+        return checked
 
     def with_sources(self, **sources: Source) -> Panel:
         """The same panel with other sources for some tables."""
-        changed = Panel(self.spark, **{**self._sources, **sources})
-        changed._extract = self._extract
+        changed = self._copy()
+        changed._sources = {**self._sources, **_of_known_tables(sources)}
         return changed
 
     def during(self, periodicity: str, period_ids: Sequence[int]) -> Panel:
         """The panel cut down to some periods and to scan and audit records, at each source."""
         if periodicity not in PERIODICITIES:
             raise ValueError(f"periodicity must be one of {PERIODICITIES}, not {periodicity!r}")
-        narrowed = copy.copy(self)
+        narrowed = self._copy()
         narrowed._extract = _Extract(periodicity, tuple(sorted({int(period_id) for period_id in period_ids})))
-        narrowed._tables = {}
         return narrowed
 
-    def _source(self, name: str) -> Source:
-        if name not in self._sources:
-            raise ValueError(f"no source was given for table {name}")
-        return self._sources[name]
+    def _copy(self) -> Panel:
+        twin = copy.copy(self)
+        twin._tables = {}
+        return twin
 
     def _read(self, name: str) -> DataFrame:
-        source, schema = self._source(name), SCHEMAS[name]
+        if name not in self._sources:
+            raise ValueError(f"no source was given for table {name}")
+        source, schema = self._sources[name], SCHEMAS[name]
         extract = self._extract if name in PERIODIC_TABLES else None
         if isinstance(source, DataFrame):
             rows = conform(name, source)
         elif isinstance(source, DatabaseTable):
             rows = conform(name, source.fetch(self.spark, schema, extract.fetches(name) if extract else ["1 = 1"]))
+        elif self._checks_files:
+            rows = conform(name, self.spark.read.parquet(source))
         else:
             rows = self.spark.read.schema(schema).parquet(source)
         return rows.where(extract.condition(name, extract.period_ids)) if extract else rows
+
+
+def open_panel(spark: SparkSession, data: str | Panel) -> Panel:
+    """The panel in a folder of Parquet tables, or the given panel as it is."""
+    return data if isinstance(data, Panel) else Panel(spark, data)
