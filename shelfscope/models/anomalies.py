@@ -30,6 +30,9 @@ _GAPS = {
     "factor_gap": ("log_factor - usual_factor", "conversion factor is %.2f times this store''s usual"),
 }
 
+# A store may sell an item under several codes, each with its own pack size and level of sales.
+_HISTORY = [*SERIES, "pack"]
+
 # Variance added to every gap, so that one that hardly ever varies tolerates a few percent.
 _VARIANCE_FLOOR = 0.05**2
 
@@ -73,6 +76,7 @@ def _with_gaps(panel: Panel) -> DataFrame:
     records = in_listed_periods(measured_records(panel), panel.periods).where("item_id IS NOT NULL").selectExpr(
         *OBSERVATION,
         "conv_factor",
+        "coalesce(code, '') AS pack",
         "double(fact_price) AS fact_price",
         "double(fact_sales) AS fact_sales",
         f"IF({IS_SCAN} AND conv_factor > 0, conv_factor, 1.0) AS applied_factor",
@@ -80,7 +84,7 @@ def _with_gaps(panel: Panel) -> DataFrame:
     logs = records.selectExpr(
         "*", "ln(fact_price) AS log_price", "ln(fact_sales) AS log_sales", "ln(applied_factor) AS log_factor"
     )
-    usual = logs.groupBy(*SERIES).agg(
+    usual = logs.groupBy(*_HISTORY).agg(
         *named(**{f"usual_{name}": f"percentile_approx(log_{name}, 0.5, 100)" for name in ("price", "sales", "factor")})
     )
     usual = materialize(usual)
@@ -94,7 +98,7 @@ def _with_gaps(panel: Panel) -> DataFrame:
             "left",
         )
     )
-    return logs.join(usual.join(items, "item_id"), SERIES).selectExpr(
+    return logs.join(usual.join(items, "item_id"), _HISTORY).selectExpr(
         *OBSERVATION,
         "fact_price",
         "fact_sales",

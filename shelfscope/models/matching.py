@@ -107,7 +107,7 @@ def _weight_of(terms: str) -> str:
 
 
 def _with_keys(texts: DataFrame) -> DataFrame:
-    """One row per text and ``key``: its words less any one or two, and every run of its rarest words.
+    """One row per text and ``key``: each word, all words less any one or two, and each run of the rarest.
 
     A set of words is the exclusive-or of their hashes, so taking one out is a single operation.
     """
@@ -117,6 +117,7 @@ def _with_keys(texts: DataFrame) -> DataFrame:
     whole = "aggregate(hashes, 0L, (key, h) -> key ^ h)"
     keys = """
         concat(
+            hashes,
             transform(hashes, h -> whole ^ h),
             flatten(transform(hashes, (h, i) -> transform(slice(hashes, 1, i), g -> whole ^ h ^ g))),
             aggregate(hashes, array(0L), (runs, h) -> array_append(runs, element_at(runs, -1) ^ h)))"""

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from shelfscope import definitions
 from shelfscope.sources.schemas import SCHEMAS
 
 
@@ -21,6 +23,16 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def defined_table(folder: str, name: str) -> pa.Table:
+    """The result of a SQL definition over a panel folder."""
+    return connect(folder).sql(definitions.statement(name)).to_arrow_table()
+
+
+def defined_rows(folder: str, name: str) -> pd.DataFrame:
+    """:func:`defined_table` as a pandas frame."""
+    return defined_table(folder, name).to_pandas()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order; doubles agree to nine digits."""
     actual, expected = _canonical(actual), _canonical(expected)

@@ -51,3 +51,9 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A panel whose tables have no rows."""
     return write_panel(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def folder(request: pytest.FixtureRequest) -> str:
+    """The panel folder whose fixture a test names by indirect parametrisation."""
+    return request.getfixturevalue(request.param)

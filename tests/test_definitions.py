@@ -6,7 +6,7 @@ import pytest
 
 from shelfscope import definitions
 from shelfscope.analyses import ANALYSES
-from tests.comparison import assert_same_table, connect
+from tests.comparison import assert_same_table, defined_table
 
 DEFINED = [name for name in ANALYSES if name in definitions.sql_files()]
 
@@ -14,11 +14,10 @@ DEFINED = [name for name in ANALYSES if name in definitions.sql_files()]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("folder_fixture", ["sample_folder", "awkward_folder"])
+@pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"], indirect=True)
 @pytest.mark.parametrize("name", DEFINED)
-def test_analysis_matches_its_definition(spark, request, name, folder_fixture):
-    folder = request.getfixturevalue(folder_fixture)
-    expected = connect(folder).sql(definitions.statement(name)).to_arrow_table()
+def test_analysis_matches_its_definition(spark, name, folder):
+    expected = defined_table(folder, name)
     assert expected.num_rows > 0
     assert_same_table(ANALYSES[name](spark, folder).toArrow(), expected)
 
