@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfscope.functions.columns import named
+from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import materialize
 
 _CELL = ["period_id", "item_id"]
@@ -21,7 +22,7 @@ def store_price_levels(prices: DataFrame, iterations: int = 10) -> DataFrame:
     """
     logs = prices.selectExpr(*_CELL, *_STORE, "ln(price) AS log_price")
     shared = logs.groupBy(*_CELL).agg(*named(stores="count(*)")).where("stores > 1")
-    rows = materialize(logs.join(shared, _CELL, "left_semi"))
+    rows = materialize(look_up(logs, shared, _CELL, "left_semi"))
 
     store_effects = rows.groupBy(*_STORE).agg(*named(effect="0D", price_count="count(*)"))
     for _ in range(iterations):
@@ -38,7 +39,7 @@ def store_price_levels(prices: DataFrame, iterations: int = 10) -> DataFrame:
 def _refit(rows: DataFrame, key: Sequence[str], other_effects: DataFrame, other_key: Sequence[str]) -> DataFrame:
     """The effect of each ``key``: the mean of what the other effects leave unexplained."""
     return (
-        rows.join(other_effects, other_key)
+        look_up(rows, other_effects, other_key)
         .groupBy(*key)
         .agg(*named(effect="avg(log_price - effect)", price_count="count(*)"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfscope.functions.columns import all_present, named
 from shelfscope.operators.facts import with_period_weight
+from shelfscope.scaling.joins import look_up
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, PERIOD, STORE_PERIOD
 from shelfscope.workspace import materialize
@@ -37,6 +38,6 @@ def rake_store_weights(panel: Panel, iterations: int = 10) -> DataFrame:
         share = f"raked / sum(raked) OVER (PARTITION BY periodicity, period_id, {margin})"
         cells = cells.selectExpr("* EXCEPT (raked)", f"{share} * {margin}_target AS raked")
 
-    return stores.join(cells, _CELL).selectExpr(
+    return look_up(stores, cells, _CELL).selectExpr(
         *STORE_PERIOD, "double(weight) AS start_weight", "double(weight) / start * raked AS raked_weight"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import all_present, named
+from shelfscope.functions.columns import all_present, computed_once, named
 from shelfscope.operators.items import with_category
 from shelfscope.scaling.ranking import number_members, top_per_group
 from shelfscope.vocabulary import STORE_PERIOD
@@ -31,34 +31,29 @@ def expanded_value_intervals(
     ``expanded`` is of one periodicity. Every replicate draws as many stores as the period has, with
     replacement. Records are summed per store first, so only those totals are resampled.
     """
-    totals = materialize(
+    totals = (
         with_category(expanded.where(all_present("period_id", "expanded_value")), products, "module_id")
         .groupBy(*_MODULE_PERIOD, "store_id")
         .agg(*named(cents="sum(rint(expanded_value * 100))"))
+        .groupBy("period_id", "store_id")
+        .agg(*named(modules="collect_list(struct(module_id, cents))"))
     )
-    stores = number_members(totals.select("period_id", "store_id").distinct(), ["period_id"], "store_id")
-    resampled = (
-        totals.join(_draws(stores, replicates, seed), ["period_id", "store_id"])
-        .selectExpr(*_MODULE_PERIOD, "cents", "explode(drawn_in) AS replicate")
-        .groupBy(*_MODULE_PERIOD, "replicate")
-        .agg(*named(value="sum(cents) / 100"))
-        .groupBy(*_MODULE_PERIOD)
-        .agg(*named(sums="collect_list(value)"))
+    stores = materialize(number_members(materialize(totals), ["period_id"], "store_id"))
+    observed = (
+        stores.selectExpr("period_id", "member_count AS panel_stores", "inline(modules)")
+        .groupBy(*_MODULE_PERIOD, "panel_stores")
+        .agg(*named(expanded_value="sum(cents) / 100"))
     )
-    # A replicate that drew none of a module's stores has no row above; its sum is zero.
+    # A replicate that drew none of a module's stores has no sum of its own; it counts as zero.
     padded = f"concat(coalesce(sums, array()), array_repeat(0D, {replicates}))"
     squares = "aggregate(sums, 0D, (total, x) -> total + pow(x - mean, 2))"
     return (
-        totals.groupBy(*_MODULE_PERIOD)
-        .agg(*named(expanded_value="sum(cents) / 100"))
-        .join(totals.groupBy("period_id").agg(*named(panel_stores="count(DISTINCT store_id)")), "period_id")
-        .join(resampled, _MODULE_PERIOD, "left")
+        observed.join(_resampled_sums(stores, replicates, seed), _MODULE_PERIOD, "left")
         .withColumn("sums", F.expr(f"sort_array(slice({padded}, 1, {replicates}))"))
         .withColumn("mean", F.expr(f"aggregate(sums, 0D, (total, x) -> total + x) / {replicates}"))
+        .transform(computed_once, "mean")
         .selectExpr(
-            *_MODULE_PERIOD,
-            "panel_stores",
-            "expanded_value",
+            *observed.columns,
             f"sqrt({squares} / {replicates - 1}) AS standard_error",
             f"{_percentile('sums', replicates, 0.025)} AS low_value",
             f"{_percentile('sums', replicates, 0.975)} AS high_value",
@@ -66,18 +61,27 @@ def expanded_value_intervals(
     )
 
 
-def _draws(stores: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """Per numbered store, the replicates that it was ``drawn_in``, once for each time.
+def _resampled_sums(stores: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Per period and module, the ``sums`` of its replicates. Each store casts one draw per replicate.
 
-    Each store casts one draw per replicate, so a store is drawn about ``replicates`` times in all.
+    Rows multiply here, so the number of tasks is fixed; adaptive execution would size them by their input.
     """
+    tasks = int(stores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seat = ["period_id", "position"]
     drawn = f"pmod(xxhash64({int(seed)}L, period_id, position, replicate), member_count)"
+    draws = (
+        stores.repartition(tasks, *seat)
+        .selectExpr(*seat, "member_count", f"explode(sequence(1, {int(replicates)})) AS replicate")
+        .selectExpr("period_id", f"{drawn} AS position", "replicate")
+    )
     return (
-        stores.selectExpr("*", f"explode(sequence(1, {int(replicates)})) AS replicate")
-        .groupBy("period_id", *named(position=drawn))
-        .agg(*named(drawn_in="collect_list(replicate)"))
-        .join(stores, ["period_id", "position"])
-        .select("period_id", "store_id", "drawn_in")
+        draws.repartition(tasks, *seat)
+        .join(stores, seat)
+        .selectExpr("period_id", "replicate", "inline(modules)")
+        .groupBy(*_MODULE_PERIOD, "replicate")
+        .agg(*named(value="sum(cents) / 100"))
+        .groupBy(*_MODULE_PERIOD)
+        .agg(*named(sums="collect_list(value)"))
     )
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfscope.functions.columns import all_present, named
+from shelfscope.functions.columns import all_present, computed_once, named
 from shelfscope.operators.items import with_category
 from shelfscope.operators.measures import derive_measures
+from shelfscope.scaling.joins import look_up
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT
 
 # A theta sketch keeps the 2^13 smallest hashes: at most 64 KB, exact up to 8,192 distinct values and
@@ -17,7 +18,7 @@ _SKETCH_BITS = 13
 def price_bands(observations: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each item's 5th, 50th and 95th price percentile, off by at most 1/``accuracy`` of its rows."""
     return (
-        derive_measures(observations.where("item_id IS NOT NULL"))
+        computed_once(derive_measures(observations.where("item_id IS NOT NULL")), "fact_price")
         .where("fact_price > 0")
         .groupBy("periodicity", "item_id")
         .agg(
@@ -70,4 +71,4 @@ def frequent_items(observations: DataFrame, one_in: int = 200) -> DataFrame:
         .agg(*named(estimated_rows="count(*)"))
     )
     totals = counts.groupBy("periodicity").agg(*named(total_rows="sum(estimated_rows)"))
-    return counts.join(totals, "periodicity").where(f"{int(one_in)} * estimated_rows >= total_rows")
+    return look_up(counts, totals, "periodicity").where(f"{int(one_in)} * estimated_rows >= total_rows")

@@ -19,6 +19,15 @@ def all_present(*names: str) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in names)
 
 
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """Issue a column anew, so that the optimiser no longer sees where its values came from.
+
+    That keeps a costly formula from being copied into every later condition that uses the column.
+    Conditions on the other columns still move down to the scan.
+    """
+    return rows.withColumn(name, F.expr(f"explode(array({name}))"))
+
+
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Present decimal columns as doubles. Jobs calculate in decimals and convert once, at the end."""
     return rows.selectExpr(

@@ -1,4 +1,4 @@
-"""Text helpers. Arguments are column names or SQL expressions."""
+"""Text helpers. Arguments given as text are column names or SQL expressions."""
 
 from __future__ import annotations
 
@@ -16,9 +16,9 @@ def integer_in(text: str) -> Column:
     return F.expr(rf"IF({text} RLIKE r'\A *[+-]?[0-9]+ *\z', try_cast({text} AS BIGINT), NULL)")
 
 
-def plain_decimal(number: str) -> Column:
+def plain_decimal(number: Column) -> Column:
     """A decimal as text, without trailing fractional zeros or a bare point."""
-    return F.expr(rf"regexp_replace(string({number}), r'(\.[0-9]*[1-9])0+$|\.0+$', '$1')")
+    return F.regexp_replace(number.cast("string"), r"(\.[0-9]*[1-9])0+$|\.0+$", "$1")
 
 
 def trigrams(text: str) -> Column:

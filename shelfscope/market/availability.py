@@ -8,6 +8,7 @@ from shelfscope.functions.columns import all_present, named
 from shelfscope.operators.facts import store_item_prices, with_period_weight
 from shelfscope.operators.stores import with_store
 from shelfscope.operators.versions import current_versions
+from shelfscope.scaling.joins import look_up
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import IS_AUDIT, ITEM_PERIOD, PERIOD, STORE_PERIOD
 
@@ -26,10 +27,10 @@ def item_distribution(panel: Panel) -> DataFrame:
     )
     everywhere = active.groupBy(*PERIOD).agg(*named(all_weight="sum(weight)", all_trade="sum(trade)"))
     return (
-        prices.join(active, STORE_PERIOD)
+        look_up(prices, active, STORE_PERIOD)
         .groupBy(*ITEM_PERIOD)
         .agg(*named(store_count="count(*)", weight="sum(weight)", trade="sum(trade)"))
-        .join(everywhere, PERIOD)
+        .transform(look_up, everywhere, PERIOD)
         .selectExpr(
             *ITEM_PERIOD,
             "store_count",

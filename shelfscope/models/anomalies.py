@@ -17,6 +17,7 @@ from shelfscope.operators.benchmarks import typical_benchmarks
 from shelfscope.operators.calendar import in_listed_periods
 from shelfscope.operators.facts import measured_records
 from shelfscope.operators.items import registered_factors
+from shelfscope.scaling.joins import look_up
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import IS_SCAN, OBSERVATION, SERIES
 from shelfscope.workspace import materialize
@@ -92,18 +93,14 @@ def _with_gaps(panel: Panel) -> DataFrame:
         usual.groupBy("item_id")
         .agg(*named(peer_price="percentile_approx(usual_price, 0.5, 100)"))
         .join(typical_benchmarks(panel.price_benchmarks), "item_id", "left")
-        .join(
-            registered_factors(panel.cross_codes).groupBy("item_id").agg(*named(factors="collect_list(conv_factor)")),
-            "item_id",
-            "left",
-        )
+        .join(registered_factors(panel.cross_codes), "item_id", "left")
     )
-    return logs.join(usual.join(items, "item_id"), _HISTORY).selectExpr(
+    return look_up(logs, look_up(usual, items, "item_id"), _HISTORY).selectExpr(
         *OBSERVATION,
         "fact_price",
         "fact_sales",
         "double(conv_factor) AS conv_factor",
-        "applied_factor <> 1 AND array_contains(factors, applied_factor) IS NOT TRUE AS unregistered_factor",
+        "applied_factor <> 1 AND array_contains(registered, applied_factor) IS NOT TRUE AS unregistered_factor",
         *(f"coalesce({formula}, 0) AS {gap}" for gap, (formula, _) in _GAPS.items()),
     )
 

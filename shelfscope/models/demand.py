@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
+from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import materialize
 
 _LISTING = ["store_id", "item_id"]
@@ -57,7 +58,7 @@ def forecast_store_sales(weekly_prices: DataFrame, products: DataFrame, history_
     )
     return (
         weekly_prices.where(f"period_id > {int(history_to)}")
-        .join(listings.join(_offer_responses(listings, products), "item_id"), _LISTING)
+        .join(look_up(listings, _offer_responses(listings, products), "item_id"), _LISTING)
         .selectExpr(
             "period_id",
             *_LISTING,
@@ -78,7 +79,7 @@ def _offer_responses(listings: DataFrame, products: DataFrame) -> DataFrame:
     )
     modules = items.groupBy("module_id").agg(*named(prior=f"sum(covariation) / (sum(variation) + {_PRIOR_VARIATION})"))
     response = f"(covariation + {_PRIOR_VARIATION} * coalesce(prior, 0)) / (variation + {_PRIOR_VARIATION})"
-    return items.join(modules, "module_id", "left").selectExpr("item_id", f"{response} AS response")
+    return look_up(items, modules, "module_id", "left").selectExpr("item_id", f"{response} AS response")
 
 
 def _with_usual_price(weekly_prices: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from shelfscope.functions.columns import named
 from shelfscope.functions.text import skeleton_formula, words
 from shelfscope.operators.items import with_category
 from shelfscope.operators.observations import DESCRIPTION_KEY, descriptions_in
+from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import materialize
 
 # A description's clues: its words, their stems and skeletons, which link abbreviations to full
@@ -67,7 +68,7 @@ def classify_descriptions(observations: DataFrame, products: DataFrame, code_tex
     model = counts.join(counts.groupBy("clue").agg(*named(in_all="sum(in_module)")), "clue")
     share = "(in_module - int(known_module_id <=> module_id)) / (in_all - nvl2(known_module_id, 1, 0) + 0.5D)"
     predicted = (
-        clues.join(model, "clue")
+        look_up(clues, model, "clue")
         .selectExpr("text_id", "module_id", f"{share} AS share")
         .where("share > 0")
         .groupBy("text_id", "module_id")

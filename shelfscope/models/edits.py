@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.columns import named
 from shelfscope.operators.benchmarks import typical_benchmarks
 from shelfscope.operators.measures import derive_measures
+from shelfscope.scaling.joins import look_up
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import OBSERVATION
 from shelfscope.workspace import materialize
@@ -39,7 +40,7 @@ def predict_edited_rows(panel: Panel, cutoff: datetime, hashed_features: int = 2
     records = (
         derive_measures(panel.observations)
         .join(panel.stores, "store_id", "left")
-        .join(typical_benchmarks(panel.price_benchmarks), "item_id", "left")
+        .transform(look_up, typical_benchmarks(panel.price_benchmarks), "item_id", "left")
         .select(*OBSERVATION, "loaded_at", *named(edited="modified_flag <> 0", **_FEATURES))
     )
     is_new = F.col("loaded_at") >= F.lit(cutoff)

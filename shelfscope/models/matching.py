@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from shelfscope.functions.columns import named
 from shelfscope.functions.text import skeleton_formula, words
 from shelfscope.models.descriptions import coded_uses, label_descriptions
+from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import materialize
 
 _ITEM_TEXT = "coalesce(item_name, concat_ws(' ', module_name, item_attributes.attribute_value))"
@@ -39,14 +40,14 @@ def propose_items(texts: DataFrame, products: DataFrame) -> DataFrame:
     vocabulary = materialize(
         item_words.groupBy("word").agg(*named(weight=f"ln(1 + {products.count()} / count(*))"))
     )
-    items = materialize(_terms(item_words.join(vocabulary, "word").selectExpr("*", "word AS written"), "item_id"))
+    items = materialize(_terms(look_up(item_words, vocabulary, "word").selectExpr("*", "word AS written"), "item_id"))
     written = texts.selectExpr("text_id", "explode(words) AS written")
-    read = materialize(_terms(written.join(_readings(written, vocabulary), "written"), "text_id"))
+    read = materialize(_terms(look_up(written, _readings(written, vocabulary), "written"), "text_id"))
 
     best_per_key = (
         _with_keys(items).groupBy("key").agg(*named(item_id="min(struct(total_weight, item_id)).item_id"))
     )
-    candidates = _with_keys(read).join(best_per_key, "key").select("text_id", "item_id").distinct()
+    candidates = look_up(_with_keys(read), best_per_key, "key").select("text_id", "item_id").distinct()
     agrees = "said.word = meant.word OR (length(said.written) > 2 AND startswith(meant.word, said.written))"
     explained = _weight_of(f"filter(said_terms, said -> exists(terms, meant -> {agrees}))")
     mentioned = _weight_of(f"filter(terms, meant -> exists(said_terms, said -> {agrees}))")
@@ -54,7 +55,7 @@ def propose_items(texts: DataFrame, products: DataFrame) -> DataFrame:
     similarity = f"0.75 * ({explained} / said_weight) + 0.25 * ({mentioned} / total_weight)"
     return (
         candidates.join(read.toDF("text_id", "said_terms", "said_weight"), "text_id")
-        .join(items, "item_id")
+        .transform(look_up, items, "item_id")
         .selectExpr("text_id", "item_id", f"{similarity} AS similarity")
         .groupBy("text_id")
         .agg(*named(proposed_item_id="min(struct(-similarity, item_id)).item_id", similarity="max(similarity)"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
 from shelfscope.operators.items import with_category
+from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import materialize
 
 
@@ -25,7 +26,7 @@ def store_segments(prices: DataFrame, products: DataFrame, segments: int = 5, se
     assigned = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-4).fit(profiles).transform(profiles)
     centres = assigned.groupBy("prediction").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = "aggregate(zip_with(shares, centre, (a, b) -> pow(a - b, 2)), 0D, (total, x) -> total + x)"
-    return assigned.join(centres, "prediction").selectExpr(
+    return look_up(assigned, centres, "prediction").selectExpr(
         "store_id", "value", "prediction + 1 AS segment", f"sqrt({squares}) AS distance"
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
 from shelfscope.functions.text import integer_in
+from shelfscope.scaling.joins import look_up
 from shelfscope.vocabulary import ITEM_KEY_TYPE
 
 BENCHMARK_KEY = ["item_id", "store_group"]
@@ -35,7 +36,8 @@ def benchmark_ranges(benchmarks: DataFrame) -> DataFrame:
     ranges = benchmarks.groupBy("item_key").agg(
         *named(min_mean_price="min(mean_price)", max_mean_price="max(mean_price)")
     )
-    return benchmarks.join(ranges, "item_key").select(*BENCHMARK_KEY, "mean_price", "min_mean_price", "max_mean_price")
+    ranged = look_up(benchmarks, ranges, "item_key")
+    return ranged.select(*BENCHMARK_KEY, "mean_price", "min_mean_price", "max_mean_price")
 
 
 def highest_benchmarks(price_benchmarks: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from shelfscope.operators.calendar import in_listed_periods
 from shelfscope.operators.items import list_factors, pivot_attributes
 from shelfscope.operators.selection import of_selected_items
 from shelfscope.operators.stores import summarize_markets, summarize_samples
+from shelfscope.scaling.joins import look_up
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import REPORT_ATTRIBUTES, STORE_PERIOD
 
@@ -52,6 +53,9 @@ def enrich_observations(rows: DataFrame, lookups: Lookups) -> DataFrame:
     Rows of unlisted periods and of items that are not reportable drop out. A row is repeated for
     each benchmark of its item and store group; other details are null where there are none.
     """
-    benchmarked = join_benchmarks(rows, lookups.benchmarks, "left")
-    detailed = benchmarked.join(lookups.store_periods, STORE_PERIOD, "left").join(lookups.items, "item_id")
-    return in_listed_periods(detailed, lookups.periods, "period_label")
+    return (
+        join_benchmarks(rows, lookups.benchmarks, "left")
+        .transform(look_up, lookups.store_periods, STORE_PERIOD, "left")
+        .transform(look_up, lookups.items, "item_id")
+        .transform(in_listed_periods, lookups.periods, "period_label")
+    )

@@ -9,6 +9,7 @@ from shelfscope.functions.money import QUANTITY, VALUE, unit_price
 from shelfscope.operators.calendar import in_listed_periods
 from shelfscope.operators.measures import derive_measures, expand_measures, with_weight
 from shelfscope.operators.stores import sample_weights, with_store
+from shelfscope.scaling.joins import look_up
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import STORE_PERIOD
 
@@ -21,7 +22,7 @@ def measured_records(panel: Panel) -> DataFrame:
 def with_period_weight(rows: DataFrame, panel: Panel) -> DataFrame:
     """Add to rows that have their store's columns the ``weight`` of that store in their period."""
     weights = sample_weights(panel.store_samples, panel.store_markets, panel.markets)
-    return with_weight(rows.join(weights, STORE_PERIOD, "left"))
+    return with_weight(look_up(rows, weights, STORE_PERIOD, "left"))
 
 
 def expanded_records(panel: Panel) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import all_present, named
-from shelfscope.functions.text import joined, plain_decimal
+from shelfscope.functions.text import plain_decimal
 from shelfscope.vocabulary import REPORT_ATTRIBUTES
 
 ITEM_DETAILS = ["supergroup_id", "supergroup_name", "module_id", "module_name", "item_type", "item_name"]
@@ -46,15 +46,20 @@ def with_category(rows: DataFrame, products: DataFrame, *levels: str) -> DataFra
 
 
 def registered_factors(cross_codes: DataFrame) -> DataFrame:
-    """The distinct conversion factors of each item. Only codes with a key of zero or less count."""
-    return cross_codes.where("item_id IS NOT NULL AND code_key <= 0").select("item_id", "conv_factor").distinct()
+    """One row per item with ``registered``, its distinct conversion factors in ascending order.
+
+    Only codes with a key of zero or less count. Repeats are dropped before the shuffle.
+    """
+    return (
+        cross_codes.where("item_id IS NOT NULL AND code_key <= 0")
+        .groupBy("item_id")
+        .agg(*named(registered="sort_array(collect_set(conv_factor))"))
+    )
 
 
 def list_factors(cross_codes: DataFrame) -> DataFrame:
     """One row per item with ``factors``, its registered factors as text in numeric order."""
-    return (
-        registered_factors(cross_codes)
-        .withColumn("factor_text", plain_decimal("conv_factor"))
-        .groupBy("item_id")
-        .agg(joined("factor_text", order_by="conv_factor").alias("factors"))
+    listed = F.array_join(F.transform("registered", plain_decimal), ", ")
+    return registered_factors(cross_codes).select(
+        "item_id", F.when(F.expr("size(registered) > 0"), listed).alias("factors")
     )

@@ -1,4 +1,12 @@
-"""Turning the five raw slots of a record into prices, sales, value and stock."""
+"""Turning the five raw slots of a record into prices, sales, value and stock.
+
+A scan record holds units in slot 1, value in slot 2 and the regular price in slot 5. Its factor
+converts reported units to standard ("fact") units. A zero factor gives zero standard units, but the
+price then stays per reported unit.
+
+An audit record holds closing stock, purchases, price and units sold, already in standard units. A
+missing price shows as zero, but leaves the value unknown.
+"""
 
 from __future__ import annotations
 
@@ -9,40 +17,37 @@ from shelfscope.functions.columns import named
 from shelfscope.functions.money import unit_price_formula, weighted
 from shelfscope.vocabulary import IS_SCAN, IS_SCAN_OR_AUDIT
 
-# A scan record holds units in slot 1, value in slot 2 and the regular price in slot 5. Its factor
-# converts reported units to standard ("fact") units. A zero factor gives zero standard units, but
-# the price then stays per reported unit.
-_SCAN_MEASURES = {
-    "raw_price": unit_price_formula("slot2", "slot1"),
-    "fact_price": unit_price_formula("slot2", "slot1 * IF(conv_factor <> 0, conv_factor, 1.0)"),
-    "regular_price": "round(slot5, 2)",
-    "sales": "slot1",
-    "fact_sales": "slot1 * coalesce(conv_factor, 1.0)",
-    "value": "slot2",
-    "stock": "NULL",
-    "purchases": "NULL",
-}
 
-# An audit record holds closing stock, purchases, price and units sold, already in standard units.
-# A missing price shows as zero, but leaves the value unknown.
-_AUDIT_MEASURES = {
-    "raw_price": "coalesce(slot3, 0.0)",
-    "fact_price": "coalesce(slot3, 0.0)",
-    "regular_price": "NULL",
-    "sales": "slot4",
-    "fact_sales": "slot4",
-    "value": "round(slot3 * coalesce(slot4, 0.0), 2)",
-    "stock": "slot1",
-    "purchases": "slot2",
+def _by_type(scan: str, audit: str) -> str:
+    return f"IF({IS_SCAN}, {scan}, {audit})"
+
+
+def _price_per(scanned_units: str) -> str:
+    """A scan record's value per unit, or else an audit record's own price.
+
+    The quotient stands outside any branch, which lets Spark work out its repeated parts once.
+    """
+    scan_price = unit_price_formula("slot2", _by_type(scan=scanned_units, audit="NULL"))
+    return f"coalesce({scan_price}, {_by_type(scan='NULL', audit='coalesce(slot3, 0.0)')})"
+
+
+_MEASURES = {
+    "raw_price": _price_per("slot1"),
+    "fact_price": _price_per("slot1 * IF(conv_factor <> 0, conv_factor, 1.0)"),
+    "regular_price": _by_type(scan="round(slot5, 2)", audit="NULL"),
+    "sales": _by_type(scan="slot1", audit="slot4"),
+    "fact_sales": _by_type(scan="slot1 * coalesce(conv_factor, 1.0)", audit="slot4"),
+    "value": _by_type(scan="slot2", audit="round(slot3 * coalesce(slot4, 0.0), 2)"),
+    "stock": _by_type(scan="NULL", audit="slot1"),
+    "purchases": _by_type(scan="NULL", audit="slot2"),
 }
 
-MEASURES = list(_SCAN_MEASURES)
+MEASURES = list(_MEASURES)
 
 
 def derive_measures(observations: DataFrame) -> DataFrame:
     """Keep the scan and audit records and add the columns in ``MEASURES``, as exact decimals."""
-    formulas = {name: f"IF({IS_SCAN}, {_SCAN_MEASURES[name]}, {_AUDIT_MEASURES[name]})" for name in MEASURES}
-    return observations.where(IS_SCAN_OR_AUDIT).select("*", *named(**formulas))
+    return observations.where(IS_SCAN_OR_AUDIT).select("*", *named(**_MEASURES))
 
 
 def with_weight(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.tags import DEFAULT_ALPHABET, node_id_of
 from shelfscope.functions.text import joined
 from shelfscope.operators.requests import SELECTS_BY_TAG
+from shelfscope.scaling.joins import look_up
 
 SELECTION_COLUMNS = ["hierarchy_id", "node_id", "item_id", "tag"]
 
@@ -82,7 +83,7 @@ def collect_tags(selection: DataFrame, *within: str) -> DataFrame:
 
 def of_selected_items(rows: DataFrame, selection: DataFrame) -> DataFrame:
     """Keep the rows of selected items, once each however often the item was selected."""
-    return rows.join(selection.select("item_id").distinct(), "item_id", "left_semi")
+    return look_up(rows, selection.select("item_id").distinct(), "item_id", "left_semi")
 
 
 def _items_under(decoded_tags: DataFrame, hierarchy_nodes: DataFrame) -> DataFrame:

@@ -29,17 +29,14 @@ def screen_requests(requests: DataFrame, quarantine: str) -> DataFrame:
 def requested_reports(panel: Panel, requests: DataFrame, selections: DataFrame) -> DataFrame:
     """The report rows of runnable requests, each under its ``request_id``.
 
-    An observation that several requests cover is enriched once and handed out afterwards. Requests
-    meet observations on item and period, so a much requested item is compared only with the
-    periods that each request asks for.
+    Requests meet observations on item and period, so a much requested item is compared only with
+    the periods that each request asks for. That happens first, while the rows are still narrow.
     """
     windows = trailing_periods(requests, panel.periods, "channels").drop("period_label", "recency")
     demand = collect_tags(selections, "request_id").join(windows, "request_id")
-    wanted = panel.observations.where(IS_SCAN_OR_AUDIT).join(
-        demand.select(*ITEM_PERIOD).distinct(), ITEM_PERIOD, "left_semi"
-    )
-    rows = report_rows(with_store(wanted, panel.stores), panel.code_texts, prepare_lookups(panel, selections))
-    return in_data_layout(rows.join(demand, ITEM_PERIOD).where("array_contains(channels, channel)"), "request_id")
+    requested = panel.observations.where(IS_SCAN_OR_AUDIT).join(demand, ITEM_PERIOD)
+    in_channel = with_store(requested, panel.stores).where("array_contains(channels, channel)")
+    return in_data_layout(report_rows(in_channel, panel.code_texts, prepare_lookups(panel, selections)), "request_id")
 
 
 def run_requested_reports(panel: Panel, destination: str) -> None:

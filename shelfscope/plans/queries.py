@@ -13,6 +13,7 @@ from shelfscope.operators.selection import SELECTION_COLUMNS, select_items
 from shelfscope.plans import batch_reports, benchmark_refresh
 from shelfscope.plans.redeliveries import CurrentObservations
 from shelfscope.plans.report import STANDARD_MONTHLY, STANDARD_WEEKLY, run_item_report, run_tag_report
+from shelfscope.scaling.joins import look_up
 from shelfscope.sinks.reports import ReportFolder
 from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.workspace import work_folder
@@ -67,7 +68,7 @@ def write_report(spark: SparkSession, data: str | Panel, destination: str | None
     report = ReportFolder(spark, destination, replace=True)
     run_tag_report(panel, STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
     counts = report.read("data").groupBy("item_id").agg(*named(data_rows="count(*)"))
-    return report.read("selection").join(counts, "item_id", "left").selectExpr(
+    return look_up(report.read("selection"), counts, "item_id", "left").selectExpr(
         *SELECTION_COLUMNS, "coalesce(data_rows, 0) AS data_rows"
     )
 

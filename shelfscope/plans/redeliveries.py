@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.functions.columns import named
 from shelfscope.functions.dates import utc_date
 from shelfscope.operators.versions import HAS_RECORD_KEY, RECORD_KEY, VERSION, current_versions
-from shelfscope.sinks.versioned import VersionedTable
+from shelfscope.sinks.versioned import Partition, VersionedTable
+from shelfscope.vocabulary import IS_MONTHLY
+
+# Partitions such as w202402 and m202402, so that a month's delivery leaves the week of the same id alone.
+BY_PERIOD = f"concat(IF({IS_MONTHLY}, 'm', 'w'), period_id)"
 
 
 class CurrentObservations:
     """The tables ``<path>/current``, with one row per record, and ``<path>/quarantine``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.current = VersionedTable(spark, f"{path}/current", partition_by="period_id")
+        self.current = VersionedTable(spark, f"{path}/current", partition_by=BY_PERIOD)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", partition_by="batch_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +45,7 @@ class CurrentObservations:
             self.apply(observations, 0)
 
 
-def upsert_versions(table: VersionedTable, batch: DataFrame) -> list[int]:
+def upsert_versions(table: VersionedTable, batch: DataFrame) -> list[Partition]:
     """Merge deliveries into a table of current versions, and return the partitions that this rewrote."""
     versions = batch.where(HAS_RECORD_KEY).select(*RECORD_KEY, *VERSION)
     touched = table.partitions_of(versions)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import named
+from shelfscope.functions.columns import computed_once, named
 from shelfscope.functions.money import PRICE, unit_price_formula
 from shelfscope.operators.benchmarks import (
     BENCHMARK_KEY,
@@ -15,6 +15,7 @@ from shelfscope.operators.benchmarks import (
     usable_benchmarks,
 )
 from shelfscope.operators.items import registered_factors, with_category
+from shelfscope.scaling.joins import look_up
 from shelfscope.scaling.ranking import top_per_group
 from shelfscope.vocabulary import IS_SCAN, PERIOD
 
@@ -32,7 +33,7 @@ def benchmark_deviations(records: DataFrame, price_benchmarks: DataFrame) -> Dat
     """
     benchmarks = benchmark_ranges(item_benchmarks(price_benchmarks)).where("mean_price > 0")
     return (
-        join_benchmarks(records, benchmarks, "inner")
+        join_benchmarks(computed_once(records, "fact_price"), benchmarks, "inner")
         .where(_deviates_from("mean_price"))
         .selectExpr(
             "*",
@@ -55,7 +56,7 @@ def flag_deviations(records: DataFrame, price_benchmarks: DataFrame) -> DataFram
     )
     deviates = f"({_deviates_from('lowest_benchmark')} OR {_deviates_from('highest_benchmark')}) <=> true"
     return (
-        join_benchmarks(records, extremes, "left")
+        join_benchmarks(computed_once(records, "fact_price"), extremes, "left")
         .withColumn("deviates", F.expr(deviates))
         .drop("lowest_benchmark", "highest_benchmark")
     )
@@ -67,21 +68,15 @@ def suggest_conversion_factors(deviations: DataFrame, cross_codes: DataFrame) ->
     The best factor brings the price nearest to the benchmark, the smallest on a tie. It explains
     the deviation if the price is then within a fifth of the benchmark.
     """
-    candidates = (
-        registered_factors(cross_codes)
-        .where("conv_factor > 0")
-        .groupBy("item_id")
-        .agg(*named(candidates="collect_list(conv_factor)"))
-    )
-    priced = f"transform(candidates, f -> struct(f AS factor, {unit_price_formula('slot2', 'slot1 * f')} AS price))"
+    candidates = registered_factors(cross_codes.where("conv_factor > 0"))
+    priced = f"transform(registered, f -> struct(f AS factor, {unit_price_formula('slot2', 'slot1 * f')} AS price))"
     best = f"array_min(transform({priced}, c -> struct(abs(c.price - mean_price) AS gap, c AS candidate)))"
+    tried = look_up(deviations.where(IS_SCAN), candidates, "item_id").withColumn("best", F.expr(best))
     return (
-        deviations.where(IS_SCAN)
-        .join(candidates, "item_id")
-        .selectExpr("*", f"inline(array({best}))")
-        .where("5 * gap <= mean_price")
-        .selectExpr("*", "candidate.factor AS suggested_factor", "candidate.price AS suggested_price")
-        .drop("candidates", "candidate", "gap")
+        computed_once(tried, "best")
+        .where("5 * best.gap <= mean_price")
+        .selectExpr("*", "best.candidate.factor AS suggested_factor", "best.candidate.price AS suggested_price")
+        .drop("registered", "best")
     )
 
 

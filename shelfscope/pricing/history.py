@@ -12,7 +12,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import all_present, named
+from shelfscope.functions.columns import all_present, computed_once, named
 from shelfscope.operators.benchmarks import highest_benchmarks, join_benchmarks
 from shelfscope.operators.calendar import in_neighbouring_period, with_period_number, with_run
 from shelfscope.operators.measures import derive_measures
@@ -64,7 +64,8 @@ def promotion_episodes(observations: DataFrame, periods: DataFrame) -> DataFrame
     """
     sold = derive_measures(observations.where(f"{IS_WEEKLY} AND {IS_SCAN} AND {all_present(*SERIES)}"))
     weeks = (
-        sold.where("fact_sales > 0 AND raw_price > 0")
+        computed_once(sold, "raw_price")
+        .where("fact_sales > 0 AND raw_price > 0")
         .groupBy(*SERIES, "period_id")
         .agg(*named(fact_sales="sum(fact_sales)", promoted="bool_or(raw_price <= 0.9 * regular_price) <=> true"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import all_present, named
+from shelfscope.scaling.joins import look_up
 from shelfscope.scaling.medians import group_medians
 from shelfscope.vocabulary import IS_AUDIT, ITEM_PERIOD, OBSERVATION, SERIES
 
@@ -22,8 +23,8 @@ def impute_audit_prices(observations: DataFrame) -> DataFrame:
     peers = group_medians(audits.where("slot3 > 0"), ITEM_PERIOD, "slot3", "peer_price")
     return (
         audits.where("slot3 IS NULL")
-        .join(_earlier_prices(audits), _SERIES_PERIOD, "left")
-        .join(peers, ITEM_PERIOD, "left")
+        .transform(look_up, _earlier_prices(audits), _SERIES_PERIOD, "left")
+        .transform(look_up, peers, ITEM_PERIOD, "left")
         .selectExpr(
             *OBSERVATION,
             "coalesce(earlier_price, peer_price) AS price",

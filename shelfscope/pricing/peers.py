@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import named
+from shelfscope.functions.columns import computed_once, named
 from shelfscope.functions.money import QUANTITY, VALUE
+from shelfscope.scaling.joins import look_up
 from shelfscope.scaling.medians import histogram, with_median
 from shelfscope.vocabulary import ITEM_PERIOD, PERIOD, STORE_PERIOD
 
@@ -26,7 +27,8 @@ def peer_price_outliers(prices: DataFrame, min_stores: int = 5, deviations: int
         .where(f"store_count >= {min_stores} AND widest_gap > allowed_gap")
     )
     return (
-        prices.join(peers, ITEM_PERIOD)
+        computed_once(prices, "price")
+        .transform(look_up, peers, ITEM_PERIOD)
         .where("abs(price - median_price) > allowed_gap")
         .select(*STORE_PERIOD, "item_id", "price", "median_price", "median_deviation", "store_count")
     )
@@ -43,7 +45,7 @@ def retailer_price_index(prices: DataFrame) -> DataFrame:
     )
     rival_price = "double(trade_value - value) / double(trade_sales - fact_sales)"
     return (
-        own.join(trade, ITEM_PERIOD)
+        look_up(own, trade, ITEM_PERIOD)
         .groupBy(*PERIOD, "retailer")
         .agg(
             *named(

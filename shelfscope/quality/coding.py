@@ -9,6 +9,7 @@ from shelfscope.functions.columns import all_present, named
 from shelfscope.functions.text import trigrams
 from shelfscope.operators.observations import DESCRIPTION_KEY, descriptions_in
 from shelfscope.scaling.components import component_roots
+from shelfscope.scaling.joins import look_up
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT
 from shelfscope.workspace import materialize
 
@@ -61,13 +62,13 @@ def linked_item_groups(observations: DataFrame) -> DataFrame:
     """
     uses = materialize(observations.where(_IS_CODED).select(*_CODE, "item_id").distinct())
     shared = uses.groupBy(*_CODE).agg(*named(anchor="min(item_id)", items="count(*)")).where("items > 1")
-    roots = component_roots(uses.join(shared, _CODE), "item_id", "anchor")
+    roots = component_roots(look_up(uses, shared, _CODE), "item_id", "anchor")
     sizes = roots.groupBy(*named(group_id="root")).agg(*named(group_size="count(*) + 1"))
     return (
         uses.select("item_id")
         .distinct()
         .join(roots.withColumnRenamed("node", "item_id"), "item_id", "left")
         .selectExpr("item_id", "coalesce(root, item_id) AS group_id")
-        .join(sizes, "group_id", "left")
+        .transform(look_up, sizes, "group_id", "left")
         .selectExpr("item_id", "group_id", "coalesce(group_size, 1) AS group_size")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.columns import all_present, named
 from shelfscope.operators.benchmarks import BENCHMARK_KEY, item_benchmarks
 from shelfscope.operators.observations import DESCRIPTION_KEY, descriptions_in, suffixes_in
+from shelfscope.scaling.joins import look_up
 
 _SUFFIX_KEY = ["signature", "code_group", "code"]
 
@@ -78,6 +79,6 @@ def hierarchy_differences(hierarchy_nodes: DataFrame, one: int, other: int) -> D
     in_both = placements.groupBy("item_id").agg(*named(in_both="min(lowest) < max(highest)")).where("in_both")
     return (
         placements.where("lowest = highest")
-        .join(in_both, "item_id", "left_semi")
+        .transform(look_up, in_both, "item_id", "left_semi")
         .selectExpr("item_id", "string(node_id) AS node_id", "lowest AS only_in")
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import materialize
 
 
@@ -34,13 +35,13 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Reconnect each node's larger neighbours to its smallest neighbour."""
     shortcuts = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(shortcuts, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
+    return look_up(links, shortcuts, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Reconnect each node's smaller neighbours to the smallest of them."""
     return (
-        links.join(_smallest_neighbours(links), "high")
+        look_up(links, _smallest_neighbours(links), "high")
         .selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low")
         .distinct()
     )

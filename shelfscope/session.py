@@ -6,12 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution splits the hot keys of a join only when that costs no extra shuffle. One item
-# or store can hold a large part of a panel, so here the extra shuffle is always the better deal.
-_SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Settings that change no result but that the jobs' speed relies on.
+_TUNING = {
+    # By default adaptive execution splits the hot keys of a join only when that costs no extra
+    # shuffle. One item or store can hold a large part of a panel, so the shuffle is the better deal.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and a stage that builds wide report rows can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 _DEFAULT_SETTINGS = {
-    **_SKEW_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -25,8 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Let a session made elsewhere split hot join keys, unless its owner has decided otherwise."""
-    for key, value in _SKEW_SETTINGS.items():
+def tune_session(spark: SparkSession) -> None:
+    """Apply the settings that jobs rely on, except those that the session's owner has set."""
+    for key, value in _TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -25,12 +25,14 @@ from shelfscope.sinks.filesystem import Folder
 
 _PART = "part"
 
+Partition = int | str
+
 
 class VersionedTable:
     """The newest version of the table at ``path``, as of opening it or last writing to it.
 
-    ``partition_by`` is a SQL expression that gives each row one of a limited number of integers,
-    such as its period. ``notes`` holds whatever the writer recorded along with the version.
+    ``partition_by`` is a SQL expression that gives each row one of a limited number of integers or
+    plain words, such as its period. ``notes`` holds what the writer recorded along with the version.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str = "0") -> None:
@@ -41,7 +43,7 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
         self._schema: StructType | None = None
-        self._locations: dict[int, str] = {}
+        self._locations: dict[str, str] = {}
         self._load_newest()
 
     @property
@@ -49,28 +51,28 @@ class VersionedTable:
         """Whether any version has been committed."""
         return self.version > 0
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
         return sorted(row[0] for row in rows.selectExpr(self._partition_by).distinct().collect())
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        wanted = self._locations.keys() if partitions is None else self._locations.keys() & partitions
+        wanted = self._locations.keys() if partitions is None else self._locations.keys() & map(str, partitions)
         folders = [f"{self.path}/{self._locations[partition]}" for partition in sorted(wanted)]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def with_stored(self, rows: DataFrame, partitions: Iterable[int]) -> DataFrame:
+    def with_stored(self, rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
         """``rows`` together with what these partitions hold so far."""
         return rows.unionByName(self.read(partitions)) if self.exists else rows
 
-    def write(self, rows: DataFrame, clear: Iterable[int] = (), notes: Mapping[str, Any] | None = None) -> None:
+    def write(self, rows: DataFrame, clear: Iterable[Partition] = (), notes: Mapping[str, Any] | None = None) -> None:
         """Commit a version in which ``rows`` replace the partitions that they fall in.
 
         Partitions in ``clear`` that get no rows become empty. All others keep their files.
         """
-        cleared = set(clear)
+        cleared = set(map(str, clear))
         kept = {partition: folder for partition, folder in self._locations.items() if partition not in cleared}
         manifest = {
             "schema": rows.schema.jsonValue(),
@@ -81,12 +83,12 @@ class VersionedTable:
         self._folder.publish_text(_manifest_name(self.version + 1), text)
         self._adopt(self.version + 1, text)
 
-    def stage(self, rows: DataFrame) -> dict[int, str]:
+    def stage(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` without making them part of the table, and return each partition's folder."""
         staged = f"files/{uuid.uuid4().hex}"
         partitioned = rows.withColumn(_PART, F.expr(self._partition_by)).hint("rebalance", _PART)
         partitioned.write.partitionBy(_PART).parquet(f"{self.path}/{staged}")
-        return {int(folder.rpartition("=")[2]): folder for folder in self._partition_folders(staged)}
+        return {folder.rpartition("=")[2]: folder for folder in self._partition_folders(staged)}
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced partitions and failed writes, for a retention job to remove."""
@@ -108,7 +110,7 @@ class VersionedTable:
         self.version = version
         self.notes = manifest["notes"]
         self._schema = StructType.fromJson(manifest["schema"])
-        self._locations = {int(partition): folder for partition, folder in manifest["locations"].items()}
+        self._locations = manifest["locations"]
 
 
 def _manifest_name(version: int) -> str:

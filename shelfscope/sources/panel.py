@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.session import allow_skew_splitting
+from shelfscope.session import tune_session
 from shelfscope.sources.databases import DatabaseTable
 from shelfscope.sources.schemas import PERIODIC_TABLES, SCHEMAS, conform
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, PERIODICITIES
@@ -72,7 +72,7 @@ class Panel:
     report_requests = _table("report_requests")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **sources: Source) -> None:
-        allow_skew_splitting(spark)
+        tune_session(spark)
         self.spark = spark
         in_folder = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} if folder else {}
         self._sources: dict[str, Source] = {**in_folder, **_of_known_tables(sources)}

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.functions.columns import named
 from shelfscope.functions.dates import utc_date
-from shelfscope.scaling.salting import salted_left_join
+from shelfscope.scaling.joins import salted_left_join
 from shelfscope.sinks.versioned import VersionedTable
 from shelfscope.sources.panel import Panel
 from shelfscope.streaming.job import StreamingJob
@@ -42,7 +42,7 @@ class DeliveryMonitor(StreamingJob):
         arrivals = deliveries.withWatermark("loaded_at", self._disorder)
         retailers = self.panel.stores.select("store_id", "retailer")
         days = (
-            salted_left_join(arrivals, retailers, "store_id", spread_by=["code", "loaded_at"])
+            salted_left_join(arrivals, retailers, "store_id")
             .join(F.broadcast(self.panel.periods), PERIOD, "left")
             .withColumn("delay", F.datediff(utc_date("loaded_at"), "end_date"))
             .groupBy(F.window("loaded_at", "1 day"), "periodicity", "retailer")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfscope.functions.columns import all_present, named
+from shelfscope.functions.columns import all_present, computed_once, named
 from shelfscope.operators.measures import derive_measures
 from shelfscope.sinks.versioned import VersionedTable
 from shelfscope.streaming.job import StreamingJob
@@ -38,7 +38,7 @@ class LatestPrices(StreamingJob):
         table = self._table()
         identified = batch.where(all_present(*SERIES, "period_id"))
         prices = (
-            derive_measures(identified)
+            computed_once(derive_measures(identified), "fact_price")
             .where("fact_price > 0")
             .selectExpr(*SERIES, "period_id", "struct(loaded_at, double(fact_price) AS price) AS latest")
         )

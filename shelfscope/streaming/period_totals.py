@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.functions.columns import as_doubles, named
 from shelfscope.operators.measures import derive_measures
-from shelfscope.plans.redeliveries import upsert_versions
+from shelfscope.plans.redeliveries import BY_PERIOD, upsert_versions
 from shelfscope.sinks.versioned import VersionedTable
 from shelfscope.streaming.job import StreamingJob
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, STORE_PERIOD
@@ -39,4 +39,4 @@ class PeriodTotals(StreamingJob):
         return deliveries.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
 
     def _by_period(self, path: str) -> VersionedTable:
-        return VersionedTable(self.panel.spark, path, partition_by="period_id")
+        return VersionedTable(self.panel.spark, path, partition_by=BY_PERIOD)

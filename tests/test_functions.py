@@ -113,7 +113,7 @@ def test_only_integer_text_is_a_number(spark):
 def test_plain_decimal_drops_only_fractional_zeros(spark):
     texts = ["0", "0.5", "10", "100.01", "-2", "0.000001"]
     numbers = pa.array(map(Decimal, texts), pa.decimal128(12, 6))
-    assert evaluate(spark, plain_decimal("number"), number=numbers) == texts
+    assert evaluate(spark, plain_decimal(F.col("number")), number=numbers) == texts
 
 
 def test_trigrams_and_words_ignore_case_and_punctuation(spark):

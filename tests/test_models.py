@@ -166,21 +166,23 @@ def test_identical_stores_form_one_segment(spark):
 
 
 def test_anomalies_get_a_comment_and_offers_do_not(spark):
-    ordinary = [scan(10 + week % 3, 2 * (10 + week % 3), period_id=week, code="ordinary") for week in range(30)]
-    offers = [scan(25, 35, period_id=week, code="offer") for week in range(30, 36)]
+    ordinary = [scan(10 + week % 3, 2 * (10 + week % 3), period_id=week) for week in range(30)]
+    offers = [scan(25, 35, period_id=week) for week in range(30, 36)]
+    slipped_point, wrong_factor, no_units = 36, 37, 38
     faults = [
-        scan(11, 220, period_id=36, code="slipped point"),
-        scan(11, 22, period_id=37, conv_factor=6, code="wrong factor"),
-        scan(0, 22, period_id=38, code="no units"),
+        scan(11, 220, period_id=slipped_point),
+        scan(11, 22, period_id=wrong_factor, conv_factor=6),
+        scan(0, 22, period_id=no_units),
     ]
     panel = panel_of(
         spark, observations=ordinary + offers + faults, periods=weeks(*range(39)), price_benchmarks=[benchmark(2)]
     )
-    comments = dict(queries.price_anomaly_scores(spark, panel).where("suspect").select("code", "comments").collect())
-    assert comments.keys() == {"slipped point", "wrong factor", "no units"}
-    assert "price is 10.00 times this store's usual" in comments["slipped point"]
-    assert "conversion factor is not registered" in comments["wrong factor"]
-    assert comments["no units"] == "no usable price"
+    suspects = queries.price_anomaly_scores(spark, panel).where("suspect")
+    comments = dict(suspects.select("period_id", "comments").collect())
+    assert comments.keys() == {slipped_point, wrong_factor, no_units}
+    assert "price is 10.00 times this store's usual" in comments[slipped_point]
+    assert "conversion factor is not registered" in comments[wrong_factor]
+    assert comments[no_units] == "no usable price"
 
 
 def test_anomaly_scores_find_planted_faults(spark, sample_folder):
