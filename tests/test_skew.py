@@ -1,15 +1,15 @@
-"""With nothing small enough to broadcast, the copies of one hot row are still spread over many tasks."""
+"""With nothing small enough to broadcast, the rows of one hot item, store and code still spread over many tasks."""
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
-from shelfscope import Panel, price_report, select_by_keys
-from shelfscope.operators.facts import expanded_records
-from shelfscope.plans.report import STANDARD_WEEKLY
-from shelfscope.pricing.queries import benchmark_deviations
+from shelfscope import ReportScope, price_report, select_by_keys
+from shelfscope.operators.queries import expand_measures
+from shelfscope.pricing.queries import suggest_conversion_factors
+from tests.builders import benchmark, description, market, membership, panel_of, sample, scan, suffix
+
+HOT_ROWS = 50_000
 
 # A cluster's limits, scaled down to the size of the test.
 AS_IF_LARGE = {
@@ -21,17 +21,18 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture
-def hot_panel(spark, awkward_folder):
-    panel = Panel(spark, awkward_folder)
-    shown = price_report(panel, select_by_keys(spark, [100]), STANDARD_WEEKLY).where("mean_price > 0")
-    key = ["period_id", "store_id", "item_id", "record_type"]
-    hot = panel.observations.where("periodicity = 'weekly'").join(shown, key, "left_semi").dropna(subset="code").limit(1)
-    copies = (
-        spark.createDataFrame(hot.toArrow())
-        .selectExpr("*", "explode(sequence(1, 100000)) AS copy")
-        .repartition(8, "copy")
-        .selectExpr("* EXCEPT (slot1, slot2, slot3)", *(f"CAST(copy AS DECIMAL(18, 4)) AS slot{n}" for n in (1, 2, 3)))
+def hot_panel(spark):
+    panel = panel_of(
+        spark,
+        observations=[scan(1, 6)],
+        code_texts=[description("COLA"), suffix("NEW", 0, 999999)],
+        markets=[market()],
+        store_markets=[membership()],
+        store_samples=[sample()],
+        price_benchmarks=[benchmark(1)],
+        cross_codes=[{"item_id": 1, "code_key": 0, "conv_factor": 6}],
     )
+    copies = panel.observations.selectExpr("*", f"explode(sequence(1, {HOT_ROWS})) AS copy").repartition(8, "copy")
     for setting, value in AS_IF_LARGE.items():
         spark.conf.set(setting, value)
     yield panel.with_sources(observations=copies.checkpoint())
@@ -41,16 +42,19 @@ def hot_panel(spark, awkward_folder):
 
 def split_joins(result, capsys) -> int:
     """Run ``result`` and count the joins in which Spark split a skewed partition."""
-    result.checkpoint()
+    assert result.toArrow().num_rows == HOT_ROWS
     result.explain()
-    return len(re.findall(r"Join\(skew=true\)", capsys.readouterr().out))
+    return capsys.readouterr().out.count("Join(skew=true)")
+
+
+def test_the_report_splits_the_hot_key_in_all_seven_joins_of_its_rows(spark, hot_panel, capsys):
+    report = price_report(hot_panel, select_by_keys(spark, [1]), ReportScope(["GROC"], "weekly", 202401, 1))
+    assert split_joins(report, capsys) == 7
 
 
-def test_every_join_of_the_report_splits_the_hot_key(spark, hot_panel, capsys):
-    report = price_report(hot_panel, select_by_keys(spark, [100]), STANDARD_WEEKLY)
-    assert split_joins(report.select("value", "description", "description_suffix", "markets", "mean_price"), capsys) == 7
+def test_stores_and_weights_are_joined_with_the_hot_key_split(spark, hot_panel, capsys):
+    assert split_joins(expand_measures(spark, hot_panel), capsys) == 2
 
 
-def test_weights_and_benchmarks_are_joined_with_the_hot_key_split(spark, hot_panel, capsys):
-    assert split_joins(expanded_records(hot_panel), capsys) == 2
-    assert split_joins(benchmark_deviations(spark, hot_panel), capsys) == 2
+def test_stores_benchmarks_and_factors_are_joined_with_the_hot_key_split(spark, hot_panel, capsys):
+    assert split_joins(suggest_conversion_factors(spark, hot_panel), capsys) == 3
