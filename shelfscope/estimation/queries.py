@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.estimation import clipping, price_levels, raking, sampling, sketches
 from shelfscope.functions.columns import as_doubles
 from shelfscope.operators.facts import expanded_records, store_item_prices
-from shelfscope.sinks.reports import write_table
 from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.vocabulary import IS_MONTHLY
-from shelfscope.workspace import work_folder
+from shelfscope.workspace import materialize, work_folder
 
 
 def clipped_benchmarks(spark: SparkSession, data: str | Panel) -> DataFrame:
@@ -36,9 +35,8 @@ def approx_price_quantiles(spark: SparkSession, data: str | Panel) -> DataFrame:
 def approx_panel_coverage(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """How many stores and listings back each category, answered from summaries that are stored first."""
     panel, path = open_panel(spark, data), f"{destination or work_folder(spark, 'coverage')}/summaries"
-    summaries = sketches.coverage_summaries(panel.observations, panel.products)
-    write_table(summaries, path)
-    return sketches.coverage_estimates(spark.read.schema(summaries.schema).parquet(path))
+    summaries = materialize(sketches.coverage_summaries(panel.observations, panel.products), path)
+    return sketches.coverage_estimates(summaries)
 
 
 def approx_frequent_items(spark: SparkSession, data: str | Panel) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def all_present(*names: str) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in names)
 
 
+def one_of(name: str, numbers: Iterable[int]) -> str:
+    """A condition that a column holds one of the whole numbers, in SQL that databases accept too."""
+    listed = ", ".join(str(int(number)) for number in numbers)
+    return f"{name} IN ({listed})" if listed else "1 = 0"
+
+
 def computed_once(rows: DataFrame, name: str) -> DataFrame:
     """Issue a column anew, so that the optimiser no longer sees where its values came from.
 

@@ -13,7 +13,10 @@ from shelfscope.functions.money import two_place_total
 from shelfscope.functions.tags import tag_of
 from shelfscope.operators.items import pivot_attributes, with_category
 from shelfscope.operators.stores import MARKET, valid_memberships
+from shelfscope.scaling.joins import look_up
+from shelfscope.scaling.ranking import rank_largest_first
 from shelfscope.vocabulary import IS_MONTHLY, ITEM_PERIOD, PERIOD, STORE_PERIOD
+from shelfscope.workspace import materialize
 
 
 def _expanded_totals() -> list[Column]:
@@ -40,26 +43,41 @@ def market_totals(expanded: DataFrame, products: DataFrame, store_markets: DataF
 def category_rollup(expanded: DataFrame, products: DataFrame) -> DataFrame:
     """Totals per period and channel at three grains: ``module``, ``supergroup`` and ``total``.
 
-    One pass reduces the records to a row per module and store and a row per module and item. Only
-    those are rolled up. An item lies in one module, so its rows need no second deduplication.
+    Every figure is first made additive per module, so only module rows are rolled up. An item lies
+    in one module anyway. A store is counted for the coarser grains in the first module that it sells.
     """
     outlet = [*PERIOD, "channel"]
     module = [*outlet, "supergroup_id", "module_id"]
     records = with_category(expanded.where("period_id IS NOT NULL"), products, "supergroup_id", "module_id")
-    members = records.groupingSets([[*module, "store_id"], [*module, "item_id"]], *module, "store_id", "item_id").agg(
-        *_expanded_totals()
+    modules_of_store = Window.partitionBy(*STORE_PERIOD).orderBy("supergroup_id", "module_id")
+    stores = (
+        records.groupBy(*module, "store_id")
+        .agg(*_expanded_totals())
+        .withColumn("previous", F.lag("supergroup_id").over(modules_of_store))
+        .groupBy(*module)
+        .agg(
+            *named(
+                module_stores="count(*)",
+                supergroup_stores="count_if(previous IS DISTINCT FROM supergroup_id)",
+                total_stores="count_if(previous IS NULL)",
+            ),
+            *_expanded_totals(),
+        )
     )
-    figures = {
-        "store_count": "count(DISTINCT store_id)",
-        "item_count": "count(item_id)",
-        "expanded_sales": two_place_total("IF(item_id IS NULL, expanded_sales, NULL)"),
-        "expanded_value": two_place_total("IF(item_id IS NULL, expanded_value, NULL)"),
-    }
-    grain = "CASE WHEN supergroup_id IS NULL THEN 'total' WHEN module_id IS NULL THEN 'supergroup' ELSE 'module' END"
+    items = records.groupBy(*module).agg(*named(items="count(DISTINCT item_id)"))
+    by_grain = "CASE grouping_id() WHEN 0 THEN {} WHEN 1 THEN {} ELSE {} END"
     return (
-        members.groupingSets([module, [*outlet, "supergroup_id"], outlet], *module)
-        .agg(*named(**figures))
-        .selectExpr(*outlet, f"{grain} AS grain", "supergroup_id", "module_id", *figures)
+        stores.unionByName(items, allowMissingColumns=True)
+        .groupingSets([module, [*outlet, "supergroup_id"], outlet], *module)
+        .agg(
+            *named(
+                grain=by_grain.format("'module'", "'supergroup'", "'total'"),
+                store_count=by_grain.format("sum(module_stores)", "sum(supergroup_stores)", "sum(total_stores)"),
+                item_count="sum(items)",
+            ),
+            *_expanded_totals(),
+        )
+        .selectExpr(*outlet, "grain", f"* EXCEPT ({', '.join(outlet)}, grain)")
     )
 
 
@@ -82,17 +100,14 @@ def tag_totals(expanded: DataFrame, hierarchy_nodes: DataFrame) -> DataFrame:
 
 def brand_shares(expanded: DataFrame, products: DataFrame) -> DataFrame:
     """Each brand's share and rank by positive expanded value, within its module and period."""
-    by_value = Window.partitionBy(*PERIOD, "module_id").orderBy(F.desc("expanded_value"))
-    whole_module = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
+    module = [*PERIOD, "module_id"]
+    brands = materialize(
         _item_totals(expanded.where("expanded_value > 0"))
         .join(pivot_attributes(products), "item_id")
-        .groupBy(*PERIOD, "module_id", "brand")
+        .groupBy(*module, "brand")
         .agg(*named(expanded_value=two_place_total("expanded_value")))
-        .withColumns(
-            {
-                "value_share": F.col("expanded_value") / F.sum("expanded_value").over(whole_module),
-                "value_rank": F.rank().over(by_value),
-            }
-        )
+    )
+    modules = brands.groupBy(*module).agg(*named(module_value=two_place_total("expanded_value")))
+    return look_up(rank_largest_first(brands, module, "expanded_value", "value_rank"), modules, module).selectExpr(
+        *brands.columns, "expanded_value / module_value AS value_share", "value_rank"
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.feature import FeatureHasher
@@ -14,6 +13,7 @@ from shelfscope.functions.columns import named
 from shelfscope.operators.benchmarks import usable_benchmarks
 from shelfscope.operators.items import pivot_attributes
 from shelfscope.scaling.medians import group_medians
+from shelfscope.session import map_concurrently
 from shelfscope.workspace import materialize
 
 
@@ -54,8 +54,8 @@ def estimate_benchmarks(
     items = materialize(
         hasher.transform(described).selectExpr("item_id", "fold", "features", "known_price", "ln(known_price) AS label")
     )
-    with ThreadPoolExecutor(folds) as pool:
-        predicted = reduce(DataFrame.unionByName, pool.map(lambda fold: _predict_fold(items, fold), range(folds)))
+    by_fold = map_concurrently(items.sparkSession, lambda fold: _predict_fold(items, fold), range(folds))
+    predicted = reduce(DataFrame.unionByName, by_fold)
     return predicted.selectExpr("item_id", "known_price", "exp(prediction) AS estimated_price")
 
 

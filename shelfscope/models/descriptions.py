@@ -32,7 +32,7 @@ def label_descriptions(code_texts: DataFrame, uses: DataFrame, label: str) -> Da
     """One row per distinct description, with a ``text_id``, its ``words`` and ``known_<label>``.
 
     The known label is the one with the most records, the smallest on a tie. The table is
-    checkpointed, which fixes the ids; later steps shuffle those in place of the text.
+    materialised, which fixes the ids; later steps shuffle those in place of the text.
     """
     descriptions = descriptions_in(code_texts).where("description IS NOT NULL").distinct()
     return materialize(

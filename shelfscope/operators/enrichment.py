@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,10 @@ from shelfscope.operators.items import list_factors, pivot_attributes
 from shelfscope.operators.selection import of_selected_items
 from shelfscope.operators.stores import summarize_markets, summarize_samples
 from shelfscope.scaling.joins import look_up
+from shelfscope.session import map_concurrently
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import REPORT_ATTRIBUTES, STORE_PERIOD
+from shelfscope.workspace import materialize
 
 
 class Lookups(NamedTuple):
@@ -25,9 +27,9 @@ class Lookups(NamedTuple):
     items: DataFrame
     benchmarks: DataFrame
 
-    def each(self, change: Callable[[DataFrame], DataFrame]) -> Lookups:
-        """The lookups after applying ``change`` to every table."""
-        return Lookups(*map(change, self))
+    def materialized(self) -> Lookups:
+        """The same lookups computed once, for joining many batches of observations to them."""
+        return Lookups(*map_concurrently(self.periods.sparkSession, materialize, self))
 
 
 def prepare_lookups(

@@ -70,7 +70,7 @@ def list_factors(spark: SparkSession, data: str | Panel) -> DataFrame:
 def extract_observations(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The scan and audit records of all requested items in the standing channels, with their store."""
     panel = open_panel(spark, data)
-    requested = selection.request_selections(panel.report_requests, panel.hierarchy_nodes)
+    requested = selection.requested_items(panel.report_requests, panel.hierarchy_nodes)
     rows = observations.extract_observations(
         panel.observations, panel.stores, panel.periods, requested, standard.CHANNELS
     )

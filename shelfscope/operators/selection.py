@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.functions.columns import one_of
 from shelfscope.functions.tags import DEFAULT_ALPHABET, node_id_of
 from shelfscope.functions.text import joined
 from shelfscope.operators.requests import SELECTS_BY_TAG
@@ -27,10 +28,14 @@ def select_by_tags(
     hierarchy_nodes: DataFrame, tags: Sequence[str], hierarchy_ids: Sequence[int], alphabet: str = DEFAULT_ALPHABET
 ) -> DataFrame:
     """Every item under each of the tags in each of the hierarchies."""
-    listed = hierarchy_nodes.sparkSession.createDataFrame(pa.table({"tag": pa.array(tags, pa.string())}))
-    decoded = listed.withColumn("node_id", node_id_of(F.col("tag"), alphabet))
-    in_hierarchies = hierarchy_nodes.where(F.col("hierarchy_id").isin(list(hierarchy_ids)))
-    return _items_under(decoded, in_hierarchies).select(*SELECTION_COLUMNS)
+    decoded = _decode_listed(hierarchy_nodes.sparkSession, tags, alphabet)
+    wanted = hierarchy_nodes.where(f"{one_of('hierarchy_id', hierarchy_ids)} AND {one_of('node_id', _nodes(decoded))}")
+    return _items_under(decoded, wanted).select(*SELECTION_COLUMNS)
+
+
+def tagged_nodes(spark: SparkSession, tags: Sequence[str], alphabet: str = DEFAULT_ALPHABET) -> list[int]:
+    """The ids of the nodes that ``tags`` name, for asking a source for those alone."""
+    return _nodes(_decode_listed(spark, tags, alphabet))
 
 
 def select_by_keys(spark: SparkSession, item_ids: Sequence[int] | DataFrame) -> DataFrame:
@@ -73,6 +78,17 @@ def request_selections(requests: DataFrame, hierarchy_nodes: DataFrame) -> DataF
     return resolve_tags(requests, hierarchy_nodes).unionByName(select_items(requests))
 
 
+def requested_items(requests: DataFrame, hierarchy_nodes: DataFrame) -> DataFrame:
+    """The ``item_id`` of whatever any request selects. A node is expanded once however many ask for it."""
+    nodes = (
+        decode_tags(requests.where(SELECTS_BY_TAG))
+        .selectExpr("node_id", "explode(array_distinct(hierarchy_ids)) AS requested_hierarchy")
+        .distinct()
+    )
+    by_tag = _items_under(nodes, hierarchy_nodes).where("hierarchy_id = requested_hierarchy")
+    return by_tag.select("item_id").unionByName(select_items(requests).select("item_id"))
+
+
 def collect_tags(selection: DataFrame, *within: str) -> DataFrame:
     """One row per selected item with ``tags``: all that selected it, sorted, repeats kept.
 
@@ -86,6 +102,15 @@ def of_selected_items(rows: DataFrame, selection: DataFrame) -> DataFrame:
     return look_up(rows, selection.select("item_id").distinct(), "item_id", "left_semi")
 
 
+def _decode_listed(spark: SparkSession, tags: Sequence[str], alphabet: str) -> DataFrame:
+    listed = spark.createDataFrame(pa.table({"tag": pa.array(tags, pa.string())}))
+    return listed.withColumn("node_id", node_id_of(F.col("tag"), alphabet))
+
+
+def _nodes(decoded_list: DataFrame) -> list[int]:
+    return sorted({int(row.node_id) for row in decoded_list.collect() if row.node_id})
+
+
 def _items_under(decoded_tags: DataFrame, hierarchy_nodes: DataFrame) -> DataFrame:
     """Match node ids as text. A stored id has no leading zero, so tags of unknown kinds find nothing."""
     return hierarchy_nodes.withColumn("node_id", F.expr("string(node_id)")).join(decoded_tags, "node_id")

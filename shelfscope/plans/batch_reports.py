@@ -14,6 +14,7 @@ from shelfscope.plans.report import report_rows
 from shelfscope.sinks.reports import DATA_LAYOUT, in_data_layout, schema_of, write_table
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, ITEM_PERIOD
+from shelfscope.workspace import materialize
 
 # Requests share a fixed number of folders; a folder each would mean a tiny file per small request.
 _SHELVES = 32
@@ -43,11 +44,9 @@ def run_requested_reports(panel: Panel, destination: str) -> None:
     """Write ``quarantine``, ``selection`` and ``data`` for all requests to a new ``destination``."""
     screen_requests(panel.report_requests, f"{destination}/quarantine")
     requests = runnable_requests(panel.report_requests)
-    selections = request_selections(requests, panel.hierarchy_nodes)
-    write_table(selections, f"{destination}/selection")
-    stored = panel.spark.read.schema(selections.schema).parquet(f"{destination}/selection")
+    selections = materialize(request_selections(requests, panel.hierarchy_nodes), f"{destination}/selection")
     (
-        requested_reports(panel, requests, stored)
+        requested_reports(panel, requests, selections)
         .withColumn("shelf", F.expr(_shelf_of("request_id")))
         .hint("rebalance", "shelf")
         .sortWithinPartitions("shelf", "request_id")

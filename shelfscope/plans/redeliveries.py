@@ -10,8 +10,9 @@ from shelfscope.operators.versions import HAS_RECORD_KEY, RECORD_KEY, VERSION, c
 from shelfscope.sinks.versioned import Partition, VersionedTable
 from shelfscope.vocabulary import IS_MONTHLY
 
-# Partitions such as w202402 and m202402, so that a month's delivery leaves the week of the same id alone.
-BY_PERIOD = f"concat(IF({IS_MONTHLY}, 'm', 'w'), period_id)"
+# Partitions such as w2402 and m2402, so that a month's delivery leaves the week of the same id alone.
+# Dropping the century bounds their number, whatever period ids are delivered.
+BY_PERIOD = f"concat(IF({IS_MONTHLY}, 'm', 'w'), pmod(period_id, 10000))"
 
 
 class CurrentObservations:

@@ -94,3 +94,37 @@ def review_queue(expanded_deviations: DataFrame, products: DataFrame, length: in
         with_category(stakes, products, "module_id"), [*PERIOD, "module_id"], worst_first, length, "priority"
     )
     return queue.select(*PERIOD, "module_id", "priority", "store_id", "item_id", "records", "value_at_stake")
+
+
+def slipped_decimal_points(deviations: DataFrame) -> DataFrame:
+    """Keep the deviations that come within a fifth of the benchmark if the decimal point is moved.
+
+    ``places`` is how far the point sits too far right (negative: left), at most three.
+    """
+    scale = "CAST(pow(10, -places) AS DECIMAL(7, 3))"
+    return (
+        deviations.selectExpr("*", "int(greatest(-3, least(3, rint(log10(price_ratio))))) AS places")
+        .selectExpr("*", f"fact_price * {scale} AS corrected_price")
+        .where("corrected_price BETWEEN 0.8 * mean_price AND 1.2 * mean_price")
+    )
+
+
+def stale_benchmarks(prices: DataFrame, price_benchmarks: DataFrame, min_stores: int = 3) -> DataFrame:
+    """Benchmarks that the trade has left: four in five store prices are over a fifth away, on one side.
+
+    The fault then lies with the benchmark and not with the stores that it flags.
+    """
+    benchmarks = usable_benchmarks(price_benchmarks).select(*BENCHMARK_KEY, "mean_price").distinct()
+    return (
+        join_benchmarks(prices, benchmarks, "inner")
+        .groupBy(*BENCHMARK_KEY, "mean_price")
+        .agg(
+            *named(
+                store_count="count(DISTINCT store_id)",
+                price_count="count(*)",
+                dearer="count_if(price > 1.2 * mean_price)",
+                cheaper="count_if(price < 0.8 * mean_price)",
+            )
+        )
+        .where(f"store_count >= {int(min_stores)} AND 5 * greatest(dearer, cheaper) >= 4 * price_count")
+    )

@@ -11,7 +11,7 @@ from shelfscope.operators.facts import measured_records, store_item_prices, with
 from shelfscope.operators.measures import expand_measures
 from shelfscope.pricing import deviations, history, imputation, peers
 from shelfscope.sources.panel import Panel, open_panel
-from shelfscope.vocabulary import MONTHLY, OBSERVATION
+from shelfscope.vocabulary import IS_MONTHLY, MONTHLY, OBSERVATION
 
 
 def benchmark_deviations(spark: SparkSession, data: str | Panel) -> DataFrame:
@@ -31,6 +31,20 @@ def suggest_conversion_factors(spark: SparkSession, data: str | Panel) -> DataFr
     return as_doubles(explained.select(*OBSERVATION, *comparison))
 
 
+def slipped_decimal_points(spark: SparkSession, data: str | Panel) -> DataFrame:
+    """For deviating prices, the move of the decimal point that would explain them."""
+    panel = open_panel(spark, data)
+    found = deviations.benchmark_deviations(measured_records(panel), panel.price_benchmarks)
+    comparison = ["fact_price", "mean_price", "places", "corrected_price"]
+    return as_doubles(deviations.slipped_decimal_points(found).select(*OBSERVATION, *comparison))
+
+
+def stale_benchmarks(spark: SparkSession, data: str | Panel) -> DataFrame:
+    """Benchmarks that most monthly store prices contradict, and that therefore raise false alarms."""
+    panel = open_panel(spark, data)
+    return as_doubles(deviations.stale_benchmarks(store_item_prices(panel).where(IS_MONTHLY), panel.price_benchmarks))
+
+
 def review_queue(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The ten suspect prices per category and period that distort expanded value the most."""
     panel = open_panel(spark, data)

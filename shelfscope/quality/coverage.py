@@ -12,9 +12,9 @@ from shelfscope.operators.benchmarks import BENCHMARK_KEY, join_benchmarks, usab
 from shelfscope.operators.items import HAS_CATEGORY, has_attributes
 from shelfscope.operators.measures import derive_measures
 from shelfscope.operators.stores import stores_in_a_market, with_store
-from shelfscope.sinks.reports import write_table
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, PERIOD, REPORTABLE_CHANNELS, STORE_PERIOD
+from shelfscope.workspace import materialize
 
 _OUTCOME = f"""
     CASE WHEN ({IS_SCAN_OR_AUDIT}) IS NOT TRUE THEN 'other_record_type'
@@ -46,13 +46,8 @@ def report_row_funnel(panel: Panel, quarantine: str) -> DataFrame:
 
     Reportable rows are counted as the rest of their period, so the joins run only once.
     """
-    left_out = with_outcome(panel).where("outcome <> 'reportable'")
-    write_table(left_out, quarantine)
-    moves = (
-        panel.spark.read.schema(left_out.schema)
-        .parquet(quarantine)
-        .selectExpr(*PERIOD, "stack(2, outcome, 1, 'reportable', -1) AS (outcome, change)")
-    )
+    left_out = materialize(with_outcome(panel).where("outcome <> 'reportable'"), quarantine)
+    moves = left_out.selectExpr(*PERIOD, "stack(2, outcome, 1, 'reportable', -1) AS (outcome, change)")
     return (
         panel.observations.selectExpr(*PERIOD, "'reportable' AS outcome", "1 AS change")
         .unionByName(moves)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import all_present, named
 from shelfscope.operators.calendar import in_listed_periods, in_neighbouring_period, with_period_number
-from shelfscope.operators.versions import current_versions
+from shelfscope.operators.measures import derive_measures
+from shelfscope.operators.versions import HAS_RECORD_KEY, current_versions
 from shelfscope.pricing.deviations import flag_deviations
-from shelfscope.vocabulary import IS_AUDIT, IS_MONTHLY, IS_SCAN, IS_WEEKLY, PERIOD, STORE_PERIOD
+from shelfscope.vocabulary import IS_AUDIT, IS_MONTHLY, IS_SCAN, IS_SCAN_OR_AUDIT, IS_WEEKLY, PERIOD, STORE_PERIOD
 
 # The headings of the scorecard. Conditions are never null.
 _FAULTS = {
@@ -49,6 +50,21 @@ def missing_deliveries(observations: DataFrame, store_samples: DataFrame) -> Dat
     )
 
 
+def double_counted_value(observations: DataFrame) -> DataFrame:
+    """Stores and periods with repeated or corrected records, all of which a report shows.
+
+    ``reported_value`` adds up every delivered row and ``current_value`` only the current versions.
+    """
+    delivered = observations.where(f"{IS_SCAN_OR_AUDIT} AND {HAS_RECORD_KEY}")
+
+    def totals(rows: DataFrame, kind: str) -> DataFrame:
+        figures = {f"{kind}_rows": "count(*)", f"{kind}_value": "coalesce(sum(value), 0)"}
+        return derive_measures(rows).groupBy(*STORE_PERIOD).agg(*named(**figures))
+
+    both = totals(delivered, "reported").join(totals(current_versions(delivered), "current"), STORE_PERIOD)
+    return both.where("reported_rows > current_rows")
+
+
 def audit_stock_balance(observations: DataFrame, periods: DataFrame) -> DataFrame:
     """Current audit records whose stock is not the previous stock plus purchases minus sales."""
     shelf = ["periodicity", "store_id", "code_group", "code"]

@@ -9,6 +9,7 @@ from shelfscope.functions.columns import all_present, named
 from shelfscope.operators.benchmarks import BENCHMARK_KEY, item_benchmarks
 from shelfscope.operators.observations import DESCRIPTION_KEY, descriptions_in, suffixes_in
 from shelfscope.scaling.joins import look_up
+from shelfscope.vocabulary import STORE_PERIOD
 
 _SUFFIX_KEY = ["signature", "code_group", "code"]
 
@@ -69,6 +70,19 @@ def suffix_range_conflicts(code_texts: DataFrame) -> DataFrame:
     )
 
 
+def sample_weight_outliers(weights: DataFrame, factor: int = 3) -> DataFrame:
+    """Periods in which a store's weight is over ``factor`` times its median, or under that fraction.
+
+    ``weights`` has one ``sample_weight`` per period and store.
+    """
+    usual_cents = F.expr("median(double(sample_weight * 100))").over(Window.partitionBy("periodicity", "store_id"))
+    return (
+        weights.withColumn("usual_cents", usual_cents)
+        .where(f"sample_weight * 100 > {factor} * usual_cents OR sample_weight * 100 * {factor} < usual_cents")
+        .selectExpr(*STORE_PERIOD, "sample_weight", "usual_cents / 100 AS usual_weight")
+    )
+
+
 def hierarchy_differences(hierarchy_nodes: DataFrame, one: int, other: int) -> DataFrame:
     """For items in both of two hierarchies, the nodes above them in only one."""
     placements = (

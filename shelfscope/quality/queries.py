@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope import standard
 from shelfscope.functions.columns import as_doubles
 from shelfscope.operators.facts import measured_records, store_item_prices
+from shelfscope.operators.stores import sample_weights
 from shelfscope.quality import coding, coverage, deliveries, lookups
 from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.workspace import work_folder
@@ -41,6 +42,11 @@ def missing_deliveries(spark: SparkSession, data: str | Panel) -> DataFrame:
     return deliveries.missing_deliveries(panel.observations, panel.store_samples)
 
 
+def double_counted_value(spark: SparkSession, data: str | Panel) -> DataFrame:
+    """How much repeats and superseded versions add to the value that reports show for a store."""
+    return as_doubles(deliveries.double_counted_value(open_panel(spark, data).observations))
+
+
 def audit_stock_balance(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Audit records whose stock does not follow from the previous stock, purchases and sales."""
     panel = open_panel(spark, data)
@@ -64,6 +70,13 @@ def suffix_range_conflicts(spark: SparkSession, data: str | Panel) -> DataFrame:
     return lookups.suffix_range_conflicts(open_panel(spark, data).code_texts)
 
 
+def sample_weight_outliers(spark: SparkSession, data: str | Panel) -> DataFrame:
+    """Sample weights far from the store's usual one, which distort all of its expanded figures."""
+    panel = open_panel(spark, data)
+    weights = sample_weights(panel.store_samples, panel.store_markets, panel.markets)
+    return as_doubles(lookups.sample_weight_outliers(weights))
+
+
 def hierarchy_differences(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Where the two standing hierarchies place the same item differently."""
     return lookups.hierarchy_differences(open_panel(spark, data).hierarchy_nodes, *standard.HIERARCHY_IDS)

@@ -20,28 +20,42 @@ def top_per_group(
     return rows.withColumn(rank, position).where(f"{rank} <= {int(limit)}")
 
 
+def rank_largest_first(rows: DataFrame, group: Sequence[str], amount: str, rank: str) -> DataFrame:
+    """Add ``rank``: 1 plus the number of rows in the group with a greater ``amount``, which is positive.
+
+    A task ranks only the amounts that lie within about 3% of each other.
+    """
+    ranked = _rank_in_shards(rows, group, f"-floor(32 * ln({amount}))", F.desc(amount))
+    return ranked.withColumn(rank, F.expr("int(_rank)")).drop("_rank", "_group_size")
+
+
 def number_members(members: DataFrame, group: Sequence[str], member: str, shards: int = 256) -> DataFrame:
     """Give a group's distinct members the ``position`` values 0 to ``member_count`` - 1.
 
-    Members are numbered within hash shards and shifted by the sizes of the shards before theirs.
-    The numbering depends only on the members, not on how the input is ordered or split. Group
-    columns must not hold nulls.
+    The numbering depends only on the members, not on how the input is ordered or split.
+    """
+    ranked = _rank_in_shards(members, group, f"pmod(xxhash64({member}), {int(shards)})", F.asc(member))
+    return ranked.selectExpr("* EXCEPT (_rank, _group_size)", "_rank - 1 AS position", "_group_size AS member_count")
+
+
+def _rank_in_shards(rows: DataFrame, group: Sequence[str], shard_formula: str, order: Column) -> DataFrame:
+    """Rank within ascending shards of a group, shifted by the sizes of the shards before.
+
+    Adds ``_rank`` and ``_group_size``. Group columns must not hold nulls.
     """
     shard = [*group, "_shard"]
-    sharded = members.withColumn("_shard", F.expr(f"pmod(xxhash64({member}), {int(shards)})"))
+    sharded = rows.withColumn("_shard", F.expr(shard_formula))
     by_group = Window.partitionBy(*group)
     offsets = (
         sharded.groupBy(*shard)
-        .count()
-        .select(
-            *shard,
-            (F.sum("count").over(by_group.orderBy("_shard")) - F.col("count")).alias("_offset"),
-            F.sum("count").over(by_group).alias("member_count"),
+        .agg(F.expr("count(*) AS _size"))
+        .withColumns(
+            {"_up_to": F.sum("_size").over(by_group.orderBy("_shard")), "_group_size": F.sum("_size").over(by_group)}
         )
     )
     return (
-        sharded.withColumn("_row", F.row_number().over(Window.partitionBy(*shard).orderBy(member)))
+        sharded.withColumn("_rank", F.rank().over(Window.partitionBy(*shard).orderBy(order)))
         .join(offsets, shard)
-        .withColumn("position", F.expr("_offset + _row - 1"))
-        .drop("_shard", "_offset", "_row")
+        .withColumn("_rank", F.expr("_up_to - _size + _rank"))
+        .drop("_shard", "_size", "_up_to")
     )

@@ -1,9 +1,11 @@
-"""Spark session setup."""
+"""Setting up a Spark session, and running several of its jobs at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings that change no result but that the jobs' speed relies on.
@@ -34,3 +36,12 @@ def tune_session(spark: SparkSession) -> None:
     for key, value in _TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def map_concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run independent Spark jobs side by side. They stay in the caller's job group and scheduler pool."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from shelfscope.sinks.filesystem import Folder
 
 _PART = "part"
+_WHOLE = "all"
 
 Partition = int | str
 
@@ -32,10 +33,11 @@ class VersionedTable:
     """The newest version of the table at ``path``, as of opening it or last writing to it.
 
     ``partition_by`` is a SQL expression that gives each row one of a limited number of integers or
-    plain words, such as its period. ``notes`` holds what the writer recorded along with the version.
+    plain words, such as its period. Without it, every write replaces the whole table. ``notes`` holds
+    what the writer recorded along with the version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = "0") -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.path = path
         self.version = 0
         self.notes: dict[str, Any] = {}
@@ -86,6 +88,9 @@ class VersionedTable:
     def stage(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` without making them part of the table, and return each partition's folder."""
         staged = f"files/{uuid.uuid4().hex}"
+        if self._partition_by is None:
+            rows.write.parquet(f"{self.path}/{staged}/{_PART}={_WHOLE}")
+            return {_WHOLE: f"{staged}/{_PART}={_WHOLE}"}
         partitioned = rows.withColumn(_PART, F.expr(self._partition_by)).hint("rebalance", _PART)
         partitioned.write.partitionBy(_PART).parquet(f"{self.path}/{staged}")
         return {folder.rpartition("=")[2]: folder for folder in self._partition_folders(staged)}

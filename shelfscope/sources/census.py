@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from shelfscope.functions.columns import named
+from shelfscope.session import map_concurrently
 from shelfscope.sources.panel import Panel
 from shelfscope.sources.schemas import PERIODIC_TABLES, SCHEMAS
 
@@ -33,6 +33,5 @@ def count_rows_and_nulls(table_name: str, rows: DataFrame) -> DataFrame:
 def take_census(panel: Panel) -> DataFrame:
     """Check every table against its declared schema, then count its rows and nulls in one scan."""
     checked = panel.checked()
-    with ThreadPoolExecutor() as pool:
-        counts = pool.map(lambda name: count_rows_and_nulls(name, checked.table(name)), SCHEMAS)
-        return reduce(DataFrame.unionByName, counts)
+    counts = map_concurrently(panel.spark, lambda name: count_rows_and_nulls(name, checked.table(name)), SCHEMAS)
+    return reduce(DataFrame.unionByName, counts)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.functions.columns import one_of
 from shelfscope.session import tune_session
 from shelfscope.sources.databases import DatabaseTable
 from shelfscope.sources.schemas import PERIODIC_TABLES, SCHEMAS, conform
@@ -27,7 +28,7 @@ class _Extract:
         """The rows of ``table`` in these periods, in SQL that Spark and databases both accept."""
         terms = {
             "periodicity": f"periodicity = '{self.periodicity}'",
-            "period_id": f"period_id IN ({', '.join(map(str, period_ids))})" if period_ids else "1 = 0",
+            "period_id": one_of("period_id", period_ids),
             "record_type": IS_SCAN_OR_AUDIT,
         }
         return " AND ".join(term for column, term in terms.items() if column in SCHEMAS[table].names)

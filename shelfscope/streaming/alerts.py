@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.operators.measures import derive_measures
@@ -40,6 +39,6 @@ class PriceAlerts(StreamingJob):
             .distinct()
         )
         if Folder(self.panel.spark, self.destination).exists("table"):
-            period_ids = [row.period_id for row in batch.select("period_id").dropna().distinct().collect()]
-            alerts = alerts.subtract(self.read().where(F.col("period_id").isin(period_ids) | F.isnull("period_id")))
+            (oldest,) = batch.selectExpr("coalesce(min(period_id), 0)").first()
+            alerts = alerts.subtract(self.read().where(f"period_id >= {oldest} OR period_id IS NULL"))
         alerts.write.mode("append").parquet(self.table_path)

@@ -24,7 +24,7 @@ class GrowingReport(StreamingJob):
         self._scope = scope
         self._period_ids = scope.period_ids(panel)
         self._selection = materialize(selection)
-        self._lookups = report_lookups(panel, self._selection, scope, self._period_ids).each(materialize)
+        self._lookups = report_lookups(panel, self._selection, scope, self._period_ids).materialized()
 
     def read(self) -> DataFrame:
         """The report's data so far."""

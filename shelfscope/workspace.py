@@ -15,22 +15,27 @@ _SETTING = "spark.checkpoint.dir"
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new, unused folder that every executor can reach."""
-    return f"{_prepare_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a reliable checkpoint of them."""
-    _prepare_shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a new Parquet table at ``path`` or in a work folder, and read from there.
 
+    Unlike a checkpoint, a table tells the planner its true size. A checkpoint inherits an estimate
+    that grows with every join, which rules out broadcasts and stalls the planning of long loops.
+    """
+    path = path or work_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def _prepare_shared_folder(spark: SparkSession) -> str:
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a session in local mode may fall back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfscope-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscope-"))
+    return context.getCheckpointDir()

@@ -44,7 +44,7 @@ def sample_folder() -> str:
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small panel full of nulls, repeats, ties and hot keys."""
-    return write_panel(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return write_panel(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=2))
 
 
 @pytest.fixture(scope="session")

@@ -32,6 +32,29 @@ def test_the_smallest_of_the_nearest_factors_is_suggested_if_it_is_near_enough(s
     assert rows_of(suggested, "fact_price", "suggested_factor", "suggested_price") == bag((48, 4, 12))
 
 
+def test_a_slipped_point_is_found_up_to_three_places_either_way(spark):
+    rows = [scan(1, price) for price in (0.02, 24, 24.1, 1600, 20000)]
+    slipped = queries.slipped_decimal_points(spark, panel_of(spark, observations=rows, price_benchmarks=[benchmark(2)]))
+    assert rows_of(slipped, "places", "corrected_price") == bag((-2, 2), (1, 2.4), (3, 1.6))
+
+
+def test_a_benchmark_is_stale_when_most_stores_are_off_on_the_same_side(spark):
+    month = {"periodicity": "monthly", "period_id": 1}
+    prices = {1: [13, 13, 13, 13, 10], 2: [13, 13, 7, 7, 7], 3: [13, 13], 4: [12, 12, 12]}
+    panel = panel_of(
+        spark,
+        observations=[
+            scan(1, price, item_id=item_id, store_id=str(number), **month)
+            for item_id, values in prices.items()
+            for number, price in enumerate(values)
+        ],
+        stores=map(store, "01234"),
+        periods=[{**weeks(1)[0], **month}],
+        price_benchmarks=[benchmark(10, str(item_id)) for item_id in prices],
+    )
+    assert rows_of(queries.stale_benchmarks(spark, panel)) == bag((1, "XA:SUPER", 10, 5, 5, 4, 0))
+
+
 def test_the_queue_holds_the_ten_largest_stakes_and_counts_returns(spark):
     names = [f"S{number:02}" for number in range(12)]
     panel = panel_of(

@@ -91,6 +91,24 @@ def test_deliveries_are_measured_against_the_stores_median(spark):
     assert rows_of(found, "period_id", "usual_rows", "finding") == bag((0, 4, "missing"), (1, 4, "short"))
 
 
+def test_repeats_and_superseded_versions_are_double_counted(spark):
+    rows = [scan(1, 90), scan(1, 90), scan(1, 9, loaded_at=day(20)), scan(1, 5, code="002"), scan(period_id=202402)]
+    found = queries.double_counted_value(spark, panel_of(spark, observations=rows))
+    assert rows_of(found) == bag(("weekly", 202401, "S1", 4, 194, 2, 14))
+
+
+def test_a_weight_is_an_outlier_beyond_three_times_the_usual(spark):
+    weights = [3, 3, 3, 9, 1, 9.01, 0, None]
+    panel = panel_of(
+        spark,
+        markets=[market()],
+        store_markets=[membership(period_id=week) for week in range(len(weights))],
+        store_samples=[sample(1, weight, period_id=week) for week, weight in enumerate(weights)],
+    )
+    outliers = queries.sample_weight_outliers(spark, panel)
+    assert rows_of(outliers, "sample_weight", "usual_weight") == bag((9.01, 3), (0, 3))
+
+
 def test_stock_is_balanced_on_current_versions_of_adjacent_periods(spark):
     rows = [
         audit(99, period_id=202401),

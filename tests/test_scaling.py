@@ -13,7 +13,7 @@ import pytest
 from shelfscope.scaling.components import component_roots
 from shelfscope.scaling.joins import salted_left_join
 from shelfscope.scaling.medians import group_medians
-from shelfscope.scaling.ranking import number_members, top_per_group
+from shelfscope.scaling.ranking import number_members, rank_largest_first, top_per_group
 from tests.builders import bag, rows_of
 
 
@@ -37,6 +37,13 @@ def test_top_per_group_is_limited_before_the_shuffle(spark, capsys):
     assert rows_of(top) == bag(("many", 0, 1), ("many", 1, 2), (None, 99, 1))
 
 
+def test_ranks_span_shards_and_ties_share_one(spark):
+    dice = Random(4)
+    rows = [(dice.choice("ab"), dice.randint(1, 300) / 7) for _ in range(1000)]
+    expected = [(*row, 1 + sum(kind == row[0] and amount > row[1] for kind, amount in rows)) for row in rows]
+    assert rows_of(rank_largest_first(frame(spark, rows, "kind", "amount"), ["kind"], "amount", "n")) == bag(*expected)
+
+
 def test_members_are_numbered_densely_however_they_are_split(spark):
     members = spark.range(703).selectExpr("int(id < 700) AS team", "string(id) AS name")
     numbered = number_members(members, ["team"], "name")
@@ -68,6 +75,11 @@ def test_components_match_brute_force(spark, edges):
     assert rows_of(roots) == bag(*smallest_reachable(edges).items())
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    roots = component_roots(spark.range(20_000).selectExpr("id", "id + 1 AS next"), "id", "next")
+    assert rows_of(roots, "root") == {(0,): 20_000}
+
+
 def test_salted_join_equals_a_plain_join(spark):
     rows = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 0 WHEN id < 290 THEN id END AS key")
     lookup = frame(spark, [(0, "hot"), (250, "once"), (250, "twice"), (None, "never")], "key", "label")
