@@ -6,6 +6,7 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -52,10 +53,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _report(options: Namespace) -> None:
-    """Write a price report's selection and data."""
+    """Write a price report's selection and data, and print the folder that holds them."""
     panel = _panel(options)
-    destination = ReportFolder(panel.spark, options.destination, options.format, options.replace)
+    destination = ReportFolder(panel.spark, options.destination, options.format)
     store_report(panel, _selection(panel, options), options.scope, destination)
+    print(destination.current().path)
 
 
 def _resume(options: Namespace) -> None:
@@ -94,9 +96,9 @@ def _merge(options: Namespace) -> None:
 def _run(options: Namespace) -> None:
     """Run an analysis over the whole panel and write it to DESTINATION/result."""
     panel, analysis = _panel(options), ANALYSES[options.analysis]
-    stores_tables = "destination" in inspect.signature(analysis).parameters
-    result = analysis(panel.spark, panel, options.destination) if stores_tables else analysis(panel.spark, panel)
-    write_table(result, f"{options.destination}/result", options.format, options.replace)
+    if "destination" in inspect.signature(analysis).parameters:
+        analysis = partial(analysis, destination=options.tables or options.destination)
+    write_table(analysis(panel.spark, panel), f"{options.destination}/result", options.format)
 
 
 def _list(_: Namespace) -> None:
@@ -161,7 +163,6 @@ def _parser() -> ArgumentParser:
 
     files = ArgumentParser(add_help=False)
     files.add_argument("--format", choices=FILE_FORMATS, default="parquet")
-    files.add_argument("--replace", action="store_true", help="overwrite an earlier output")
 
     stream = ArgumentParser(add_help=False)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files of observations appear")
@@ -186,6 +187,8 @@ def _parser() -> ArgumentParser:
     merge = add("merge", _merge, job)
     merge.add_argument("--batch", required=True, help="Parquet path of the delivered observations")
     merge.add_argument("--batch-id", type=int, required=True, help="number under which set-aside rows are filed")
-    add("run", _run, panel, files).add_argument("analysis", choices=ANALYSES, metavar="ANALYSIS")
+    run = add("run", _run, panel, files)
+    run.add_argument("analysis", choices=ANALYSES, metavar="ANALYSIS")
+    run.add_argument("--tables", help="folder for the tables that an analysis keeps, if not the destination")
     add("list", _list)
     return parser

@@ -2,7 +2,8 @@
 WITH links AS (
     SELECT periodicity, module_id, period_id, count(ratio) AS matched_pairs, coalesce(geomean(ratio), 1) AS price_link
     FROM (
-        SELECT *, if(price <= 3 * old_price AND old_price <= 3 * price, price::DOUBLE / old_price::DOUBLE, NULL) AS ratio
+        SELECT *,
+               if(price <= 3 * old_price AND old_price <= 3 * price, price::DOUBLE / old_price::DOUBLE, NULL) AS ratio
         FROM price_steps JOIN products USING (item_id)
     )
     WHERE module_id IS NOT NULL

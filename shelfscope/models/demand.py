@@ -28,10 +28,11 @@ def price_elasticity(weekly_prices: DataFrame, min_prices: int = 20) -> DataFram
 
     Prices below half or above twice the store's median for the item are taken for faults.
     """
-    plausible = _with_usual_price(weekly_prices).where("double(price * 100) BETWEEN usual_cents / 2 AND usual_cents * 2")
     slope = "try_divide(sum(covariation) FILTER (WHERE varies), sum(variation) FILTER (WHERE varies))"
     return (
-        plausible.groupBy(*_LISTING)
+        _with_usual_price(weekly_prices)
+        .where("double(price * 100) BETWEEN usual_cents / 2 AND usual_cents * 2")
+        .groupBy(*_LISTING)
         .agg(*named(prices="count(*)", varies="min(price) < max(price)"), *_moments("ln(fact_sales)", "ln(price)"))
         .groupBy("item_id")
         .agg(*named(price_count="sum(prices)", store_count="count(*)", slope=slope))

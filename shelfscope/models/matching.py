@@ -10,11 +10,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
 from shelfscope.functions.text import skeleton_formula, words
 from shelfscope.models.descriptions import coded_uses, label_descriptions
 from shelfscope.scaling.joins import look_up
+from shelfscope.session import map_concurrently
 from shelfscope.workspace import materialize
 
 _ITEM_TEXT = "coalesce(item_name, concat_ws(' ', module_name, item_attributes.attribute_value))"
@@ -22,6 +24,9 @@ _ITEM_TEXT = "coalesce(item_name, concat_ws(' ', module_name, item_attributes.at
 # Keys are also made from stems of this length, since a shortened word may fit several full ones.
 _STEM_LENGTH = 6
 
+# A longer run of letters is no word that anyone shortens or mistypes; it is recognised only in full.
+_LONGEST_WORD = 40
+
 
 def match_descriptions_to_items(observations: DataFrame, products: DataFrame, code_texts: DataFrame) -> DataFrame:
     """Each description's ``known_item_id``, and a ``proposed_item_id`` and ``similarity`` from text alone."""
@@ -34,29 +39,22 @@ def match_descriptions_to_items(observations: DataFrame, products: DataFrame, co
 
 def propose_items(texts: DataFrame, products: DataFrame) -> DataFrame:
     """For each ``text_id`` with ``words`` that resemble an item's, the best item and a similarity up to 1."""
-    item_words = products.select("item_id", words(_ITEM_TEXT).alias("words")).selectExpr(
-        "item_id", "explode(words) AS word"
-    )
-    vocabulary = materialize(
-        item_words.groupBy("word").agg(*named(weight=f"ln(1 + {products.count()} / count(*))"))
-    )
-    items = materialize(_terms(look_up(item_words, vocabulary, "word").selectExpr("*", "word AS written"), "item_id"))
+    item_words = products.select("item_id", F.explode(words(_ITEM_TEXT)).alias("word"))
+    vocabulary = materialize(item_words.groupBy("word").agg(*named(weight=f"ln(1 + {products.count()} / count(*))")))
     written = texts.selectExpr("text_id", "explode(words) AS written")
-    read = materialize(_terms(look_up(written, _readings(written, vocabulary), "written"), "text_id"))
-
-    best_per_key = (
-        _with_keys(items).groupBy("key").agg(*named(item_id="min(struct(total_weight, item_id)).item_id"))
+    items, read = map_concurrently(
+        texts.sparkSession,
+        materialize,
+        [
+            _terms(look_up(item_words, vocabulary, "word").selectExpr("*", "word AS written"), "item_id"),
+            _terms(look_up(written, _readings(written, vocabulary), "written"), "text_id"),
+        ],
     )
-    candidates = look_up(_with_keys(read), best_per_key, "key").select("text_id", "item_id").distinct()
-    agrees = "said.word = meant.word OR (length(said.written) > 2 AND startswith(meant.word, said.written))"
-    explained = _weight_of(f"filter(said_terms, said -> exists(terms, meant -> {agrees}))")
-    mentioned = _weight_of(f"filter(terms, meant -> exists(said_terms, said -> {agrees}))")
-    # Retailers leave words out more often than they add them, so unexplained words count for more.
-    similarity = f"0.75 * ({explained} / said_weight) + 0.25 * ({mentioned} / total_weight)"
     return (
-        candidates.join(read.toDF("text_id", "said_terms", "said_weight"), "text_id")
-        .transform(look_up, items, "item_id")
-        .selectExpr("text_id", "item_id", f"{similarity} AS similarity")
+        _candidates(read, items)
+        .join(read.toDF("text_id", "said_terms", "said_weight"), "text_id")
+        .join(items, "item_id")
+        .selectExpr("text_id", "item_id", f"{_similarity()} AS similarity")
         .groupBy("text_id")
         .agg(*named(proposed_item_id="min(struct(-similarity, item_id)).item_id", similarity="max(similarity)"))
     )
@@ -67,10 +65,12 @@ def _readings(written: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     A word may be written in full, cut short, without vowels, or with one slip of the finger.
     """
+    cut_lengths = f"sequence(3, greatest(3, least(length(word), {_LONGEST_WORD})))"
     spellings = f"""
         concat(
-            array(struct(word AS form, 0 AS distance), struct({skeleton_formula("word")} AS form, 2 AS distance)),
-            transform(sequence(3, greatest(3, length(word))), n -> struct(left(word, n) AS form, 1 AS distance)),
+            array(struct(word AS form, 0 AS distance)),
+            transform({cut_lengths}, n -> struct(left(word, n) AS form, 1 AS distance)),
+            array(struct({skeleton_formula("word")} AS form, 2 AS distance)),
             {_slips("word")})"""
     forms = (
         vocabulary.selectExpr("word", "weight", f"inline({spellings})")
@@ -91,7 +91,10 @@ def _readings(written: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def _slips(word: str) -> str:
     """A long word with each letter left out in turn. Words one typing error apart share such a form."""
     without_letter = f"struct(concat(left({word}, n - 1), substr({word}, n + 1)) AS form, 3 AS distance)"
-    return rf"IF({word} RLIKE r'^\p{{L}}{{5,}}$', transform(sequence(1, length({word})), n -> {without_letter}), array())"
+    return rf"""
+        IF({word} RLIKE r'^\p{{L}}{{5,{_LONGEST_WORD}}}$',
+           transform(sequence(1, length({word})), n -> {without_letter}),
+           array())"""
 
 
 def _terms(weighted_words: DataFrame, owner: str) -> DataFrame:
@@ -103,27 +106,44 @@ def _terms(weighted_words: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def _weight_of(terms: str) -> str:
-    return f"aggregate({terms}, 0D, (total, term) -> total + term.weight)"
+def _candidates(read: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of ``text_id`` and ``item_id`` in which the item is the best for one of the text's keys."""
+    (most_words,) = items.selectExpr("coalesce(max(size(terms)), 0)").first()
+    best_per_key = (
+        _with_keys(items, most_words).groupBy("key").agg(*named(item_id="min(struct(total_weight, item_id)).item_id"))
+    )
+    return look_up(_with_keys(read, most_words), best_per_key, "key").select("text_id", "item_id").distinct()
 
 
-def _with_keys(texts: DataFrame) -> DataFrame:
-    """One row per text and ``key``: each word, all words less any one or two, and each run of the rarest.
+def _with_keys(texts: DataFrame, most_words: int) -> DataFrame:
+    """One row per text and ``key``: each word, each run of its rarest words, and all less any one or two.
 
     A set of words is the exclusive-or of their hashes, so taking one out is a single operation.
+    That is skipped where the rest would still be more than the ``most_words`` of any item.
     """
     spellings = f"""
         array(array_distinct(transform(terms, t -> xxhash64(t.word))),
               array_distinct(transform(terms, t -> xxhash64(left(t.word, {_STEM_LENGTH})))))"""
-    whole = "aggregate(hashes, 0L, (key, h) -> key ^ h)"
-    keys = """
-        concat(
-            hashes,
-            transform(hashes, h -> whole ^ h),
-            flatten(transform(hashes, (h, i) -> transform(slice(hashes, 1, i), g -> whole ^ h ^ g))),
-            aggregate(hashes, array(0L), (runs, h) -> array_append(runs, element_at(runs, -1) ^ h)))"""
+    runs = "aggregate(hashes, array(0L), (runs, h) -> array_append(runs, element_at(runs, -1) ^ h))"
+    all_but_two = "transform(hashes, (h, i) -> transform(array_append(slice(hashes, 1, i), 0L), g -> whole ^ h ^ g))"
+    keys = f"concat(hashes, {runs}, IF(size(hashes) - 2 <= {most_words}, flatten({all_but_two}), array()))"
     return (
         texts.selectExpr("* EXCEPT (terms)", f"explode(array_distinct({spellings})) AS hashes")
-        .selectExpr("*", f"{whole} AS whole")
+        .selectExpr("*", "aggregate(hashes, 0L, (key, h) -> key ^ h) AS whole")
         .selectExpr("* EXCEPT (hashes, whole)", f"explode(array_remove(array_distinct({keys}), 0L)) AS key")
     )
+
+
+def _similarity() -> str:
+    """How much of the description an item explains, and how much of the item the description mentions.
+
+    Retailers leave words out more often than they add them, so the first counts for more.
+    """
+    agrees = "said.word = meant.word OR (length(said.written) > 2 AND startswith(meant.word, said.written))"
+    explained = _weight_of(f"filter(said_terms, said -> exists(terms, meant -> {agrees}))")
+    mentioned = _weight_of(f"filter(terms, meant -> exists(said_terms, said -> {agrees}))")
+    return f"0.75 * ({explained} / said_weight) + 0.25 * ({mentioned} / total_weight)"
+
+
+def _weight_of(terms: str) -> str:
+    return f"aggregate({terms}, 0D, (total, term) -> total + term.weight)"

@@ -34,7 +34,7 @@ def requested_reports(panel: Panel, requests: DataFrame, selections: DataFrame)
     the periods that each request asks for. That happens first, while the rows are still narrow.
     """
     windows = trailing_periods(requests, panel.periods, "channels").drop("period_label", "recency")
-    demand = collect_tags(selections, "request_id").join(windows, "request_id")
+    demand = materialize(collect_tags(selections, "request_id").join(windows, "request_id"))
     requested = panel.observations.where(IS_SCAN_OR_AUDIT).join(demand, ITEM_PERIOD)
     in_channel = with_store(requested, panel.stores).where("array_contains(channels, channel)")
     return in_data_layout(report_rows(in_channel, panel.code_texts, prepare_lookups(panel, selections)), "request_id")

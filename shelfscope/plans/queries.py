@@ -63,10 +63,9 @@ def validate_requests(spark: SparkSession, data: str | Panel, destination: str |
 
 def write_report(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """Store the weekly tag report, replace it by the monthly one, and count data rows per selected item."""
-    panel, destination = open_panel(spark, data), destination or work_folder(spark, "report")
-    run_tag_report(panel, STANDARD_WEEKLY, standard.TAGS, standard.HIERARCHY_IDS, ReportFolder(spark, destination))
-    report = ReportFolder(spark, destination, replace=True)
-    run_tag_report(panel, STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
+    panel, report = open_panel(spark, data), ReportFolder(spark, destination or work_folder(spark, "report"))
+    for scope in (STANDARD_WEEKLY, STANDARD_MONTHLY):
+        run_tag_report(panel, scope, standard.TAGS, standard.HIERARCHY_IDS, report)
     counts = report.read("data").groupBy("item_id").agg(*named(data_rows="count(*)"))
     return look_up(report.read("selection"), counts, "item_id", "left").selectExpr(
         *SELECTION_COLUMNS, "coalesce(data_rows, 0) AS data_rows"

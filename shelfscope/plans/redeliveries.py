@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import operator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.functions.columns import named
 from shelfscope.functions.dates import utc_date
 from shelfscope.operators.versions import HAS_RECORD_KEY, RECORD_KEY, VERSION, current_versions
+from shelfscope.session import map_concurrently
 from shelfscope.sinks.versioned import Partition, VersionedTable
 from shelfscope.vocabulary import IS_MONTHLY
 
@@ -29,8 +33,8 @@ class CurrentObservations:
         and applying the batch again completes it.
         """
         incomplete = batch.where(f"NOT ({HAS_RECORD_KEY})").selectExpr("*", f"{int(batch_id)}L AS batch_id")
-        self.quarantine.write(incomplete, clear=[batch_id])
-        upsert_versions(self.current, batch)
+        writes = [partial(self.quarantine.write, incomplete, [batch_id]), partial(upsert_versions, self.current, batch)]
+        map_concurrently(batch.sparkSession, operator.call, writes)
 
     def backfill(self, observations: DataFrame) -> None:
         """Apply a history of deliveries, one batch per UTC quarter of arrival, numbered like 20241."""

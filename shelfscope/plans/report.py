@@ -92,13 +92,14 @@ def price_report(
 
 
 def store_report(panel: Panel, selection: DataFrame, scope: ReportScope, destination: ReportFolder) -> None:
-    """Write a report's selection and data.
+    """Write a report's selection and data, replacing an earlier report at the destination.
 
     The data is built from the stored selection, which is then resolved only once and has a known
     size when Spark plans the joins.
     """
-    destination.write("selection", selection)
-    destination.write("data", price_report(panel, destination.read("selection"), scope))
+    with destination.new_edition() as edition:
+        edition.write("selection", selection)
+        edition.write("data", price_report(panel, edition.read("selection"), scope))
 
 
 def run_tag_report(

@@ -13,5 +13,6 @@ WITH starting AS (
     HAVING count(*) >= 3
 )
 SELECT item_id, store_group, old_price::DOUBLE AS old_price, coalesce(new_price, old_price)::DOUBLE AS mean_price,
-       CASE WHEN starting.item_id IS NULL THEN 'inserted' WHEN new_price IS NULL THEN 'kept' ELSE 'updated' END AS action
+       CASE WHEN starting.item_id IS NULL THEN 'inserted' WHEN new_price IS NULL THEN 'kept'
+            ELSE 'updated' END AS action
 FROM starting FULL JOIN observed USING (item_id, store_group)

@@ -9,7 +9,8 @@ WITH sold AS (
 ), ordinary AS (
     SELECT store_id, item_id, avg(week_sales) AS usual_sales FROM sold WHERE NOT promoted GROUP BY ALL
 ), marked AS (
-    SELECT *, (lag(period_id) OVER (PARTITION BY store_id, item_id ORDER BY period_id) = predecessor) IS NOT TRUE AS begins
+    SELECT *, (lag(period_id) OVER (PARTITION BY store_id, item_id ORDER BY period_id) = predecessor)
+              IS NOT TRUE AS begins
     FROM sold
     WHERE promoted
 ), episodes AS (

@@ -50,8 +50,9 @@ def description_mismatches(
     return (
         matches.join(descriptions, DESCRIPTION_KEY)
         .join(names, "item_id")
-        .selectExpr(*DESCRIPTION_KEY, "item_id", "description", "item_name", f"{overlap} AS overlap", "observation_rows")
+        .withColumn("overlap", F.expr(overlap))
         .where(F.col("overlap") < min_overlap)
+        .select(*DESCRIPTION_KEY, "item_id", "description", "item_name", "overlap", "observation_rows")
     )
 
 

@@ -4,7 +4,8 @@ WITH leaders AS (
     FROM coded_records
     WHERE period_id IS NOT NULL
     GROUP BY periodicity, code_group, code, period_id, item_id
-    QUALIFY row_number() OVER (PARTITION BY periodicity, code_group, code, period_id ORDER BY count(*) DESC, item_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY periodicity, code_group, code, period_id
+                               ORDER BY count(*) DESC, item_id) = 1
 )
 SELECT *, lag(period_id) OVER in_time AS previous_period_id, lag(item_id) OVER in_time AS previous_item_id
 FROM leaders

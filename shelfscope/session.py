@@ -19,6 +19,8 @@ _TUNING = {
 
 _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # A lookup whose partitions all turn out this small is hashed, which spares sorting the observations.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

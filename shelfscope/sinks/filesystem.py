@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -44,5 +45,9 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self._root}/{name} was written by another job")
 
-    def _locate(self, name: str):
+    def remove(self, subfolder: str) -> None:
+        """Remove a subfolder that the caller has made itself."""
+        self._files.delete(self._locate(subfolder), True)
+
+    def _locate(self, name: str) -> JavaObject:
         return self._hadoop_path(self._root, name)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import date
 from random import Random
 
+from shelfscope import standard
 from tests.builders import GROUP_NODE, PRODUCT_NODE, Record, day, weeks
 
 WEEK_IDS = [*range(202445, 202453), 202501, 202502, *range(202504, 202513)]
@@ -30,7 +31,7 @@ TEXTS = [
     "null",
     "LONG " + "SALTED NUTS " * 300,
 ]
-TAGS = ["L1", "L5", "LA", "LZ", "L10", "L1E", "P2S", "X7", "L0", "L01", "L", "", "l1", "L1a", "L1\n", " L1", "🙂1", "L" * 14]
+TAGS = [*standard.TAGS, "L0", "L01", "L", "", "l1", "L1a", "L1\n", " L1", "🙂1", "L" * 14]
 NODE_IDS = [
     *(GROUP_NODE + number for number in (0, 1, 5, 10, 35, 36, 50, 36**12 - 1, 36**12)),
     PRODUCT_NODE + 100,
@@ -178,7 +179,11 @@ def _product(dice: _Dice, item_id: int) -> Record:
 
 
 def _node(dice: _Dice) -> Record:
-    return {"item_id": dice.pick([*ITEM_IDS, 999]), "hierarchy_id": dice.pick([1, 2, 3]), "node_id": dice.pick(NODE_IDS)}
+    return {
+        "item_id": dice.pick([*ITEM_IDS, 999]),
+        "hierarchy_id": dice.pick([1, 2, 3]),
+        "node_id": dice.pick(NODE_IDS),
+    }
 
 
 def _code_text(dice: _Dice) -> Record:

@@ -36,7 +36,8 @@ def test_report_by_tags_as_csv_with_a_table_from_the_catalog(spark, data, tmp_pa
     table(spark, "stores", [store(retailer="From the catalog")]).createOrReplaceTempView("listed_stores")
     sources = tmp_path / "sources.json"
     sources.write_text(json.dumps({"stores": {"table": "listed_stores"}}))
-    run(f"report --data {data} --sources {sources} {SCOPE} --tags LA --hierarchies 1 --destination {tmp_path} --format csv")
+    inputs = f"--data {data} --sources {sources}"
+    run(f"report {inputs} {SCOPE} --tags LA --hierarchies 1 --destination {tmp_path} --format csv")
     assert rows_of(ReportFolder(spark, str(tmp_path), "csv").read("data"), "retailer", "tags", "fact_price") == bag(
         ("From the catalog", "LA", 2.5), ("From the catalog", "LA", 25)
     )

@@ -117,7 +117,8 @@ def test_plain_decimal_drops_only_fractional_zeros(spark):
 
 
 def test_trigrams_and_words_ignore_case_and_punctuation(spark):
-    assert evaluate(spark, trigrams("text"), text=["a-b c,é1abc", "ab", None]) == [["ABC", "BC1", "C1A", "1AB"], [], None]
+    grams = evaluate(spark, trigrams("text"), text=["a-b c,é1abc", "ab", None])
+    assert grams == [["ABC", "BC1", "C1A", "1AB"], [], None]
     assert evaluate(spark, words("text"), text=["Crème  2x75g\ncrème."]) == [["CRÈME", "2X75G"]]
 
 

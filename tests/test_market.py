@@ -86,8 +86,10 @@ def test_the_index_ignores_new_stores_and_implausible_changes(spark):
 
 
 def test_a_change_in_value_splits_into_its_four_parts(spark):
-    rows = [scan(10, 20), scan(1, 7, item_id=2), scan(12, 30, period_id=202402), scan(1, 4, item_id=3, period_id=202402)]
-    breakdown = queries.value_change_breakdown(spark, panel_of(spark, observations=rows, products=map(product, (1, 2, 3))))
+    before = [scan(10, 20), scan(1, 7, item_id=2)]
+    after = [scan(12, 30, period_id=202402), scan(1, 4, item_id=3, period_id=202402)]
+    panel = panel_of(spark, observations=before + after, products=map(product, (1, 2, 3)))
+    breakdown = queries.value_change_breakdown(spark, panel)
     assert rows_of(breakdown.drop("periodicity", "module_id")) == bag(
         (202402, 27, 34, 6, 4, 4, 7), (202403, 34, 0, 0, 0, 0, 34)
     )

@@ -95,14 +95,14 @@ def test_markets_sort_as_text_and_samples_as_numbers(spark):
 
 
 def test_the_sample_weight_needs_a_market_and_may_be_zero(spark):
-    stores = ["sampled", "zero", "no market", "no weight"]
+    stores = {"sampled": 0.5, "zero": 0, "no market": 9, "no weight": None}
     panel = panel_of(
         spark,
         observations=[scan(1, 0.25, store_id=name) for name in stores],
         stores=[store(name, default_weight=None if name == "no weight" else 3) for name in stores],
         markets=[market()],
         store_markets=[membership(store_id="sampled"), membership(store_id="zero")],
-        store_samples=[sample(1, weight, store_id=name) for name, weight in zip(stores, [0.5, 0, 9, None], strict=True)],
+        store_samples=[sample(1, weight, store_id=name) for name, weight in stores.items()],
     )
     assert rows_of(queries.expand_measures(spark, panel), "store_id", "weight", "expanded_value") == bag(
         ("sampled", 0.5, 0.12), ("zero", 0, 0), ("no market", 3, 0.75), ("no weight", None, None)

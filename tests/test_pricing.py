@@ -18,7 +18,9 @@ def test_a_price_deviates_only_beyond_half_of_the_benchmark(spark):
         price_benchmarks=[benchmark(2), benchmark(4, store_group="XA:MINI")],
     )
     found = queries.benchmark_deviations(spark, panel)
-    assert rows_of(found, "fact_price", "price_ratio", "outside_range") == bag((0.99, 0.495, True), (3.01, 1.505, False))
+    assert rows_of(found, "fact_price", "price_ratio", "outside_range") == bag(
+        (0.99, 0.495, True), (3.01, 1.505, False)
+    )
 
 
 def test_the_smallest_of_the_nearest_factors_is_suggested_if_it_is_near_enough(spark):
@@ -84,8 +86,9 @@ def test_a_retailer_is_compared_on_shared_items_only(spark):
         observations=[scan(2, 6, store_id="a"), scan(5, 10, store_id="b"), scan(1, 99, store_id="a", item_id=2)],
         stores=[store("a", retailer="A"), store("b", retailer="B")],
     )
-    index = queries.retailer_price_index(spark, panel).selectExpr("retailer", "item_count", "round(price_index, 2) AS i")
-    assert rows_of(index) == bag(("A", 1, 150), ("B", 1, 66.67))
+    index = queries.retailer_price_index(spark, panel)
+    rounded = index.selectExpr("retailer", "item_count", "round(price_index, 2) AS price_index")
+    assert rows_of(rounded) == bag(("A", 1, 150), ("B", 1, 66.67))
 
 
 def test_jumps_tell_spikes_from_steps_and_do_not_cross_gaps(spark):

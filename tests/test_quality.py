@@ -54,7 +54,8 @@ def test_a_zero_benchmark_is_a_gap(spark):
         observations=[scan(item_id=item_id) for item_id in (1, 2, 3)],
         price_benchmarks=[benchmark(1, "1"), benchmark(0, "2"), benchmark(1, "3", None)],
     )
-    assert rows_of(queries.benchmark_gaps(spark, panel), "item_id", "benchmarked_elsewhere") == bag((2, False), (3, True))
+    gaps = queries.benchmark_gaps(spark, panel)
+    assert rows_of(gaps, "item_id", "benchmarked_elsewhere") == bag((2, False), (3, True))
 
 
 def test_fallbacks_name_their_reason_and_zero_is_a_weight(spark):
@@ -65,7 +66,11 @@ def test_fallbacks_name_their_reason_and_zero_is_a_weight(spark):
         stores=map(store, names),
         markets=[market()],
         store_markets=[membership(store_id=name) for name in names[1:]],
-        store_samples=[sample(store_id="no_market"), sample(1, None, store_id="null_weight"), sample(1, 0, store_id="zero")],
+        store_samples=[
+            sample(1, 1, store_id="no_market"),
+            sample(1, None, store_id="null_weight"),
+            sample(1, 0, store_id="zero"),
+        ],
     )
     fallbacks = queries.weight_fallbacks(spark, panel)
     assert rows_of(fallbacks, "store_id", "reason", "value") == bag(*((name, name, 0) for name in names[:3]))
@@ -152,7 +157,9 @@ def test_overlaps_are_counted_even_among_thousands_of_copies(spark):
         *[suffix("", 1, 1, code="copies")] * 5000,
     ]
     conflicts = queries.suffix_range_conflicts(spark, panel_of(spark, code_texts=texts))
-    assert rows_of(conflicts.drop("signature", "code_group")) == bag(("mixed", 5, 2, 2), ("copies", 5000, 0, 12_497_500))
+    assert rows_of(conflicts.drop("signature", "code_group")) == bag(
+        ("mixed", 5, 2, 2), ("copies", 5000, 0, 12_497_500)
+    )
 
 
 def test_hierarchies_are_compared_on_items_that_are_in_both(spark):
@@ -182,4 +189,5 @@ def test_a_description_is_compared_in_full(spark):
 def test_items_are_grouped_through_chains_of_shared_codes(spark):
     uses = [(4, "a"), (3, "a"), (3, "b"), (9, "b"), (9, "c"), (1, "c"), (7, "d"), (7, None), (1, None)]
     panel = panel_of(spark, observations=[scan(item_id=item_id, code=code) for item_id, code in uses])
-    assert rows_of(queries.linked_item_groups(spark, panel)) == bag((1, 1, 4), (3, 1, 4), (4, 1, 4), (9, 1, 4), (7, 7, 1))
+    groups = queries.linked_item_groups(spark, panel)
+    assert rows_of(groups) == bag((1, 1, 4), (3, 1, 4), (4, 1, 4), (9, 1, 4), (7, 7, 1))

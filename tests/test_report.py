@@ -66,7 +66,7 @@ def test_impossible_parameters_are_rejected(change):
 )
 def test_an_empty_report_is_stored_fully_typed(spark, tmp_path, item_ids, scope):
     run_item_report(panel_of(spark, observations=[scan()]), scope, item_ids, ReportFolder(spark, str(tmp_path)))
-    data, selection = (spark.read.parquet(str(tmp_path / output)) for output in ("data", "selection"))
+    data, selection = (spark.read.parquet(f"{tmp_path}/edition-0001/{output}") for output in ("data", "selection"))
     assert data.isEmpty()
     assert data.dtypes == list(DATA_LAYOUT.items())
     assert selection.dtypes == list(SELECTION_LAYOUT.items())
@@ -75,7 +75,8 @@ def test_an_empty_report_is_stored_fully_typed(spark, tmp_path, item_ids, scope)
 def test_a_report_is_the_union_of_its_periods(spark, awkward_folder):
     panel, selection = Panel(spark, awkward_folder), select_by_keys(spark, [100, 101, 7])
     scope = replace(STANDARD_WEEKLY, period_to=202501, periods_back=2)
-    parts = [price_report(panel, selection, replace(scope, period_to=last, periods_back=1)) for last in (202452, 202501)]
+    single_weeks = [replace(scope, period_to=week, periods_back=1) for week in (202452, 202501)]
+    parts = [price_report(panel, selection, week) for week in single_weeks]
     assert rows_of(price_report(panel, selection, scope)) == sum(map(rows_of, parts), Counter()) != Counter()
 
 

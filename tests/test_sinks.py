@@ -7,10 +7,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 
-from shelfscope import ReportFolder, ReportScope, run_item_report, run_tag_report
-from shelfscope.sinks.reports import DATA_LAYOUT
+from shelfscope import Panel, ReportFolder, ReportScope, run_item_report, run_tag_report
+from shelfscope.sinks.reports import DATA_LAYOUT, Edition
 from shelfscope.sinks.versioned import VersionedTable
 from shelfscope.workspace import work_folder
 from tests.builders import GROUP_NODE, bag, description, node, panel_of, rows_of, scan
@@ -40,10 +39,11 @@ def test_csv_keeps_text_and_digits_for_other_readers_too(spark, tmp_path):
 
     expected = [(text, 0.0001, 12345678901.2345, None) for text in texts]
     assert rows_of(report.read("data"), "description", "sales", "value", "comments") == bag(*expected)
-    lines = csv_lines(tmp_path / "data")
+    lines = csv_lines(Path(report.current().path, "data"))
     assert list(lines[0]) == list(DATA_LAYOUT)
     assert sorted(line["description"] for line in lines) == sorted(texts)
-    assert [line["node_id"] for line in csv_lines(tmp_path / "selection")] == ["100000000000000000001"]
+    (selected,) = csv_lines(Path(report.current().path, "selection"))
+    assert selected["node_id"] == "100000000000000000001"
 
 
 @pytest.mark.parametrize("line", ["1,1,not a number,L1", "1,1,1"])
@@ -51,21 +51,30 @@ def test_a_malformed_csv_line_fails_the_read(spark, tmp_path, line):
     (tmp_path / "selection").mkdir()
     (tmp_path / "selection" / "edited.csv").write_text(f"hierarchy_id,node_id,item_id,tag\n{line}\n")
     with pytest.raises(Exception, match="MALFORMED"):
-        ReportFolder(spark, str(tmp_path), "csv").read("selection").collect()
+        Edition(spark, str(tmp_path), "csv").read("selection").collect()
 
 
-def test_an_earlier_report_is_replaced_only_on_request_and_neighbours_stay(spark, tmp_path):
+def test_a_report_replaces_the_one_before_and_removes_only_its_own_files(spark, tmp_path):
     panel = panel_of(spark, observations=[scan()])
     (tmp_path / "notes.txt").write_text("keep")
-    run_item_report(panel, SCOPE, [1], ReportFolder(spark, str(tmp_path)))
-    with pytest.raises(AnalysisException, match="already exists"):
-        run_item_report(panel, SCOPE, [2], ReportFolder(spark, str(tmp_path)))
-
-    report = ReportFolder(spark, str(tmp_path), replace=True)
+    run_item_report(panel, SCOPE, [1], ReportFolder(spark, str(tmp_path), "csv"))
+    report = ReportFolder(spark, str(tmp_path))
+    run_item_report(panel, SCOPE, [1], report)
     run_item_report(panel, SCOPE, [2], report)
+
     assert rows_of(report.read("selection")) == bag((-1, "-1", 2, "-1"))
     assert report.read("data").isEmpty()
-    assert (tmp_path / "notes.txt").exists()
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["edition-0001", "edition-0003", "notes.txt"]
+
+
+def test_a_failed_report_leaves_the_earlier_one_in_force(spark, tmp_path):
+    report = ReportFolder(spark, str(tmp_path / "new"))
+    with pytest.raises(FileNotFoundError):
+        report.current()
+    run_item_report(panel_of(spark, observations=[scan()]), SCOPE, [1], report)
+    with pytest.raises(ValueError, match="no source"):
+        run_item_report(Panel(spark), SCOPE, [2], report)
+    assert rows_of(report.read("selection"), "item_id") == rows_of(report.read("data"), "item_id") == bag((1,))
 
 
 def numbers(spark, *pairs):
