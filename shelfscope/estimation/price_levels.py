@@ -19,6 +19,7 @@ def store_price_levels(prices: DataFrame, iterations: int = 10) -> DataFrame:
 
     Log price is modelled as an effect of the store plus an effect of the item in its period, and
     the two are fitted in turn. Both stay in tables, so neither stores nor items are limited in number.
+    All iterations form one plan, in which the rows are shuffled once by store and once by item.
     """
     logs = prices.selectExpr(*_CELL, *_STORE, "ln(price) AS log_price")
     shared = logs.groupBy(*_CELL).agg(*named(stores="count(*)")).where("stores > 1")

@@ -44,6 +44,6 @@ def weighted(measure: str, weight: str) -> Column:
 def two_place_total(amount: str) -> Column:
     """Sum two-place doubles, giving 0 without values.
 
-    They are added as whole cents, so the total does not depend on the order of the rows.
+    They are added as whole cents, so totals up to 9e13 are exact whatever the order of the rows.
     """
     return F.expr(f"coalesce(sum(rint({amount} * 100)), 0) / 100")

@@ -17,7 +17,8 @@ from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, ITEM_PERIOD
 from shelfscope.workspace import materialize
 
 # Requests share a fixed number of folders; a folder each would mean a tiny file per small request.
-_SHELVES = 32
+# Every task writes to each of them, which spares shuffling the wide rows and keeps a large request spread out.
+_SHELVES = 16
 
 
 def screen_requests(requests: DataFrame, quarantine: str) -> DataFrame:
@@ -48,7 +49,6 @@ def run_requested_reports(panel: Panel, destination: str) -> None:
     (
         requested_reports(panel, requests, selections)
         .withColumn("shelf", F.expr(_shelf_of("request_id")))
-        .hint("rebalance", "shelf")
         .sortWithinPartitions("shelf", "request_id")
         .write.partitionBy("shelf")
         .parquet(f"{destination}/data")

@@ -26,6 +26,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._locate(subfolder))]
 
+    def last_match(self, pattern: str) -> str | None:
+        """The file name that sorts last among those matching a glob, without fetching the others."""
+        matches = self._files.globStatus(self._locate(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._locate(name))

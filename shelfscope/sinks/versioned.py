@@ -82,7 +82,7 @@ class VersionedTable:
             "notes": self.notes if notes is None else notes,
         }
         text = json.dumps(manifest)
-        self._folder.publish_text(_manifest_name(self.version + 1), text)
+        self._folder.publish_text(f"versions/{self.version + 1:010d}.json", text)
         self._adopt(self.version + 1, text)
 
     def stage(self, rows: DataFrame) -> dict[str, str]:
@@ -105,10 +105,9 @@ class VersionedTable:
         return [f"{staged}/{name}" for name in self._folder.names_in(staged) if name.startswith(f"{_PART}=")]
 
     def _load_newest(self) -> None:
-        names = self._folder.names_in("versions")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if versions:
-            self._adopt(max(versions), self._folder.read_text(_manifest_name(max(versions))))
+        newest = self._folder.last_match("versions/*.json")
+        if newest:
+            self._adopt(int(newest.removesuffix(".json")), self._folder.read_text(f"versions/{newest}"))
 
     def _adopt(self, version: int, manifest_text: str) -> None:
         manifest = json.loads(manifest_text)
@@ -116,7 +115,3 @@ class VersionedTable:
         self.notes = manifest["notes"]
         self._schema = StructType.fromJson(manifest["schema"])
         self._locations = manifest["locations"]
-
-
-def _manifest_name(version: int) -> str:
-    return f"versions/{version:08d}.json"
