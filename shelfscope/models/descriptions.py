@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
@@ -12,14 +12,15 @@ from shelfscope.operators.observations import DESCRIPTION_KEY, descriptions_in
 from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import materialize
 
-# A description's clues: its words, their stems and skeletons, which link abbreviations to full
-# spellings, and an empty clue that all descriptions share, so that none goes without evidence.
+# A description's clues: its words, and their stems and skeletons, which link abbreviations to full spellings.
 _CLUES = f"""
     array_distinct(concat(
         words,
         transform(words, w -> concat(left(w, 4), '.')),
-        transform(words, w -> concat({skeleton_formula("w")}, '-')),
-        array('')))"""
+        transform(words, w -> concat({skeleton_formula("w")}, '-'))))"""
+
+# A clue points to a module that has at least this share of its occurrences, so to ten or so at most.
+_TELLING_SHARE = 0.1
 
 
 def coded_uses(observations: DataFrame) -> DataFrame:
@@ -52,30 +53,55 @@ def label_descriptions(code_texts: DataFrame, uses: DataFrame, label: str) -> Da
 def classify_descriptions(observations: DataFrame, products: DataFrame, code_texts: DataFrame) -> DataFrame:
     """Each description's ``known_module_id`` and the ``predicted_module_id`` from its text alone.
 
-    The model is a table of how often each clue occurs in each module. A clue's evidence for a module
-    grows steeply with that module's share of it, so one telling word outweighs many vague ones.
-    Every description is taken out of the counts before it is scored, so it never sees its own label.
+    The model is a table of how often each clue occurs in each module. A description without a
+    telling clue gets the most common module. Every description is taken out of the counts before
+    it is scored, so it never sees its own label.
     """
     uses = with_category(coded_uses(observations), products, "module_id")
     descriptions = label_descriptions(code_texts, uses, "module_id")
-    clues = descriptions.selectExpr("text_id", "known_module_id", f"explode({_CLUES}) AS clue")
+    predicted = F.coalesce("module_id", _most_common_among_others(descriptions))
+    return descriptions.join(_best_supported(descriptions), "text_id", "left").select(
+        "description", "known_module_id", predicted.alias("predicted_module_id")
+    )
+
 
+def _best_supported(descriptions: DataFrame) -> DataFrame:
+    """Per ``text_id``, the ``module_id`` with the most evidence.
+
+    A clue's evidence grows steeply with the module's share of it, so one telling word outweighs
+    many vague ones. It is added up in whole numbers, which makes ties independent of row order.
+    """
+    clues = descriptions.selectExpr("text_id", "known_module_id", f"explode({_CLUES}) AS clue")
     counts = (
         clues.where("known_module_id IS NOT NULL")
         .groupBy("clue", *named(module_id="known_module_id"))
         .agg(*named(in_module="count(*)"))
     )
-    model = counts.join(counts.groupBy("clue").agg(*named(in_all="sum(in_module)")), "clue")
+    totals = counts.groupBy("clue").agg(*named(in_all="sum(in_module)"))
+    model = counts.join(totals, "clue").where(f"in_module >= {_TELLING_SHARE} * (in_all - 1)")
     share = "(in_module - int(known_module_id <=> module_id)) / (in_all - nvl2(known_module_id, 1, 0) + 0.5D)"
-    predicted = (
+    return (
         look_up(clues, model, "clue")
         .selectExpr("text_id", "module_id", f"{share} AS share")
-        .where("share > 0")
+        .where(f"share >= {_TELLING_SHARE}")
         .groupBy("text_id", "module_id")
         .agg(*named(evidence="sum(bigint(-1e9 * share * ln(1 - share)))"))
         .groupBy("text_id")
-        .agg(*named(predicted_module_id="min(struct(-evidence, module_id)).module_id"))
-    )
-    return descriptions.join(predicted, "text_id", "left").select(
-        "description", "known_module_id", "predicted_module_id"
+        .agg(*named(module_id="min(struct(-evidence, module_id)).module_id"))
     )
+
+
+def _most_common_among_others(descriptions: DataFrame) -> Column:
+    """The module with the most descriptions, not counting the row's own; the smallest on a tie.
+
+    Leaving one description out can only ever hand the lead to the runner-up.
+    """
+    sizes = descriptions.where("known_module_id IS NOT NULL").groupBy("known_module_id").count()
+    top_two = sizes.orderBy(F.desc("count"), "known_module_id").take(2)
+
+    def leader(own: int | None) -> Column:
+        others = {module_id: count - (module_id == own) for module_id, count in sorted(top_two)}
+        return F.lit(max(filter(others.get, others), key=others.get, default=None)).cast("bigint")
+
+    first = top_two[0].known_module_id if top_two else None
+    return F.when(F.col("known_module_id") == first, leader(own=first)).otherwise(leader(own=None))
