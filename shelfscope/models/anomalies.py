@@ -46,6 +46,7 @@ def price_anomaly_scores(panel: Panel, threshold: float = 6.0) -> DataFrame:
     ``suspect`` and get ``comments``.
     """
     records = materialize(_with_gaps(panel))
+    # A first fit leaves out gross faults; the second leaves out whatever the first finds suspect.
     ordinary = " AND ".join(f"abs({gap}) < ln(3)" for gap in _GAPS)
     for _ in range(2):
         score = _distance_from(records.where(ordinary))
@@ -74,21 +75,21 @@ def price_anomaly_scores(panel: Panel, threshold: float = 6.0) -> DataFrame:
 
 def _with_gaps(panel: Panel) -> DataFrame:
     """The records with their gaps. What is usual is a median, taken from a sketch of bounded size."""
-    records = in_listed_periods(measured_records(panel), panel.periods).where("item_id IS NOT NULL").selectExpr(
-        *OBSERVATION,
-        "conv_factor",
-        "coalesce(code, '') AS pack",
-        "double(fact_price) AS fact_price",
-        "double(fact_sales) AS fact_sales",
-        f"IF({IS_SCAN} AND conv_factor > 0, conv_factor, 1.0) AS applied_factor",
-    )
-    logs = records.selectExpr(
-        "*", "ln(fact_price) AS log_price", "ln(fact_sales) AS log_sales", "ln(applied_factor) AS log_factor"
-    )
-    usual = logs.groupBy(*_HISTORY).agg(
-        *named(**{f"usual_{name}": f"percentile_approx(log_{name}, 0.5, 100)" for name in ("price", "sales", "factor")})
+    logs = (
+        in_listed_periods(measured_records(panel), panel.periods)
+        .where("item_id IS NOT NULL")
+        .selectExpr(
+            *OBSERVATION,
+            "conv_factor",
+            "coalesce(code, '') AS pack",
+            "double(fact_price) AS fact_price",
+            "double(fact_sales) AS fact_sales",
+            f"IF({IS_SCAN} AND conv_factor > 0, conv_factor, 1.0) AS applied_factor",
+        )
+        .select("*", *named(log_price="ln(fact_price)", log_sales="ln(fact_sales)", log_factor="ln(applied_factor)"))
     )
-    usual = materialize(usual)
+    medians = {f"usual_{name}": f"percentile_approx(log_{name}, 0.5, 100)" for name in ("price", "sales", "factor")}
+    usual = materialize(logs.groupBy(*_HISTORY).agg(*named(**medians)))
     items = (
         usual.groupBy("item_id")
         .agg(*named(peer_price="percentile_approx(usual_price, 0.5, 100)"))

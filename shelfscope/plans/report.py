@@ -35,6 +35,8 @@ class ReportScope:
     attributes: Mapping[str, int] = field(default_factory=REPORT_ATTRIBUTES.copy)
 
     def __post_init__(self) -> None:
+        if isinstance(self.channels, str):
+            raise ValueError(f"channels must be a list such as [{self.channels!r}]")
         if self.periodicity not in PERIODICITIES:
             raise ValueError(f"periodicity must be one of {PERIODICITIES}, not {self.periodicity!r}")
         if self.periods_back < 1:

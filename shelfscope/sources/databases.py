@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
+EVERY_ROW = ("1 = 1",)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -37,13 +39,13 @@ class DatabaseTable:
     name: str
     slices: tuple[str, ...] = ()
 
-    def fetch(self, spark: SparkSession, schema: StructType, conditions: Sequence[str] = ("1 = 1",)) -> DataFrame:
+    def fetch(self, spark: SparkSession, schema: StructType, conditions: Sequence[str] = EVERY_ROW) -> DataFrame:
         """Read the rows that meet one of the disjoint ``conditions``, one task per condition and slice.
 
         Only these conditions go to the database. Later filters stay in Spark, because many
         databases ignore case or trailing spaces when they compare text.
         """
-        predicates = [f"({condition}) AND ({part})" for condition in conditions for part in self.slices or ["1 = 1"]]
+        predicates = [f"({condition}) AND ({part})" for condition in conditions for part in self.slices or EVERY_ROW]
         properties = {
             "fetchsize": str(self.database.fetch_size),
             **self.database.properties,

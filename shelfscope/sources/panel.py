@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.functions.columns import one_of
 from shelfscope.session import tune_session
-from shelfscope.sources.databases import DatabaseTable
+from shelfscope.sources.databases import EVERY_ROW, DatabaseTable
 from shelfscope.sources.schemas import PERIODIC_TABLES, SCHEMAS, conform
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, PERIODICITIES
 
@@ -56,7 +56,7 @@ class Panel:
 
     A table is read from ``<folder>/<table>.parquet`` unless a keyword gives it another source: a
     Parquet path, a database table, or any DataFrame such as ``spark.table(...)``. A job needs
-    sources only for the tables that it uses.
+    sources only for the tables that it uses. To see files that arrived later, open a new panel.
     """
 
     observations = _table("observations")
@@ -79,13 +79,22 @@ class Panel:
         self._sources: dict[str, Source] = {**in_folder, **_of_known_tables(sources)}
         self._extract: _Extract | None = None
         self._checks_files = False
-        self._tables: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """The table called ``name``."""
-        if name not in self._tables:
-            self._tables[name] = self._read(name)
-        return self._tables[name]
+        if name not in self._sources:
+            raise ValueError(f"no source was given for table {name}")
+        source = self._sources[name]
+        extract = self._extract if name in PERIODIC_TABLES else None
+        if isinstance(source, DataFrame):
+            rows = conform(name, source)
+        elif isinstance(source, DatabaseTable):
+            conditions = extract.fetches(name) if extract else EVERY_ROW
+            rows = conform(name, source.fetch(self.spark, SCHEMAS[name], conditions))
+        else:
+            rows = self._open_files(name, source)
+        return rows.where(extract.condition(name, extract.period_ids)) if extract else rows
 
     def checked(self) -> Panel:
         """The same panel, but comparing each Parquet source's own schema with the declared one.
@@ -93,43 +102,34 @@ class Panel:
         Other sources are always compared. For Parquet that takes a look into the files, without
         which a missing column would read as nulls.
         """
-        checked = self._copy()
+        checked = copy.copy(self)
         checked._checks_files = True
+        checked._opened = {}
         return checked
 
     def with_sources(self, **sources: Source) -> Panel:
         """The same panel with other sources for some tables."""
-        changed = self._copy()
+        changed = copy.copy(self)
         changed._sources = {**self._sources, **_of_known_tables(sources)}
+        changed._opened = {name: rows for name, rows in self._opened.items() if name not in sources}
         return changed
 
     def during(self, periodicity: str, period_ids: Sequence[int]) -> Panel:
         """The panel cut down to some periods and to scan and audit records, at each source."""
         if periodicity not in PERIODICITIES:
             raise ValueError(f"periodicity must be one of {PERIODICITIES}, not {periodicity!r}")
-        narrowed = self._copy()
+        narrowed = copy.copy(self)
         narrowed._extract = _Extract(periodicity, tuple(sorted({int(period_id) for period_id in period_ids})))
         return narrowed
 
-    def _copy(self) -> Panel:
-        twin = copy.copy(self)
-        twin._tables = {}
-        return twin
-
-    def _read(self, name: str) -> DataFrame:
-        if name not in self._sources:
-            raise ValueError(f"no source was given for table {name}")
-        source, schema = self._sources[name], SCHEMAS[name]
-        extract = self._extract if name in PERIODIC_TABLES else None
-        if isinstance(source, DataFrame):
-            rows = conform(name, source)
-        elif isinstance(source, DatabaseTable):
-            rows = conform(name, source.fetch(self.spark, schema, extract.fetches(name) if extract else ["1 = 1"]))
-        elif self._checks_files:
-            rows = conform(name, self.spark.read.parquet(source))
-        else:
-            rows = self.spark.read.schema(schema).parquet(source)
-        return rows.where(extract.condition(name, extract.period_ids)) if extract else rows
+    def _open_files(self, name: str, path: str) -> DataFrame:
+        """List a table's files once, so that all steps of a job see the same ones even as more arrive."""
+        if name not in self._opened:
+            if self._checks_files:
+                self._opened[name] = conform(name, self.spark.read.parquet(path))
+            else:
+                self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self._opened[name]
 
 
 def open_panel(spark: SparkSession, data: str | Panel) -> Panel:

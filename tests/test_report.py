@@ -55,7 +55,9 @@ def test_a_report_row_brings_every_table_together(spark):
     assert row[35:] == ("GEN", "02", 2, 0, 4, 8, 10, None, None, "2", 1.2, 1.4, 12, 15)
 
 
-@pytest.mark.parametrize("change", [{"periodicity": "daily"}, {"periods_back": 0}, {"attributes": {"brand": 1}}])
+@pytest.mark.parametrize(
+    "change", [{"periodicity": "daily"}, {"periods_back": 0}, {"attributes": {"brand": 1}}, {"channels": "GROC"}]
+)
 def test_impossible_parameters_are_rejected(change):
     with pytest.raises(ValueError, match=next(iter(change))):
         replace(SCOPE, **change)
