@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.functions.columns import named
 from shelfscope.operators.calendar import trailing_periods
 from shelfscope.operators.enrichment import prepare_lookups
 from shelfscope.operators.requests import runnable_requests, validate_requests
 from shelfscope.operators.selection import collect_tags, request_selections
 from shelfscope.operators.stores import with_store
 from shelfscope.plans.report import report_rows
+from shelfscope.scaling.joins import look_up
 from shelfscope.sinks.reports import DATA_LAYOUT, in_data_layout, schema_of, write_table
 from shelfscope.sources.panel import Panel
-from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, ITEM_PERIOD
+from shelfscope.vocabulary import IS_SCAN_OR_AUDIT
 from shelfscope.workspace import materialize
 
 # Requests share a fixed number of folders; a folder each would mean a tiny file per small request.
@@ -31,12 +33,20 @@ def screen_requests(requests: DataFrame, quarantine: str) -> DataFrame:
 def requested_reports(panel: Panel, requests: DataFrame, selections: DataFrame) -> DataFrame:
     """The report rows of runnable requests, each under its ``request_id``.
 
-    Requests meet observations on item and period, so a much requested item is compared only with
-    the periods that each request asks for. That happens first, while the rows are still narrow.
+    Requests meet observations first, while the rows are still narrow. A request's periods travel as
+    a range, which keeps that side of the join at one row per request and item.
     """
-    windows = trailing_periods(requests, panel.periods, "channels").drop("period_label", "recency")
-    demand = materialize(collect_tags(selections, "request_id").join(windows, "request_id"))
-    requested = panel.observations.where(IS_SCAN_OR_AUDIT).join(demand, ITEM_PERIOD)
+    windows = (
+        trailing_periods(requests, panel.periods, "channels")
+        .groupBy("request_id", "periodicity", "channels")
+        .agg(*named(first_period="min(period_id)", last_period="max(period_id)"))
+    )
+    demand = materialize(look_up(collect_tags(selections, "request_id"), windows, "request_id"))
+    requested = (
+        panel.observations.where(IS_SCAN_OR_AUDIT)
+        .join(demand, ["periodicity", "item_id"])
+        .where("period_id BETWEEN first_period AND last_period")
+    )
     in_channel = with_store(requested, panel.stores).where("array_contains(channels, channel)")
     return in_data_layout(report_rows(in_channel, panel.code_texts, prepare_lookups(panel, selections)), "request_id")
 
