@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.scaling.joins import look_up
-from shelfscope.workspace import materialize
+from shelfscope.workspace import materialize, supersede
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -24,7 +24,7 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     )
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = supersede(links, _small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 

@@ -16,6 +16,11 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def address(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._locate(name))
@@ -50,6 +55,11 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self._root}/{name} was written by another job")
 
+    def make(self, subfolder: str) -> str:
+        """Create a subfolder unless it exists, and return its full address."""
+        self._files.mkdirs(self._locate(subfolder))
+        return f"{self.address}/{subfolder}"
+
     def remove(self, subfolder: str) -> None:
         """Remove a subfolder that the caller has made itself."""
         self._files.delete(self._locate(subfolder), True)

@@ -7,11 +7,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.sinks.filesystem import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
+# The work folders that this process made, by the table that reads them.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new, unused folder that every executor can reach."""
@@ -24,9 +30,30 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     Unlike a checkpoint, a table tells the planner its true size. A checkpoint inherits an estimate
     that grows with every join, which rules out broadcasts and stalls the planning of long loops.
     """
-    path = path or work_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = path or work_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if not path:
+        _OWN_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the work folders of tables that :func:`materialize` returned and that nothing reads any more.
+
+    Any other DataFrame, including one written to a path of the caller's, is left alone.
+    """
+    for table in tables:
+        if folder := _OWN_FOLDERS.pop(table, None):
+            parent, _, name = folder.rpartition("/")
+            Folder(table.sparkSession, parent).remove(name)
+
+
+def supersede(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, then release the state that it was computed from."""
+    successor = materialize(successor)
+    release(table)
+    return successor
 
 
 def _shared_folder(spark: SparkSession) -> str:
