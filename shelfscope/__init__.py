@@ -5,14 +5,19 @@ from shelfscope.plans.report import ReportScope, price_report, run_item_report,
 from shelfscope.session import build_session
 from shelfscope.sinks.reports import ReportFolder
 from shelfscope.sources.databases import Database
+from shelfscope.sources.layouts import database_sources, folder_sources
 from shelfscope.sources.panel import Panel
+from shelfscope.sources.site import Site
 
 __all__ = [
     "Database",
     "Panel",
     "ReportFolder",
     "ReportScope",
+    "Site",
     "build_session",
+    "database_sources",
+    "folder_sources",
     "price_report",
     "run_item_report",
     "run_tag_report",

@@ -14,21 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.analyses import ANALYSES
 from shelfscope.functions.tags import DEFAULT_ALPHABET
-from shelfscope.operators.selection import select_by_keys, select_by_tags
+from shelfscope.operators.selection import select_by_keys
 from shelfscope.plans.redeliveries import CurrentObservations
-from shelfscope.plans.report import ReportScope, store_report
+from shelfscope.plans.report import ReportScope, store_report, tag_selection
 from shelfscope.plans.stored_report import StoredReport
+from shelfscope.reviews.comments import store_commented_report
 from shelfscope.session import build_session
+from shelfscope.sinks.editions import Editions
 from shelfscope.sinks.reports import FILE_FORMATS, ReportFolder, write_table
 from shelfscope.sources.databases import Database
+from shelfscope.sources.layouts import LAYOUTS, PACKED, database_sources, folder_sources
 from shelfscope.sources.panel import Panel, Source
+from shelfscope.sources.site import Site
 from shelfscope.streaming.alerts import PriceAlerts
+from shelfscope.streaming.backlog import ReviewBacklog
 from shelfscope.streaming.delivery_monitor import DeliveryMonitor
-from shelfscope.streaming.job import StreamingJob, read_deliveries
+from shelfscope.streaming.job import StreamingJob, read_deliveries, read_reviews
 from shelfscope.streaming.latest_prices import LatestPrices
 from shelfscope.streaming.period_totals import PeriodTotals
 from shelfscope.streaming.report import GrowingReport
-from shelfscope.vocabulary import PERIODICITIES
+from shelfscope.vocabulary import PERIODICITIES, REPORT_ATTRIBUTES
 
 _STREAMING_JOBS = {
     "price-alerts": PriceAlerts,
@@ -42,13 +47,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Report parameters are checked before Spark starts."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if "periodicity" in options:
-        if options.tags and not options.hierarchies:
-            parser.error("--tags needs --hierarchies")
-        try:
+    if "tags" in options and options.tags and not options.hierarchies:
+        parser.error("--tags needs --hierarchies")
+    try:
+        if "alphabet" in options:
+            attributes = {column: int(attribute_id) for column, attribute_id in options.attributes}
+            options.site = Site(options.alphabet, REPORT_ATTRIBUTES | attributes)
+        if "periodicity" in options:
             options.scope = ReportScope(options.channels, options.periodicity, options.period_to, options.periods_back)
-        except ValueError as problem:
-            parser.error(str(problem))
+    except ValueError as problem:
+        parser.error(str(problem))
     options.command(options)
 
 
@@ -56,7 +64,8 @@ def _report(options: Namespace) -> None:
     """Write a price report's selection and data, and print the folder that holds them."""
     panel = _panel(options)
     destination = ReportFolder(panel.spark, options.destination, options.format)
-    store_report(panel, _selection(panel, options), options.scope, destination)
+    store = store_commented_report if options.carry_comments else store_report
+    store(panel, _selection(panel, options), options.scope, destination)
     print(destination.current().path)
 
 
@@ -87,18 +96,32 @@ def _stream(options: Namespace) -> None:
     _follow(_STREAMING_JOBS[options.job](_panel(options), options.destination), options)
 
 
+def _stream_backlog(options: Namespace) -> None:
+    """Keep track of the alerts that wait for an analyst, as deliveries and reviews arrive."""
+    panel = _panel(options)
+    reviews = read_reviews(panel.spark, options.review_inbox, options.files_per_batch)
+    _follow(ReviewBacklog(panel, options.destination, reviews), options)
+
+
 def _merge(options: Namespace) -> None:
     """Upsert one batch of deliveries into the table of current observations."""
     batch = Panel(build_session(options.master), observations=options.batch).checked().observations
     CurrentObservations(batch.sparkSession, options.destination).apply(batch, options.batch_id)
 
 
+def _compact(options: Namespace) -> None:
+    """Drop the replaced versions from the table of current observations, which makes reading it cheaper."""
+    CurrentObservations(build_session(options.master), options.destination).current.compact()
+
+
 def _run(options: Namespace) -> None:
-    """Run an analysis over the whole panel and write it to DESTINATION/result."""
+    """Run an analysis over the whole panel and write it to a new edition in DESTINATION/result."""
     panel, analysis = _panel(options), ANALYSES[options.analysis]
     if "destination" in inspect.signature(analysis).parameters:
         analysis = partial(analysis, destination=options.tables or options.destination)
-    write_table(analysis(panel.spark, panel), f"{options.destination}/result", options.format)
+    with Editions(panel.spark, f"{options.destination}/result").new(options.format) as folder:
+        write_table(analysis(panel.spark, panel), folder, options.format)
+    print(folder)
 
 
 def _list(_: Namespace) -> None:
@@ -109,9 +132,19 @@ def _list(_: Namespace) -> None:
 
 
 def _panel(options: Namespace) -> Panel:
-    spark = build_session(options.master)
-    settings = json.loads(options.sources.read_text(encoding="utf-8")) if options.sources else {}
-    return Panel(spark, options.data, **{name: _source(spark, entry) for name, entry in settings.items()}).checked()
+    """The panel in the databases or else in the folder. With both, requests and reviews come from the folder."""
+    spark, names = build_session(options.master), dict(options.table_names)
+    sources = folder_sources(options.data, options.layout, names) if options.data else {}
+    if databases := {role: Database(**settings) for role, settings in _settings(options.databases).items()}:
+        beside = {name: sources[name] for name in sources.keys() & {"report_requests", "report_reviews"}}
+        sources = database_sources(databases["panel"], databases.get("hierarchy"), options.layout, names) | beside
+    sources |= {name: _source(spark, entry) for name, entry in _settings(options.sources).items()}
+    panel = Panel(spark, site=options.site, **sources).checked()
+    return panel.for_items(options.items) if "items" in options and options.items else panel
+
+
+def _settings(file: Path | None) -> dict[str, Any]:
+    return json.loads(file.read_text(encoding="utf-8")) if file else {}
 
 
 def _source(spark: SparkSession, entry: str | dict[str, Any]) -> Source:
@@ -125,7 +158,7 @@ def _source(spark: SparkSession, entry: str | dict[str, Any]) -> Source:
 
 def _selection(panel: Panel, options: Namespace) -> DataFrame:
     if options.tags:
-        return select_by_tags(panel.hierarchy_nodes, options.tags, options.hierarchies, options.alphabet)
+        return tag_selection(panel, options.tags, options.hierarchies)
     return select_by_keys(panel.spark, options.items)
 
 
@@ -141,6 +174,11 @@ def _show_periods(summary: DataFrame) -> None:
     summary.orderBy("period_id").show(n=1000, truncate=False)
 
 
+def _pair(argument: str) -> tuple[str, str]:
+    name, value = argument.split("=", 1)
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     job = ArgumentParser(add_help=False)
     job.add_argument("--destination", required=True, help="folder for the output")
@@ -148,7 +186,13 @@ def _parser() -> ArgumentParser:
 
     panel = ArgumentParser(add_help=False, parents=[job])
     panel.add_argument("--data", help="folder that holds <table>.parquet for each input table")
+    panel.add_argument("--databases", type=Path, help="JSON file with the connections 'panel' and maybe 'hierarchy'")
     panel.add_argument("--sources", type=Path, help="JSON file that gives some tables another source")
+    panel.add_argument("--layout", choices=LAYOUTS, default=PACKED, help="how the folder or database is arranged")
+    pairs = {"nargs": "+", "type": _pair, "default": ()}
+    panel.add_argument("--table-names", **pairs, metavar="TABLE=NAME", help="other names for tables of the layout")
+    panel.add_argument("--alphabet", default=DEFAULT_ALPHABET, help="the 36 digits of a tag, in ascending order")
+    panel.add_argument("--attributes", **pairs, metavar="COLUMN=ID", help="other attribute ids, such as brand=1318")
 
     report = ArgumentParser(add_help=False, parents=[panel])
     report.add_argument("--channels", nargs="+", required=True, help="sales channels, such as GROC")
@@ -159,7 +203,6 @@ def _parser() -> ArgumentParser:
     items.add_argument("--items", nargs="+", type=int, help="item keys")
     items.add_argument("--tags", nargs="+", help="hierarchy tags")
     report.add_argument("--hierarchies", nargs="+", type=int, help="hierarchies in which to look up the tags")
-    report.add_argument("--alphabet", default=DEFAULT_ALPHABET, help="the 36 digits of a tag, in ascending order")
 
     files = ArgumentParser(add_help=False)
     files.add_argument("--format", choices=FILE_FORMATS, default="parquet")
@@ -177,16 +220,20 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("report", _report, report, files)
+    single = add("report", _report, report, files)
+    single.add_argument("--carry-comments", action="store_true", help="fill the comments from report_reviews")
     resume = add("resume", _resume, report)
     resume.add_argument("--periods-per-step", type=int, default=8, help="periods to commit at a time")
     resume.add_argument("--stop-after", type=int, help="end this run after so many periods")
     add("roll-forward", _roll_forward, report)
     add("stream-report", _stream_report, report, stream)
     add("stream", _stream, panel, stream).add_argument("job", choices=_STREAMING_JOBS)
+    backlog = add("stream-backlog", _stream_backlog, panel, stream)
+    backlog.add_argument("--review-inbox", required=True, help="folder in which Parquet files of reviews appear")
     merge = add("merge", _merge, job)
     merge.add_argument("--batch", required=True, help="Parquet path of the delivered observations")
     merge.add_argument("--batch-id", type=int, required=True, help="number under which set-aside rows are filed")
+    add("compact", _compact, job)
     run = add("run", _run, panel, files)
     run.add_argument("analysis", choices=ANALYSES, metavar="ANALYSIS")
     run.add_argument("--tables", help="folder for the tables that an analysis keeps, if not the destination")

@@ -13,14 +13,18 @@ from shelfscope.workspace import materialize
 _ITEM = ["periodicity", "item_id"]
 _PER_ITEM = "OVER (PARTITION BY periodicity, item_id)"
 
-# With n prices that add up to S and whose squares add up to Q, a price x is within three standard
-# deviations if (nx - S)^2 <= 9(nQ - S^2). Doubles decide that, except close to equality, where it is
-# repeated in whole cents for as long as the terms fit a decimal.
-_MARGIN = "9 * (n * rough_squares - pow(total, 2)) - pow(n * double(cents) - double(total), 2)"
+# Prices count as their distance x from the item's lowest. If n of them add up to S and their squares to Q,
+# then x is within three standard deviations if (nx - S)^2 <= 9(nQ - S^2). Doubles decide that where their
+# rounding cannot matter, and whole numbers do near equality. Should those overflow, the job fails.
+_MARGIN = "9 * (n * rough_squares - pow(total, 2)) - pow(n * double(x) - double(total), 2)"
+_EXACT_TEST = """
+    try_multiply(n * x - total, n * x - total)
+    <= try_multiply(9, try_multiply(n, squares) - try_multiply(total, total))"""
 _IS_WITHIN = f"""
-    IF(abs({_MARGIN}) > 1e-6 * n * rough_squares OR n * rough_squares > 1e36,
-       {_MARGIN} >= -1e-12 * n * rough_squares,
-       (n * cents - total) * (n * cents - total) <= 9 * (n * squares - total * total))"""
+    IF(abs({_MARGIN}) > 1e-6 * n * rough_squares,
+       {_MARGIN} > 0,
+       coalesce(IF(rough_squares < 1e37, {_EXACT_TEST}, NULL),
+                raise_error('prices of item ' || item_id || ' lie too far apart to be compared exactly')))"""
 
 
 def clipped_benchmarks(prices: DataFrame, passes_per_job: int = 7) -> DataFrame:
@@ -61,12 +65,13 @@ def clipped_benchmarks(prices: DataFrame, passes_per_job: int = 7) -> DataFrame:
 def _clip(points: DataFrame) -> DataFrame:
     """One pass. An item is ``settled`` when the pass before left its count unchanged."""
     return (
-        points.selectExpr(
+        points.selectExpr("*", f"cents - min(cents) {_PER_ITEM} AS x")
+        .selectExpr(
             "*",
             f"sum(frequency) {_PER_ITEM} AS n",
-            f"sum(cents * frequency) {_PER_ITEM} AS total",
-            f"try_sum(try_multiply(cents, cents * frequency)) {_PER_ITEM} AS squares",
-            f"sum(pow(cents, 2) * frequency) {_PER_ITEM} AS rough_squares",
+            f"sum(x * frequency) {_PER_ITEM} AS total",
+            f"try_sum(try_multiply(x, x * frequency)) {_PER_ITEM} AS squares",
+            f"sum(pow(x, 2) * frequency) {_PER_ITEM} AS rough_squares",
         )
         .where(_IS_WITHIN)
         .selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfscope.functions.columns import named
 from shelfscope.scaling.joins import look_up
-from shelfscope.workspace import materialize
+from shelfscope.workspace import materialize, supersede
 
 _CELL = ["period_id", "item_id"]
 _STORE = ["store_id"]
@@ -29,7 +29,7 @@ def store_price_levels(prices: DataFrame, iterations: int = 10) -> DataFrame:
     for _ in range(iterations):
         cell_effects = _refit(rows, _CELL, store_effects, _STORE)
         store_effects = _refit(rows, _STORE, cell_effects, _CELL)
-    store_effects = materialize(store_effects)
+    store_effects = supersede(rows, store_effects)
 
     centre = store_effects.selectExpr("avg(effect)").scalar()
     return store_effects.withColumn("centre", centre).selectExpr(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.estimation import clipping, price_levels, raking, sampling, sketches
+from shelfscope.estimation import clipping, gaps, price_levels, raking, sampling, sketches
 from shelfscope.functions.columns import as_doubles
 from shelfscope.operators.facts import expanded_records, store_item_prices
+from shelfscope.quality.deliveries import missing_deliveries
+from shelfscope.sinks.editions import publish_table
 from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.vocabulary import IS_MONTHLY
-from shelfscope.workspace import materialize, work_folder
+from shelfscope.workspace import work_folder
 
 
 def clipped_benchmarks(spark: SparkSession, data: str | Panel) -> DataFrame:
@@ -22,6 +24,13 @@ def rake_store_weights(spark: SparkSession, data: str | Panel) -> DataFrame:
     return raking.rake_store_weights(open_panel(spark, data))
 
 
+def estimate_missing_deliveries(spark: SparkSession, data: str | Panel) -> DataFrame:
+    """What stores that delivered nothing would have sold, from their last delivery and other stores' trend."""
+    panel = open_panel(spark, data)
+    missing = missing_deliveries(panel.observations, panel.store_samples).where("finding = 'missing'")
+    return gaps.estimate_missing_deliveries(missing, store_item_prices(panel))
+
+
 def store_price_levels(spark: SparkSession, data: str | Panel) -> DataFrame:
     """How dear each store is by its monthly prices, allowing for the items that it carries."""
     return price_levels.store_price_levels(store_item_prices(open_panel(spark, data)).where(IS_MONTHLY))
@@ -35,7 +44,7 @@ def approx_price_quantiles(spark: SparkSession, data: str | Panel) -> DataFrame:
 def approx_panel_coverage(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """How many stores and listings back each category, answered from summaries that are stored first."""
     panel, path = open_panel(spark, data), f"{destination or work_folder(spark, 'coverage')}/summaries"
-    summaries = materialize(sketches.coverage_summaries(panel.observations, panel.products), path)
+    summaries = publish_table(sketches.coverage_summaries(panel.observations, panel.products), path)
     return sketches.coverage_estimates(summaries)
 
 

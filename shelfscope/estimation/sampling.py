@@ -9,7 +9,7 @@ from shelfscope.functions.columns import all_present, computed_once, named
 from shelfscope.operators.items import with_category
 from shelfscope.scaling.ranking import number_members, top_per_group
 from shelfscope.vocabulary import STORE_PERIOD
-from shelfscope.workspace import materialize
+from shelfscope.workspace import materialize, supersede
 
 _MODULE_PERIOD = ["period_id", "module_id"]
 
@@ -38,7 +38,8 @@ def expanded_value_intervals(
         .groupBy("period_id", "store_id")
         .agg(*named(modules="collect_list(struct(module_id, cents))"))
     )
-    stores = materialize(number_members(materialize(totals), ["period_id"], "store_id"))
+    totals = materialize(totals)
+    stores = supersede(totals, number_members(totals, ["period_id"], "store_id"))
     observed = (
         stores.selectExpr("period_id", "member_count AS panel_stores", "inline(modules)")
         .groupBy(*_MODULE_PERIOD, "panel_stores")

@@ -44,6 +44,9 @@ def weighted(measure: str, weight: str) -> Column:
 def two_place_total(amount: str) -> Column:
     """Sum two-place doubles, giving 0 without values.
 
-    They are added as whole cents, so totals up to 9e13 are exact whatever the order of the rows.
+    They are added as whole cents in a decimal, so a total does not depend on the order of the rows.
     """
-    return F.expr(f"coalesce(sum(rint({amount} * 100)), 0) / 100")
+    cents = f"rint({amount} * 100)"
+    # Both branches give the same number; going through a long is much quicker.
+    exact = f"IF(abs({cents}) < 1e15, bigint({cents}), CAST({cents} AS DECIMAL(38, 0)))"
+    return F.expr(f"double(coalesce(sum({exact}), 0)) / 100")

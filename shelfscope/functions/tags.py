@@ -18,13 +18,18 @@ DEFAULT_ALPHABET = string.digits + string.ascii_uppercase
 _MAX_DIGITS = 12
 
 
+def check_alphabet(alphabet: str) -> None:
+    """Raise unless ``alphabet`` can spell base-36 numbers."""
+    if len(alphabet) != 36 or len(set(alphabet)) != 36:
+        raise ValueError("a tag alphabet has 36 different characters")
+
+
 def node_id_of(tag: Column, alphabet: str = DEFAULT_ALPHABET) -> Column:
     """The 21-digit node id of a tag, as text; null if the tag is malformed.
 
     ``alphabet`` lists the 36 digits in ascending order.
     """
-    if len(alphabet) != 36 or len(set(alphabet)) != 36:
-        raise ValueError("a tag alphabet has 36 different characters")
+    check_alphabet(alphabet)
     digits = F.regexp_extract(tag, rf"(?s)\A.([{re.escape(alphabet)}]{{1,{_MAX_DIGITS}}})\z", 1)
     if alphabet != DEFAULT_ALPHABET:
         digits = F.translate(digits, alphabet, DEFAULT_ALPHABET)
@@ -32,9 +37,10 @@ def node_id_of(tag: Column, alphabet: str = DEFAULT_ALPHABET) -> Column:
     return F.when(digits != "", F.concat(kind, F.lpad(F.conv(digits, 36, 10), 20, "0")))
 
 
-def tag_of(node_id: Column) -> Column:
+def tag_of(node_id: Column, alphabet: str = DEFAULT_ALPHABET) -> Column:
     """The shortest tag that selects a node; null if no tag does."""
     text = node_id.cast("string")
     number = F.regexp_extract(text, r"\A[12]([0-9]{20})\z", 1).try_cast("bigint")
     kind = F.when(text.startswith("1"), "L").otherwise("P")
-    return F.when(number < 36**_MAX_DIGITS, F.concat(kind, F.conv(number.cast("string"), 10, 36)))
+    digits = F.translate(F.conv(number.cast("string"), 10, 36), DEFAULT_ALPHABET, alphabet)
+    return F.when(number < 36**_MAX_DIGITS, F.concat(kind, digits))

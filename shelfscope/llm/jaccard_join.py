@@ -32,6 +32,8 @@ SIMILAR_PERCENT = 75
 # The weight of the sets that one task joins. A set weighs its shared shingles and a fixed amount.
 TASK_WEIGHT = 1 << 20
 
+# A region of more sets is divided by Spark even if it would fit, as comparing them may take the square of that.
+_MOST_SETS = PIVOTS**2
 _WEIGHT = "length(shingles) DIV 8 + 256"
 _SET = {"doc_id": "long", "n_shingles": "long", "shingles": "binary", "weight": "long", "oddness": "double"}
 _MEMBER = ["region", "set_id", *_SET, "apart"]
@@ -167,11 +169,12 @@ def _join_regions(members: DataFrame, percent: int, task_weight: int) -> DataFra
 def _plan_regions(members: DataFrame, in_core: str, depth: int, task_weight: int) -> DataFrame:
     """The regions that still hold a pair to compare, with their ``load`` and the ``plan`` for them."""
     can_shrink = f"{depth} < {DEEPEST} AND coalesce(sum(weight) <= {SHRINK} * max(parent_load), true)"
+    is_small = f"sum(weight) <= {task_weight} AND count(*) <= {_MOST_SETS}"
     figures = named(
         load="sum(weight)",
         core_load=f"sum(IF({in_core}, weight, 0))",
         has_pairs="count(*) > 1 AND bit_and(apart) = 0",
-        plan=f"CASE WHEN sum(weight) <= {task_weight} THEN 'join' WHEN {can_shrink} THEN 'divide' ELSE 'tile' END",
+        plan=f"CASE WHEN {is_small} THEN 'join' WHEN {can_shrink} THEN 'divide' ELSE 'tile' END",
     )
     return members.groupBy("region").agg(*figures).where("has_pairs")
 
@@ -209,8 +212,12 @@ def _divide(members: DataFrame, depth: int, percent: int, task_weight: int) -> D
 
 
 def _tiles(members: DataFrame, in_core: str, strip_weight: int) -> DataFrame:
-    """Cut regions into strips, and let each strip of unconnected sets meet every strip in a leaf of its own."""
-    strips = named(loose=f"ceil((load - core_load) / {strip_weight})", firm=f"ceil(core_load / {strip_weight})")
+    """Cut regions into strips, and let each strip of unconnected sets meet every strip in a leaf of its own.
+
+    Few unconnected sets are cheap to copy, so the core is then spread over more and thinner strips.
+    """
+    core_strip = f"greatest(least(load - core_load, {strip_weight}), {strip_weight} / {PIVOTS})"
+    strips = named(loose=f"ceil((load - core_load) / {strip_weight})", firm=f"ceil(core_load / {core_strip})")
     strip = f"IF({in_core}, loose + pmod(xxhash64(set_id), firm), pmod(xxhash64(set_id), loose))"
     side = f"CASE WHEN strip < other THEN {visitor_bit(DEEPEST)} WHEN strip > other THEN {core_bit(DEEPEST)} ELSE 0 END"
     return (

@@ -11,8 +11,10 @@ from itertools import pairwise
 import numpy as np
 
 from shelfscope.llm.tasks import places_in_slices, run_bounds
+from shelfscope.llm.words import octets
 
 _COMPARED_AT_ONCE = 1 << 13
+_RADIX_DEPTH = 15
 
 
 def suffix_array(text: bytes, depth: int) -> np.ndarray:
@@ -48,9 +50,19 @@ def _heads(text: bytes, width: int) -> np.ndarray:
 
 
 def _sort_directly(text: bytes, positions: np.ndarray, depth: int) -> np.ndarray:
-    """Stage one: sort the suffixes that are smaller than their successors by comparing their bytes."""
-    shortest_first = positions[::-1]
-    return shortest_first[np.argsort(_heads(text, depth)[shortest_first], kind="stable")]
+    """Stage one: sort the suffixes that are smaller than their successors by their bytes.
+
+    A few radix passes over the leading bytes leave little for the much slower comparison of strings to do.
+    Every step is stable, so a suffix that ends early stays before those that go on with zeros.
+    """
+    order, places = positions[::-1], np.arange(len(positions), dtype=np.uint64)
+    digit_bytes = (64 - len(text).bit_length()) // 8
+    place_bits = np.uint64((1 << (64 - 8 * digit_bytes)) - 1)
+    chunks = octets(text + bytes(_RADIX_DEPTH))
+    for offset in reversed(range(0, _RADIX_DEPTH, digit_bytes)):
+        digits = chunks[offset:][order].byteswap() & ~place_bits
+        order = order[(np.sort(digits | places) & place_bits).view(np.int64)]
+    return order[np.argsort(_heads(text, depth)[order], kind="stable")]
 
 
 def _induce(data: np.ndarray, sorted_smaller: np.ndarray, run_length_at: np.ndarray) -> np.ndarray:
@@ -64,6 +76,8 @@ def _induce(data: np.ndarray, sorted_smaller: np.ndarray, run_length_at: np.ndar
     buckets = []
     for byte, (low, high) in enumerate(pairwise(bucket_bounds)):
         run_ends = np.concatenate(induced[byte])
+        if low == high and not len(run_ends):
+            continue
         # Within its own bucket, the end of a run induces the rest of the run, one byte further back per sweep.
         run, sweep = places_in_slices(run_length_at[run_ends])
         larger = (run_ends[run] - sweep)[np.argsort(sweep, kind="stable")]

@@ -2,11 +2,11 @@
 
 The *anchor* of a window is its substring of about two thirds its length with the smallest hash. Equal
 windows have equal anchors, so a window whose anchor no other document has cannot be a repeat. The other
-windows travel, as *fragments* of text, to the first shard that holds their anchor; that keeps a copied
-passage in one piece and brings all occurrences of a window together. There a suffix array lines them up.
+windows travel, as *fragments* of text, to an *address* made from the shards that hold their anchor. That keeps
+a copied passage in one piece and brings all occurrences of a window into one suffix array, which lines them up.
 
-A destination that gets too much is sorted in parts. Each part settles its own repeats, and the windows that
-it keeps go on to meet their equals by anchor and, should that still be too much, by their whole content.
+An address that gets too much is sorted in parts. Each part settles its own repeats, and the windows that it
+keeps go on to meet their equals by anchor and, should that still be too much, by their whole content.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import release
 
 WINDOW_BYTES = 50
-# The text of one suffix array. Building it takes about sixty times as much memory.
-ARRAY_BYTES = 2 << 20
+# The most text of one address in a suffix array. Building an array takes about sixty times its text in memory.
+ARRAY_BYTES = 1 << 20
 
 # Longer stretches travel as several fragments, so that they can be sorted in different parts.
 _FRAGMENT_WINDOWS = 1 << 14
 _HASHED_AT_ONCE = 1 << 15
-_FRAGMENT = "doc_id long, text_key long, start long, content binary, destination long"
+_FRAGMENT = "doc_id long, text_key long, start long, content binary, address long"
 _FINDING = "doc_id long, text_key long, start long, stop long, content binary"
 _CUT = pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_bytes": pa.binary()})
 
@@ -64,13 +64,13 @@ def _spans_by_text(work: DataFrame, window: int, shard_bytes: int, array_bytes:
     fragments = map_with_tally(
         work, partial(_Anchors, window=window, length=anchor), _shared_fragments, _FRAGMENT, shard_bytes
     )
-    findings = [_search(fragments, window, array_bytes)]
+    findings = [_search(fragments, window, array_bytes, divide=True)]
     for length in (anchor, window):
         unsettled = findings[-1].where("content IS NOT NULL")
         if unsettled.isEmpty():
             break
-        fragments = _sent_by_anchor(unsettled, window, length, array_bytes)
-        findings.append(_search(fragments, window, array_bytes if length < window else None))
+        fragments = _sent_by_anchor(unsettled, window, length)
+        findings.append(_search(fragments, window, array_bytes, divide=length < window))
 
     repeats = reduce(DataFrame.unionByName, findings).where("content IS NULL")
     spans = settle(repeats.groupBy(*TEXT_IDENTITY).agg(F.expr("collect_set(struct(start, stop)) AS spans")))
@@ -90,13 +90,13 @@ class _Anchors:
             done += len(block)
         self.hashes, self.rows, self.starts, self.stops = map(np.concatenate, zip(*found, strict=True))
 
-    def fragments(self, origins: pa.Table, destinations: np.ndarray) -> pa.Table:
-        """Join neighbouring stretches that have the same destination; those with a negative one are left out.
+    def fragments(self, origins: pa.Table, addresses: np.ndarray) -> pa.Table:
+        """Join neighbouring stretches that have the same address; those with a negative one are left out.
 
         ``origins`` says for each text where it lies: in which document, from which ``start`` on.
         """
-        bounds = run_bounds(self.rows, destinations)
-        wanted = destinations[bounds[:-1]] >= 0
+        bounds = run_bounds(self.rows, addresses)
+        wanted = addresses[bounds[:-1]] >= 0
         firsts, lasts = bounds[:-1][wanted], bounds[1:][wanted] - 1
         run, number = places_in_slices(-((self.starts[firsts] - self.stops[lasts]) // _FRAGMENT_WINDOWS))
         rows, starts = self.rows[firsts][run], self.starts[firsts][run] + number * _FRAGMENT_WINDOWS
@@ -107,7 +107,7 @@ class _Anchors:
             .take(rows)
             .append_column("start", pa.array(origins["start"].to_numpy()[rows] + starts))
             .append_column("content", pa.array([self._texts[row][a:b] for row, a, b in places], pa.binary()))
-            .append_column("destination", pa.array(destinations[firsts][run]))
+            .append_column("address", pa.array(addresses[firsts][run]))
         )
 
 
@@ -133,40 +133,40 @@ def _anchor_stretches(texts: list[bytes], window: int, length: int) -> tuple[np.
 
 
 def _shared_fragments(shard: pa.Table, anchors: _Anchors, tally: Tally) -> pa.Table:
-    return anchors.fragments(shard.append_column("start", pa.repeat(0, len(shard))), tally.owners[tally.ranks])
+    return anchors.fragments(shard.append_column("start", pa.repeat(0, len(shard))), tally.homes[tally.ranks])
 
 
-def _sent_by_anchor(unsettled: DataFrame, window: int, length: int, array_bytes: int) -> DataFrame:
-    """Cut fragments anew, so that each window's destination follows from its anchor of ``length`` bytes."""
-    # A stretch has this many windows on average, and each stretch repeats nearly a window of bytes.
-    stretch = (window - length + 2) // 2
-    destinations = parts_needed(unsettled, f"(stop - start - {window - 1}) * {window // stretch + 1}", array_bytes // 2)
+def _sent_by_anchor(unsettled: DataFrame, window: int, length: int) -> DataFrame:
+    """Cut fragments anew, so that each window's address is its anchor of ``length`` bytes."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins = pa.table(batch)
             for texts in blocks(byte_strings(batch["content"])):
                 anchors = _Anchors(texts, window, length)
-                yield from anchors.fragments(origins, anchors.hashes.view(np.int64) % destinations).to_batches()
+                yield from anchors.fragments(origins, (anchors.hashes >> 1).view(np.int64)).to_batches()
                 origins = origins[len(texts) :]
 
     return unsettled.mapInArrow(cut, _FRAGMENT)
 
 
-def _search(fragments: DataFrame, window: int, array_bytes: int | None) -> DataFrame:
-    """Run the suffix arrays. A finding is a repeated span, or unsettled ``content`` of a divided destination.
+def _search(fragments: DataFrame, window: int, array_bytes: int, *, divide: bool) -> DataFrame:
+    """Run the suffix arrays. A finding is a repeated span, or unsettled ``content`` of a divided address.
 
-    Without ``array_bytes``, no destination is divided.
+    Small addresses share arrays of half the size on average.
     """
     fragments = settle(fragments.withColumn("size", F.length("content")))
-    parts = f"ceil(sum(size) / {array_bytes})" if array_bytes else "max(1L)"
-    loads = fragments.groupBy("destination").agg(F.expr(f"{parts} AS parts"))
-    dealt = look_up(fragments, loads, "destination").withColumn("part", F.expr("pmod(xxhash64(doc_id, start), parts)"))
+    shared_arrays = parts_needed(fragments, "2 * size", array_bytes)
+    loads = fragments.groupBy("address").agg(F.expr(f"ceil(sum(size) / {array_bytes}) AS parts"))
+    own_array = "xxhash64(address, pmod(xxhash64(doc_id, start), parts))"
+    dealt = look_up(fragments, loads.where(f"{divide} AND parts > 1"), "address", "left").withColumn(
+        "array", F.expr(f"IF(parts IS NULL, pmod(xxhash64(address), {shared_arrays}), {own_array})")
+    )
 
     def search(part: pa.Table) -> pa.Table:
         return _search_part(part, window)
 
-    findings = settle(dealt.groupBy("destination", "part").applyInArrow(search, _FINDING))
+    findings = settle(dealt.groupBy("array").applyInArrow(search, _FINDING))
     release(fragments)
     return findings
 
@@ -189,7 +189,7 @@ def _search_part(fragments: pa.Table, window: int) -> pa.Table:
 
     rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     bounds = run_bounds(rows, holders, repeated)
-    divided = fragments["parts"][0].as_py() > 1
+    divided = fragments["parts"][0].is_valid
     wanted = (holders[bounds[:-1]] != no_window) & (repeated[bounds[:-1]] | divided)
     starts, stops = bounds[:-1][wanted], bounds[1:][wanted] + window - 1
     shifts = (fragments["start"].to_numpy() - bounds_of(sizes)[:-1])[rows[starts]]

@@ -28,8 +28,9 @@ SHARD_BYTES = 4 << 20
 
 _HALF = np.uint64(32)
 _ROW_OVERHEAD = 64
+_HOME_STRIDE = 65_537
 _REPORT = "bucket long, shard long, first_rank long, tags binary, counts binary"
-_ANSWER = "shard long, ranks binary, counts binary, owners binary"
+_ANSWER = "shard long, ranks binary, counts binary, homes binary"
 
 
 class Fingerprints(Protocol):
@@ -49,8 +50,8 @@ class Tally:
     """For each occurrence, its place in ``distinct``."""
     counts: np.ndarray
     """For each distinct fingerprint, the documents that hold it; a shard contributes 255 at most."""
-    owners: np.ndarray
-    """For each distinct fingerprint, the first shard that holds it, or -1 if only one document does."""
+    homes: np.ndarray
+    """For each distinct fingerprint, a number made from the first and last shard that hold it; -1 if unshared."""
 
 
 def map_with_tally[Found: Fingerprints](
@@ -111,7 +112,8 @@ def _answer(reports: pa.Table) -> pa.Table:
     sorted_tags, order = distinct_pairs(tags, np.arange(len(tags)))
     runs = run_bounds(sorted_tags)
     totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
-    owners = np.minimum.reduceat(shards[message[order]], runs[:-1])
+    holders = shards[message[order]]
+    homes = np.minimum.reduceat(holders, runs[:-1]) * _HOME_STRIDE + np.maximum.reduceat(holders, runs[:-1])
     run = np.empty_like(order)
     run[order] = np.repeat(np.arange(len(totals)), np.diff(runs))
 
@@ -123,7 +125,7 @@ def _answer(reports: pa.Table) -> pa.Table:
             "shard": shards[message[shared[replies[:-1]]]],
             "ranks": pack(ranks.astype(np.uint32), replies),
             "counts": pack(np.minimum(totals[run[shared]], np.iinfo(np.uint32).max).astype(np.uint32), replies),
-            "owners": pack(owners[run[shared]].astype(np.uint32), replies),
+            "homes": pack(homes[run[shared]].astype(np.uint32), replies),
         }
     )
 
@@ -131,8 +133,8 @@ def _answer(reports: pa.Table) -> pa.Table:
 def _tally(found: Fingerprints, answers: pa.Table) -> Tally:
     """Ranks do not depend on the order of a shard's rows, so the answers also fit a recomputed shard."""
     distinct, ranks = np.unique(found.hashes, return_inverse=True)
-    counts, owners = np.ones(len(distinct), np.int64), np.full(len(distinct), -1)
+    counts, homes = np.ones(len(distinct), np.int64), np.full(len(distinct), -1)
     shared, _ = unpack(answers["ranks"], np.uint32)
     counts[shared], _ = unpack(answers["counts"], np.uint32)
-    owners[shared], _ = unpack(answers["owners"], np.uint32)
-    return Tally(distinct, ranks, counts, owners)
+    homes[shared], _ = unpack(answers["homes"], np.uint32)
+    return Tally(distinct, ranks, counts, homes)

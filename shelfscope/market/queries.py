@@ -25,13 +25,13 @@ def category_rollup(spark: SparkSession, data: str | Panel) -> DataFrame:
 def tag_totals(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Monthly expanded sales and value under every hierarchy node, named by its tag."""
     panel = open_panel(spark, data)
-    return totals.tag_totals(expanded_records(panel), panel.hierarchy_nodes)
+    return totals.tag_totals(expanded_records(panel), panel.hierarchy_nodes, panel.site.alphabet)
 
 
 def brand_shares(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Brands ranked by their share of expanded value within each category and period."""
     panel = open_panel(spark, data)
-    return totals.brand_shares(expanded_records(panel), panel.products)
+    return totals.brand_shares(expanded_records(panel), panel.products, panel.site.attributes)
 
 
 def item_distribution(spark: SparkSession, data: str | Panel) -> DataFrame:

@@ -5,17 +5,19 @@ Records are summed to the coarsest grain that will do before they meet a table t
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import all_present, named
 from shelfscope.functions.money import two_place_total
-from shelfscope.functions.tags import tag_of
+from shelfscope.functions.tags import DEFAULT_ALPHABET, tag_of
 from shelfscope.operators.items import pivot_attributes, with_category
 from shelfscope.operators.stores import MARKET, valid_memberships
 from shelfscope.scaling.joins import look_up
 from shelfscope.scaling.ranking import rank_largest_first
-from shelfscope.vocabulary import IS_MONTHLY, ITEM_PERIOD, PERIOD, STORE_PERIOD
+from shelfscope.vocabulary import IS_MONTHLY, ITEM_PERIOD, PERIOD, REPORT_ATTRIBUTES, STORE_PERIOD
 from shelfscope.workspace import materialize
 
 
@@ -81,13 +83,13 @@ def category_rollup(expanded: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def tag_totals(expanded: DataFrame, hierarchy_nodes: DataFrame) -> DataFrame:
+def tag_totals(expanded: DataFrame, hierarchy_nodes: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> DataFrame:
     """Monthly totals under every hierarchy node that a tag can select, named by that tag."""
     placement = ["hierarchy_id", "node_id", "item_id"]
     tagged = (
         hierarchy_nodes.where(all_present(*placement))
         .distinct()
-        .select("hierarchy_id", "item_id", tag_of(F.col("node_id")).alias("tag"))
+        .select("hierarchy_id", "item_id", tag_of(F.col("node_id"), alphabet).alias("tag"))
         .where("tag IS NOT NULL")
     )
     return (
@@ -98,12 +100,14 @@ def tag_totals(expanded: DataFrame, hierarchy_nodes: DataFrame) -> DataFrame:
     )
 
 
-def brand_shares(expanded: DataFrame, products: DataFrame) -> DataFrame:
+def brand_shares(
+    expanded: DataFrame, products: DataFrame, attributes: Mapping[str, int] = REPORT_ATTRIBUTES
+) -> DataFrame:
     """Each brand's share and rank by positive expanded value, within its module and period."""
     module = [*PERIOD, "module_id"]
     brands = materialize(
         _item_totals(expanded.where("expanded_value > 0"))
-        .join(pivot_attributes(products), "item_id")
+        .join(pivot_attributes(products, attributes), "item_id")
         .groupBy(*module, "brand")
         .agg(*named(expanded_value=two_place_total("expanded_value")))
     )

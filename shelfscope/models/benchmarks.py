@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
+from shelfscope.models.features import hasher_for
 from shelfscope.operators.benchmarks import usable_benchmarks
 from shelfscope.operators.items import pivot_attributes
 from shelfscope.scaling.medians import group_medians
 from shelfscope.session import map_concurrently
+from shelfscope.vocabulary import REPORT_ATTRIBUTES
 from shelfscope.workspace import materialize
 
 
@@ -37,7 +39,7 @@ _FEATURES = {
 
 
 def estimate_benchmarks(
-    products: DataFrame, price_benchmarks: DataFrame, folds: int = 5, hashed_features: int = 2**15
+    products: DataFrame, price_benchmarks: DataFrame, attributes: Mapping[str, int] = REPORT_ATTRIBUTES, folds: int = 5
 ) -> DataFrame:
     """Each reportable item's ``known_price``, if any, and an ``estimated_price`` made without it.
 
@@ -45,16 +47,11 @@ def estimate_benchmarks(
     each fold is priced by a model fitted to the others.
     """
     known = group_medians(usable_benchmarks(price_benchmarks), ["item_id"], "mean_price", "known_price")
-    described = (
-        pivot_attributes(products)
-        .select("item_id", *named(fold=f"pmod(xxhash64(item_id), {int(folds)})", **_FEATURES))
-        .join(known, "item_id", "left")
-    )
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=hashed_features)
-    items = materialize(
-        hasher.transform(described).selectExpr("item_id", "fold", "features", "known_price", "ln(known_price) AS label")
-    )
-    by_fold = map_concurrently(items.sparkSession, lambda fold: _predict_fold(items, fold), range(folds))
+    fold = f"pmod(xxhash64(item_id), {int(folds)})"
+    described = pivot_attributes(products, attributes).select("item_id", *named(fold=fold, **_FEATURES))
+    hashed = hasher_for(described, list(_FEATURES)).transform(described).select("item_id", "fold", "features")
+    items = materialize(hashed.join(known, "item_id", "left").withColumn("label", F.log("known_price")))
+    by_fold = map_concurrently(items.sparkSession, partial(_predict_fold, items), range(folds))
     predicted = reduce(DataFrame.unionByName, by_fold)
     return predicted.selectExpr("item_id", "known_price", "exp(prediction) AS estimated_price")
 

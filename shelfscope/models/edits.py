@@ -5,18 +5,18 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
+from shelfscope.models.features import hasher_for
 from shelfscope.operators.benchmarks import typical_benchmarks
 from shelfscope.operators.measures import derive_measures
 from shelfscope.scaling.joins import look_up
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import OBSERVATION
-from shelfscope.workspace import materialize
+from shelfscope.workspace import materialize, release
 
 # Every feature is a category. The gap to the benchmark is cut into steps of half a log unit.
 _FEATURES = {
@@ -31,7 +31,7 @@ _FEATURES = {
 }
 
 
-def predict_edited_rows(panel: Panel, cutoff: datetime, hashed_features: int = 2**15) -> DataFrame:
+def predict_edited_rows(panel: Panel, cutoff: datetime) -> DataFrame:
     """The chance of an edit, as ``score``, for each record loaded from ``cutoff`` on.
 
     A logistic regression is fitted to the earlier records only. They are counted per combination
@@ -51,11 +51,12 @@ def predict_edited_rows(panel: Panel, cutoff: datetime, hashed_features: int = 2
 
     seen, edits = examples.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(label * count), 0)").first()
     if 0 < edits < seen:
-        hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=hashed_features)
+        hasher = hasher_for(examples, list(_FEATURES))
         # This penalty is a prior of about half a logit on each effect, however many records there are.
         regression = LogisticRegression(weightCol="count", regParam=4 / seen, standardization=False, maxIter=30)
         scored = regression.fit(hasher.transform(examples)).transform(hasher.transform(new_records))
         scored = scored.withColumn("score", vector_to_array("probability")[1])
     else:
         scored = new_records.withColumn("score", F.lit((edits + 1) / (seen + 2)))
+    release(examples)
     return scored.select(*OBSERVATION, "loaded_at", "edited", "score")

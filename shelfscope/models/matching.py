@@ -1,15 +1,17 @@
 """Finding the catalogue item that a retailer's description means.
 
 1. Each word of a description is read as the catalogue word that it shortens or misspells.
-2. Descriptions and items meet on keys that stand for sets of words. Of all items with a key, the
-   one with the least else in its name fits that key best, so a key leads to exactly one item and
-   no group of similar items is ever paired with a group of descriptions.
+2. Descriptions and items meet on keys that stand for sets of words, a few per word. A description gets all
+   items of its most selective keys, and from each other key the item with the least else in its name.
+   So a common key never pairs a large group of items with a large group of descriptions.
 3. A description's candidates are scored on both whole texts, and the best is proposed.
+
+An item's words come from its name and its attributes, so items of one name differ by brand or pack.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
@@ -17,15 +19,16 @@ from shelfscope.functions.text import skeleton_formula, words
 from shelfscope.models.descriptions import coded_uses, label_descriptions
 from shelfscope.scaling.joins import look_up
 from shelfscope.session import map_concurrently
-from shelfscope.workspace import materialize
+from shelfscope.workspace import materialize, release
 
-_ITEM_TEXT = "coalesce(item_name, concat_ws(' ', module_name, item_attributes.attribute_value))"
+_ATTRIBUTE_TEXT = "concat_ws(' ', item_attributes.attribute_value)"
+_NAME_TEXT = f"coalesce(item_name, concat_ws(' ', module_name, {_ATTRIBUTE_TEXT}))"
 
 # Keys are also made from stems of this length, since a shortened word may fit several full ones.
 _STEM_LENGTH = 6
 
-# A longer run of letters is no word that anyone shortens or mistypes; it is recognised only in full.
-_LONGEST_WORD = 40
+# A description meets every item of this many of its keys, those with the fewest items.
+_SELECTIVE_KEYS = 2
 
 
 def match_descriptions_to_items(observations: DataFrame, products: DataFrame, code_texts: DataFrame) -> DataFrame:
@@ -39,20 +42,28 @@ def match_descriptions_to_items(observations: DataFrame, products: DataFrame, co
 
 def propose_items(texts: DataFrame, products: DataFrame) -> DataFrame:
     """For each ``text_id`` with ``words`` that resemble an item's, the best item and a similarity up to 1."""
-    item_words = products.select("item_id", F.explode(words(_ITEM_TEXT)).alias("word"))
+    item_words = products.select("item_id", *named(name=words(_NAME_TEXT), other=words(_ATTRIBUTE_TEXT))).selectExpr(
+        "item_id",
+        """inline(transform(name, word -> struct(word AS word, true AS in_name))
+                  || transform(array_except(other, name), word -> struct(word AS word, false AS in_name)))""",
+    )
     vocabulary = materialize(item_words.groupBy("word").agg(*named(weight=f"ln(1 + {products.count()} / count(*))")))
     written = texts.selectExpr("text_id", "explode(words) AS written")
-    items, read = map_concurrently(
-        texts.sparkSession,
-        materialize,
-        [
-            _terms(look_up(item_words, vocabulary, "word").selectExpr("*", "word AS written"), "item_id"),
-            _terms(look_up(written, _readings(written, vocabulary), "written"), "text_id"),
-        ],
+    said = look_up(written, _readings(written, vocabulary), "written").withColumn(
+        "form", F.expr("IF(startswith(word, written), written, word)")
+    )
+    # Items with the very same words cannot be told apart, so the first stands for all.
+    distinct_items = (
+        _terms(look_up(item_words, vocabulary, "word"), "item_id", "in_name")
+        .groupBy("terms")
+        .agg(*named(item_id="min(item_id)"))
+        .withColumn("name_weight", F.expr(_weight_of("filter(terms, term -> term.in_name)")))
     )
+    items, read = map_concurrently(texts.sparkSession, materialize, [distinct_items, _terms(said, "text_id", "form")])
+    release(vocabulary)
     return (
         _candidates(read, items)
-        .join(read.toDF("text_id", "said_terms", "said_weight"), "text_id")
+        .join(read.withColumnRenamed("terms", "said"), "text_id")
         .join(items, "item_id")
         .selectExpr("text_id", "item_id", f"{_similarity()} AS similarity")
         .groupBy("text_id")
@@ -63,86 +74,102 @@ def propose_items(texts: DataFrame, products: DataFrame) -> DataFrame:
 def _readings(written: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The catalogue ``word`` that each ``written`` word stands for: the closest, then the most common.
 
-    A word may be written in full, cut short, without vowels, or with one slip of the finger.
+    A word may be written in full, cut short, without vowels, or with one slip of the finger. These
+    forms are hashed at once, so that a word of any length yields a few bytes per letter.
     """
-    cut_lengths = f"sequence(3, greatest(3, least(length(word), {_LONGEST_WORD})))"
     spellings = f"""
         concat(
-            array(struct(word AS form, 0 AS distance)),
-            transform({cut_lengths}, n -> struct(left(word, n) AS form, 1 AS distance)),
-            array(struct({skeleton_formula("word")} AS form, 2 AS distance)),
+            array({_form("word", 0)}),
+            transform(sequence(3, greatest(3, length(word))), n -> {_form("left(word, n)", 1)}),
+            array({_form(skeleton_formula("word"), 2)}),
             {_slips("word")})"""
     forms = (
-        vocabulary.selectExpr("word", "weight", f"inline({spellings})")
+        vocabulary.selectExpr("xxhash64(word) AS word_key", "weight", f"inline({spellings})")
         .groupBy("form")
-        .agg(*named(best="min(struct(distance, weight, word))"))
+        .agg(*named(best="min(struct(distance, weight, word_key))"))
     )
+    distinct = written.select("written").distinct().withColumn("written_key", F.xxhash64("written"))
     return (
-        written.select("written")
-        .distinct()
-        .selectExpr("written", f"inline(concat(array(struct(written AS form, 0 AS distance)), {_slips('written')}))")
+        distinct.selectExpr("written_key", f"inline(concat(array({_form('written', 0)}), {_slips('written')}))")
         .join(forms, "form")
-        .groupBy("written")
-        .agg(*named(best="min(struct(distance + best.distance, best.weight, best.word))"))
-        .select("written", "best.word", "best.weight")
+        .groupBy("written_key")
+        .agg(*named(word_key="min(struct(distance + best.distance, best.weight, best.word_key)).word_key"))
+        .transform(look_up, vocabulary.withColumn("word_key", F.xxhash64("word")), "word_key")
+        .join(distinct, "written_key")
+        .select("written", "word", "weight")
     )
 
 
+def _form(text: str, distance: int) -> str:
+    return f"struct(xxhash64({text}) AS form, {distance} AS distance)"
+
+
 def _slips(word: str) -> str:
     """A long word with each letter left out in turn. Words one typing error apart share such a form."""
-    without_letter = f"struct(concat(left({word}, n - 1), substr({word}, n + 1)) AS form, 3 AS distance)"
-    return rf"""
-        IF({word} RLIKE r'^\p{{L}}{{5,{_LONGEST_WORD}}}$',
-           transform(sequence(1, length({word})), n -> {without_letter}),
-           array())"""
+    without_letter = _form(f"concat(left({word}, n - 1), substr({word}, n + 1))", 3)
+    every_slip = f"transform(sequence(1, length({word})), n -> {without_letter})"
+    return rf"IF({word} RLIKE r'^\p{{L}}{{5,}}$', {every_slip}, array())"
 
 
-def _terms(weighted_words: DataFrame, owner: str) -> DataFrame:
-    """Gather each text's words as ``terms``, rarest first, with their ``total_weight``."""
-    return (
-        weighted_words.groupBy(owner)
-        .agg(*named(terms="sort_array(collect_list(struct(weight, word, written)), false)"))
-        .selectExpr(owner, "terms", f"{_weight_of('terms')} AS total_weight")
-    )
+def _terms(weighted_words: DataFrame, owner: str, detail: str) -> DataFrame:
+    """Gather each text's words as ``terms``, rarest first."""
+    terms = f"sort_array(collect_list(struct(weight, word, {detail})), false)"
+    return weighted_words.groupBy(owner).agg(*named(terms=terms))
 
 
 def _candidates(read: DataFrame, items: DataFrame) -> DataFrame:
-    """The pairs of ``text_id`` and ``item_id`` in which the item is the best for one of the text's keys."""
-    (most_words,) = items.selectExpr("coalesce(max(size(terms)), 0)").first()
-    best_per_key = (
-        _with_keys(items, most_words).groupBy("key").agg(*named(item_id="min(struct(total_weight, item_id)).item_id"))
-    )
-    return look_up(_with_keys(read, most_words), best_per_key, "key").select("text_id", "item_id").distinct()
+    """The pairs of ``text_id`` and ``item_id`` that are worth scoring."""
+    name_and_whole = "array_distinct(array(filter(terms, term -> term.in_name), terms))"
+    index = with_keys(items.withColumn("terms", F.expr(f"explode({name_and_whole})"))).distinct()
+    keys = index.groupBy("key").agg(*named(item_id="min(struct(name_weight, item_id)).item_id", items="count(*)"))
+    met = materialize(look_up(with_keys(read), keys, "key"))
+    selectivity = F.row_number().over(Window.partitionBy("text_id").orderBy("items", "key"))
+    selective = met.withColumn("rank", selectivity).where(f"rank <= {_SELECTIVE_KEYS} AND items > 1")
+    rivals = look_up(selective.select("text_id", "key"), index, "key")
+    return met.select("text_id", "item_id").union(rivals.select("text_id", "item_id")).distinct()
 
 
-def _with_keys(texts: DataFrame, most_words: int) -> DataFrame:
-    """One row per text and ``key``: each word, each run of its rarest words, and all less any one or two.
+def with_keys(texts: DataFrame) -> DataFrame:
+    """One row per text and ``key``: each of its ``terms``, each two in a row, each run from the first, all but one.
 
-    A set of words is the exclusive-or of their hashes, so taking one out is a single operation.
-    That is skipped where the rest would still be more than the ``most_words`` of any item.
+    A set of words is the exclusive-or of their hashes. With the same for stems, that is eight keys a word at most.
     """
     spellings = f"""
         array(array_distinct(transform(terms, t -> xxhash64(t.word))),
               array_distinct(transform(terms, t -> xxhash64(left(t.word, {_STEM_LENGTH})))))"""
-    runs = "aggregate(hashes, array(0L), (runs, h) -> array_append(runs, element_at(runs, -1) ^ h))"
-    all_but_two = "transform(hashes, (h, i) -> transform(array_append(slice(hashes, 1, i), 0L), g -> whole ^ h ^ g))"
-    keys = f"concat(hashes, {runs}, IF(size(hashes) - 2 <= {most_words}, flatten({all_but_two}), array()))"
-    return (
-        texts.selectExpr("* EXCEPT (terms)", f"explode(array_distinct({spellings})) AS hashes")
-        .selectExpr("*", "aggregate(hashes, 0L, (key, h) -> key ^ h) AS whole")
-        .selectExpr("* EXCEPT (hashes, whole)", f"explode(array_remove(array_distinct({keys}), 0L)) AS key")
-    )
+    keys = """
+        aggregate(hashes, array(0L), (runs, h) -> array_append(runs, element_at(runs, -1) ^ h), runs -> concat(
+            hashes,
+            transform(slice(hashes, 2, size(hashes)), (h, before) -> h ^ hashes[before]),
+            runs,
+            transform(hashes, h -> element_at(runs, -1) ^ h)))"""
+    every_key = f"array_distinct(flatten(transform({spellings}, hashes -> {keys})))"
+    return texts.selectExpr("* EXCEPT (terms)", f"explode(array_remove({every_key}, 0L)) AS key")
 
 
 def _similarity() -> str:
-    """How much of the description an item explains, and how much of the item the description mentions.
+    """How much of the description an item explains, and how much of the item's name the description mentions.
 
-    Retailers leave words out more often than they add them, so the first counts for more.
+    Retailers leave words out more often than they add them, so the first counts for more. Both come from one
+    pass over all words in descending order, where an item's word comes just before the forms that it begins with.
     """
-    agrees = "said.word = meant.word OR (length(said.written) > 2 AND startswith(meant.word, said.written))"
-    explained = _weight_of(f"filter(said_terms, said -> exists(terms, meant -> {agrees}))")
-    mentioned = _weight_of(f"filter(terms, meant -> exists(said_terms, said -> {agrees}))")
-    return f"0.75 * ({explained} / said_weight) + 0.25 * ({mentioned} / total_weight)"
+    both = """sort_array(
+        transform(terms, t -> struct(t.word AS form, true AS meant, IF(t.in_name, t.weight, 0D) AS weight))
+        || transform(said, s -> struct(s.form AS form, false AS meant, s.weight AS weight)), false)"""
+    step = f"""CASE
+        WHEN next.meant THEN {_sums("next.form", "next.weight", "sums.explained", "sums.mentioned")}
+        WHEN next.form = sums.word OR (length(next.form) > 2 AND startswith(sums.word, next.form))
+            THEN {_sums("sums.word", "0D", "sums.explained + next.weight", "sums.mentioned + sums.unmentioned")}
+        ELSE sums END"""
+    explained = f"sums.explained / {_weight_of('said')}"
+    mentioned = "coalesce(try_divide(sums.mentioned, name_weight), 0)"
+    score = f"round(0.75 * {explained} + 0.25 * {mentioned}, 12)"
+    return f"""aggregate({both}, {_sums("''", "0D", "0D", "0D")}, (sums, next) -> {step}, sums -> {score})"""
+
+
+def _sums(word: str, unmentioned: str, explained: str, mentioned: str) -> str:
+    """The state of that pass: the item's last word, its weight unless already mentioned, and the two totals."""
+    return f"struct({word} AS word, {unmentioned} AS unmentioned, {explained} AS explained, {mentioned} AS mentioned)"
 
 
 def _weight_of(terms: str) -> str:

@@ -27,7 +27,7 @@ def forecast_store_sales(spark: SparkSession, data: str | Panel) -> DataFrame:
 def estimate_benchmarks(spark: SparkSession, data: str | Panel) -> DataFrame:
     """A price for every item from its category, brand and pack, learned from other items' benchmarks."""
     panel = open_panel(spark, data)
-    return as_doubles(benchmarks.estimate_benchmarks(panel.products, panel.price_benchmarks))
+    return as_doubles(benchmarks.estimate_benchmarks(panel.products, panel.price_benchmarks, panel.site.attributes))
 
 
 def predict_edited_rows(spark: SparkSession, data: str | Panel) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from shelfscope.operators.stores import summarize_markets, summarize_samples
 from shelfscope.scaling.joins import look_up
 from shelfscope.session import map_concurrently
 from shelfscope.sources.panel import Panel
-from shelfscope.vocabulary import REPORT_ATTRIBUTES, STORE_PERIOD
+from shelfscope.vocabulary import STORE_PERIOD
 from shelfscope.workspace import materialize
 
 
@@ -32,9 +31,7 @@ class Lookups(NamedTuple):
         return Lookups(*map_concurrently(self.periods.sparkSession, materialize, self))
 
 
-def prepare_lookups(
-    panel: Panel, selection: DataFrame | None = None, attributes: Mapping[str, int] = REPORT_ATTRIBUTES
-) -> Lookups:
+def prepare_lookups(panel: Panel, selection: DataFrame | None = None) -> Lookups:
     """Build the lookups of a panel. A selection cuts the item tables down before they are grouped."""
 
     def selected(rows: DataFrame) -> DataFrame:
@@ -44,7 +41,7 @@ def prepare_lookups(
     return Lookups(
         periods=panel.periods,
         store_periods=summarize_samples(summarize_markets(panel.store_markets, panel.markets), panel.store_samples),
-        items=pivot_attributes(selected(panel.products), attributes).join(factors, "item_id", "left"),
+        items=pivot_attributes(selected(panel.products), panel.site.attributes).join(factors, "item_id", "left"),
         benchmarks=benchmark_ranges(selected(item_benchmarks(panel.price_benchmarks))),
     )
 

@@ -31,7 +31,7 @@ def _price_per(scanned_units: str) -> str:
     return f"coalesce({scan_price}, {_by_type(scan='NULL', audit='coalesce(slot3, 0.0)')})"
 
 
-_MEASURES = {
+MEASURE_FORMULAS = {
     "raw_price": _price_per("slot1"),
     "fact_price": _price_per("slot1 * IF(conv_factor <> 0, conv_factor, 1.0)"),
     "regular_price": _by_type(scan="round(slot5, 2)", audit="NULL"),
@@ -42,12 +42,12 @@ _MEASURES = {
     "purchases": _by_type(scan="NULL", audit="slot2"),
 }
 
-MEASURES = list(_MEASURES)
+MEASURES = list(MEASURE_FORMULAS)
 
 
 def derive_measures(observations: DataFrame) -> DataFrame:
     """Keep the scan and audit records and add the columns in ``MEASURES``, as exact decimals."""
-    return observations.where(IS_SCAN_OR_AUDIT).select("*", *named(**_MEASURES))
+    return observations.where(IS_SCAN_OR_AUDIT).select("*", *named(**MEASURE_FORMULAS))
 
 
 def with_weight(rows: DataFrame) -> DataFrame:

@@ -24,14 +24,15 @@ from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, OBSERVATION, REPORT_ATTRIBUT
 
 def decode_tags(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The 21-digit node id of every tag in every request."""
-    decoded = selection.decode_tags(open_panel(spark, data).report_requests)
+    panel = open_panel(spark, data)
+    decoded = selection.decode_tags(panel.report_requests, panel.site.alphabet)
     return decoded.select("request_id", "tag_position", "tag", "node_id")
 
 
 def resolve_tags(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Every item under each requested tag in each requested hierarchy."""
     panel = open_panel(spark, data)
-    return selection.resolve_tags(panel.report_requests, panel.hierarchy_nodes)
+    return selection.resolve_tags(panel.report_requests, panel.hierarchy_nodes, panel.site.alphabet)
 
 
 def select_items(spark: SparkSession, data: str | Panel) -> DataFrame:
@@ -42,7 +43,7 @@ def select_items(spark: SparkSession, data: str | Panel) -> DataFrame:
 def collect_tags(spark: SparkSession, data: str | Panel) -> DataFrame:
     """For each request and selected item, all the tags that selected it."""
     panel = open_panel(spark, data)
-    selected = selection.request_selections(panel.report_requests, panel.hierarchy_nodes)
+    selected = selection.request_selections(panel.report_requests, panel.hierarchy_nodes, panel.site.alphabet)
     return selection.collect_tags(selected, "request_id")
 
 
@@ -54,7 +55,8 @@ def trailing_periods(spark: SparkSession, data: str | Panel) -> DataFrame:
 
 def pivot_attributes(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Each reportable item with its category path and five attribute columns."""
-    return items.pivot_attributes(open_panel(spark, data).products)
+    panel = open_panel(spark, data)
+    return items.pivot_attributes(panel.products, panel.site.attributes)
 
 
 def benchmark_ranges(spark: SparkSession, data: str | Panel) -> DataFrame:
@@ -70,7 +72,7 @@ def list_factors(spark: SparkSession, data: str | Panel) -> DataFrame:
 def extract_observations(spark: SparkSession, data: str | Panel) -> DataFrame:
     """The scan and audit records of all requested items in the standing channels, with their store."""
     panel = open_panel(spark, data)
-    requested = selection.requested_items(panel.report_requests, panel.hierarchy_nodes)
+    requested = selection.requested_items(panel.report_requests, panel.hierarchy_nodes, panel.site.alphabet)
     rows = observations.extract_observations(
         panel.observations, panel.stores, panel.periods, requested, standard.CHANNELS
     )

@@ -45,19 +45,19 @@ def select_by_keys(spark: SparkSession, item_ids: Sequence[int] | DataFrame) ->
     return item_ids.select("item_id").where("item_id IS NOT NULL").distinct().selectExpr(*_CHOSEN_BY_KEY)
 
 
-def decode_tags(requests: DataFrame) -> DataFrame:
+def decode_tags(requests: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> DataFrame:
     """One row per entry of each request's ``tags``, adding ``tag_position``, ``tag`` and ``node_id``."""
     return (
         requests.selectExpr("*", "posexplode(tags) AS (tag_index, tag)")
-        .withColumns({"tag_position": F.expr("tag_index + 1"), "node_id": node_id_of(F.col("tag"))})
+        .withColumns({"tag_position": F.expr("tag_index + 1"), "node_id": node_id_of(F.col("tag"), alphabet)})
         .drop("tags", "tag_index")
     )
 
 
-def resolve_tags(requests: DataFrame, hierarchy_nodes: DataFrame) -> DataFrame:
+def resolve_tags(requests: DataFrame, hierarchy_nodes: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> DataFrame:
     """The selections of the requests that choose by tag."""
     return (
-        _items_under(decode_tags(requests.where(SELECTS_BY_TAG)), hierarchy_nodes)
+        _items_under(decode_tags(requests.where(SELECTS_BY_TAG), alphabet), hierarchy_nodes)
         .where("array_contains(hierarchy_ids, hierarchy_id)")
         .select("request_id", *SELECTION_COLUMNS)
     )
@@ -73,15 +73,15 @@ def select_items(requests: DataFrame) -> DataFrame:
     )
 
 
-def request_selections(requests: DataFrame, hierarchy_nodes: DataFrame) -> DataFrame:
+def request_selections(requests: DataFrame, hierarchy_nodes: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> DataFrame:
     """The selection of every request, whichever way it chooses."""
-    return resolve_tags(requests, hierarchy_nodes).unionByName(select_items(requests))
+    return resolve_tags(requests, hierarchy_nodes, alphabet).unionByName(select_items(requests))
 
 
-def requested_items(requests: DataFrame, hierarchy_nodes: DataFrame) -> DataFrame:
+def requested_items(requests: DataFrame, hierarchy_nodes: DataFrame, alphabet: str = DEFAULT_ALPHABET) -> DataFrame:
     """The ``item_id`` of whatever any request selects. A node is expanded once however many ask for it."""
     nodes = (
-        decode_tags(requests.where(SELECTS_BY_TAG))
+        decode_tags(requests.where(SELECTS_BY_TAG), alphabet)
         .selectExpr("node_id", "explode(array_distinct(hierarchy_ids)) AS requested_hierarchy")
         .distinct()
     )

@@ -13,56 +13,74 @@ from shelfscope.operators.selection import collect_tags, request_selections
 from shelfscope.operators.stores import with_store
 from shelfscope.plans.report import report_rows
 from shelfscope.scaling.joins import look_up
-from shelfscope.sinks.reports import DATA_LAYOUT, in_data_layout, schema_of, write_table
+from shelfscope.sinks.editions import Editions, publish_table
+from shelfscope.sinks.filesystem import Folder
+from shelfscope.sinks.reports import DATA_LAYOUT, in_data_layout, schema_of
 from shelfscope.sources.panel import Panel
-from shelfscope.vocabulary import IS_SCAN_OR_AUDIT
-from shelfscope.workspace import materialize
+from shelfscope.workspace import materialize, release
 
-# Requests share a fixed number of folders; a folder each would mean a tiny file per small request.
+# Requests share this many folders by default; a folder each would mean a tiny file per small request.
 # Every task writes to each of them, which spares shuffling the wide rows and keeps a large request spread out.
-_SHELVES = 16
+SHELVES = 16
+_SHELVES_FILE = "_SHELVES"
 
 
-def screen_requests(requests: DataFrame, quarantine: str) -> DataFrame:
-    """Validate requests, and write those that cannot run to ``quarantine`` with their problems."""
-    validated = validate_requests(requests)
-    write_table(validated.where("NOT runnable"), quarantine)
+def screen_requests(panel: Panel, quarantine: str) -> DataFrame:
+    """Validate the requests, and publish those that cannot run at ``quarantine`` with their problems."""
+    validated = validate_requests(panel.report_requests, panel.site.alphabet)
+    publish_table(validated.where("NOT runnable"), quarantine)
     return validated
 
 
-def requested_reports(panel: Panel, requests: DataFrame, selections: DataFrame) -> DataFrame:
-    """The report rows of runnable requests, each under its ``request_id``.
-
-    Requests meet observations first, while the rows are still narrow. A request's periods travel as
-    a range, which keeps that side of the join at one row per request and item.
-    """
+def request_demand(requests: DataFrame, selections: DataFrame, periods: DataFrame) -> DataFrame:
+    """One row per runnable request and item, with its tags, its channels and its periods as a range."""
     windows = (
-        trailing_periods(requests, panel.periods, "channels")
+        trailing_periods(requests, periods, "channels")
         .groupBy("request_id", "periodicity", "channels")
         .agg(*named(first_period="min(period_id)", last_period="max(period_id)"))
     )
-    demand = materialize(look_up(collect_tags(selections, "request_id"), windows, "request_id"))
-    requested = (
-        panel.observations.where(IS_SCAN_OR_AUDIT)
-        .join(demand, ["periodicity", "item_id"])
-        .where("period_id BETWEEN first_period AND last_period")
-    )
-    in_channel = with_store(requested, panel.stores).where("array_contains(channels, channel)")
-    return in_data_layout(report_rows(in_channel, panel.code_texts, prepare_lookups(panel, selections)), "request_id")
-
-
-def run_requested_reports(panel: Panel, destination: str) -> None:
-    """Write ``quarantine``, ``selection`` and ``data`` for all requests to a new ``destination``."""
-    screen_requests(panel.report_requests, f"{destination}/quarantine")
-    requests = runnable_requests(panel.report_requests)
-    selections = materialize(request_selections(requests, panel.hierarchy_nodes), f"{destination}/selection")
-    (
-        requested_reports(panel, requests, selections)
-        .withColumn("shelf", F.expr(_shelf_of("request_id")))
-        .sortWithinPartitions("shelf", "request_id")
-        .write.partitionBy("shelf")
-        .parquet(f"{destination}/data")
+    return look_up(collect_tags(selections, "request_id"), windows, "request_id")
+
+
+def requested_periods(requests: DataFrame, periods: DataFrame) -> dict[str, list[int]]:
+    """The periods that any runnable request covers, by periodicity. The calendar bounds their number."""
+    return dict(trailing_periods(requests, periods).groupBy("periodicity").agg(F.collect_set("period_id")).collect())
+
+
+def requested_reports(panel: Panel, requests: DataFrame, demand: DataFrame) -> DataFrame:
+    """The report rows of runnable requests, each under its ``request_id``.
+
+    Only requested periods are read. Requests meet observations first, while the rows are still narrow.
+    """
+    window = panel.during_each(requested_periods(requests, panel.periods)).for_items(demand)
+    requested = window.observations.join(demand, ["periodicity", "item_id"])
+    in_scope = with_store(requested.where("period_id BETWEEN first_period AND last_period"), window.stores)
+    rows = report_rows(
+        in_scope.where("array_contains(channels, channel)"), window.code_texts, prepare_lookups(window, demand)
     )
+    return in_data_layout(rows, "request_id")
+
+
+def run_requested_reports(panel: Panel, destination: str, shelves: int = SHELVES) -> str:
+    """Write ``quarantine``, ``selection`` and ``data`` for all requests as a new edition, and return its folder.
+
+    Until all three are complete, an earlier edition stays in force, so a failed run can simply be repeated.
+    """
+    requests, alphabet = runnable_requests(panel.report_requests), panel.site.alphabet
+    with Editions(panel.spark, destination).new() as folder:
+        validate_requests(panel.report_requests, alphabet).where("NOT runnable").write.parquet(f"{folder}/quarantine")
+        selections = materialize(request_selections(requests, panel.hierarchy_nodes, alphabet), f"{folder}/selection")
+        demand = materialize(request_demand(requests, selections, panel.periods))
+        (
+            requested_reports(panel, requests, demand)
+            .withColumn("shelf", F.expr(_shelf_of("request_id", shelves)))
+            .sortWithinPartitions("shelf", "request_id")
+            .write.partitionBy("shelf")
+            .parquet(f"{folder}/data")
+        )
+        release(demand)
+        Folder(panel.spark, folder).publish_text(_SHELVES_FILE, str(shelves))
+    return folder
 
 
 def read_requested_reports(spark: SparkSession, destination: str, request_id: int | None = None) -> DataFrame:
@@ -70,13 +88,14 @@ def read_requested_reports(spark: SparkSession, destination: str, request_id: in
 
     One request lies in one folder, whose files are sorted by request, so little else is read.
     """
+    folder = Editions(spark, destination).current().path
     schema = schema_of({"request_id": "bigint", **DATA_LAYOUT, "shelf": "int"})
-    data = spark.read.schema(schema).parquet(f"{destination}/data")
+    data = spark.read.schema(schema).parquet(f"{folder}/data")
     if request_id is not None:
-        wanted = f"{int(request_id)}L"
-        data = data.where(f"shelf = {_shelf_of(wanted)} AND request_id = {wanted}")
+        wanted, shelves = f"{int(request_id)}L", int(Folder(spark, folder).read_text(_SHELVES_FILE))
+        data = data.where(f"shelf = {_shelf_of(wanted, shelves)} AND request_id = {wanted}")
     return data.drop("shelf")
 
 
-def _shelf_of(request_id: str) -> str:
-    return f"int(pmod(xxhash64({request_id}), {_SHELVES}))"
+def _shelf_of(request_id: str, shelves: int) -> str:
+    return f"int(pmod(xxhash64({request_id}), {int(shelves)}))"

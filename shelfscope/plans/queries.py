@@ -57,15 +57,16 @@ def report_all_requests(spark: SparkSession, data: str | Panel, destination: str
 def validate_requests(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """What is wrong with each request; those that cannot run are stored for their authors."""
     quarantine = f"{destination or work_folder(spark, 'requests')}/quarantine"
-    validated = batch_reports.screen_requests(open_panel(spark, data).report_requests, quarantine)
+    validated = batch_reports.screen_requests(open_panel(spark, data), quarantine)
     return validated.select("request_id", "runnable", "problems")
 
 
 def write_report(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """Store the weekly tag report, replace it by the monthly one, and count data rows per selected item."""
-    panel, report = open_panel(spark, data), ReportFolder(spark, destination or work_folder(spark, "report"))
+    panel, destination = open_panel(spark, data), destination or work_folder(spark, "report")
     for scope in (STANDARD_WEEKLY, STANDARD_MONTHLY):
-        run_tag_report(panel, scope, standard.TAGS, standard.HIERARCHY_IDS, report)
+        run_tag_report(panel, scope, standard.TAGS, standard.HIERARCHY_IDS, ReportFolder(spark, destination))
+    report = ReportFolder(spark, destination)
     counts = report.read("data").groupBy("item_id").agg(*named(data_rows="count(*)"))
     return look_up(report.read("selection"), counts, "item_id", "left").selectExpr(
         *SELECTION_COLUMNS, "coalesce(data_rows, 0) AS data_rows"

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.functions.columns import named
 from shelfscope.functions.dates import utc_date
-from shelfscope.operators.versions import HAS_RECORD_KEY, RECORD_KEY, VERSION, current_versions
+from shelfscope.operators.versions import HAS_RECORD_KEY, current_versions
 from shelfscope.session import map_concurrently
-from shelfscope.sinks.versioned import Partition, VersionedTable
+from shelfscope.sinks.upserts import UpsertTable
+from shelfscope.sinks.versioned import VersionedTable
 from shelfscope.vocabulary import IS_MONTHLY
 
 # Partitions such as w2402 and m2402, so that a month's delivery leaves the week of the same id alone.
@@ -23,17 +24,18 @@ class CurrentObservations:
     """The tables ``<path>/current``, with one row per record, and ``<path>/quarantine``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.current = VersionedTable(spark, f"{path}/current", partition_by=BY_PERIOD)
+        self.current = UpsertTable(spark, f"{path}/current", BY_PERIOD, current_versions)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", partition_by="batch_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert a batch of deliveries, setting aside its rows with an incomplete key.
 
         Batches may come in any order and more than once. A failure leaves both tables readable,
-        and applying the batch again completes it.
+        and applying the batch again completes it. Only the batch's own rows are written; call
+        ``current.compact()`` now and then to drop the versions that they replace.
         """
         incomplete = batch.where(f"NOT ({HAS_RECORD_KEY})").selectExpr("*", f"{int(batch_id)}L AS batch_id")
-        writes = [partial(self.quarantine.write, incomplete, [batch_id]), partial(upsert_versions, self.current, batch)]
+        writes = [partial(self.quarantine.write, incomplete, [batch_id]), partial(self.current.upsert, batch)]
         map_concurrently(batch.sparkSession, operator.call, writes)
 
     def backfill(self, observations: DataFrame) -> None:
@@ -48,11 +50,3 @@ class CurrentObservations:
             self.apply(observations.where(arrived), batch_id)
         if not self.current.exists:
             self.apply(observations, 0)
-
-
-def upsert_versions(table: VersionedTable, batch: DataFrame) -> list[Partition]:
-    """Merge deliveries into a table of current versions, and return the partitions that this rewrote."""
-    versions = batch.where(HAS_RECORD_KEY).select(*RECORD_KEY, *VERSION)
-    touched = table.partitions_of(versions)
-    table.write(current_versions(table.with_stored(versions, touched)))
-    return touched

@@ -2,37 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope import standard
-from shelfscope.functions.tags import DEFAULT_ALPHABET
 from shelfscope.operators.calendar import newest_period_ids
 from shelfscope.operators.enrichment import Lookups, enrich_observations, prepare_lookups
 from shelfscope.operators.measures import derive_measures, expand_measures, with_weight
 from shelfscope.operators.observations import attach_descriptions, extract_observations
-from shelfscope.operators.selection import collect_tags, select_by_keys, select_by_tags
+from shelfscope.operators.selection import collect_tags, select_by_keys, select_by_tags, tagged_nodes
 from shelfscope.sinks.reports import ReportFolder, in_data_layout
 from shelfscope.sources.panel import Panel
-from shelfscope.vocabulary import MONTHLY, PERIODICITIES, REPORT_ATTRIBUTES, WEEKLY
+from shelfscope.vocabulary import MONTHLY, PERIODICITIES, WEEKLY
 
 
 @dataclass(frozen=True)
 class ReportScope:
     """What a report covers apart from its items.
 
-    The periods are the ``periods_back`` newest listed ones up to ``period_to``. ``attributes``
-    says which attribute id fills each of the five attribute columns.
+    The periods are the ``periods_back`` newest listed ones up to ``period_to``.
     """
 
     channels: Sequence[str]
     periodicity: str
     period_to: int
     periods_back: int
-    attributes: Mapping[str, int] = field(default_factory=REPORT_ATTRIBUTES.copy)
 
     def __post_init__(self) -> None:
         if isinstance(self.channels, str):
@@ -41,27 +38,32 @@ class ReportScope:
             raise ValueError(f"periodicity must be one of {PERIODICITIES}, not {self.periodicity!r}")
         if self.periods_back < 1:
             raise ValueError(f"periods_back must be at least 1, not {self.periods_back}")
-        if self.attributes.keys() != REPORT_ATTRIBUTES.keys():
-            raise ValueError(f"attributes must give an id for each of {', '.join(REPORT_ATTRIBUTES)}")
 
     def period_ids(self, panel: Panel) -> list[int]:
         """The report's periods in this panel's calendar, newest first."""
         return newest_period_ids(panel.periods, self.periodicity, self.period_to, self.periods_back)
 
-    def narrow(self, panel: Panel, period_ids: Sequence[int] | None = None) -> Panel:
-        """The panel cut down to the report's periods, or to those of them in ``period_ids``."""
-        return panel.during(self.periodicity, self.period_ids(panel) if period_ids is None else period_ids)
+    def narrow(self, panel: Panel, selection: DataFrame, period_ids: Sequence[int] | None = None) -> Panel:
+        """The part of the panel that the report needs, for all its periods or those in ``period_ids``."""
+        window = panel.during(self.periodicity, self.period_ids(panel) if period_ids is None else period_ids)
+        return window.for_channels(self.channels).for_items(selection)
 
 
 STANDARD_WEEKLY = ReportScope(standard.CHANNELS, WEEKLY, standard.LAST_WEEK, standard.WEEKS_BACK)
 STANDARD_MONTHLY = ReportScope(standard.CHANNELS, MONTHLY, standard.LAST_MONTH, standard.MONTHS_BACK)
 
 
+def tag_selection(panel: Panel, tags: Sequence[str], hierarchy_ids: Sequence[int]) -> DataFrame:
+    """Every item under ``tags``, read in the site's alphabet. A database is asked for those nodes alone."""
+    nodes = panel.for_nodes(hierarchy_ids, tagged_nodes(panel.spark, tags, panel.site.alphabet)).hierarchy_nodes
+    return select_by_tags(nodes, tags, hierarchy_ids, panel.site.alphabet)
+
+
 def report_observations(
     panel: Panel, selection: DataFrame, scope: ReportScope, period_ids: Sequence[int] | None = None
 ) -> DataFrame:
     """The observations that a report is made from, with their store's columns."""
-    window = scope.narrow(panel, period_ids)
+    window = scope.narrow(panel, selection, period_ids)
     return extract_observations(window.observations, window.stores, window.periods, selection, scope.channels)
 
 
@@ -69,7 +71,7 @@ def report_lookups(
     panel: Panel, selection: DataFrame, scope: ReportScope, period_ids: Sequence[int] | None = None
 ) -> Lookups:
     """The lookups of a report; items also carry the ``tags`` that selected them."""
-    lookups = prepare_lookups(scope.narrow(panel, period_ids), selection, scope.attributes)
+    lookups = prepare_lookups(scope.narrow(panel, selection, period_ids), selection)
     return lookups._replace(items=lookups.items.join(collect_tags(selection), "item_id"))
 
 
@@ -87,6 +89,7 @@ def price_report(
     ``period_ids`` limits it to some of the scope's periods. Periods do not depend on each other,
     so such parts add up to the whole report.
     """
+    panel = panel.for_items(selection)
     period_ids = scope.period_ids(panel) if period_ids is None else period_ids
     observations = report_observations(panel, selection, scope, period_ids)
     lookups = report_lookups(panel, selection, scope, period_ids)
@@ -105,19 +108,14 @@ def store_report(panel: Panel, selection: DataFrame, scope: ReportScope, destina
 
 
 def run_tag_report(
-    panel: Panel,
-    scope: ReportScope,
-    tags: Sequence[str],
-    hierarchy_ids: Sequence[int],
-    destination: ReportFolder,
-    alphabet: str = DEFAULT_ALPHABET,
+    panel: Panel, scope: ReportScope, tags: Sequence[str], hierarchy_ids: Sequence[int], destination: ReportFolder
 ) -> None:
     """Store the report on all items under ``tags`` in the given hierarchies."""
-    store_report(panel, select_by_tags(panel.hierarchy_nodes, tags, hierarchy_ids, alphabet), scope, destination)
+    store_report(panel, tag_selection(panel, tags, hierarchy_ids), scope, destination)
 
 
 def run_item_report(
     panel: Panel, scope: ReportScope, item_ids: Sequence[int] | DataFrame, destination: ReportFolder
 ) -> None:
     """Store the report on the given items. The hierarchy is not read and needs no source."""
-    store_report(panel, select_by_keys(panel.spark, item_ids), scope, destination)
+    store_report(panel.for_items(item_ids), select_by_keys(panel.spark, item_ids), scope, destination)

@@ -27,9 +27,14 @@ class StoredReport:
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
         self._spark = spark
-        self.selection = VersionedTable(spark, f"{destination}/selection")
+        self._selections = VersionedTable(spark, f"{destination}/selection")
         self.data = VersionedTable(spark, f"{destination}/data", partition_by="period_id")
 
+    @property
+    def selection(self) -> VersionedTable:
+        """The selection that the data was made from. A newer one comes into force only with its data."""
+        return VersionedTable(self._spark, self._selections.path, version=self.data.notes.get("selection_version"))
+
     def resume(
         self,
         panel: Panel,
@@ -47,10 +52,10 @@ class StoredReport:
         """
         period_ids = scope.period_ids(panel)
         window = {"period_to": scope.period_to, "periods_back": scope.periods_back, "period_ids": period_ids}
-        parameters = {**_content_parameters(selection, scope), **window}
-        if not self.selection.exists:
-            self.selection.write(selection, notes=parameters)
-        changed = [name for name, value in parameters.items() if self.selection.notes.get(name) != value]
+        parameters = {**_content_parameters(panel, selection, scope), **window}
+        if not self._selections.exists:
+            self._selections.write(selection, notes=parameters)
+        changed = [name for name, value in parameters.items() if self._selections.notes.get(name) != value]
         if changed:
             raise ParameterMismatch(f"{self.data.path} was started with different {', '.join(changed)}")
 
@@ -72,10 +77,10 @@ class StoredReport:
         deliveries since they were stored are restated. The others keep their files. Another
         selection or other channels restate everything; the first call stores the whole report.
         """
-        parameters = _content_parameters(selection, scope)
-        if self.selection.notes != parameters:
-            self.selection.write(selection, notes=parameters)
-        selection = self.selection.read()
+        parameters = _content_parameters(panel, selection, scope)
+        if self._selections.notes != parameters:
+            self._selections.write(selection, notes=parameters)
+        selection = self._selections.read()
 
         stored = _by_period(self.data.notes.get("deliveries", {}))
         current = _delivery_marks(panel, selection, scope)
@@ -87,9 +92,10 @@ class StoredReport:
 
         before = self._with_totals(self._period_table(actions, "action", pa.string()))
         outdated = [period_id for period_id, action in actions.items() if action != "kept"]
-        if outdated or not self.data.exists:
+        if outdated or not same_content:
             rows = price_report(panel, selection, scope, [period_id for period_id in outdated if period_id in current])
-            self.data.write(rows, clear=outdated, notes={"parameters": parameters, "deliveries": current})
+            notes = {"parameters": parameters, "deliveries": current, "selection_version": self._selections.version}
+            self.data.write(rows, clear=outdated, notes=notes)
         after = self._with_totals(before.selectExpr("period_id", "action", "data_rows AS rows_before"))
         return after.withColumnRenamed("data_rows", "rows_after")
 
@@ -109,13 +115,13 @@ class StoredReport:
         return periods.join(totals, "period_id", "left").fillna(0, ["data_rows", "expanded_value"])
 
 
-def _content_parameters(selection: DataFrame, scope: ReportScope) -> dict[str, Any]:
+def _content_parameters(panel: Panel, selection: DataFrame, scope: ReportScope) -> dict[str, Any]:
     """The parameters that decide what a period's rows are. A selection is known by its checksum."""
     checksum = f"string(sum(CAST(xxhash64({', '.join(SELECTION_COLUMNS)}) AS DECIMAL(19, 0))))"
     return {
         "channels": sorted(set(scope.channels)),
         "periodicity": scope.periodicity,
-        "attributes": dict(scope.attributes),
+        "attributes": dict(panel.site.attributes),
         "selection": list(selection.selectExpr("count(*)", checksum).first()),
     }
 
@@ -123,7 +129,7 @@ def _content_parameters(selection: DataFrame, scope: ReportScope) -> dict[str, A
 def _delivery_marks(panel: Panel, selection: DataFrame, scope: ReportScope) -> dict[int, list[int]]:
     """Per period of the report, how many observations feed it and when the last of them arrived."""
     period_ids = scope.period_ids(panel)
-    reportable = pivot_attributes(of_selected_items(panel.products, selection), scope.attributes)
+    reportable = pivot_attributes(of_selected_items(panel.products, selection), panel.site.attributes)
     marks = (
         report_observations(panel, reportable, scope, period_ids)
         .groupBy("period_id")

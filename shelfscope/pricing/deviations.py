@@ -99,12 +99,13 @@ def review_queue(expanded_deviations: DataFrame, products: DataFrame, length: in
 def slipped_decimal_points(deviations: DataFrame) -> DataFrame:
     """Keep the deviations that come within a fifth of the benchmark if the decimal point is moved.
 
-    ``places`` is how far the point sits too far right (negative: left), at most three.
+    ``places`` is how far the point sits too far right (negative: left), however far that is.
     """
-    scale = "CAST(pow(10, -places) AS DECIMAL(7, 3))"
+    # Writing the price with an exponent moves its point exactly, where a power of ten might not fit a decimal.
+    moved = "CAST(concat(fact_price, 'E', -places) AS DECIMAL(38, 20))"
     return (
-        deviations.selectExpr("*", "int(greatest(-3, least(3, rint(log10(price_ratio))))) AS places")
-        .selectExpr("*", f"fact_price * {scale} AS corrected_price")
+        deviations.selectExpr("*", "int(rint(log10(price_ratio))) AS places")
+        .selectExpr("*", f"{moved} AS corrected_price")
         .where("corrected_price BETWEEN 0.8 * mean_price AND 1.2 * mean_price")
     )
 

@@ -1,6 +1,8 @@
 -- uses: deviations
 SELECT periodicity, period_id, store_id, item_id, code, COLUMNS('^(fact|mean)_price$')::DOUBLE,
-       places, (fact_price * scale)::DOUBLE AS corrected_price
-FROM deviations
-JOIN (VALUES (3, 0.001), (2, 0.01), (1, 0.1), (-1, 10.0), (-2, 100.0), (-3, 1000.0)) moves(places, scale)
-    ON abs(fact_price * scale - mean_price) <= 0.2 * mean_price
+       places::INT AS places, moved::DOUBLE AS corrected_price
+FROM (
+    SELECT *, try_cast(fact_price || 'E' || -places AS DECIMAL(38, 18)) AS moved
+    FROM (SELECT *, unnest(range(-20, 28)) AS places FROM deviations)
+)
+WHERE moved BETWEEN 0.8 * mean_price AND 1.2 * mean_price

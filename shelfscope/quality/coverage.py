@@ -12,9 +12,9 @@ from shelfscope.operators.benchmarks import BENCHMARK_KEY, join_benchmarks, usab
 from shelfscope.operators.items import HAS_CATEGORY, has_attributes
 from shelfscope.operators.measures import derive_measures
 from shelfscope.operators.stores import stores_in_a_market, with_store
+from shelfscope.sinks.editions import publish_table
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, PERIOD, REPORTABLE_CHANNELS, STORE_PERIOD
-from shelfscope.workspace import materialize
 
 _OUTCOME = f"""
     CASE WHEN ({IS_SCAN_OR_AUDIT}) IS NOT TRUE THEN 'other_record_type'
@@ -32,7 +32,8 @@ def with_outcome(panel: Panel, channels: Sequence[str] = REPORTABLE_CHANNELS) ->
     """Every observation with its ``outcome``: the first reason why no report shows it, or ``reportable``."""
     periods = panel.periods.selectExpr(*PERIOD, "true AS is_listed")
     stores = panel.stores.select("store_id", F.col("channel").isin(list(channels)).eqNullSafe(True).alias("in_channel"))
-    products = panel.products.select("item_id", *named(has_category=HAS_CATEGORY, has_attributes=has_attributes()))
+    traits = named(has_category=HAS_CATEGORY, has_attributes=has_attributes(panel.site.attributes))
+    products = panel.products.select("item_id", *traits)
     return (
         panel.observations.join(F.broadcast(periods), PERIOD, "left")
         .join(stores, "store_id", "left")
@@ -42,11 +43,11 @@ def with_outcome(panel: Panel, channels: Sequence[str] = REPORTABLE_CHANNELS) ->
 
 
 def report_row_funnel(panel: Panel, quarantine: str) -> DataFrame:
-    """Write the observations that are not reportable to ``quarantine``, and count all by outcome.
+    """Publish the observations that are not reportable at ``quarantine``, and count all by outcome.
 
     Reportable rows are counted as the rest of their period, so the joins run only once.
     """
-    left_out = materialize(with_outcome(panel).where("outcome <> 'reportable'"), quarantine)
+    left_out = publish_table(with_outcome(panel).where("outcome <> 'reportable'"), quarantine)
     moves = left_out.selectExpr(*PERIOD, "stack(2, outcome, 1, 'reportable', -1) AS (outcome, change)")
     return (
         panel.observations.selectExpr(*PERIOD, "'reportable' AS outcome", "1 AS change")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfscope.functions.columns import all_present, named
 from shelfscope.operators.calendar import in_listed_periods, in_neighbouring_period, with_period_number
 from shelfscope.operators.measures import derive_measures
-from shelfscope.operators.versions import HAS_RECORD_KEY, current_versions
+from shelfscope.operators.versions import HAS_RECORD_KEY, RECORD_KEY, VERSION, current_versions
 from shelfscope.pricing.deviations import flag_deviations
+from shelfscope.sources.schemas import SCHEMAS
 from shelfscope.vocabulary import IS_AUDIT, IS_MONTHLY, IS_SCAN, IS_SCAN_OR_AUDIT, IS_WEEKLY, PERIOD, STORE_PERIOD
 
 # The headings of the scorecard. Conditions are never null.
@@ -50,19 +51,30 @@ def missing_deliveries(observations: DataFrame, store_samples: DataFrame) -> Dat
     )
 
 
-def double_counted_value(observations: DataFrame) -> DataFrame:
-    """Stores and periods with repeated or corrected records, all of which a report shows.
+def double_counted_value(reportable: DataFrame) -> DataFrame:
+    """Stores and periods in which reports show repeated or corrected records, given the observations they show.
 
-    ``reported_value`` adds up every delivered row and ``current_value`` only the current versions.
+    ``reported_value`` adds up every row and ``current_value`` only the latest version of each record;
+    ``added_value`` is the difference. A row without a code or code group can only be repeated exactly.
     """
-    delivered = observations.where(f"{IS_SCAN_OR_AUDIT} AND {HAS_RECORD_KEY}")
-
-    def totals(rows: DataFrame, kind: str) -> DataFrame:
-        figures = {f"{kind}_rows": "count(*)", f"{kind}_value": "coalesce(sum(value), 0)"}
-        return derive_measures(rows).groupBy(*STORE_PERIOD).agg(*named(**figures))
-
-    both = totals(delivered, "reported").join(totals(current_versions(delivered), "current"), STORE_PERIOD)
-    return both.where("reported_rows > current_rows")
+    keyless_row = f"IF({HAS_RECORD_KEY}, NULL, struct({', '.join(SCHEMAS['observations'].names)}))"
+    latest = f"max(struct({', '.join(VERSION)}, value)).value"
+    return (
+        derive_measures(reportable)
+        .groupBy(*RECORD_KEY, *named(keyless_row=keyless_row))
+        .agg(*named(versions="count(*)", value="sum(value)", latest_value=latest))
+        .groupBy(*STORE_PERIOD)
+        .agg(
+            *named(
+                reported_rows="sum(versions)",
+                reported_value="coalesce(sum(value), 0)",
+                current_rows="count(*)",
+                current_value="coalesce(sum(latest_value), 0)",
+            )
+        )
+        .where("reported_rows > current_rows")
+        .withColumn("added_value", F.expr("reported_value - current_value"))
+    )
 
 
 def audit_stock_balance(observations: DataFrame, periods: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfscope import standard
 from shelfscope.functions.columns import as_doubles
 from shelfscope.operators.facts import measured_records, store_item_prices
 from shelfscope.operators.stores import sample_weights
-from shelfscope.quality import coding, coverage, deliveries, lookups
+from shelfscope.quality import coding, coverage, deliveries, lookups, revisions
 from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.workspace import work_folder
 
@@ -44,7 +44,14 @@ def missing_deliveries(spark: SparkSession, data: str | Panel) -> DataFrame:
 
 def double_counted_value(spark: SparkSession, data: str | Panel) -> DataFrame:
     """How much repeats and superseded versions add to the value that reports show for a store."""
-    return as_doubles(deliveries.double_counted_value(open_panel(spark, data).observations))
+    reportable = coverage.with_outcome(open_panel(spark, data)).where("outcome = 'reportable'")
+    return as_doubles(deliveries.double_counted_value(reportable))
+
+
+def period_revisions(spark: SparkSession, data: str | Panel) -> DataFrame:
+    """How much late and corrected deliveries change each category's value 3, 7, 14 and 28 days after a period."""
+    panel = open_panel(spark, data)
+    return as_doubles(revisions.period_revisions(panel.observations, panel.periods, panel.products))
 
 
 def audit_stock_balance(spark: SparkSession, data: str | Panel) -> DataFrame:

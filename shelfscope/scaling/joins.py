@@ -18,14 +18,3 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: s
     """
     columns = [key] if isinstance(key, str) else list(key)
     return rows.join(computed_once(lookup, columns[-1]), columns, how)
-
-
-def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, ways: int = 16) -> DataFrame:
-    """Left-join ``lookup`` on ``key``, sending the rows of one key to up to ``ways`` tasks.
-
-    This is for stateful streams, which run without adaptive execution. ``rows`` come straight from
-    files and are salted by their input split, so a retried task sends each row the same way.
-    """
-    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {int(ways)}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {int(ways) - 1})) AS _salt")
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

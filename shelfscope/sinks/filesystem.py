@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -45,11 +47,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Create a new UTF-8 file that appears whole or not at all."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a new file that appears whole or not at all."""
         draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._locate(name)):
@@ -66,3 +72,18 @@ class Folder:
 
     def _locate(self, name: str) -> JavaObject:
         return self._hadoop_path(self._root, name)
+
+
+def parquet_columns(rows: DataFrame) -> set[str] | None:
+    """The columns in the footer and the folder names of the first file behind ``rows``, in lower case."""
+    files = rows._jdf.inputFiles()
+    if not len(files):
+        return None
+    spark, address = rows.sparkSession, files[0]
+    java = spark.sparkContext._jvm
+    parquet, path = java.org.apache.parquet.hadoop, java.org.apache.hadoop.fs.Path(java.java.net.URI(address))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsparkSession.sessionState().newHadoopConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        outline = reader.getFileMetaData().getSchema().toString()
+    in_footer = re.findall(r"^  \w+ \S+ (\w+)", outline, re.MULTILINE)
+    return {name.lower() for name in [*in_footer, *re.findall(r"/(\w+)=", address)]}

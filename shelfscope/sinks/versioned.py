@@ -1,8 +1,8 @@
-"""A Parquet table whose partitions are replaced in atomic steps.
+"""A Parquet table whose partitions are replaced or added to in atomic steps.
 
 Spark's own overwrite removes old files before the new ones are in place, and cannot rewrite a
-table from itself. Here new rows go to a new folder, and a small manifest then names the folder
-that holds each partition. Until the manifest appears, readers see the previous version.
+table from itself. Here new rows go to a new folder, and a small manifest then names the folders
+that hold each partition. Until the manifest appears, readers see the previous version.
 
     <path>/files/<write id>/part=<partition>/*.parquet
     <path>/versions/<version>.json
@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +29,24 @@ _WHOLE = "all"
 Partition = int | str
 
 
+class Addition(NamedTuple):
+    """The rows that :meth:`VersionedTable.append` stored, and the partitions that they went to."""
+
+    rows: DataFrame
+    partitions: list[Partition]
+
+
 class VersionedTable:
-    """The newest version of the table at ``path``, as of opening it or last writing to it.
+    """The table at ``path`` in the given ``version``, or else as of opening it or last writing to it.
 
     ``partition_by`` is a SQL expression that gives each row one of a limited number of integers or
     plain words, such as its period. Without it, every write replaces the whole table. ``notes`` holds
     what the writer recorded along with the version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, version: int | None = None
+    ) -> None:
         self.path = path
         self.version = 0
         self.notes: dict[str, Any] = {}
@@ -45,29 +54,26 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
         self._schema: StructType | None = None
-        self._locations: dict[str, str] = {}
-        self._load_newest()
+        self._locations: dict[str, list[str]] = {}
+        manifest = self._folder.last_match("versions/*.json") if version is None else _manifest_name(version)
+        if manifest:
+            self._adopt(int(manifest.removesuffix(".json")), self._folder.read_text(f"versions/{manifest}"))
 
     @property
     def exists(self) -> bool:
         """Whether any version has been committed."""
         return self.version > 0
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` belong to."""
-        return sorted(row[0] for row in rows.selectExpr(self._partition_by).distinct().collect())
+    def layers(self) -> dict[Partition, int]:
+        """Each partition with the number of writes that its rows come from."""
+        return {partition: len(folders) for partition, folders in self._locations.items()}
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         wanted = self._locations.keys() if partitions is None else self._locations.keys() & map(str, partitions)
-        folders = [f"{self.path}/{self._locations[partition]}" for partition in sorted(wanted)]
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def with_stored(self, rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
-        """``rows`` together with what these partitions hold so far."""
-        return rows.unionByName(self.read(partitions)) if self.exists else rows
+        return self._read_folders(folder for partition in sorted(wanted) for folder in self._locations[partition])
 
     def write(self, rows: DataFrame, clear: Iterable[Partition] = (), notes: Mapping[str, Any] | None = None) -> None:
         """Commit a version in which ``rows`` replace the partitions that they fall in.
@@ -75,15 +81,15 @@ class VersionedTable:
         Partitions in ``clear`` that get no rows become empty. All others keep their files.
         """
         cleared = set(map(str, clear))
-        kept = {partition: folder for partition, folder in self._locations.items() if partition not in cleared}
-        manifest = {
-            "schema": rows.schema.jsonValue(),
-            "locations": {**kept, **self.stage(rows)},
-            "notes": self.notes if notes is None else notes,
-        }
-        text = json.dumps(manifest)
-        self._folder.publish_text(f"versions/{self.version + 1:010d}.json", text)
-        self._adopt(self.version + 1, text)
+        kept = {partition: folders for partition, folders in self._locations.items() if partition not in cleared}
+        self._commit(rows, kept | {partition: [folder] for partition, folder in self.stage(rows).items()}, notes)
+
+    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Addition:
+        """Commit a version in which ``rows`` are added to the partitions that they fall in."""
+        staged = self.stage(rows)
+        grown = {partition: [*self._locations.get(partition, ()), folder] for partition, folder in staged.items()}
+        self._commit(rows, self._locations | grown, notes)
+        return Addition(self._read_folders(staged.values()), list(staged))
 
     def stage(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` without making them part of the table, and return each partition's folder."""
@@ -99,19 +105,31 @@ class VersionedTable:
         """Folders of replaced partitions and failed writes, for a retention job to remove."""
         writes = self._folder.names_in("files")
         written = {folder for write in writes for folder in self._partition_folders(f"files/{write}")}
-        return sorted(f"{self.path}/{folder}" for folder in written - set(self._locations.values()))
+        return sorted(f"{self.path}/{folder}" for folder in written.difference(*self._locations.values()))
 
     def _partition_folders(self, staged: str) -> list[str]:
         return [f"{staged}/{name}" for name in self._folder.names_in(staged) if name.startswith(f"{_PART}=")]
 
-    def _load_newest(self) -> None:
-        newest = self._folder.last_match("versions/*.json")
-        if newest:
-            self._adopt(int(newest.removesuffix(".json")), self._folder.read_text(f"versions/{newest}"))
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _commit(self, rows: DataFrame, locations: Mapping[str, list[str]], notes: Mapping[str, Any] | None) -> None:
+        notes = self.notes if notes is None else notes
+        text = json.dumps({"schema": rows.schema.jsonValue(), "locations": locations, "notes": notes})
+        self._folder.publish_text(f"versions/{_manifest_name(self.version + 1)}", text)
+        self._adopt(self.version + 1, text)
 
     def _adopt(self, version: int, manifest_text: str) -> None:
         manifest = json.loads(manifest_text)
         self.version = version
         self.notes = manifest["notes"]
         self._schema = StructType.fromJson(manifest["schema"])
-        self._locations = manifest["locations"]
+        # Manifests from before tables could be added to name a single folder per partition.
+        self._locations = {
+            partition: [folders] if isinstance(folders, str) else folders
+            for partition, folders in manifest["locations"].items()
+        }
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

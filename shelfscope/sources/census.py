@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfscope.functions.columns import named
 from shelfscope.session import map_concurrently
 from shelfscope.sources.panel import Panel
-from shelfscope.sources.schemas import PERIODIC_TABLES, SCHEMAS
+from shelfscope.sources.schemas import PERIODIC_TABLES, REPORT_INPUTS
 
 
 def count_rows_and_nulls(table_name: str, rows: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def count_rows_and_nulls(table_name: str, rows: DataFrame) -> DataFrame:
 
 
 def take_census(panel: Panel) -> DataFrame:
-    """Check every table against its declared schema, then count its rows and nulls in one scan."""
+    """Check every report input against its declared schema, then count its rows and nulls in one scan."""
     checked = panel.checked()
-    counts = map_concurrently(panel.spark, lambda name: count_rows_and_nulls(name, checked.table(name)), SCHEMAS)
+    counts = map_concurrently(panel.spark, lambda name: count_rows_and_nulls(name, checked.table(name)), REPORT_INPUTS)
     return reduce(DataFrame.unionByName, counts)

@@ -1,14 +1,27 @@
-"""Tables that live in a SQL database."""
+"""Tables that live in a SQL database, of which only the rows that a job needs are fetched."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from decimal import Decimal
+from itertools import batched, pairwise, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
-EVERY_ROW = ("1 = 1",)
+from shelfscope.functions.columns import one_of
+from shelfscope.sources.extract import Extract
+from shelfscope.vocabulary import ITEM_KEY_TYPE
+
+# Some databases accept no longer list of values in a condition.
+_LONGEST_LIST = 1000
+_EXACT_NUMBERS = (DecimalType, IntegralType)
+# Text that every database reads alike between quotes.
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .-]+")
+# The digits of a benchmark's key, without the spaces, sign and zeros that may lead them.
+_KEY_DIGITS = "TRIM(LEADING '0' FROM TRIM(LEADING '-' FROM TRIM(LEADING '+' FROM TRIM(item_key))))"
 
 
 @dataclass(frozen=True)
@@ -21,12 +34,13 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     fetch_size: int = 10_000
+    rows_per_task: int = 500_000
 
     def table(self, name: str, slices: Sequence[str] = ()) -> DatabaseTable:
         """Refer to a table or view.
 
-        ``slices`` are SQL conditions of which every row meets exactly one. Each is fetched by its
-        own task, which is how a large table, or a large period of it, is read in parallel.
+        A fetch of more than ``rows_per_task`` is divided into ranges of the table's first numeric column.
+        ``slices`` replace those ranges: SQL conditions of which every row meets exactly one.
         """
         return DatabaseTable(self, name, tuple(slices))
 
@@ -38,31 +52,88 @@ class DatabaseTable:
     database: Database
     name: str
     slices: tuple[str, ...] = ()
+    link: tuple[str, str, str] | None = None
+
+    def linked_to(self, table: str, key: str, column: str) -> DatabaseTable:
+        """The same table, fetched only where ``key`` leads to a row of ``table`` whose ``column`` is wanted."""
+        return replace(self, link=(table, key, column))
 
-    def fetch(self, spark: SparkSession, schema: StructType, conditions: Sequence[str] = EVERY_ROW) -> DataFrame:
-        """Read the rows that meet one of the disjoint ``conditions``, one task per condition and slice.
+    def fetches(self, columns: Sequence[str], extract: Extract) -> list[str]:
+        """One SQL condition per fetch. Together they take in all rows of the extract.
 
-        Only these conditions go to the database. Later filters stay in Spark, because many
-        databases ignore case or trailing spaces when they compare text.
+        Many databases ignore case or trailing spaces, so text conditions may take in more, which Spark
+        then filters exactly. Only a long list applied through a link can bring a row twice.
         """
-        predicates = [f"({condition}) AND ({part})" for condition in conditions for part in self.slices or EVERY_ROW]
-        properties = {
-            "fetchsize": str(self.database.fetch_size),
-            **self.database.properties,
-            "pushDownPredicate": "false",
-        }
-        rows = spark.read.jdbc(self.database.url, self.name, predicates=predicates or ["1 = 0"], properties=properties)
+        choices = _restrictions(columns, extract)
+        if self.link:
+            table, key, column = self.link
+            for conditions in _restrictions([column], extract):
+                choices.append([f"{key} IN (SELECT {key} FROM {table} WHERE {condition})" for condition in conditions])
+        return [" AND ".join(terms) or "1 = 1" for terms in product(*choices)]
+
+    def read(self, spark: SparkSession, schema: StructType, extract: Extract) -> DataFrame:
+        """Read the rows of an extract, with one task per fetch and slice."""
+        fetches = self.fetches(schema.names, extract) or ["1 = 0"]
+        slices = self.slices or self._ranges(spark, schema, fetches[0])
+        predicates = [f"{fetch} AND ({part})" for fetch in fetches for part in slices]
+        rows = spark.read.jdbc(self.database.url, self.name, predicates=predicates, properties=self._properties())
         declared = {column.name: column.dataType for column in schema}
         return rows.selectExpr(
             *(_adapted(column.name, column.dataType, declared.get(column.name.lower())) for column in rows.schema)
         )
 
+    def _ranges(self, spark: SparkSession, schema: StructType, typical_fetch: str) -> list[str]:
+        """Equally wide ranges of a numeric column, as many as the size of a typical fetch calls for."""
+        numbers = (column.name for column in schema if isinstance(column.dataType, _EXACT_NUMBERS))
+        key = next((name for name in numbers if name != "period_id"), None)
+        if key is None:
+            return ["1 = 1"]
+        figures = f"COUNT(*) AS n, MIN({key}) AS low, MAX({key}) AS high"
+        sizing = f"(SELECT {figures} FROM {self.name} WHERE {typical_fetch}) sizing"
+        [(rows, low, high)] = spark.read.jdbc(self.database.url, sizing, properties=self._properties()).collect()
+        parts = -(-int(rows) // self.database.rows_per_task)
+        if parts < 2 or low == high:
+            return ["1 = 1"]
+        cuts = [round(low + Decimal(high - low) * part / parts, 6) for part in range(1, parts)]
+        inner = (f"{key} >= {start} AND {key} < {stop}" for start, stop in pairwise(cuts))
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+    def _properties(self) -> dict[str, str]:
+        return {"fetchsize": str(self.database.fetch_size), **self.database.properties, "pushDownPredicate": "false"}
+
+
+def _restrictions(columns: Sequence[str], extract: Extract) -> list[list[str]]:
+    """For each restriction that bears on these columns, disjoint conditions of which a wanted row meets one."""
+    choices = []
+    if extract.periods is not None and {"periodicity", "period_id"} & set(columns):
+        each = (extract.period_condition(columns, name, [one]) for name, ids in extract.periods.items() for one in ids)
+        choices.append(list(dict.fromkeys(each)))
+    if extract.items and "item_id" in columns:
+        choices.append(_in_lists("item_id", extract.items.keys))
+    if extract.items and "item_key" in columns:
+        digits = sorted({f"'{abs(key) or ''}'" for key in extract.items.keys})
+        choices += [[f"key_type = '{ITEM_KEY_TYPE}'"], _in_lists(_KEY_DIGITS, digits)]
+    if extract.channels is not None and "channel" in columns and all(map(_is_plain, extract.channels)):
+        choices.append(_in_lists("channel", (f"'{channel}'" for channel in sorted(set(extract.channels)))))
+    if extract.hierarchy_ids is not None and "hierarchy_id" in columns:
+        choices.append([one_of("hierarchy_id", extract.hierarchy_ids)])
+    if extract.node_ids is not None and "node_id" in columns:
+        choices.append(_in_lists("node_id", sorted(set(map(int, extract.node_ids)))))
+    return choices
+
+
+def _is_plain(text: str | None) -> bool:
+    return bool(text and _PLAIN_TEXT.fullmatch(text))
+
+
+def _in_lists(expression: str, literals: Iterable[int | str]) -> list[str]:
+    return [f"{expression} IN ({', '.join(map(str, some))})" for some in batched(literals, _LONGEST_LIST)]
+
 
 def _adapted(name: str, found: DataType, declared: DataType | None) -> str:
     """Lower-case a column's name, and give a number its declared type if that rounds nothing."""
-    exact = (DecimalType, IntegralType)
     value = f"`{name}`"
-    if isinstance(found, exact) and isinstance(declared, exact):
+    if isinstance(found, _EXACT_NUMBERS) and isinstance(declared, _EXACT_NUMBERS):
         if getattr(found, "scale", 0) <= getattr(declared, "scale", 0):
             value = f"CAST({value} AS {declared.simpleString()})"
     return f"{value} AS `{name.lower()}`"

@@ -1,43 +1,35 @@
-"""The panel: twelve typed tables, each read from its own source when first used."""
+"""The panel: typed tables, each read from its own source when first used."""
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from shelfscope.functions.columns import one_of
 from shelfscope.session import tune_session
-from shelfscope.sources.databases import EVERY_ROW, DatabaseTable
-from shelfscope.sources.schemas import PERIODIC_TABLES, SCHEMAS, conform
-from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, PERIODICITIES
+from shelfscope.sinks.filesystem import parquet_columns
+from shelfscope.sources.databases import DatabaseTable
+from shelfscope.sources.extract import Extract, ItemList
+from shelfscope.sources.schemas import SCHEMAS, conform
+from shelfscope.sources.site import Site
+from shelfscope.vocabulary import PERIODICITIES
 
-Source = str | DataFrame | DatabaseTable
 
+class Composite(ABC):
+    """A source that is put together from other sources."""
 
-@dataclass(frozen=True)
-class _Extract:
-    """The part of the panel that one report reads."""
+    @abstractmethod
+    def assemble(self, read: Reader, schema: StructType, extract: Extract) -> DataFrame:
+        """A table of the given schema. ``read`` reads an extract of a part with that part's schema."""
 
-    periodicity: str
-    period_ids: tuple[int, ...]
 
-    def condition(self, table: str, period_ids: Sequence[int]) -> str:
-        """The rows of ``table`` in these periods, in SQL that Spark and databases both accept."""
-        terms = {
-            "periodicity": f"periodicity = '{self.periodicity}'",
-            "period_id": one_of("period_id", period_ids),
-            "record_type": IS_SCAN_OR_AUDIT,
-        }
-        return " AND ".join(term for column, term in terms.items() if column in SCHEMAS[table].names)
-
-    def fetches(self, table: str) -> list[str]:
-        """The same rows as one condition per period, so that a database serves them in parallel."""
-        if "period_id" not in SCHEMAS[table].names:
-            return [self.condition(table, self.period_ids)]
-        return [self.condition(table, [period_id]) for period_id in self.period_ids]
+type Source = str | DataFrame | DatabaseTable | Composite
+type Reader = Callable[[Source, StructType, Extract], DataFrame]
 
 
 def _of_known_tables(sources: dict[str, Source]) -> dict[str, Source]:
@@ -52,11 +44,12 @@ def _table(name: str) -> property:
 
 
 class Panel:
-    """Access to the input tables under their declared schemas.
+    """Access to the input tables under their declared schemas, and to the conventions of their ``site``.
 
     A table is read from ``<folder>/<table>.parquet`` unless a keyword gives it another source: a
     Parquet path, a database table, or any DataFrame such as ``spark.table(...)``. A job needs
-    sources only for the tables that it uses. To see files that arrived later, open a new panel.
+    sources only for the tables that it uses, and fails if one lacks a declared column. To see files
+    that arrived later, open a new panel.
     """
 
     observations = _table("observations")
@@ -71,39 +64,35 @@ class Panel:
     price_benchmarks = _table("price_benchmarks")
     cross_codes = _table("cross_codes")
     report_requests = _table("report_requests")
+    report_reviews = _table("report_reviews")
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **sources: Source) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, site: Site = Site(), **sources: Source) -> None:
         tune_session(spark)
         self.spark = spark
+        self.site = site
         in_folder = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} if folder else {}
         self._sources: dict[str, Source] = {**in_folder, **_of_known_tables(sources)}
-        self._extract: _Extract | None = None
-        self._checks_files = False
+        self._extract = Extract()
+        self._checks_types = False
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """The table called ``name``."""
         if name not in self._sources:
             raise ValueError(f"no source was given for table {name}")
-        source = self._sources[name]
-        extract = self._extract if name in PERIODIC_TABLES else None
-        if isinstance(source, DataFrame):
-            rows = conform(name, source)
-        elif isinstance(source, DatabaseTable):
-            conditions = extract.fetches(name) if extract else EVERY_ROW
-            rows = conform(name, source.fetch(self.spark, SCHEMAS[name], conditions))
-        else:
+        source, stores = self._sources[name], self._sources.get("stores")
+        if name == "observations" and _in_one_database(source, stores):
+            source = source.linked_to(stores.name, "store_id", "channel")
+        if isinstance(source, str):
             rows = self._open_files(name, source)
-        return rows.where(extract.condition(name, extract.period_ids)) if extract else rows
+        else:
+            rows = conform(name, self._read(source, SCHEMAS[name], self._extract))
+        return self._extract.applied_to(rows, SCHEMAS[name].names)
 
     def checked(self) -> Panel:
-        """The same panel, but comparing each Parquet source's own schema with the declared one.
-
-        Other sources are always compared. For Parquet that takes a look into the files, without
-        which a missing column would read as nulls.
-        """
+        """The same panel, but comparing the types of Parquet sources on opening them, not only on reading them."""
         checked = copy.copy(self)
-        checked._checks_files = True
+        checked._checks_types = True
         checked._opened = {}
         return checked
 
@@ -116,22 +105,61 @@ class Panel:
 
     def during(self, periodicity: str, period_ids: Sequence[int]) -> Panel:
         """The panel cut down to some periods and to scan and audit records, at each source."""
-        if periodicity not in PERIODICITIES:
-            raise ValueError(f"periodicity must be one of {PERIODICITIES}, not {periodicity!r}")
+        return self.during_each({periodicity: period_ids})
+
+    def during_each(self, periods: Mapping[str, Sequence[int]]) -> Panel:
+        """Like :meth:`during`, for the period ids of several periodicities."""
+        if unknown := periods.keys() - PERIODICITIES:
+            raise ValueError(f"periodicity must be one of {PERIODICITIES}, not {unknown.pop()!r}")
+        return self._narrowed(periods={name: sorted(set(map(int, ids))) for name, ids in periods.items()})
+
+    def for_items(self, items: Sequence[int] | DataFrame) -> Panel:
+        """Let sources leave out other items. Databases do so for any items, files for those given as values.
+
+        A panel that is already for some items stays as it is.
+        """
+        return self if self._extract.items else self._narrowed(items=ItemList(items))
+
+    def for_channels(self, channels: Sequence[str]) -> Panel:
+        """Let databases leave out the stores of other channels, and their observations."""
+        return self._narrowed(channels=channels)
+
+    def for_nodes(self, hierarchy_ids: Sequence[int], node_ids: Sequence[int]) -> Panel:
+        """Let databases leave out other hierarchies and nodes."""
+        return self._narrowed(hierarchy_ids=hierarchy_ids, node_ids=node_ids)
+
+    def _narrowed(self, **restrictions: Any) -> Panel:
         narrowed = copy.copy(self)
-        narrowed._extract = _Extract(periodicity, tuple(sorted({int(period_id) for period_id in period_ids})))
+        narrowed._extract = replace(self._extract, **restrictions)
         return narrowed
 
+    def _read(self, source: Source, schema: StructType, extract: Extract) -> DataFrame:
+        if isinstance(source, Composite):
+            return source.assemble(self._read, schema, extract)
+        if isinstance(source, DatabaseTable):
+            return source.read(self.spark, schema, extract)
+        return self.spark.read.parquet(source) if isinstance(source, str) else source
+
     def _open_files(self, name: str, path: str) -> DataFrame:
         """List a table's files once, so that all steps of a job see the same ones even as more arrive."""
         if name not in self._opened:
-            if self._checks_files:
-                self._opened[name] = conform(name, self.spark.read.parquet(path))
-            else:
-                self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            rows = None if self._checks_types else self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            if rows is None or _lacks_columns(rows):
+                rows = conform(name, self.spark.read.parquet(path))
+            self._opened[name] = rows
         return self._opened[name]
 
 
+def _in_one_database(*sources: Source | None) -> bool:
+    return all(isinstance(source, DatabaseTable) and source.database == sources[0].database for source in sources)
+
+
+def _lacks_columns(rows: DataFrame) -> bool:
+    """Whether a declared column would be read as nulls. One footer tells, without a Spark job."""
+    stored = parquet_columns(rows)
+    return stored is not None and not stored.issuperset(rows.columns)
+
+
 def open_panel(spark: SparkSession, data: str | Panel) -> Panel:
     """The panel in a folder of Parquet tables, or the given panel as it is."""
     return data if isinstance(data, Panel) else Panel(spark, data)

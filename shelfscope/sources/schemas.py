@@ -102,6 +102,34 @@ SCHEMAS: dict[str, StructType] = {
         hierarchy_ids=ArrayType(_KEY),
         item_ids=ArrayType(_KEY),
     ),
+    "report_reviews": _struct(
+        review_id=_KEY,
+        periodicity=_TEXT,
+        period_id=_INT,
+        store_id=_TEXT,
+        record_type=_TEXT,
+        code_group=_TEXT,
+        code=_TEXT,
+        item_id=_KEY,
+        fact_price=_MEASURE,
+        comments=_TEXT,
+        corrected_price=_MEASURE,
+        corrected_factor=_FACTOR,
+        reviewer=_TEXT,
+        reviewed_at=TimestampType(),
+    ),
+}
+
+# What reports are made from. Reviews come back from reports.
+REPORT_INPUTS = tuple(name for name in SCHEMAS if name != "report_reviews")
+
+# The parts of ``products`` where the catalogue is normalised.
+CATALOGUE_SCHEMAS: dict[str, StructType] = {
+    "items": _struct(item_id=_KEY, module_id=_KEY, item_type=_TEXT, item_name=_TEXT),
+    "modules": _struct(module_id=_KEY, supergroup_id=_KEY, module_name=_TEXT),
+    "supergroups": _struct(supergroup_id=_KEY, supergroup_name=_TEXT),
+    "item_attributes": _struct(item_id=_KEY, value_id=_KEY),
+    "attribute_values": _struct(value_id=_KEY, attribute_id=_INT, attribute_value=_TEXT),
 }
 
 # The tables that stack weekly and monthly rows.

@@ -9,10 +9,18 @@ from shelfscope.operators.measures import derive_measures
 from shelfscope.operators.stores import with_store
 from shelfscope.pricing.deviations import flag_deviations
 from shelfscope.sinks.filesystem import Folder
+from shelfscope.sources.panel import Panel
 from shelfscope.streaming.job import StreamingJob
 from shelfscope.vocabulary import OBSERVATION
 
 _SCHEMA = "periodicity string, period_id int, store_id string, item_id bigint, code string, fact_price double"
+ALERT = [*OBSERVATION, "fact_price"]
+
+
+def alerting_observations(observations: DataFrame, panel: Panel) -> DataFrame:
+    """The alert that each deviating observation raises, and when it was ``loaded_at``."""
+    flagged = flag_deviations(with_store(derive_measures(observations), panel.stores), panel.price_benchmarks)
+    return flagged.where("deviates").selectExpr(*OBSERVATION, "double(fact_price) AS fact_price", "loaded_at")
 
 
 class PriceAlerts(StreamingJob):
@@ -31,13 +39,7 @@ class PriceAlerts(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         """Append the alerts of a batch that have not been raised yet."""
-        records = with_store(derive_measures(batch), self.panel.stores)
-        alerts = (
-            flag_deviations(records, self.panel.price_benchmarks)
-            .where("deviates")
-            .selectExpr(*OBSERVATION, "double(fact_price) AS fact_price")
-            .distinct()
-        )
+        alerts = alerting_observations(batch, self.panel).select(*ALERT).distinct()
         if Folder(self.panel.spark, self.destination).exists("table"):
             (oldest,) = batch.selectExpr("coalesce(min(period_id), 0)").first()
             alerts = alerts.subtract(self.read().where(f"period_id >= {oldest} OR period_id IS NULL"))

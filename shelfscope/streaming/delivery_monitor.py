@@ -8,61 +8,48 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.functions.columns import named
 from shelfscope.functions.dates import utc_date
-from shelfscope.scaling.joins import salted_left_join
-from shelfscope.sinks.versioned import VersionedTable
-from shelfscope.sources.panel import Panel
+from shelfscope.sinks.upserts import CROWDED, UpsertTable
 from shelfscope.streaming.job import StreamingJob
 from shelfscope.vocabulary import PERIOD
 
 _DAY = ["load_date", "periodicity", "retailer"]
-_FIGURES = {
-    "row_count": "count(*)",
-    "late_rows": "count_if(delay > 7)",
-    "unknown_period_rows": "count_if(delay IS NULL)",
-    "max_delay_days": "max(delay)",
-}
+_COUNTED = {"row_count": "true", "late_rows": "delay > 7", "unknown_period_rows": "delay IS NULL"}
 
 
 class DeliveryMonitor(StreamingJob):
     """Keeps figures per UTC day of arrival, periodicity and retailer; the current day is included.
 
-    Deliveries must be read in order of ``loaded_at``, give or take ``disorder``. That is the
-    watermark after which a day is closed and its state released.
+    Each batch stores its own figures, which reading adds up, so files count in whatever order they come.
+    The batch's number is committed with them, and a replayed batch is not counted again.
     """
 
-    def __init__(self, panel: Panel, destination: str, disorder: str = "7 days") -> None:
-        super().__init__(panel, destination)
-        self._disorder = disorder
-
     def read(self) -> DataFrame:
         """The daily figures so far."""
         return self._table().read()
 
-    def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        arrivals = deliveries.withWatermark("loaded_at", self._disorder)
-        retailers = self.panel.stores.select("store_id", "retailer")
-        days = (
-            salted_left_join(arrivals, retailers, "store_id")
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the figures of a batch, unless this or a later ``batch_id`` has been added."""
+        table = self._table()
+        if batch_id <= table.stored.notes.get("last_batch", -1):
+            return
+        counts = named(**{figure: f"IF({condition}, 1L, 0L)" for figure, condition in _COUNTED.items()})
+        figures = (
+            batch.join(self.panel.stores, "store_id", "left")
             .join(F.broadcast(self.panel.periods), PERIOD, "left")
-            .withColumn("delay", F.datediff(utc_date("loaded_at"), "end_date"))
-            .groupBy(F.window("loaded_at", "1 day"), "periodicity", "retailer")
-            .agg(*named(**_FIGURES))
-            .withColumn("load_date", utc_date("window.start"))
-            .select(*_DAY, *_FIGURES)
+            .withColumn("load_date", utc_date("loaded_at"))
+            .withColumn("delay", F.datediff("load_date", "end_date"))
+            .select(*_DAY, *counts, F.col("delay").alias("max_delay_days"))
         )
-        return days.writeStream.outputMode("update").foreachBatch(lambda changed, _: self._upsert(changed))
+        table.upsert(figures, notes={"last_batch": batch_id})
+        table.compact(CROWDED)
+
+    def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
+        return deliveries.writeStream.foreachBatch(self.apply)
+
+    def _table(self) -> UpsertTable:
+        return UpsertTable(self.panel.spark, self.table_path, "year(load_date) * 100 + month(load_date)", _per_day)
 
-    def _upsert(self, changed: DataFrame) -> None:
-        """Store changed days. Every figure only ever grows, so the greater of old and new is the current."""
-        table = self._table()
-        changed.persist()
-        try:
-            months = table.partitions_of(changed)
-            if months or not table.exists:
-                greatest = named(**{figure: f"max({figure})" for figure in _FIGURES})
-                table.write(table.with_stored(changed, months).groupBy(*_DAY).agg(*greatest))
-        finally:
-            changed.unpersist()
 
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.panel.spark, self.table_path, "year(load_date) * 100 + month(load_date)")
+def _per_day(figures: DataFrame) -> DataFrame:
+    sums = {figure: f"sum({figure})" for figure in _COUNTED}
+    return figures.groupBy(*_DAY).agg(*named(**sums, max_delay_days="max(max_delay_days)"))

@@ -13,7 +13,16 @@ from shelfscope.sources.schemas import SCHEMAS
 
 def read_deliveries(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The observations in the Parquet files that appear in ``inbox``, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS["observations"])
+    return _read_inbox(spark, "observations", inbox, files_per_batch)
+
+
+def read_reviews(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """The reviews in the Parquet files that appear in ``inbox``, as a stream."""
+    return _read_inbox(spark, "report_reviews", inbox, files_per_batch)
+
+
+def _read_inbox(spark: SparkSession, table: str, inbox: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

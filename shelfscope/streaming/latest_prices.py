@@ -7,20 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.functions.columns import all_present, computed_once, named
 from shelfscope.operators.measures import derive_measures
-from shelfscope.sinks.versioned import VersionedTable
+from shelfscope.sinks.upserts import CROWDED, UpsertTable
 from shelfscope.streaming.job import StreamingJob
-from shelfscope.vocabulary import SERIES
-
-# Stores are spread over this many partitions, and a batch rewrites only those of its stores.
-# Changing the number requires a new destination.
-_STORE_PARTITIONS = 16
+from shelfscope.vocabulary import IS_MONTHLY, SERIES
 
 
 class LatestPrices(StreamingJob):
     """Keeps the two newest periods of every store and item, each with its latest price.
 
-    Older periods can never come back to the top, so two are all that has to be remembered. Merging
-    takes maxima only, which makes late, repeated and replayed batches harmless.
+    Older periods can never come back to the top, so two are all that has to be remembered. A batch stores
+    only its own newest two. Merging takes maxima, which makes late, repeated and replayed batches harmless.
     """
 
     def read(self) -> DataFrame:
@@ -35,25 +31,24 @@ class LatestPrices(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         """Merge a batch of deliveries into the stored prices."""
+        priced = computed_once(derive_measures(batch.where(all_present(*SERIES, "period_id"))), "fact_price")
+        entry = "struct(period_id, struct(loaded_at, double(fact_price) AS price) AS latest)"
         table = self._table()
-        identified = batch.where(all_present(*SERIES, "period_id"))
-        prices = (
-            computed_once(derive_measures(identified), "fact_price")
-            .where("fact_price > 0")
-            .selectExpr(*SERIES, "period_id", "struct(loaded_at, double(fact_price) AS price) AS latest")
-        )
-        if table.exists:
-            stored = table.read(table.partitions_of(identified))
-            prices = prices.unionByName(stored.selectExpr(*SERIES, "inline(newest)"))
-        table.write(
-            prices.groupBy(*SERIES, "period_id")
-            .agg(*named(latest="max(latest)"))
-            .groupBy(*SERIES)
-            .agg(*named(newest="slice(sort_array(collect_list(struct(period_id, latest)), false), 1, 2)"))
-        )
+        table.upsert(priced.where("fact_price > 0").selectExpr(*SERIES, f"array({entry}) AS newest"))
+        table.compact(CROWDED)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return deliveries.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
 
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.panel.spark, self.table_path, f"pmod(xxhash64(store_id), {_STORE_PARTITIONS})")
+    def _table(self) -> UpsertTable:
+        return UpsertTable(self.panel.spark, self.table_path, f"IF({IS_MONTHLY}, 'm', 'w')", _newest_two)
+
+
+def _newest_two(prices: DataFrame) -> DataFrame:
+    return (
+        prices.selectExpr(*SERIES, "inline(newest)")
+        .groupBy(*SERIES, "period_id")
+        .agg(*named(latest="max(latest)"))
+        .groupBy(*SERIES)
+        .agg(*named(newest="slice(sort_array(collect_list(struct(period_id, latest)), false), 1, 2)"))
+    )

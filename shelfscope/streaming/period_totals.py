@@ -3,40 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscope.functions.columns import as_doubles, named
 from shelfscope.operators.measures import derive_measures
-from shelfscope.plans.redeliveries import BY_PERIOD, upsert_versions
-from shelfscope.sinks.versioned import VersionedTable
+from shelfscope.operators.versions import current_versions
+from shelfscope.plans.redeliveries import BY_PERIOD
+from shelfscope.scaling.joins import look_up
+from shelfscope.sinks.upserts import CROWDED, UpsertTable
 from shelfscope.streaming.job import StreamingJob
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, STORE_PERIOD
 
+_TOTALS = {"records": "count(*)", "fact_sales": "coalesce(sum(fact_sales), 0)", "value": "coalesce(sum(value), 0)"}
+
 
 class PeriodTotals(StreamingJob):
     """Keeps totals over the current version of every record.
 
-    A correction may come at any time, so the versions are kept in ``<destination>/records`` and not
-    in streaming state. Each batch upserts them and recomputes the totals of the periods it touched;
-    both steps can be repeated safely.
+    A correction may come at any time, so the versions are kept in ``<destination>/records`` and not in
+    streaming state. Each batch adds its versions, and new totals for just those stores and periods that
+    it touched. Both steps can be repeated safely.
     """
 
     def read(self) -> DataFrame:
         """The number of records, sales and value of each period and store."""
-        return as_doubles(self._by_period(self.table_path).read())
+        return as_doubles(self._totals().read().drop("revision"))
 
     def apply(self, batch: DataFrame) -> None:
         """Merge a batch of deliveries into the stored records and totals."""
-        records = self._by_period(f"{self.destination}/records")
-        touched = upsert_versions(records, batch.where(IS_SCAN_OR_AUDIT))
-        self._by_period(self.table_path).write(
-            derive_measures(records.read(touched))
-            .groupBy(*STORE_PERIOD)
-            .agg(*named(records="count(*)", fact_sales="coalesce(sum(fact_sales), 0)", value="coalesce(sum(value), 0)"))
-        )
+        records = UpsertTable(self.panel.spark, f"{self.destination}/records", BY_PERIOD, current_versions)
+        added = records.upsert(batch.where(IS_SCAN_OR_AUDIT))
+        touched = added.rows.select(*STORE_PERIOD).distinct()
+        versions = look_up(records.stored.read(added.partitions), touched, STORE_PERIOD, "left_semi")
+        restated = derive_measures(current_versions(versions)).groupBy(*STORE_PERIOD).agg(*named(**_TOTALS))
+        totals = self._totals()
+        totals.upsert(restated.withColumn("revision", F.lit(records.stored.version)))
+        for table in (records, totals):
+            table.compact(CROWDED)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return deliveries.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
 
-    def _by_period(self, path: str) -> VersionedTable:
-        return VersionedTable(self.panel.spark, path, partition_by=BY_PERIOD)
+    def _totals(self) -> UpsertTable:
+        return UpsertTable(self.panel.spark, self.table_path, BY_PERIOD, _newest_revisions)
+
+
+def _newest_revisions(totals: DataFrame) -> DataFrame:
+    newest = totals.groupBy(*STORE_PERIOD).agg(F.max(F.struct("revision", *_TOTALS)).alias("newest"))
+    return newest.select(*STORE_PERIOD, "newest.*")

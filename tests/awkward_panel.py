@@ -81,6 +81,7 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
         "stores": [_store(dice, store_id) for store_id in STORE_IDS],
         "products": [_product(dice, item_id) for item_id in ITEM_IDS],
         "report_requests": [_request(dice, number - 5) for number in range(40)],
+        "report_reviews": [_review(dice, number - 5, repeating["observations"][:1500]) for number in range(2500)],
     }
 
 
@@ -227,3 +228,17 @@ def _request(dice: _Dice, request_id: int) -> Record:
         "hierarchy_ids": dice.entries([1, 2, 3, 4], 4),
         "item_ids": dice.entries([*ITEM_IDS[:5], 999], 4),
     }
+
+
+def _review(dice: _Dice, review_id: int, observations: list[Record]) -> Record:
+    reviewed = observations[0] if dice.random() < 1 / 3 else dice.choice(observations)
+    key = ["periodicity", "period_id", "store_id", "record_type", "code_group", "code", "item_id"]
+    return {
+        **{column: dice.pick([reviewed[column]], 0.01) for column in key},
+        "review_id": review_id,
+        "fact_price": dice.pick([1, reviewed["slot3"] or 1, dice.choice(PRICES)]),
+        "comments": dice.pick(TEXTS, 0.2),
+        "corrected_price": dice.pick(PRICES, 0.3),
+        "corrected_factor": dice.pick(FACTORS, 0.5),
+        "reviewed_at": day(dice.choice([5, 100, 100, 500])),
+    }

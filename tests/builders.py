@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfscope import Panel
+from shelfscope import Panel, Site
 from shelfscope.functions.columns import as_doubles
 from shelfscope.sources.schemas import SCHEMAS
 from shelfscope.vocabulary import AUDIT, SCAN
@@ -105,6 +105,13 @@ def request(request_id: int = 1, **columns: Any) -> Record:
     return {"request_id": request_id, **defaults, **columns}
 
 
+def review(review_id: int = 1, fact_price: Any = 1, **columns: Any) -> Record:
+    """A review of the record that :func:`scan` makes."""
+    record = {"periodicity": "weekly", "period_id": 202401, "store_id": "S1", "code_group": "BAR", "code": "001"}
+    defaults = {**record, "record_type": SCAN, "item_id": 1, "reviewed_at": day(20)}
+    return {"review_id": review_id, "fact_price": fact_price, **defaults, **columns}
+
+
 def arrow_table(name: str, rows: Iterable[Record]) -> pa.Table:
     """Rows of the named input table; numbers may stand for decimals."""
     schema = to_arrow_schema(SCHEMAS[name])
@@ -121,10 +128,10 @@ def table(spark: SparkSession, name: str, rows: Iterable[Record]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
-def panel_of(spark: SparkSession, **tables: Iterable[Record]) -> Panel:
+def panel_of(spark: SparkSession, site: Site = Site(), **tables: Iterable[Record]) -> Panel:
     """A panel of the given rows. It has one store, one product and four weeks unless told otherwise."""
     rows = {"stores": [store()], "products": [product()], "periods": weeks(202401, 202402, 202403, 202404), **tables}
-    return Panel(spark, **{name: table(spark, name, rows.get(name, [])) for name in SCHEMAS})
+    return Panel(spark, site=site, **{name: table(spark, name, rows.get(name, [])) for name in SCHEMAS})
 
 
 def write_panel(folder: Path, **tables: Iterable[Record]) -> str:

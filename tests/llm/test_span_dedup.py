@@ -102,9 +102,9 @@ def test_byte_windows_match_brute_force(spark, rows, window):
     assert collected(cleaned.drop("text")) == expected_bytes(rows, window)
 
 
-def test_crowded_destinations_are_divided_without_losing_a_repeat(spark, monkeypatch):
+def test_crowded_addresses_are_divided_without_losing_a_repeat(spark, monkeypatch):
     searches, search = [], suffix_dedup._search
-    monkeypatch.setattr(suffix_dedup, "_search", lambda *arguments: searches.append(1) or search(*arguments))
+    monkeypatch.setattr(suffix_dedup, "_search", lambda *given, **named: searches.append(1) or search(*given, **named))
     chance = random.Random(6)
     setting = [(chance.randbytes(9).hex(), chance.choice("ab") * 18) for _ in range(900)]
     rows = hot_and_long_corpus()

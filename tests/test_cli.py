@@ -10,6 +10,7 @@ import pytest
 from shelfscope import ReportFolder
 from shelfscope.cli import main
 from shelfscope.plans.redeliveries import CurrentObservations
+from shelfscope.sinks.editions import read_published
 from tests.builders import GROUP_NODE, bag, benchmark, node, product, rows_of, scan, store, table, weeks, write_panel
 
 SCOPE = "--channels GROC --periodicity weekly --period-to 202402 --periods-back 2"
@@ -60,13 +61,16 @@ def test_streams_catch_up_with_their_inbox(spark, data, tmp_path, command, rows)
 
 
 def test_merge_applies_a_batch(spark, data, tmp_path):
-    run(f"merge --batch {data}/observations.parquet --batch-id 1 --destination {tmp_path}")
+    for _ in range(2):
+        run(f"merge --batch {data}/observations.parquet --batch-id 1 --destination {tmp_path}")
     assert CurrentObservations(spark, str(tmp_path)).current.read().count() == 2
+    run(f"compact --destination {tmp_path}")
+    assert CurrentObservations(spark, str(tmp_path)).current.stored.read().count() == 2
 
 
 def test_run_writes_the_result_and_side_tables(spark, data, tmp_path):
     run(f"run price_jumps --data {data} --destination {tmp_path}/jumps")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/jumps/result"), "previous_price", "price") == bag((2.5, 25))
+    assert rows_of(read_published(spark, f"{tmp_path}/jumps/result"), "previous_price", "price") == bag((2.5, 25))
     run(f"run report_row_funnel --data {data} --destination {tmp_path}/funnel")
     assert sorted(path.name for path in (tmp_path / "funnel").iterdir()) == ["quarantine", "result"]
 

@@ -23,9 +23,15 @@ def test_analysis_matches_its_definition(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_empty_panel_gives_an_empty_result_by_a_scalable_plan(spark, empty_folder, capsys, name):
+def test_empty_panel_gives_an_empty_result_and_every_plan_on_the_way_scales(
+    spark, empty_folder, capsys, monkeypatch, name
+):
+    frame = type(spark.range(0))
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: rows.explain() or writer(rows)))
     result = ANALYSES[name](spark, empty_folder)
     result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
+    plans = capsys.readouterr().out
+    assert empty_folder.rpartition("/")[2] in plans
+    assert [operator for operator in UNSCALABLE if operator in plans] == []
     assert result.collect() == []

@@ -12,7 +12,7 @@ import pytest
 from shelfscope import Panel
 from shelfscope.estimation import clipping, queries, sampling, sketches
 from shelfscope.operators.facts import expanded_records, store_item_prices
-from tests.builders import bag, panel_of, product, rows_of, scan, store, table, weeks
+from tests.builders import bag, panel_of, product, rows_of, sample, scan, store, table, weeks
 from tests.comparison import defined_rows
 
 on_both_panels = pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"], indirect=True)
@@ -50,6 +50,8 @@ def test_clipping_is_exact_at_three_sigma_and_runs_until_nothing_goes(spark):
         4: [99999999.98] * 9 + [99999999.99],
         5: [99999999.98] * 10 + [99999999.99],
         6: [3.33],
+        7: ["99999999999999.98"] * 200 + ["99999999999999.99"],
+        8: ["0.01"] + ["99999999999999.99"] * 9,
     }
     clipped = clipping.clipped_benchmarks(store_item_prices(priced_in_stores(spark, prices)))
     assert rows_of(clipped.drop("periodicity", "mean_price")) == bag(
@@ -180,3 +182,14 @@ def test_draws_depend_on_the_seed_and_not_on_how_rows_are_split(spark, awkward_f
     first = draws(panel, 1)
     assert draws(reordered, 1) == first
     assert all(one != other for one, other in zip(draws(panel, 2), first, strict=True))
+
+
+def test_a_missing_delivery_follows_the_stores_that_sold_in_both_periods(spark):
+    rows = [scan(10, 20), scan(4, 4, item_id=2), scan(record_type="OTHER", period_id=202402)]
+    rows += [scan(2, 8, store_id="S2"), scan(3, 4, store_id="S2", period_id=202403)]
+    rows += [scan(100, 100, store_id="S3", period_id=202403)]
+    expected = [sample(period_id=202402), sample(period_id=202403), sample(store_id="S3", period_id=202401)]
+    panel = panel_of(spark, observations=rows, stores=map(store, ["S1", "S2", "S3"]), store_samples=expected)
+    assert rows_of(queries.estimate_missing_deliveries(spark, panel).drop("periodicity")) == bag(
+        (202403, "S1", 1, 202401, 1, 15, 10), (202403, "S1", 2, 202401, 0, 4, 4)
+    )

@@ -125,3 +125,9 @@ def test_trigrams_and_words_ignore_case_and_punctuation(spark):
 def test_utc_date_ignores_the_session_zone(spark):
     dates = evaluate(spark, utc_date("at"), at=[day(0), day(0.99), day(-0.01)])
     assert dates == [date(2024, 1, 1), date(2024, 1, 1), date(2023, 12, 31)]
+
+
+def test_a_large_total_does_not_depend_on_the_order_of_its_rows(spark):
+    amounts = [1e16, *[0.01] * 1000, -1e16]
+    for order in (amounts, sorted(amounts, key=abs)):
+        assert evaluate(spark, two_place_total("amount"), amount=order) == [10]

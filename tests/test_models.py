@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope import Panel
-from shelfscope.models import queries
+from shelfscope.models import matching, queries
 from tests.builders import bag, benchmark, day, description, panel_of, product, rows_of, scan, store, weeks
 from tests.comparison import defined_rows
 
@@ -144,6 +144,28 @@ def test_matching_reads_shortened_misspelt_and_long_descriptions(spark):
     assert rows_of(matches, "description", "proposed_item_id") == bag(*expected.items())
 
 
+def test_items_of_one_name_are_told_apart_by_brand_and_pack(spark):
+    variants = [(brand, pack) for brand in ("FIZZWELL", "BRIGHTMOOR", "OAKVALE") for pack in ("CAN", "BOTTLE")]
+    products = [
+        product(number, [(1318, brand), (1332, pack), (1015, "330")], item_name="COLA 330ML")
+        for number, (brand, pack) in enumerate(variants)
+    ]
+    expected = {f"{brand} COLA 330ML {pack}".title(): number for number, (brand, pack) in enumerate(variants)}
+    expected |= {"BRIGHTMOOR COLA 330ML": 2, "cola bottle": 1, "cola": 0}
+    matches = queries.match_descriptions_to_items(spark, described(spark, [(text, 99) for text in expected], products))
+    assert rows_of(matches, "description", "proposed_item_id") == bag(*expected.items())
+
+
+def test_long_names_and_long_words_are_matched_with_a_few_keys_per_word(spark):
+    many_words, long_word = [f"WORD{number}X" for number in range(500)], "ABCDEFGHIJ" * 8
+    products = [product(1, item_name=" ".join(many_words)), product(2, item_name=long_word)]
+    expected = {" ".join(many_words[2:]): 1, long_word[:60]: 2, f"{long_word[:50]}Z{long_word[51:]}": 2}
+    matches = queries.match_descriptions_to_items(spark, described(spark, [(text, 99) for text in expected], products))
+    assert rows_of(matches, "description", "proposed_item_id") == bag(*expected.items())
+    text = spark.createDataFrame([(1, [(word,) for word in many_words])], "id int, terms array<struct<word string>>")
+    assert matching.with_keys(text).count() <= 8 * len(many_words)
+
+
 def test_segments_are_tight_and_each_store_is_nearest_to_its_own(spark, sample_folder):
     products = Panel(spark, sample_folder).products.select("item_id", "supergroup_id").dropna().toPandas()
     sold = defined_rows(sample_folder, "store_item_prices").query("periodicity == 'monthly'").merge(products)

@@ -34,10 +34,12 @@ def test_the_smallest_of_the_nearest_factors_is_suggested_if_it_is_near_enough(s
     assert rows_of(suggested, "fact_price", "suggested_factor", "suggested_price") == bag((48, 4, 12))
 
 
-def test_a_slipped_point_is_found_up_to_three_places_either_way(spark):
-    rows = [scan(1, price) for price in (0.02, 24, 24.1, 1600, 20000)]
+def test_a_slipped_point_is_found_however_far_it_slipped(spark):
+    rows = [scan(1, price) for price in (0.02, 24, 24.1, 1600, 20000, 190000, 24 * 10**12)] + [audit(price=0.0002)]
     slipped = queries.slipped_decimal_points(spark, panel_of(spark, observations=rows, price_benchmarks=[benchmark(2)]))
-    assert rows_of(slipped, "places", "corrected_price") == bag((-2, 2), (1, 2.4), (3, 1.6))
+    assert rows_of(slipped, "places", "corrected_price") == bag(
+        (-4, 2), (-2, 2), (1, 2.4), (3, 1.6), (4, 2), (5, 1.9), (13, 2.4)
+    )
 
 
 def test_a_benchmark_is_stale_when_most_stores_are_off_on_the_same_side(spark):

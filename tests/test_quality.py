@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from shelfscope.quality import queries
+from shelfscope.sinks.editions import read_published
 from tests.builders import (
     audit,
     bag,
@@ -44,7 +45,7 @@ def test_each_left_out_row_is_stored_with_its_first_reason(spark, tmp_path):
     )
     funnel = queries.report_row_funnel(spark, panel, str(tmp_path))
     assert rows_of(funnel, "outcome", "row_count") == bag(("reportable", 2), *((reason, 1) for reason in reasons))
-    stored = spark.read.parquet(str(tmp_path / "quarantine"))
+    stored = read_published(spark, str(tmp_path / "quarantine"))
     assert rows_of(stored, "code", "outcome") == bag(*((reason, reason) for reason in reasons))
 
 
@@ -98,8 +99,27 @@ def test_deliveries_are_measured_against_the_stores_median(spark):
 
 def test_repeats_and_superseded_versions_are_double_counted(spark):
     rows = [scan(1, 90), scan(1, 90), scan(1, 9, loaded_at=day(20)), scan(1, 5, code="002"), scan(period_id=202402)]
+    rows += [scan(1, 7, code=None), scan(1, 7, code=None), scan(1, 3, code=None)]
+    rows += [scan(store_id="unknown"), scan(item_id=None, code="003"), scan(period_id=1), scan(item_id=9)] * 2
     found = queries.double_counted_value(spark, panel_of(spark, observations=rows))
-    assert rows_of(found) == bag(("weekly", 202401, "S1", 4, 194, 2, 14))
+    assert rows_of(found) == bag(("weekly", 202401, "S1", 7, 211, 4, 24, 187))
+
+
+def test_revisions_follow_a_record_that_is_corrected_and_then_recoded(spark):
+    rows = [
+        *[scan(1, 10, loaded_at=day(9.99))] * 2,
+        scan(1, 8, loaded_at=day(10)),
+        scan(1, 8, item_id=2, loaded_at=day(30)),
+        scan(1, 5, code="002", loaded_at=day(20)),
+        scan(1, None, code="003", item_id=None, loaded_at=day(99)),
+    ]
+    panel = panel_of(spark, observations=rows, products=[product(1), product(2, module_id=20)])
+    assert rows_of(queries.period_revisions(spark, panel).drop("periodicity", "period_id")) == bag(
+        *[(10, 3, 1, 1, 10, 5, 15), (10, 7, 1, 1, 8, 5, 13), (10, 14, 2, 1, 13, 5, 8), (10, 28, 1, 1, 5, 5, 0)],
+        *[(20, wait, 0, 1, 0, 8, 8) for wait in (3, 7, 14)],
+        (20, 28, 1, 1, 8, 8, 0),
+        *[(None, wait, 0, 1, 0, 0, 0) for wait in (3, 7, 14, 28)],
+    )
 
 
 def test_a_weight_is_an_outlier_beyond_three_times_the_usual(spark):

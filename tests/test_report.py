@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 
 from shelfscope import Panel, ReportFolder, ReportScope, price_report, run_item_report, select_by_keys, select_by_tags
+from shelfscope.operators.selection import select_items
+from shelfscope.plans import batch_reports
 from shelfscope.plans.batch_reports import read_requested_reports, run_requested_reports
 from shelfscope.plans.report import STANDARD_WEEKLY
 from shelfscope.sinks.reports import DATA_LAYOUT, SELECTION_LAYOUT
 from shelfscope.sources.schemas import SCHEMAS
+from shelfscope.sources.site import Site
 from tests.builders import (
     GROUP_NODE,
     bag,
@@ -55,9 +59,13 @@ def test_a_report_row_brings_every_table_together(spark):
     assert row[35:] == ("GEN", "02", 2, 0, 4, 8, 10, None, None, "2", 1.2, 1.4, 12, 15)
 
 
-@pytest.mark.parametrize(
-    "change", [{"periodicity": "daily"}, {"periods_back": 0}, {"attributes": {"brand": 1}}, {"channels": "GROC"}]
-)
+@pytest.mark.parametrize("settings", [{"attributes": {"brand": 1}}, {"alphabet": "0123"}])
+def test_an_incomplete_site_is_refused(settings):
+    with pytest.raises(ValueError):
+        Site(**settings)
+
+
+@pytest.mark.parametrize("change", [{"periodicity": "daily"}, {"periods_back": 0}, {"channels": "GROC"}])
 def test_impossible_parameters_are_rejected(change):
     with pytest.raises(ValueError, match=next(iter(change))):
         replace(SCOPE, **change)
@@ -121,13 +129,44 @@ def test_requests_run_together_and_can_be_read_alone(spark, tmp_path):
         ],
     )
     destination = str(tmp_path)
-    run_requested_reports(panel, destination)
+    with pytest.raises(Exception, match="broken"):
+        broken = panel.observations.repartition(1).where("assert_true(slot1 < 0, 'broken') IS NULL")
+        run_requested_reports(panel.with_sources(observations=broken), destination)
+    edition = run_requested_reports(panel, destination, shelves=5)
 
     assert rows_of(read_requested_reports(spark, destination), "request_id", "period_id", "store_id", "tags") == bag(
         (1, 202401, "S1", "-1"), (1, 202402, "S1", "-1"), (2, 202402, "kiosk", "L1")
     )
     assert rows_of(read_requested_reports(spark, destination, 2), "store_id") == bag(("kiosk",))
-    assert rows_of(spark.read.parquet(f"{destination}/selection"), "request_id") == bag((1,), (2,), (3,))
-    assert rows_of(spark.read.parquet(f"{destination}/quarantine"), "request_id", "problems") == bag(
+    assert rows_of(spark.read.parquet(f"{edition}/selection"), "request_id") == bag((1,), (2,), (3,))
+    assert rows_of(spark.read.parquet(f"{edition}/quarantine"), "request_id", "problems") == bag(
         (4, "bad_periodicity, bad_periods_back, no_channels")
     )
+
+
+def scan_details(rows, capsys, kind: str) -> list[str]:
+    rows.explain("formatted")
+    return re.findall(rf"^{kind}: (.*)", capsys.readouterr().out, re.MULTILINE)
+
+
+def test_requests_read_only_the_partitions_of_their_periods(spark, awkward_folder, tmp_path, capsys):
+    whole, periodic = Panel(spark, awkward_folder), ("observations", "store_markets", "store_samples")
+    for name in periodic:
+        whole.table(name).write.partitionBy("periodicity", "period_id").parquet(f"{tmp_path}/{name}")
+    panel = whole.with_sources(**{name: f"{tmp_path}/{name}" for name in periodic})
+    wanted = [
+        request(1, item_ids=[100], period_to=202504, periods_back=2),
+        request(2, item_ids=[100], periodicity="monthly", period_to=202411, periods_back=1),
+    ]
+    requests = panel_of(spark, report_requests=wanted).report_requests
+    demand = batch_reports.request_demand(requests, select_items(requests), panel.periods)
+    filters = scan_details(batch_reports.requested_reports(panel, requests, demand), capsys, "PartitionFilters")
+    assert len(filters) == len(periodic)
+    assert all(set(re.findall(r"\b202[45]\d\d\b", found)) == {"202502", "202504", "202411"} for found in filters)
+
+
+def test_a_literal_item_list_reaches_the_file_scans(spark, awkward_folder, capsys):
+    panel, selection = Panel(spark, awkward_folder), select_by_keys(spark, [100, 7])
+    narrowed = price_report(panel.for_items([100, 7]), selection, STANDARD_WEEKLY)
+    assert sum("In(item_id, [100,7])" in found for found in scan_details(narrowed, capsys, "PushedFilters")) == 3
+    assert rows_of(narrowed) == rows_of(price_report(panel, selection, STANDARD_WEEKLY))

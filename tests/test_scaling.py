@@ -11,7 +11,6 @@ import pyarrow as pa
 import pytest
 
 from shelfscope.scaling.components import component_roots
-from shelfscope.scaling.joins import salted_left_join
 from shelfscope.scaling.medians import group_medians
 from shelfscope.scaling.ranking import number_members, rank_largest_first, top_per_group
 from tests.builders import bag, rows_of
@@ -78,9 +77,3 @@ def test_components_match_brute_force(spark, edges):
 def test_a_very_long_chain_is_one_component(spark):
     roots = component_roots(spark.range(20_000).selectExpr("id", "id + 1 AS next"), "id", "next")
     assert rows_of(roots, "root") == {(0,): 20_000}
-
-
-def test_salted_join_equals_a_plain_join(spark):
-    rows = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 0 WHEN id < 290 THEN id END AS key")
-    lookup = frame(spark, [(0, "hot"), (250, "once"), (250, "twice"), (None, "never")], "key", "label")
-    assert rows_of(salted_left_join(rows, lookup, "key")) == rows_of(rows.join(lookup, "key", "left"))

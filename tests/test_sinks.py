@@ -9,9 +9,10 @@ from types import SimpleNamespace
 import pytest
 
 from shelfscope import Panel, ReportFolder, ReportScope, run_item_report, run_tag_report
+from shelfscope.analyses import ANALYSES
 from shelfscope.sinks.reports import DATA_LAYOUT, Edition
 from shelfscope.sinks.versioned import VersionedTable
-from shelfscope.workspace import work_folder
+from shelfscope.workspace import materialize, release, supersede, work_folder
 from tests.builders import GROUP_NODE, bag, description, node, panel_of, rows_of, scan
 
 SCOPE = ReportScope(["GROC"], "weekly", 202404, 4)
@@ -42,6 +43,7 @@ def test_csv_keeps_text_and_digits_for_other_readers_too(spark, tmp_path):
     lines = csv_lines(Path(report.current().path, "data"))
     assert list(lines[0]) == list(DATA_LAYOUT)
     assert sorted(line["description"] for line in lines) == sorted(texts)
+    assert {(line["sales"], line["value"]) for line in lines} == {("0.0001", "12345678901.2345")}
     (selected,) = csv_lines(Path(report.current().path, "selection"))
     assert selected["node_id"] == "100000000000000000001"
 
@@ -54,17 +56,26 @@ def test_a_malformed_csv_line_fails_the_read(spark, tmp_path, line):
         Edition(spark, str(tmp_path), "csv").read("selection").collect()
 
 
-def test_a_report_replaces_the_one_before_and_removes_only_its_own_files(spark, tmp_path):
+def test_a_report_replaces_the_one_before_and_removes_only_what_this_process_wrote(spark, tmp_path):
     panel = panel_of(spark, observations=[scan()])
     (tmp_path / "notes.txt").write_text("keep")
+    (tmp_path / "edition-0001").mkdir()
+    (tmp_path / "edition-0001" / "_COMPLETE").write_text("csv")
+    run_item_report(panel, SCOPE, [1], ReportFolder(spark, str(tmp_path), "csv", keep=True))
     run_item_report(panel, SCOPE, [1], ReportFolder(spark, str(tmp_path), "csv"))
-    report = ReportFolder(spark, str(tmp_path))
-    run_item_report(panel, SCOPE, [1], report)
-    run_item_report(panel, SCOPE, [2], report)
+    run_item_report(panel, SCOPE, [2], ReportFolder(spark, str(tmp_path)))
 
+    report = ReportFolder(spark, str(tmp_path))
     assert rows_of(report.read("selection")) == bag((-1, "-1", 2, "-1"))
     assert report.read("data").isEmpty()
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["edition-0001", "edition-0003", "notes.txt"]
+    assert {path.name for path in tmp_path.iterdir()} == {"edition-0001", "edition-0002", "edition-0004", "notes.txt"}
+    assert [Path(folder).name for folder in report.editions.superseded()] == ["edition-0002", "edition-0001"]
+
+
+@pytest.mark.parametrize("name", ["validate_requests", "report_row_funnel", "approx_panel_coverage"])
+def test_jobs_can_be_run_again_at_their_destination(spark, awkward_folder, tmp_path, name):
+    first = rows_of(ANALYSES[name](spark, awkward_folder, str(tmp_path)))
+    assert rows_of(ANALYSES[name](spark, awkward_folder, str(tmp_path))) == first
 
 
 def test_a_failed_report_leaves_the_earlier_one_in_force(spark, tmp_path):
@@ -120,6 +131,15 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert all(folder.startswith(spark.conf.get("spark.checkpoint.dir")) for folder in folders)
 
 
+def test_only_work_folders_are_released(spark, tmp_path):
+    named, first = materialize(spark.range(3), str(tmp_path / "named")), materialize(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    second = supersede(first, first.selectExpr("id + 1"))
+    release(named, second.select("*"))
+    assert files and not any(file.exists() for file in files)
+    assert len(named.collect()) == len(second.collect()) == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

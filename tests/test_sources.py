@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from contextlib import closing
 from decimal import Decimal
 
 import pyarrow as pa
@@ -13,10 +11,12 @@ import pytest
 from shelfscope import Database, Panel, ReportScope
 from shelfscope.operators.items import pivot_attributes
 from shelfscope.plans.database_extract import extract_from_databases
-from shelfscope.sources.normalized import assemble_products, stack_code_texts, stack_periodicities
+from shelfscope.plans.queries import report_tags_monthly
+from shelfscope.sources.normalized import Twins, assemble_products, stack_code_texts
 from shelfscope.sources.queries import load_tables
 from shelfscope.sources.schemas import SchemaError
 from tests.builders import arrow_table, bag, description, node, rows_of, store, suffix, table, weeks, write_panel
+from tests.databases import in_process_database
 
 
 def test_loading_names_the_missing_and_the_mistyped_column(spark, tmp_path):
@@ -26,6 +26,13 @@ def test_loading_names_the_missing_and_the_mistyped_column(spark, tmp_path):
         load_tables(spark, folder)
 
 
+def test_a_report_fails_on_a_file_that_lacks_a_column(spark, tmp_path):
+    folder = write_panel(tmp_path)
+    pq.write_table(arrow_table("observations", []).drop_columns("conv_factor"), tmp_path / "observations.parquet")
+    with pytest.raises(SchemaError, match="observations.conv_factor is missing"):
+        report_tags_monthly(spark, folder)
+
+
 def test_each_table_can_have_its_own_source(spark, tmp_path, empty_folder):
     node_id = 100000000000000000001
     pq.write_table(arrow_table("hierarchy_nodes", [node(1, node_id)]), tmp_path / "elsewhere.parquet")
@@ -45,7 +52,7 @@ def test_unknown_tables_and_missing_sources_are_errors(spark):
 
 def test_twin_tables_are_stacked_and_told_apart(spark):
     twins = (table(spark, "periods", weeks(*ids)).drop("periodicity") for ids in [(202401, 202402), (202402,)])
-    panel = Panel(spark, periods=stack_periodicities(*twins))
+    panel = Panel(spark, periods=Twins(*twins))
     assert rows_of(panel.during("monthly", [202401, 202402]).periods, "period_id") == bag((202402,))
 
 
@@ -75,14 +82,6 @@ def test_a_normalised_catalogue_reports_only_items_with_a_whole_path_and_an_attr
     )
 
 
-def in_process_database(spark, *statements: str) -> Database:
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    with closing(spark.sparkContext._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
-        for statement in statements:
-            connection.createStatement().execute(statement)
-    return Database(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-
-
 @pytest.fixture(scope="module")
 def hierarchy_database(spark):
     return in_process_database(

@@ -15,13 +15,14 @@ from shelfscope.operators.versions import current_versions
 from shelfscope.plans.report import STANDARD_WEEKLY
 from shelfscope.pricing.queries import benchmark_deviations
 from shelfscope.streaming.alerts import PriceAlerts
+from shelfscope.streaming.backlog import ReviewBacklog
 from shelfscope.streaming.delivery_monitor import DeliveryMonitor
-from shelfscope.streaming.job import read_deliveries
+from shelfscope.streaming.job import read_deliveries, read_reviews
 from shelfscope.streaming.latest_prices import LatestPrices
 from shelfscope.streaming.period_totals import PeriodTotals
 from shelfscope.streaming.report import GrowingReport
 from shelfscope.vocabulary import OBSERVATION, STORE_PERIOD
-from tests.builders import arrow_table, bag, benchmark, day, panel_of, rows_of, scan
+from tests.builders import arrow_table, bag, benchmark, day, panel_of, review, rows_of, scan, table
 
 
 def deliver(job, rows: pa.Table | list) -> None:
@@ -104,7 +105,7 @@ def test_a_correction_takes_back_what_the_earlier_version_added(spark, tmp_path)
     assert rows_of(job.read(), "records", "fact_sales", "value") == bag((2, 2, 5))
 
 
-def test_the_monitor_completes_a_day_across_batches_and_keeps_closed_days(spark, tmp_path):
+def test_the_monitor_completes_a_day_across_batches_and_keeps_earlier_days(spark, tmp_path):
     job = DeliveryMonitor(panel_of(spark), str(tmp_path))
     deliver(job, [scan(loaded_at=day(13.99)), scan(loaded_at=day(14))])
     forget_last_commit(job)
@@ -115,6 +116,57 @@ def test_the_monitor_completes_a_day_across_batches_and_keeps_closed_days(spark,
     )
 
 
+def test_the_monitor_counts_a_file_that_is_weeks_out_of_order_once(spark, tmp_path):
+    job = DeliveryMonitor(panel_of(spark), str(tmp_path))
+    for arrival in (30, 31, 10):
+        deliver(job, [scan(loaded_at=day(arrival))])
+    forget_last_commit(job)
+    deliver(job, [])
+    assert rows_of(job.read(), "load_date", "row_count") == bag(*((day(number).date(), 1) for number in (30, 31, 10)))
+
+
+@pytest.mark.parametrize(("kind", "rows_written"), [(LatestPrices, 1), (PeriodTotals, 2)])
+def test_a_correction_writes_nothing_about_other_stores(spark, tmp_path, kind, rows_written):
+    job = kind(panel_of(spark), str(tmp_path))
+    job.apply(table(spark, "observations", [scan(store_id=f"S{number}") for number in range(50)]))
+    before = set(tmp_path.rglob("*.parquet"))
+    job.apply(table(spark, "observations", [scan(1, 9, loaded_at=day(30))]))
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert [pq.read_table(file)["store_id"].to_pylist() for file in written] == [["S1"]] * rows_written
+    assert job.read().count() == 50
+
+
+def test_a_stream_compacts_crowded_partitions_without_changing_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfscope.streaming.delivery_monitor.CROWDED", 3)
+    job = DeliveryMonitor(panel_of(spark), str(tmp_path))
+    for batch_id in (0, 1, 2, 2, 3):
+        job.apply(table(spark, "observations", [scan()]), batch_id)
+    assert rows_of(job.read(), "row_count") == bag((4,))
+    assert len(job.read().inputFiles()) == 2
+
+
+def test_a_review_answers_its_alert_whether_it_comes_before_or_after(spark, tmp_path):
+    inbox = tmp_path / "reviews"
+    inbox.mkdir()
+
+    def hand_back(*reviews):
+        pq.write_table(arrow_table("report_reviews", reviews), inbox / f"{reviews[0]['review_id']}.parquet")
+
+    panel = panel_of(spark, price_benchmarks=[benchmark(2)])
+    job = ReviewBacklog(panel, str(tmp_path), read_reviews(spark, str(inbox)))
+    hand_back(review(1, 9, corrected_price=2, code=None, reviewed_at=day(900)), review(2, 5))
+    deliver(job, [scan(1, 8), scan(1, 7, period_id=None), scan(1, 2)])
+    assert rows_of(job.read(), "fact_price", "status") == bag((8, "open"), (7, "open"))
+    forget_last_commit(job)
+    hand_back(review(3, 9, code=None), review(4, 8, corrected_price=1), review(5, 8, corrected_price=8))
+    deliver(job, [scan(1, 9, code=None), scan(1, 8, loaded_at=day(1))])
+    assert rows_of(job.read().selectExpr("fact_price", "status", "review_id", "unix_seconds(raised_at)")) == bag(
+        (9, "corrected", 1, day(8).timestamp()),
+        (8, "accepted", 5, day(1).timestamp()),
+        (7, "open", None, day(8).timestamp()),
+    )
+
+
 def test_a_started_job_takes_one_file_per_batch_until_stopped(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
