@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
 from shelfscope.llm.frames import settle, with_results, working_copy
-from shelfscope.llm.regions import DEEPEST, PIVOTS, SHRINK, Region, core_bit, visitor_bit
+from shelfscope.llm.regions import DEEPEST, PIVOTS, SHRINK, Region, Search, core_bit, visitor_bit
 from shelfscope.llm.tally import SHARD_BYTES, Tally, distinct_pairs, map_with_tally
 from shelfscope.llm.words import SPACED_LOWER, Words
 from shelfscope.scaling.components import component_roots
@@ -43,6 +44,15 @@ _LINKABLE = pa.struct(
 _PROFILE = (
     "doc_id long, n_shingles long, linkable struct<digest binary, shingles binary, rarest array<long>, oddness double>"
 )
+_PAIR = pa.schema({"doc_id": pa.int64(), "partner": pa.int64(), "similarity": pa.float64()})
+
+
+class _Corpus(NamedTuple):
+    """A profile per document, the distinct sets that may link, and each document's first with the same set."""
+
+    profiles: DataFrame
+    sets: DataFrame
+    copies: DataFrame
 
 
 def similarity_groups(
@@ -58,25 +68,42 @@ def similarity_groups(
     are one shingle. Words are separated by ASCII white space, with A-Z in lower case. Two documents link if
     their sets have ``percent`` of their union in common. Null and wordless texts link with nothing. Rows of
     the same id are one node of the graph. A row without an id links with nothing and has no component.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingles need at least one word, and percent must be from 1 to 100")
-    shingles, profile = partial(_Shingles, width=shingle_words), partial(_profiles, percent=percent)
-    profiles = settle(map_with_tally(working_copy(docs), shingles, profile, _PROFILE, shard_bytes))
-
-    linkable = profiles.where("doc_id IS NOT NULL AND linkable.digest IS NOT NULL").select("*", "linkable.*")
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "shingles", "rarest", "oddness")]
-    distinct = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
-    sets = settle(distinct.select("*", *named(set_id="monotonically_increasing_id()", weight=_WEIGHT)))
-    copies = look_up(linkable.select("digest", "doc_id"), sets.selectExpr("digest", "doc_id AS partner"), "digest")
-    links = _join_regions(_first_regions(sets), percent, task_weight)
-    roots = component_roots(links.unionByName(copies.drop("digest")), "doc_id", "partner")
+    profiles, sets, copies = _profiled(docs, shingle_words, percent, shard_bytes)
+    links = _join_regions(_first_regions(sets), Search(percent), task_weight)
+    roots = component_roots(links.unionByName(copies), "doc_id", "partner")
     release(sets, links)
     return profiles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id"
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILAR_PERCENT,
+    shard_bytes: int = SHARD_BYTES,
+    task_weight: int = TASK_WEIGHT,
+) -> DataFrame:
+    """The links behind the :func:`similarity_groups`: a ``doc_id``, a smaller ``partner`` and their ``similarity``.
+
+    Documents with equal sets are paired only with the first of them, at similarity 1, and that one stands
+    for them in all other pairs. Every link between different sets is listed once, so the result can grow
+    with the square of a group of near copies. Where an id has several texts, the most similar ones count.
+    """
+    profiles, sets, copies = _profiled(docs, shingle_words, percent, shard_bytes)
+    links = _join_regions(_first_regions(sets), Search(percent, every_link=True), task_weight)
+    pairs = settle(
+        links.unionByName(copies.withColumn("similarity", F.lit(1.0)))
+        .where("doc_id <> partner")
+        .groupBy(*named(doc_id="greatest(doc_id, partner)", partner="least(doc_id, partner)"))
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    release(profiles, sets, links)
+    return pairs
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
 ) -> DataFrame:
@@ -89,6 +116,20 @@ def drop_near_duplicates(
     return with_results(docs, staying.dropDuplicates(["doc_id", "text"]))
 
 
+def _profiled(docs: DataFrame, shingle_words: int, percent: int, shard_bytes: int) -> _Corpus:
+    if shingle_words < 1 or not 0 < percent <= 100:
+        raise ValueError("shingles need at least one word, and percent must be from 1 to 100")
+    shingles, profile = partial(_Shingles, width=shingle_words), partial(_profiles, percent=percent)
+    profiles = settle(map_with_tally(working_copy(docs), shingles, profile, _PROFILE, shard_bytes))
+
+    linkable = profiles.where("doc_id IS NOT NULL AND linkable.digest IS NOT NULL").select("*", "linkable.*")
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "shingles", "rarest", "oddness")]
+    distinct = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
+    sets = settle(distinct.select("*", *named(set_id="monotonically_increasing_id()", weight=_WEIGHT)))
+    copies = look_up(linkable.select("digest", "doc_id"), sets.selectExpr("digest", "doc_id AS partner"), "digest")
+    return _Corpus(profiles, sets, copies.drop("digest"))
+
+
 class _Shingles:
     """Every shingle of a shard's texts."""
 
@@ -141,8 +182,8 @@ def _first_regions(sets: DataFrame) -> DataFrame:
     return members
 
 
-def _join_regions(members: DataFrame, percent: int, task_weight: int) -> DataFrame:
-    """Links of a ``doc_id`` to a ``partner`` that connect all sets that are linked within a region."""
+def _join_regions(members: DataFrame, search: Search, task_weight: int) -> DataFrame:
+    """The links of a ``doc_id`` to a ``partner`` that ``search`` asks for, within each region."""
     tables, leaves, links = [members], [], []
     members = members.withColumn("parent_load", F.lit(None).cast("long"))
     for depth in range(DEEPEST + 1):
@@ -156,11 +197,13 @@ def _join_regions(members: DataFrame, percent: int, task_weight: int) -> DataFra
             leaves.append(_tiles(planned["tile"], in_core, task_weight // 2))
         if "divide" not in planned:
             break
-        members = settle(_divide(planned["divide"], depth, percent, task_weight))
+        members = settle(_divide(planned["divide"], depth, search, task_weight))
         tables.append(members)
-        links.append(members.select("doc_id", "partner").dropna())
+        if not search.every_link:
+            links.append(members.select("doc_id", "partner").dropna())
 
-    links.append(_join_leaves(reduce(DataFrame.unionByName, leaves), percent))
+    finish = _pair_leaves if search.every_link else _connect_leaves
+    links.append(finish(reduce(DataFrame.unionByName, leaves), search))
     found = settle(reduce(DataFrame.unionByName, links))
     release(*tables)
     return found
@@ -179,7 +222,7 @@ def _plan_regions(members: DataFrame, in_core: str, depth: int, task_weight: int
     return members.groupBy("region").agg(*figures).where("has_pairs")
 
 
-def _divide(members: DataFrame, depth: int, percent: int, task_weight: int) -> DataFrame:
+def _divide(members: DataFrame, depth: int, search: Search, task_weight: int) -> DataFrame:
     """Divide regions that exceed a task. Each chunk of a region meets a copy of the region's pivots."""
     members = members.select(*_MEMBER, "load", F.expr(f"ceil(load / {task_weight}) AS chunks"))
     pivots = (
@@ -194,7 +237,7 @@ def _divide(members: DataFrame, depth: int, percent: int, task_weight: int) -> D
         pivot_rows = chunk.filter(chunk["pivot"].is_valid()).sort_by("pivot")
         own = chunk.filter(chunk["pivot"].is_null())
         rows = pa.concat_tables([pivot_rows, own.filter(~np.isin(own["set_id"], pivot_rows["set_id"]))])
-        region = Region.of(rows, percent)
+        region = Region.of(rows, search)
         division = region.divide(np.arange(len(pivot_rows)), depth)
         return (
             rows.select(list(carried))
@@ -230,13 +273,24 @@ def _tiles(members: DataFrame, in_core: str, strip_weight: int) -> DataFrame:
     )
 
 
-def _join_leaves(leaves: DataFrame, percent: int) -> DataFrame:
+def _connect_leaves(leaves: DataFrame, search: Search) -> DataFrame:
     """Join each region within a task, and link its sets to the first document that they are connected with."""
 
     def join(leaf: pa.Table) -> pa.Table:
-        region = Region.of(leaf.sort_by("oddness"), percent)
+        region = Region.of(leaf.sort_by("oddness"), search)
         partners = region.components(leaf["depth"][0].as_py())
         linked = partners != region.doc_ids
         return pa.table({"doc_id": region.doc_ids[linked], "partner": partners[linked]})
 
     return leaves.groupBy("region").applyInArrow(join, "doc_id long, partner long")
+
+
+def _pair_leaves(leaves: DataFrame, search: Search) -> DataFrame:
+    """Join each region within a task, and list every link at least once, in either direction."""
+
+    def join(leaf: pa.Table) -> pa.Table:
+        matches = Region.of(leaf.sort_by("oddness"), search).matches(leaf["depth"][0].as_py())
+        columns = ([np.full(len(partners), doc_id), partners, alike] for doc_id, partners, alike in matches)
+        return pa.Table.from_batches([pa.record_batch(some, schema=_PAIR) for some in columns], _PAIR)
+
+    return leaves.groupBy("region").applyInArrow(join, "doc_id long, partner long, similarity double")

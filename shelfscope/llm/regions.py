@@ -7,13 +7,14 @@ texts are all equally far apart, so sets that are near no pivot form one outer c
 
 Each set carries a bit mask, ``apart``. Sets that share a bit need not be compared: either both are visitors,
 and meet elsewhere, or both belong to a *core* that is known to be connected. Cores keep a large group of
-near copies from costing the square of its size.
+near copies from costing the square of its size; a search for every link has to do without them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,22 @@ def core_bit(depth: int) -> int:
     return 2 << 2 * depth
 
 
+@dataclass(frozen=True)
+class Search:
+    """What a join looks for: links from a similarity of ``percent`` on; all, or just enough to connect the sets."""
+
+    percent: int
+    every_link: bool = False
+
+
+class Match(NamedTuple):
+    """Documents that are connected with ``doc_id``; if they were compared with it, also their ``similarities``."""
+
+    doc_id: int
+    partners: np.ndarray
+    similarities: np.ndarray | None = None
+
+
 @dataclass(frozen=True)
 class Division:
     """A row per set and cell that it belongs to or visits; ``partners`` holds a linked set for those of the core."""
@@ -59,22 +76,22 @@ class Region:
     elements: np.ndarray
     bounds: np.ndarray
     universe: int
-    percent: int
+    search: Search
 
     @classmethod
-    def of(cls, members: pa.Table, percent: int) -> Region:
-        """The region of a table's rows, in their order. Sets link from a similarity of ``percent`` on."""
+    def of(cls, members: pa.Table, search: Search) -> Region:
+        """The region of a table's rows, in their order."""
         shingles, bounds = unpack(members["shingles"], np.uint64)
         distinct, elements = np.unique(shingles, return_inverse=True)
         columns = (members[name].to_numpy() for name in ("doc_id", "n_shingles", "apart"))
-        return cls(*columns, elements, bounds, len(distinct), percent)
+        return cls(*columns, elements, bounds, len(distinct), search)
 
     def components(self, depth: int) -> np.ndarray:
         """For each set, the smallest document id that it is found connected with; divides from ``depth`` on."""
         distinct, documents = np.unique(self.doc_ids, return_inverse=True)
         labels = np.arange(len(distinct))
-        for linked in replace(self, doc_ids=documents)._connected_groups(depth):
-            found = labels[linked]
+        for match in replace(self, doc_ids=documents).matches(depth):
+            found = labels[np.append(match.partners, match.doc_id)]
             if found.min() < found.max():
                 labels[np.isin(labels, found)] = found.min()
         return distinct[labels[documents]]
@@ -84,9 +101,10 @@ class Region:
         distances, links = map(np.array, zip(*map(self._compare, pivots), strict=True))
         hub = links[:, pivots].sum(axis=1).argmax()
         team = np.append(hub, np.flatnonzero(links[hub, pivots]))
-        partners = np.where(links[team].any(axis=0), pivots[team[links[team].argmax(axis=0)]], -1)
+        in_core = links[team].any(axis=0) & (not self.search.every_link)
+        partners = np.where(in_core, pivots[team[links[team].argmax(axis=0)]], -1)
 
-        radius = 1 - self.percent / 100 + _ROUNDING
+        radius = 1 - self.search.percent / 100 + _ROUNDING
         reach = 2 * radius
         centres = [hub]
         for pivot, member in enumerate(pivots):
@@ -103,21 +121,27 @@ class Region:
         marks = (cells != homes[members]) * visitor_bit(depth) | (partners[members] >= 0) * core_bit(depth)
         return Division(members, cells, self.apart[members] | marks, partners[members])
 
-    def _connected_groups(self, depth: int) -> Iterator[np.ndarray]:
-        """Groups of connected documents that between them account for every link to be found here."""
+    def matches(self, depth: int) -> Iterator[Match]:
+        """Matches that between them account for every link to be found here; divides from ``depth`` on."""
         if len(self.sizes) < 2 or np.bitwise_and.reduce(self.apart):
             return
         if len(self.sizes) == 2 or depth >= DEEPEST:
-            yield from (self.doc_ids[self._compare(member)[1]] for member in self._probes())
+            yield from map(self._match, self._probes())
             return
         count = min(PIVOTS, round(len(self.sizes) ** 0.5))
         division = self.divide(np.arange(count) * len(self.sizes) // count, depth)
-        yield self.doc_ids[division.members[division.partners >= 0]]
+        if len(core := self.doc_ids[division.members[division.partners >= 0]]):
+            yield Match(core[0], core)
         for cell in np.unique(division.cells):
             inside = division.cells == cell
             shrunk = inside.sum() <= SHRINK * len(self.sizes)
             part = self._part(division.members[inside], division.apart[inside])
-            yield from part._connected_groups(depth + 1 if shrunk else DEEPEST)
+            yield from part.matches(depth + 1 if shrunk else DEEPEST)
+
+    def _match(self, member: int) -> Match:
+        distances, linked = self._compare(member)
+        linked &= (self.apart & self.apart[member]) == 0
+        return Match(self.doc_ids[member], self.doc_ids[linked], 1 - distances[linked])
 
     def _probes(self) -> np.ndarray:
         """Sets that include an end of every pair to be compared: all but those with the commonest bit."""
@@ -131,7 +155,7 @@ class Region:
         common = np.add.reduceat(held[self.elements], self.bounds[:-1], dtype=np.int64)
         common[member] = self.sizes[member]
         union = self.sizes + self.sizes[member] - common
-        return 1 - common / union, 100 * common >= self.percent * union
+        return 1 - common / union, 100 * common >= self.search.percent * union
 
     def _part(self, members: np.ndarray, apart: np.ndarray) -> Region:
         lengths = np.diff(self.bounds)[members]

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 
 from shelfscope.llm import jaccard_join
-from shelfscope.llm.jaccard_join import drop_near_duplicates, similarity_groups
-from shelfscope.llm.regions import Region
+from shelfscope.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
+from shelfscope.llm.regions import Region, Search
 from tests.llm.corpora import Document, collected, documents, edited, random_words, tangled_corpus
 
 
@@ -37,14 +37,35 @@ def expected_groups(rows: list[Document], width: int = 5, percent: int = 75) ->
     return Counter((doc_id, len(shingles), labels.get(doc_id)) for doc_id, shingles in sets)
 
 
-def region_of(sets: list[set[int]], percent: int) -> Region:
+def expected_pairs(rows: list[Document]) -> dict[tuple[int, int], float]:
+    firsts, pairs = {}, {}
+    for doc_id, text in sorted(row for row in rows if None not in row):
+        if shingles := frozenset(shingles_of(text, 5)):
+            pairs[doc_id, firsts.setdefault(shingles, doc_id)] = 1.0
+    for (left, one), (right, other) in combinations(firsts.items(), 2):
+        if 4 * len(left & right) >= 3 * len(left | right):
+            pairs[other, one] = max(pairs.get((other, one), 0), len(left & right) / len(left | right))
+    return {pair: similarity for pair, similarity in pairs.items() if pair[0] != pair[1]}
+
+
+def crowded_corpus() -> list[Document]:
+    """Hundreds of exact and near copies of one text, and a chain of overlapping excerpts of another."""
+    chance = random.Random(9)
+    original, ribbon = random_words(chance, 70), random_words(chance, 700)
+    texts = [original] * 100 + [edited(chance, original, chance.randrange(1, 5), vocabulary=4) for _ in range(250)]
+    texts += [ribbon[start : start + 120] for start in chance.sample(range(580), 70)]
+    chance.shuffle(texts)
+    return list(enumerate(map(" ".join, texts)))
+
+
+def region_of(sets: list[set[int]], percent: int, every_link: bool = False) -> Region:
     columns = {
         "doc_id": range(len(sets)),
         "n_shingles": [len(elements) for elements in sets],
         "apart": [0] * len(sets),
         "shingles": [np.array(list(elements), np.uint64).tobytes() for elements in sets],
     }
-    return Region.of(pa.table(columns), percent)
+    return Region.of(pa.table(columns), Search(percent, every_link))
 
 
 @pytest.mark.parametrize(("width", "percent", "vocabulary"), [(5, 75, 5000), (2, 50, 12)])
@@ -59,16 +80,18 @@ def test_regions_too_large_for_a_task_are_divided_and_tiled_exactly(spark, monke
     for name in ("_divide", "_tiles"):
         step = getattr(jaccard_join, name)
         monkeypatch.setattr(jaccard_join, name, lambda *given, step=step: steps.append(step.__name__) or step(*given))
-    chance = random.Random(9)
-    original, ribbon = random_words(chance, 70), random_words(chance, 700)
-    texts = [original] * 100 + [edited(chance, original, chance.randrange(1, 5), vocabulary=4) for _ in range(250)]
-    texts += [ribbon[start : start + 120] for start in chance.sample(range(580), 70)]
-    chance.shuffle(texts)
-    rows = list(enumerate(map(" ".join, texts)))
+    rows = crowded_corpus()
     assert collected(similarity_groups(documents(spark, rows), task_weight=20_000)) == expected_groups(rows)
     assert set(steps) == {"_divide", "_tiles"}
 
 
+@pytest.mark.parametrize("rows", [tangled_corpus(8), crowded_corpus(), []], ids=["odd", "crowded", "empty"])
+def test_pairs_match_brute_force(spark, rows):
+    found, expected = similar_pairs(documents(spark, rows), task_weight=20_000).collect(), expected_pairs(rows)
+    assert len(found) == len(expected)
+    assert {(pair.doc_id, pair.partner): pair.similarity for pair in found} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("percent", [50, 75, 90])
 @pytest.mark.parametrize("seed", range(8))
 def test_voronoi_recursion_loses_no_link_at_cell_borders(seed, percent):
@@ -78,6 +101,14 @@ def test_voronoi_recursion_loses_no_link_at_cell_borders(seed, percent):
     expected = components_of(list(enumerate(sets)), percent)
     assert region_of(sets, percent).components(0).tolist() == list(expected.values())
 
+    matches = region_of(sets, percent, every_link=True).matches(0)
+    found = {frozenset((one, other)) for one, partners, _ in matches for other in partners if other != one}
+    assert found == {
+        frozenset((one, other))
+        for (one, left), (other, right) in combinations(enumerate(sets), 2)
+        if 100 * len(left & right) >= percent * len(left | right)
+    }
+
 
 def test_a_group_of_near_copies_costs_no_more_than_its_pivots(monkeypatch):
     comparisons, compare = [], Region._compare
