@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import sentencepiece
 
-from shelfscope.llm.tasks import bounds_of, places_in_slices, run_bounds
+from shelfscope.llm.tasks import places_in_slices, run_bounds
 
 
 class Vocabulary:
@@ -38,34 +38,39 @@ class Vocabulary:
 class Lattice:
     """A node for each boundary between the bytes of some words, and an edge for each piece between two nodes.
 
-    ``pieces`` and ``words`` give the piece and the word of each edge.
+    ``pieces`` and ``words`` give the piece and the word of each edge. Every segmentation passes through the
+    boundaries that no piece spans, so the *stretches* between them are summed side by side and then multiplied.
+    That keeps the sweeps short in scripts that are written without spaces.
     """
 
     def __init__(self, words: Sequence[bytes], vocabulary: Vocabulary) -> None:
         data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        word, offset = places_in_slices(sizes)
-        node_bounds = bounds_of(sizes + 1)
+        starts, lengths, pieces = _piece_occurrences(data, vocabulary)
+        cuts = _unspanned_boundaries(starts, lengths, len(data))
+        stretch, offset = places_in_slices(np.diff(cuts))
+        node_bounds = cuts + np.arange(len(cuts))
         self._first_nodes, self._last_nodes = node_bounds[:-1], node_bounds[1:] - 1
+        self._stretch_words = np.cumsum(data[cuts[:-1]] == ord(" ")) - 1
 
-        starts, lengths, pieces = _piece_occurrences(data, vocabulary)
         # Edges of equal offset and length end in different nodes, so one array operation can follow them all.
         step = offset[starts] * (lengths.max() + 1) + lengths
         order = np.argsort(step.astype(np.min_scalar_type(step.max())), kind="stable")
         starts = starts[order]
         self._step_bounds = run_bounds(step[order])
-        self.pieces, self.words = pieces[order], word[starts]
-        self._tails = starts + self.words
+        self._stretches = stretch[starts]
+        self.pieces, self.words = pieces[order], self._stretch_words[self._stretches]
+        self._tails = starts + self._stretches
         self._heads = self._tails + lengths[order]
 
     def log_likelihoods(self, edge_logs: np.ndarray) -> np.ndarray:
         """Each word's log probability, summed over all of its segmentations."""
-        return self._forward(edge_logs)[self._last_nodes]
+        return np.bincount(self._stretch_words, self._forward(edge_logs)[self._last_nodes])
 
     def edge_posteriors(self, edge_logs: np.ndarray) -> np.ndarray:
         """The probability that the segmentation of its word uses each edge."""
         forward, backward = self._forward(edge_logs), self._backward(edge_logs)
-        return np.exp(forward[self._tails] + edge_logs + backward[self._heads] - forward[self._last_nodes][self.words])
+        totals = forward[self._last_nodes][self._stretches]
+        return np.exp(forward[self._tails] + edge_logs + backward[self._heads] - totals)
 
     def _forward(self, edge_logs: np.ndarray) -> np.ndarray:
         steps = (slice(low, high) for low, high in pairwise(self._step_bounds))
@@ -78,7 +83,7 @@ class Lattice:
     def _sweep(
         self, logs: np.ndarray, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, steps: Iterable[slice]
     ) -> np.ndarray:
-        """For each node, the log of the summed probabilities of all ways to it from its word's origin."""
+        """For each node, the log of the summed probabilities of all ways to it from its stretch's origin."""
         sums = np.full(self._last_nodes[-1] + 1, -np.inf)
         sums[origins] = 0.0
         for step in steps:
@@ -87,6 +92,12 @@ class Lattice:
         return sums
 
 
+def _unspanned_boundaries(starts: np.ndarray, lengths: np.ndarray, boundaries: int) -> np.ndarray:
+    """The boundaries at which every piece that began before has ended, the first and the last included."""
+    begun, ended = (np.bincount(places, minlength=boundaries) for places in (starts + 1, starts + lengths))
+    return np.flatnonzero(np.cumsum(begun - ended) == 0)
+
+
 def _piece_occurrences(data: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
     """The start, length and piece of every match, by walking the trie from all positions at once."""
     starts = np.arange(len(data) - 1)

@@ -67,6 +67,14 @@ def test_the_lattice_sums_over_all_segmentations():
         np.testing.assert_allclose(np.bincount(lattice.pieces[own], posteriors[own], len(logs)), expected)
 
 
+def test_a_long_text_without_spaces_is_summed_exactly_in_a_few_steps(vocabulary):
+    lattice = Lattice([("漢字" * count).encode() for count in (1, 2, 100_001)], vocabulary)
+    logs = np.log(np.random.default_rng(2).random(len(vocabulary.pieces)))
+    once, twice, often = lattice.log_likelihoods(logs[lattice.pieces])
+    assert often == pytest.approx(once + 100_000 * (twice - once))
+    assert len(lattice._step_bounds) < 20
+
+
 def test_unseen_texts_are_identified(spark, model):
     assert model.languages == ["east", "north", "south"]
     np.testing.assert_allclose(np.exp(model.piece_logs).sum(axis=1), 1, rtol=1e-4)
