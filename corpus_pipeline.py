@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER DESTINATION
 
 The input folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes what the one
-before it kept, and all but the last return documents with the columns that they were given.
+before it kept, and all but the last return documents with the columns that they were given, whatever their
+names. Texts of any length are read whole, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -23,28 +24,43 @@ from shelfscope.workspace import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents, and drop those that it rejects."""
+    """Train the quality classifier on the labelled documents, and drop those that it rejects.
+
+    Each row is judged by its text alone, null and empty ones by the model's intercept. Without labels, all stay.
+    """
     return quality_model(docs, sf_dir).accepted(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of three lines that have occurred before, and documents of which that leaves nothing."""
+    """Remove runs of three lines that have occurred before, and documents of which that leaves nothing.
+
+    ``n_chars`` follows the new text. Null and blank texts and rows without an id pass; repeated rows fare alike.
+    """
     cleaned = without_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and wordless texts and rows without an id belong to no group. Of rows with the same id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which at least one word in twenty is benchmark text."""
+    """Drop the documents in which at least one word in twenty is benchmark text.
+
+    Each row is judged by its text alone. Null and wordless texts stay, and with an empty benchmark all do.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a sequence of at most 2,048; returns a row per piece."""
+    """Place every token of every document in a sequence of at most 2,048; returns a row per piece.
+
+    A null or empty text is just the end token. Rows with null or repeated ids are packed like any other.
+    """
     return packing_plan(docs)
 
 
