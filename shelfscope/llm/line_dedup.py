@@ -47,7 +47,8 @@ def _with_covered_lines(work: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one line")
     covered = settle(_covered_lines(_windows(work.where("doc_id IS NOT NULL"), window), window))
-    return work.join(covered, TEXT_IDENTITY, "left").withColumn("lines", F.split("text", "\n"))
+    # The covered lines grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    return work.join(covered.hint("shuffle_hash"), TEXT_IDENTITY, "left").withColumn("lines", F.split("text", "\n"))
 
 
 def _windows(work: DataFrame, window: int) -> DataFrame:
