@@ -27,6 +27,9 @@ from shelfscope.workspace import release
 # A document is accepted from this score on.
 THRESHOLD = 0.3
 
+# The learners' states are averaged in this many slices.
+_STATE_SLICES = 16
+
 # Bytes by kind: lower-case and non-ASCII letters are "a", capitals "A" and digits "0"; others stay.
 _KINDS = np.array(
     [
@@ -116,15 +119,23 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> Dat
 
 
 def _epoch(shares: DataFrame, state: np.ndarray, training: Training, seed: int) -> np.ndarray:
-    """Let each learner go on from ``state`` with its share of the examples, and average what they reach."""
+    """Let each learner go on from ``state`` with its share of the examples, and fetch the average of their states."""
     start = shares.sparkSession.sparkContext.broadcast(state)
 
     def learn(share: pa.Table) -> pa.Table:
-        return pa.table({"state": [_learn(share, start.value.copy(), training, seed).tobytes()]})
+        slices = np.array_split(_learn(share, start.value.copy(), training, seed).ravel(), _STATE_SLICES)
+        return pa.table({"slice": range(_STATE_SLICES), "state": [values.tobytes() for values in slices]})
+
+    def average(reached: pa.Table) -> pa.Table:
+        mean = np.mean([np.frombuffer(values) for values in sorted(reached["state"].to_pylist())], axis=0)
+        return pa.table({"slice": reached["slice"][:1], "state": [mean.tobytes()]})
 
-    reached = sorted(shares.groupBy("learner").applyInArrow(learn, "state binary").collect())
+    learned = shares.groupBy("learner").applyInArrow(learn, "slice long, state binary")
+    averaged = settle(learned.groupBy("slice").applyInArrow(average, learned.schema))
+    mean = b"".join(row.state for row in sorted(averaged.collect()))
+    release(averaged)
     start.destroy()
-    return np.mean([np.frombuffer(row.state).reshape(state.shape) for row in reached] or [state], axis=0)
+    return np.frombuffer(mean).reshape(state.shape) if mean else state
 
 
 def _features(texts: list[bytes], training: Training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
