@@ -35,7 +35,8 @@ TASK_WEIGHT = 1 << 20
 
 # A region of more sets is divided by Spark even if it would fit, as comparing them may take the square of that.
 _MOST_SETS = PIVOTS**2
-_WEIGHT = "length(shingles) DIV 8 + 256"
+_FIXED_WEIGHT = 256
+_WEIGHT = f"length(shingles) DIV 8 + {_FIXED_WEIGHT}"
 _SET = {"doc_id": "long", "n_shingles": "long", "shingles": "binary", "weight": "long", "oddness": "double"}
 _MEMBER = ["region", "set_id", *_SET, "apart"]
 _LINKABLE = pa.struct(
@@ -71,7 +72,7 @@ def similarity_groups(
     Other columns are ignored, and an empty table gives no rows.
     """
     profiles, sets, copies = _profiled(docs, shingle_words, percent, shard_bytes)
-    links = _join_regions(_first_regions(sets), Search(percent), task_weight)
+    links = _join_regions(_first_regions(sets, percent), Search(percent), task_weight)
     roots = component_roots(links.unionByName(copies), "doc_id", "partner")
     release(sets, links)
     return profiles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
@@ -93,7 +94,7 @@ def similar_pairs(
     with the square of a group of near copies. Where an id has several texts, the most similar ones count.
     """
     profiles, sets, copies = _profiled(docs, shingle_words, percent, shard_bytes)
-    links = _join_regions(_first_regions(sets), Search(percent, every_link=True), task_weight)
+    links = _join_regions(_first_regions(sets, percent), Search(percent, every_link=True), task_weight)
     pairs = settle(
         links.unionByName(copies.withColumn("similarity", F.lit(1.0)))
         .where("doc_id <> partner")
@@ -164,16 +165,33 @@ def _profiles(shard: pa.Table, shingles: _Shingles, tally: Tally, percent: int)
     return pa.table({"doc_id": shard["doc_id"], "n_shingles": sizes, "linkable": pa.array(linkable, _LINKABLE)})
 
 
-def _first_regions(sets: DataFrame) -> DataFrame:
-    """Put sets that share one of their rarest shingles into a common region.
+def _circles(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``circles`` of each set. The sets that share a rare shingle form one, named after the first of them.
 
-    A shingle leads to the first set that has it. Near copies share shingles in many small circles, so each
-    circle moves on to the first set that any of its members leads to, and most sets end up in one region.
+    Two sets can have nothing in common but their rarest common shingle and what follows it. That limits the
+    size of a partner (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), so
+    a set stays out of the circles in which nobody is small enough for it, or it is too large for everybody.
     """
-    rarest = sets.selectExpr("set_id", "explode(rarest) AS shingle")
-    holders = rarest.groupBy("shingle").agg(*named(circle="min(set_id)", holders="count(*)")).where("holders > 1")
-    reached = look_up(rarest, holders, "shingle")
-    circles = settle(reached.groupBy("set_id").agg(F.expr("collect_set(circle) AS circles")))
+    largest_partner = f"(100 + {percent}) * (weight - {_FIXED_WEIGHT} - place) DIV {percent} - n_shingles"
+    rarest = sets.selectExpr("*", "posexplode(rarest) AS (place, shingle)").select(
+        "set_id", "shingle", "n_shingles", *named(largest_partner=largest_partner)
+    )
+    figures = named(circle="min(set_id)", sets="count(*)", smallest="min(n_shingles)", largest="max(largest_partner)")
+    return (
+        look_up(rarest, rarest.groupBy("shingle").agg(*figures).where("sets > 1"), "shingle")
+        .where("smallest <= largest_partner AND n_shingles <= largest")
+        .groupBy("set_id")
+        .agg(F.expr("collect_set(circle) AS circles"))
+    )
+
+
+def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
+    """Put sets that share a circle into a common region.
+
+    Near copies meet in many small circles, so each circle moves on to the first circle of any of its members,
+    and most sets end up in one region.
+    """
+    circles = settle(_circles(sets, percent))
     seats = circles.withColumn("first_circle", F.array_min("circles")).withColumn("circle", F.explode("circles"))
     moves = seats.groupBy("circle").agg(F.expr("string(min(first_circle)) AS region"))
     regions = look_up(seats, moves, "circle").select("set_id", "region").distinct()

@@ -118,6 +118,14 @@ def test_a_group_of_near_copies_costs_no_more_than_its_pivots(monkeypatch):
     assert len(comparisons) <= 16
 
 
+def test_texts_from_one_template_that_are_just_too_different_are_never_compared(spark):
+    template = " ".join(f"same{number}" for number in range(84))
+    rows = [(copy, " ".join([template, *(f"own{copy}-{number}" for number in range(14))])) for copy in range(300)]
+    sets = jaccard_join._profiled(documents(spark, rows), 5, 75, shard_bytes=100_000).sets
+    assert sets.count() == len(rows)
+    assert jaccard_join._circles(sets, 75).isEmpty()
+
+
 def test_the_threshold_is_inclusive_and_one_document_of_each_group_stays(spark):
     rows = [
         (3, "a b c d e f g"),
