@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.columns import named
 from shelfscope.llm.frames import settle
 from shelfscope.llm.warc import read_warc
-from shelfscope.workspace import work_folder
+from shelfscope.workspace import supersede, work_folder
 
 # The steps from the root to a record. A node's name is the steps that lead to it, joined by slashes.
 _STEPS = [
@@ -66,14 +66,9 @@ def audit(primary: MerkleTree, replica: MerkleTree) -> DataFrame:
     and a ``finding``: ``missing_in_primary``, ``missing_in_replica``, ``damaged_in_primary``,
     ``damaged_in_replica``, ``damaged_in_both``, or ``different`` if both records are sound in themselves.
     Bytes that are inserted or lost move the later records of their file, which are then reported as well.
+    Equal collections, empty ones included, give no rows.
     """
-    both = [ours.unionByName(theirs) for ours, theirs in zip(primary.levels, replica.levels, strict=True)]
-    # With equal roots the plan is empty from the start, and no other level is read.
-    suspects = _mismatches(both[0]).where(F.lit(primary.root() != replica.root()))
-    for depth in range(1, _LEAF_DEPTH):
-        suspects = _mismatches(_children(both[depth], suspects, depth))
-    suspects = settle(suspects)
-
+    suspects = _descend(primary, replica)
     ours, theirs = (
         _children(tree.levels[_LEAF_DEPTH], suspects, _LEAF_DEPTH).alias(side)
         for side, tree in (("ours", primary), ("theirs", replica))
@@ -96,6 +91,18 @@ def audit(primary: MerkleTree, replica: MerkleTree) -> DataFrame:
     return pairs.where("ours.sha256 IS DISTINCT FROM theirs.sha256").select("file", "offset", *details)
 
 
+def _descend(primary: MerkleTree, replica: MerkleTree) -> DataFrame:
+    """The smallest ranges whose hashes differ. Under equal roots, no other level is read."""
+    both = [ours.unionByName(theirs) for ours, theirs in zip(primary.levels, replica.levels, strict=True)]
+    suspects = _mismatches(both[0])
+    if primary.root() == replica.root():
+        return suspects.limit(0)
+    for depth in range(1, _LEAF_DEPTH):
+        # Both trees join the suspects, so a plan that did not store them would double with every level.
+        suspects = supersede(suspects, _mismatches(_children(both[depth], suspects, depth)))
+    return suspects
+
+
 def _ancestor(depth: int) -> Column:
     return F.substring_index("node", "/", depth)
 
