@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfscope.functions.columns import named
 from shelfscope.llm.frames import parts_needed, settle
 from shelfscope.llm.tasks import blocks, byte_strings, ship_package
 from shelfscope.sinks.filesystem import Folder
+from shelfscope.workspace import release, supersede
 
 # The pages of one file, before compression.
 FILE_BYTES = 32 << 20
@@ -50,8 +52,9 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes:
     """Store each row's ``url`` and ``html`` as a resource record, and return each ``file`` with its ``records``.
 
     Every record is a gzip member of its own, so it can be read from its offset. A null URL is stored as
-    ``about:blank`` and a null page as empty; repeated rows are repeated records. The same rows always give the
-    same bytes and a file appears only when it is whole, so tasks can be retried. ``folder`` must be new or empty.
+    ``about:blank`` and a null page as empty; repeated rows are repeated records, other columns are ignored, and
+    no rows make no files. The same rows always give the same bytes and a file appears only when it is whole,
+    so tasks can be retried. ``folder`` must be new or empty.
     """
     ship_package(pages.sparkSession)
     target = Folder(pages.sparkSession, folder)
@@ -60,17 +63,23 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes:
     target.make(".")
     address, date = target.address, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.selectExpr("coalesce(url, 'about:blank') AS url", "coalesce(html, '') AS html")
-    files = parts_needed(rows, f"octet_length(html) + {_HEADER_BYTES}", file_bytes)
+    rows = rows.select("*", *named(key="xxhash64(url, html)", size=f"octet_length(html) + {_HEADER_BYTES}L"))
+    loads = settle(rows.groupBy("key").agg(F.sum("size").alias("load")))
+    files = parts_needed(loads, "load", file_bytes)
+    crowded = supersede(loads, loads.selectExpr("key", f"ceil(2 * load / {file_bytes}) AS parts").where("parts > 1"))
 
     def write(group: pa.Table) -> pa.Table:
         name = f"pages-{group['number'][0].as_py():06d}.warc.gz"
-        ordered = sorted(zip(byte_strings(group["url"]), byte_strings(group["html"]), strict=True))
+        counted = zip(byte_strings(group["url"]), byte_strings(group["html"]), group["copies"].to_pylist(), strict=True)
+        ordered = ((url, html) for url, html, copies in sorted(counted) for _ in range(copies))
         records = (_record(url, html, date, f"{name}#{place}") for place, (url, html) in enumerate(ordered))
         publish_file(f"{address}/{name}", (gzip.compress(record, compresslevel=1, mtime=0) for record in records))
         return pa.table({"file": [name], "records": [len(group)]})
 
-    numbered = rows.withColumn("number", F.expr(f"pmod(xxhash64(url, html), {files})"))
-    return settle(numbered.groupBy("number").applyInArrow(write, "file string, records long"))
+    numbered = _numbered(rows, crowded, files).repartitionById(files, "number")
+    written = settle(numbered.groupBy("number").applyInArrow(write, "file string, records long"))
+    release(crowded)
+    return written
 
 
 def publish_file(address: str, parts: Iterable[bytes]) -> None:
@@ -112,6 +121,21 @@ def read_warc(spark: SparkSession, folder: str, *, with_content: bool = True) ->
     return archive_files(spark, folder).mapInArrow(parse, from_arrow_schema(schema))
 
 
+def _numbered(rows: DataFrame, crowded: DataFrame, files: int) -> DataFrame:
+    """Pages with the ``number`` of their file and their ``copies`` there. Crowded ones are shared among files."""
+    single = rows.join(crowded, "key", "left_anti").selectExpr("url", "html", "key", "0L AS part", "1L AS copies")
+    shared = (
+        rows.join(crowded, "key")
+        .groupBy("url", "html", "key", "parts")
+        .count()
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .selectExpr("url", "html", "key", "part", "(count + part) DIV parts AS copies")
+        .where("copies > 0")
+    )
+    number = f"int((pmod(key, {files}) + part) % {files}) AS number"
+    return single.unionByName(shared).selectExpr("url", "html", "copies", number)
+
+
 def _record(url: bytes, html: bytes, date: str, place: str) -> bytes:
     digest = hashlib.sha256(html).hexdigest()
     lines = [

@@ -54,6 +54,13 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path):
         write_warc(pages(spark, rows), str(tmp_path), CAPTURED_AT)
 
 
+def test_the_copies_of_one_page_are_spread_over_files(spark, tmp_path):
+    rows = PAGES[:20] + PAGES[20:21] * 200
+    written = write_warc(pages(spark, rows), str(tmp_path), CAPTURED_AT, file_bytes=200_000)
+    assert max(file.records for file in written.collect()) < 50
+    assert collected(read_warc(spark, str(tmp_path)).selectExpr("url", "string(content)")) == Counter(rows)
+
+
 def test_plain_archives_are_checked_against_their_digests(spark, tmp_path):
     digest = base64.b32encode(hashlib.sha1(b"hello").digest())
     record = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Block-Digest: sha1:%b\r\ncontent-length: 5\r\n\r\nhello\r\n\r\n"
