@@ -66,7 +66,8 @@ class DigestIndex:
         """
         digests = working_copy(docs).select("doc_id", text_digest("text").alias("digest"))
         rows = settle(digests.groupBy("digest", "doc_id").agg(F.count("*").alias("copies")))
-        groups = rows.groupBy("digest").agg(*named(keep_id="min(doc_id)", group_size="sum(copies)"))
+        # Unless the groups are stored, Spark joins a small index first and sends all copies of a text to one task.
+        groups = settle(rows.groupBy("digest").agg(*named(keep_id="min(doc_id)", group_size="sum(copies)")))
         self.unseen(groups).select("digest", "keep_id").write.insertInto(self._table)
 
         verdicts = self._in_buckets(groups.drop("keep_id")).join(self.entries().hint("merge"), "digest")
