@@ -41,7 +41,8 @@ class ReportScope:
 
     def period_ids(self, panel: Panel) -> list[int]:
         """The report's periods in this panel's calendar, newest first."""
-        return newest_period_ids(panel.periods, self.periodicity, self.period_to, self.periods_back)
+        calendar = panel.for_periodicity(self.periodicity).periods
+        return newest_period_ids(calendar, self.periodicity, self.period_to, self.periods_back)
 
     def narrow(self, panel: Panel, selection: DataFrame, period_ids: Sequence[int] | None = None) -> Panel:
         """The part of the panel that the report needs, for all its periods or those in ``period_ids``."""

@@ -20,8 +20,6 @@ _LONGEST_LIST = 1000
 _EXACT_NUMBERS = (DecimalType, IntegralType)
 # Text that every database reads alike between quotes.
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .-]+")
-# The digits of a benchmark's key, without the spaces, sign and zeros that may lead them.
-_KEY_DIGITS = "TRIM(LEADING '0' FROM TRIM(LEADING '-' FROM TRIM(LEADING '+' FROM TRIM(item_key))))"
 
 
 @dataclass(frozen=True)
@@ -111,8 +109,7 @@ def _restrictions(columns: Sequence[str], extract: Extract) -> list[list[str]]:
     if extract.items and "item_id" in columns:
         choices.append(_in_lists("item_id", extract.items.keys))
     if extract.items and "item_key" in columns:
-        digits = sorted({f"'{abs(key) or ''}'" for key in extract.items.keys})
-        choices += [[f"key_type = '{ITEM_KEY_TYPE}'"], _in_lists(_KEY_DIGITS, digits)]
+        choices += [[f"key_type = '{ITEM_KEY_TYPE}'"], _text_keys_among(extract.items.keys)]
     if extract.channels is not None and "channel" in columns and all(map(_is_plain, extract.channels)):
         choices.append(_in_lists("channel", (f"'{channel}'" for channel in sorted(set(extract.channels)))))
     if extract.hierarchy_ids is not None and "hierarchy_id" in columns:
@@ -122,6 +119,18 @@ def _restrictions(columns: Sequence[str], extract: Extract) -> list[list[str]]:
     return choices
 
 
+def _text_keys_among(item_ids: Sequence[int]) -> list[str]:
+    """Conditions that ``item_key`` spells one of the numbers, whatever spaces, sign and zeros lead its digits."""
+
+    def digits_after(sign: str, magnitudes: Iterable[int]) -> list[str]:
+        digits = f"TRIM(LEADING '0' FROM TRIM(LEADING '{sign}' FROM TRIM(item_key)))"
+        return _in_lists(digits, (f"'{magnitude or ''}'" for magnitude in magnitudes))
+
+    positive = digits_after("+", (item_id for item_id in item_ids if item_id >= 0))
+    negative = digits_after("-", (-item_id for item_id in item_ids if item_id <= 0))
+    return positive + [f"TRIM(item_key) LIKE '-%' AND {condition}" for condition in negative]
+
+
 def _is_plain(text: str | None) -> bool:
     return bool(text and _PLAIN_TEXT.fullmatch(text))
 

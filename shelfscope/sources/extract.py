@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from shelfscope.functions.columns import one_of
-from shelfscope.vocabulary import IS_SCAN_OR_AUDIT
+from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, PERIODICITIES
 
 
 class ItemList:
@@ -36,6 +36,7 @@ class Extract:
     """
 
     periods: Mapping[str, Sequence[int]] | None = None
+    periodicities: Sequence[str] = PERIODICITIES
     items: ItemList | None = None
     channels: Sequence[str] | None = None
     hierarchy_ids: Sequence[int] | None = None

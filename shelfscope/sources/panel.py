@@ -113,6 +113,10 @@ class Panel:
             raise ValueError(f"periodicity must be one of {PERIODICITIES}, not {unknown.pop()!r}")
         return self._narrowed(periods={name: sorted(set(map(int, ids))) for name, ids in periods.items()})
 
+    def for_periodicity(self, periodicity: str) -> Panel:
+        """Let sources that keep weekly and monthly tables apart leave out the other periodicity's."""
+        return self._narrowed(periodicities=[periodicity])
+
     def for_items(self, items: Sequence[int] | DataFrame) -> Panel:
         """Let sources leave out other items. Databases do so for any items, files for those given as values.
 
