@@ -48,5 +48,5 @@ class CurrentObservations:
         for batch_id, first, last in sorted(quarters.collect()):
             arrived = f"loaded_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
             self.apply(observations.where(arrived), batch_id)
-        if not self.current.exists:
+        if not self.current.stored.exists:
             self.apply(observations, 0)
