@@ -10,7 +10,7 @@ from datetime import date
 from random import Random
 
 from shelfscope import standard
-from tests.builders import GROUP_NODE, PRODUCT_NODE, Record, day, weeks
+from tests.builders import GROUP_NODE, PRODUCT_NODE, Record, day, sample, weeks
 
 WEEK_IDS = [*range(202445, 202453), 202501, 202502, *range(202504, 202513)]
 MONTH_IDS = [202406, 202407, 202408, 202410, 202411, 202412, 202501, 202502, 202503]
@@ -75,7 +75,7 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
         "price_benchmarks": [_benchmark(dice) for _ in range(60)],
         "cross_codes": [_cross_code(dice) for _ in range(50)],
     }
-    return {
+    tables = {
         **{name: dice.with_repeats(rows) for name, rows in repeating.items()},
         "periods": _periods(),
         "stores": [_store(dice, store_id) for store_id in STORE_IDS],
@@ -83,6 +83,15 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
         "report_requests": [_request(dice, number - 5) for number in range(40)],
         "report_reviews": [_review(dice, number - 5, repeating["observations"][:1500]) for number in range(2500)],
     }
+    return _without_delivery(tables, periodicity="weekly", period_id=202505, store_id="002")
+
+
+def _without_delivery(tables: dict[str, list[Record]], **delivery: str | int) -> dict[str, list[Record]]:
+    """Let a sampled store deliver nothing in one period; the random rows are too dense to leave such a gap."""
+    return tables | {
+        "observations": [row for row in tables["observations"] if not delivery.items() <= row.items()],
+        "store_samples": [*tables["store_samples"], sample(**delivery)],
+    }
 
 
 def _periods() -> list[Record]:
