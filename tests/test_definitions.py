@@ -12,6 +12,8 @@ DEFINED = [name for name in ANALYSES if name in definitions.sql_files()]
 
 # Operators that compare all rows with all rows, or that call Python for each row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+# Without any period, Spark optimises the whole plan of these away, so it is inspected on a panel with rows.
+NEED_PERIODS = {"price_grid"}
 
 
 @pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"], indirect=True)
@@ -24,14 +26,18 @@ def test_analysis_matches_its_definition(spark, name, folder):
 
 @pytest.mark.parametrize("name", ANALYSES)
 def test_empty_panel_gives_an_empty_result_and_every_plan_on_the_way_scales(
-    spark, empty_folder, capsys, monkeypatch, name
+    spark, empty_folder, awkward_folder, capsys, monkeypatch, name
 ):
     frame = type(spark.range(0))
     writer = frame.write.fget
     monkeypatch.setattr(frame, "write", property(lambda rows: rows.explain() or writer(rows)))
     result = ANALYSES[name](spark, empty_folder)
     result.explain()
+    inspected = empty_folder
+    if name in NEED_PERIODS:
+        inspected = awkward_folder
+        ANALYSES[name](spark, inspected).explain()
     plans = capsys.readouterr().out
-    assert empty_folder.rpartition("/")[2] in plans
+    assert inspected.rpartition("/")[2] in plans
     assert [operator for operator in UNSCALABLE if operator in plans] == []
     assert result.collect() == []
