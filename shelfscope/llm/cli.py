@@ -58,6 +58,11 @@ def _audit(spark: SparkSession, source: str, destination: str, replica: str) ->
     audit(MerkleTree.build(spark, source), MerkleTree.build(spark, replica)).write.parquet(destination)
 
 
+def _rewrite_index(spark: SparkSession, source: str, destination: str, buckets: str) -> None:
+    """Copy a digest index into one sorted file per bucket."""
+    DigestIndex.open(spark, source).rewrite(destination, int(buckets))
+
+
 # Each command with its function and its further options.
 _DOCUMENT_COMMANDS = {
     "dedup-exact": (_admit, {"--index": "folder of the digest index; made if it is new"}),
@@ -71,9 +76,10 @@ _DOCUMENT_COMMANDS = {
     "decontaminate": (_decontaminate, {"--benchmark": "Parquet table of item_id and text"}),
     "pack": (_pack, {"--tokenizer": "JSON file of a tokenizer", "--pad-id": "the id that fills up a sequence"}),
 }
-_ARCHIVE_COMMANDS = {
+_FOLDER_COMMANDS = {
     "archive": (_archive, {"--captured-at": "time of the crawl, such as 2025-01-01T00:00Z"}),
     "audit": (_audit, {"--replica": "folder of the other copy"}),
+    "rewrite-index": (_rewrite_index, {"--buckets": "buckets of the copy; allow one per ten million texts"}),
 }
 
 
@@ -81,7 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = ArgumentParser(prog="shelfscope.llm", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (function, options) in (_DOCUMENT_COMMANDS | _ARCHIVE_COMMANDS).items():
+    for name, (function, options) in (_DOCUMENT_COMMANDS | _FOLDER_COMMANDS).items():
         command = commands.add_parser(name, help=function.__doc__.splitlines()[0])
         command.add_argument("source", help="the input table or folder")
         command.add_argument("destination", help="a new folder for the result")
@@ -91,8 +97,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(parser.parse_args(arguments))
     name, source, destination = map(given.pop, ("command", "source", "destination"))
     spark = build_session()
-    if name in _ARCHIVE_COMMANDS:
-        job, _ = _ARCHIVE_COMMANDS[name]
+    if name in _FOLDER_COMMANDS:
+        job, _ = _FOLDER_COMMANDS[name]
         job(spark, source, destination, **given)
     else:
         operator, _ = _DOCUMENT_COMMANDS[name]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
-from shelfscope.llm.frames import settle, with_results, working_copy
+from shelfscope.llm.frames import settle, unfold, with_results, working_copy
 from shelfscope.scaling.joins import look_up
 from shelfscope.sinks.filesystem import Folder
 
@@ -29,7 +29,8 @@ class DigestIndex:
     The index is a Parquet table at ``path``, bucketed and sorted by digest. A batch is shuffled into the
     same buckets and merged against it, so the index itself is never shuffled. The number of ``buckets``
     is fixed when the index is made and bounds the parallelism of that merge: allow one per ten million
-    texts expected. Any later session can open the same path, but only one may add at a time.
+    texts expected, or :meth:`rewrite` the index once it has outgrown them. Any later session can open
+    the same path, but only one may add at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
@@ -38,7 +39,7 @@ class DigestIndex:
             wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
             folder.publish_text(_LAYOUT_FILE, json.dumps({"buckets": wanted}))
         location = folder.make("digests")
-        self._spark = spark
+        self._spark, self._location = spark, location
         self._buckets = int(json.loads(folder.read_text(_LAYOUT_FILE))["buckets"])
         self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
         spark.sql(
@@ -47,6 +48,13 @@ class DigestIndex:
             args={"location": location},
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> DigestIndex:
+        """An index that must exist already, so that a mistyped path cannot pass for an empty one."""
+        if not Folder(spark, path).exists(_LAYOUT_FILE):
+            raise FileNotFoundError(f"{path} holds no digest index")
+        return cls(spark, path)
+
     def entries(self) -> DataFrame:
         """Every ``digest`` with its ``keep_id``, as of now."""
         self._spark.catalog.refreshTable(self._table)
@@ -71,10 +79,9 @@ class DigestIndex:
         self.unseen(groups).select("digest", "keep_id").write.insertInto(self._table)
 
         verdicts = self._in_buckets(groups.drop("keep_id")).join(self.entries().hint("merge"), "digest")
-        return (
-            look_up(rows, verdicts, "digest")
-            .withColumn("copy", F.expr("explode(sequence(1, copies))"))
-            .selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AND copy = 1 AS kept", "digest")
+        copies = unfold(rows, "copies").withColumnRenamed("copies", "copy")
+        return look_up(copies, verdicts, "digest").selectExpr(
+            "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AND copy = 0 AS kept", "digest"
         )
 
     def admit(self, docs: DataFrame) -> DataFrame:
@@ -83,5 +90,17 @@ class DigestIndex:
         work = working_copy(docs).withColumn("identity", F.struct("doc_id", text_digest("text").alias("digest")))
         return with_results(docs, work.join(staying, "identity", "left_semi").dropDuplicates(["identity"]))
 
+    def rewrite(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """Copy the entries to a new index at ``path``, by default with as many ``buckets`` as this one.
+
+        Every batch leaves a sorted file in each bucket. The copy has a single one, and gives the same
+        verdicts. This index stays as it is, and a copy that failed is completed by calling this again.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self._buckets)
+        # Read as plain files, the entries are shuffled into the new buckets however many there were before.
+        entries = self._spark.read.schema(self.entries().schema).parquet(self._location)
+        copy.unseen(entries).write.insertInto(copy._table)
+        return copy
+
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._buckets, "digest")

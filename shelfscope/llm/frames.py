@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,18 @@ TEXT_IDENTITY = ["doc_id", "text_key"]
 
 _CORE_TYPES = {"doc_id": "long", "text": "string"}
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COPIES_AT_ONCE = 1 << 16
+
+
+class Load(NamedTuple):
+    """What some rows weigh in ``total``, and the most that the ``repeats`` of any one row add to that."""
+
+    total: int
+    repeats: int
+
+    def parts(self, per_part: int) -> int:
+        """Into how many parts to deal the rows so that each weighs about ``per_part``."""
+        return max(-(-self.total // per_part), 1)
 
 
 def working_copy(docs: DataFrame) -> DataFrame:
@@ -48,6 +62,28 @@ def parts_needed(rows: DataFrame, weight: str, per_part: int) -> int:
     return -(-total // per_part)
 
 
+def weigh(rows: DataFrame, identity: Column, weight: str) -> Load:
+    """Add up the formula ``weight``. Rows of equal ``identity`` are repeats, which no hash can deal apart."""
+    alike = rows.groupBy(identity).agg(*named(load=f"sum({weight})", single=f"max({weight})"))
+    return Load(*alike.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load - single), 0)").first())
+
+
+def unfold(table: DataFrame, count: str) -> DataFrame:
+    """Repeat each row of a stored table as often as its column ``count`` says; that then numbers the copies from 0.
+
+    A row with very many copies gets them in blocks, from many tasks.
+    """
+    step, tasks = _COPIES_AT_ONCE, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = f"transform(sequence({step}L, {count} - 1, {step}), low -> array(low, least(low + {step}, {count}) - 1))"
+    first_block = table.withColumn(count, F.expr(f"explode(sequence(0L, least({count}, {step}) - 1))"))
+    return first_block.unionByName(
+        table.where(f"{count} > {step}")
+        .withColumn(count, F.expr(f"explode({blocks})"))
+        .repartition(tasks, count)
+        .withColumn(count, F.expr(f"explode(sequence({count}[0], {count}[1]))"))
+    )
+
+
 def _working_names(docs: DataFrame) -> list[str]:
     names = [name.lower() for name in docs.columns]
     return [name if name in _CORE_TYPES else f"carried_{place}" for place, name in enumerate(names)]
