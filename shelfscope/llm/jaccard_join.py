@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
-from shelfscope.llm.frames import settle, with_results, working_copy
+from shelfscope.llm.frames import settle, unfold, with_results, working_copy
 from shelfscope.llm.regions import DEEPEST, PIVOTS, SHRINK, Region, Search, core_bit, visitor_bit
 from shelfscope.llm.tally import SHARD_BYTES, Tally, distinct_pairs, map_with_tally
 from shelfscope.llm.words import SPACED_LOWER, Words
@@ -43,7 +43,8 @@ _LINKABLE = pa.struct(
     {"digest": pa.binary(), "shingles": pa.binary(), "rarest": pa.list_(pa.int64()), "oddness": pa.float64()}
 )
 _PROFILE = (
-    "doc_id long, n_shingles long, linkable struct<digest binary, shingles binary, rarest array<long>, oddness double>"
+    "doc_id long, repeats long, n_shingles long, "
+    "linkable struct<digest binary, shingles binary, rarest array<long>, oddness double>"
 )
 _PAIR = pa.schema({"doc_id": pa.int64(), "partner": pa.int64(), "similarity": pa.float64()})
 
@@ -75,7 +76,8 @@ def similarity_groups(
     links = _join_regions(_first_regions(sets, percent), Search(percent), task_weight)
     roots = component_roots(links.unionByName(copies), "doc_id", "partner")
     release(sets, links)
-    return profiles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
+    rows = unfold(profiles.drop("linkable"), "repeats")
+    return rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id"
     )
 
@@ -162,7 +164,11 @@ def _profiles(shard: pa.Table, shingles: _Shingles, tally: Tally, percent: int)
         shared = hashes[np.argsort(counts, kind="stable")[np.count_nonzero(counts == 1) :]]
         rarest = shared[: spare[row] + 1].view(np.int64)
         linkable[row] = (hashlib.sha256(hashes).digest(), shared.tobytes(), rarest, np.mean(1 / counts))
-    return pa.table({"doc_id": shard["doc_id"], "n_shingles": sizes, "linkable": pa.array(linkable, _LINKABLE)})
+    return (
+        shard.select(["doc_id", "repeats"])
+        .append_column("n_shingles", pa.array(sizes))
+        .append_column("linkable", pa.array(linkable, _LINKABLE))
+    )
 
 
 def _circles(sets: DataFrame, percent: int) -> DataFrame:

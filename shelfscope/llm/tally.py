@@ -5,6 +5,10 @@ times the corpus. Instead, documents are dealt into *shards* of a few megabytes.
 distinct fingerprints as packed arrays to *buckets* of the hash space, and the buckets answer only for
 those that are shared. However common a fingerprint is, its bucket hears of it once per shard.
 
+There are as many buckets as shards, so messages would multiply with the square of the corpus until each
+held a single fingerprint. Very many shards therefore send through *relays*, which keeps a message at a
+hundred fingerprints or so up to 100 TB. The detour shuffles nine more bytes per fingerprint.
+
 A bucket compares 32 bits of a fingerprint beyond those that chose the bucket. So about one fingerprint
 in ten thousand is tallied together with another, at any corpus size. None is ever missed, and equal
 fingerprints always get equal answers; the operators compare real content afterwards.
@@ -12,6 +16,7 @@ fingerprints always get equal answers; the operators compare real content afterw
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
@@ -19,12 +24,15 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfscope.llm.frames import parts_needed
+from shelfscope.llm.frames import TEXT_IDENTITY, weigh
 from shelfscope.llm.tasks import byte_strings, pack, places_in_slices, run_bounds, ship_package, unpack
 
 # A task needs about forty times this much memory. Larger shards make fewer, fuller messages.
 SHARD_BYTES = 4 << 20
+# A shard that would send more messages than this sends through relays.
+MOST_MESSAGES = 1 << 15
 
 _HALF = np.uint64(32)
 _ROW_OVERHEAD = 64
@@ -32,6 +40,8 @@ _HOME_STRIDE = 65_537
 _REPORT = "bucket long, shard long, first_rank long, tags binary, counts binary"
 _ANSWER = "shard long, ranks binary, counts binary, homes binary"
 
+type _Counter = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+
 
 class Fingerprints(Protocol):
     """Occurrences of fingerprints in the texts of a shard: a 64-bit hash each, and the text that holds it."""
@@ -49,9 +59,9 @@ class Tally:
     ranks: np.ndarray
     """For each occurrence, its place in ``distinct``."""
     counts: np.ndarray
-    """For each distinct fingerprint, the documents that hold it; a shard contributes 255 at most."""
+    """For each distinct fingerprint, the documents that hold it; a shard or relay contributes 255 at most."""
     homes: np.ndarray
-    """For each distinct fingerprint, a number made from the first and last shard that hold it; -1 if unshared."""
+    """For each distinct fingerprint, a number made from its first and last shard, or their teams; -1 if unshared."""
 
 
 def map_with_tally[Found: Fingerprints](
@@ -61,20 +71,25 @@ def map_with_tally[Found: Fingerprints](
     schema: str,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Call ``finish`` on each shard of a working copy with its rows, its fingerprints and their tally."""
+    """Call ``finish`` on each shard of a working copy with its rows, its fingerprints and their tally.
+
+    Equal rows fall into the same shard. If that would overfill one, they arrive as a single row, whose
+    column ``repeats`` says how many rows it stands for.
+    """
     ship_package(texts.sparkSession)
-    shards = parts_needed(texts, f"coalesce(octet_length(text), 0) + {_ROW_OVERHEAD}", shard_bytes)
-    dealt = texts.selectExpr("doc_id", "text_key", "text", f"pmod(xxhash64(doc_id, text_key), {shards}) AS shard")
+    dealt, shards = _dealt(texts, shard_bytes)
 
-    def report(shard: pa.Table) -> pa.Table:
-        return _report(fingerprint(list(byte_strings(shard["text"]))), shard["shard"][0].as_py(), buckets=shards)
+    def count(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return _counted(fingerprint(list(byte_strings(shard["text"]))))
 
     def conclude(shard: pa.Table, answers: pa.Table) -> pa.Table:
         found = fingerprint(list(byte_strings(shard["text"])))
-        return finish(shard, found, _tally(found, answers))
+        return finish(shard, found, _tally(found.hashes, answers))
 
-    reports = dealt.groupBy("shard").applyInArrow(report, _REPORT)
-    answers = reports.groupBy("bucket").applyInArrow(_answer, _ANSWER)
+    if shards <= MOST_MESSAGES:
+        answers = _ask_directly(dealt, count, buckets=shards)
+    else:
+        answers = _ask_through_relays(dealt, count, width=math.isqrt(shards - 1) + 1)
     return dealt.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(conclude, schema)
 
 
@@ -85,10 +100,60 @@ def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
     return (pairs >> _HALF).view(np.int64), pairs.astype(np.uint32).astype(np.int64)
 
 
-def _report(found: Fingerprints, shard: int, buckets: int) -> pa.Table:
-    """One message per bucket: tags of the shard's distinct fingerprints, and how many documents hold each."""
+def _dealt(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The texts with their ``shard``, and the number of shards."""
+    load = weigh(texts, F.xxhash64(*TEXT_IDENTITY), f"coalesce(octet_length(text), 0) + {_ROW_OVERHEAD}")
+    if load.repeats > shard_bytes:
+        rows = texts.groupBy(*TEXT_IDENTITY, "text").agg(F.count("*").alias("repeats"))
+    else:
+        rows = texts.selectExpr(*TEXT_IDENTITY, "text", "1L AS repeats")
+    shards = load.parts(shard_bytes)
+    return rows.withColumn("shard", F.pmod(F.xxhash64(*TEXT_IDENTITY), F.lit(shards))), shards
+
+
+def _ask_directly(dealt: DataFrame, count: _Counter, buckets: int) -> DataFrame:
+    """The answers to the shards, each of which sends a message to every bucket."""
+
+    def report(shard: pa.Table) -> pa.Table:
+        return _report(*count(shard), shard["shard"][0].as_py(), buckets, np.uint32)
+
+    return _answers(dealt.groupBy("shard").applyInArrow(report, _REPORT), senders_per_home=1)
+
+
+def _ask_through_relays(dealt: DataFrame, count: _Counter, width: int) -> DataFrame:
+    """The answers to the shards, with nobody sending or receiving more than ``width`` messages.
+
+    Each team of ``width`` shards has as many relays, and each of those serves a range of ``width`` buckets.
+    Towards its buckets, a relay acts like a shard that holds the team's fingerprints of that range.
+    """
+
+    def report(shard: pa.Table) -> pa.Table:
+        return _report(*count(shard), shard["shard"][0].as_py(), width, np.uint64)
+
+    def pass_on(reports: pa.Table) -> pa.Table:
+        distinct, ranks = np.unique(unpack(reports["tags"], np.uint64)[0], return_inverse=True)
+        counts = np.bincount(ranks, unpack(reports["counts"], np.uint8)[0])
+        return _report(distinct, counts, reports["relay"][0].as_py(), width**2, np.uint32)
+
+    def pass_back(reports: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes, bounds = unpack(reports["tags"], np.uint64)
+        tally = _tally(hashes, answers)
+        return _replies(reports, *places_in_slices(np.diff(bounds)), tally)
+
+    reports = dealt.groupBy("shard").applyInArrow(report, _REPORT)
+    relays = reports.withColumn("relay", F.expr(f"shard - shard % {width} + bucket")).groupBy("relay")
+    answers = _answers(relays.applyInArrow(pass_on, _REPORT), senders_per_home=width)
+    return relays.cogroup(answers.groupBy("shard")).applyInArrow(pass_back, _ANSWER)
+
+
+def _counted(found: Fingerprints) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct fingerprints, ascending, and how many texts hold each."""
     distinct, ranks = np.unique(found.hashes, return_inverse=True)
-    counts = np.bincount(distinct_pairs(ranks, found.rows)[0])
+    return distinct, np.bincount(distinct_pairs(ranks, found.rows)[0])
+
+
+def _report(distinct: np.ndarray, counts: np.ndarray, shard: int, buckets: int, tag_type: type) -> pa.Table:
+    """One message per bucket: tags of the ``distinct`` fingerprints, and how many documents hold each."""
     bucket = (((distinct >> _HALF) * np.uint64(buckets)) >> _HALF).view(np.int64)
     bounds = run_bounds(bucket)
     return pa.table(
@@ -96,43 +161,50 @@ def _report(found: Fingerprints, shard: int, buckets: int) -> pa.Table:
             "bucket": bucket[bounds[:-1]],
             "shard": np.full(len(bounds) - 1, shard),
             "first_rank": bounds[:-1],
-            "tags": pack(distinct.astype(np.uint32), bounds),
+            "tags": pack(distinct.astype(tag_type), bounds),
             "counts": pack(np.minimum(counts, 255).astype(np.uint8), bounds),
         }
     )
 
 
-def _answer(reports: pa.Table) -> pa.Table:
-    """Add up a bucket's messages, and tell each shard about those of its fingerprints that are shared."""
-    tags, bounds = unpack(reports["tags"], np.uint32)
-    counts, _ = unpack(reports["counts"], np.uint8)
-    message, place = places_in_slices(np.diff(bounds))
-    shards = reports["shard"].to_numpy()
-
-    sorted_tags, order = distinct_pairs(tags, np.arange(len(tags)))
-    runs = run_bounds(sorted_tags)
-    totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
-    holders = shards[message[order]]
-    homes = np.minimum.reduceat(holders, runs[:-1]) * _HOME_STRIDE + np.maximum.reduceat(holders, runs[:-1])
-    run = np.empty_like(order)
-    run[order] = np.repeat(np.arange(len(totals)), np.diff(runs))
-
-    shared = np.flatnonzero(totals[run] > 1)
-    replies = run_bounds(message[shared])
-    ranks = reports["first_rank"].to_numpy()[message[shared]] + place[shared]
+def _answers(reports: DataFrame, senders_per_home: int) -> DataFrame:
+    """Let each bucket add up its messages and reply to them."""
+
+    def answer(messages: pa.Table) -> pa.Table:
+        tags, bounds = unpack(messages["tags"], np.uint32)
+        counts, _ = unpack(messages["counts"], np.uint8)
+        message, place = places_in_slices(np.diff(bounds))
+
+        sorted_tags, order = distinct_pairs(tags, np.arange(len(tags)))
+        runs = run_bounds(sorted_tags)
+        totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
+        holders = (messages["shard"].to_numpy() // senders_per_home)[message[order]]
+        homes = np.minimum.reduceat(holders, runs[:-1]) * _HOME_STRIDE + np.maximum.reduceat(holders, runs[:-1])
+        run = np.empty_like(order)
+        run[order] = np.repeat(np.arange(len(totals)), np.diff(runs))
+        return _replies(messages, message, place, Tally(sorted_tags[runs[:-1]], run, totals, homes))
+
+    return reports.groupBy("bucket").applyInArrow(answer, _ANSWER)
+
+
+def _replies(messages: pa.Table, message: np.ndarray, place: np.ndarray, tally: Tally) -> pa.Table:
+    """Tell each sender about its shared fingerprints. Each tallied one came at a ``place`` in a ``message``."""
+    shared = np.flatnonzero(tally.counts[tally.ranks] > 1)
+    replies, found = run_bounds(message[shared]), tally.ranks[shared]
+    ranks = messages["first_rank"].to_numpy()[message[shared]] + place[shared]
     return pa.table(
         {
-            "shard": shards[message[shared[replies[:-1]]]],
+            "shard": messages["shard"].to_numpy()[message[shared[replies[:-1]]]],
             "ranks": pack(ranks.astype(np.uint32), replies),
-            "counts": pack(np.minimum(totals[run[shared]], np.iinfo(np.uint32).max).astype(np.uint32), replies),
-            "homes": pack(homes[run[shared]].astype(np.uint32), replies),
+            "counts": pack(np.minimum(tally.counts[found], np.iinfo(np.uint32).max).astype(np.uint32), replies),
+            "homes": pack(tally.homes[found].astype(np.uint32), replies),
         }
     )
 
 
-def _tally(found: Fingerprints, answers: pa.Table) -> Tally:
-    """Ranks do not depend on the order of a shard's rows, so the answers also fit a recomputed shard."""
-    distinct, ranks = np.unique(found.hashes, return_inverse=True)
+def _tally(hashes: np.ndarray, answers: pa.Table) -> Tally:
+    """Ranks do not depend on the order of the ``hashes``, so the answers also fit a recomputed shard or relay."""
+    distinct, ranks = np.unique(hashes, return_inverse=True)
     counts, homes = np.ones(len(distinct), np.int64), np.full(len(distinct), -1)
     shared, _ = unpack(answers["ranks"], np.uint32)
     counts[shared], _ = unpack(answers["counts"], np.uint32)
