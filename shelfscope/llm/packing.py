@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfscope.llm import tasks
-from shelfscope.llm.frames import parts_needed, settle, working_copy
+from shelfscope.llm.frames import settle, unfold, weigh, working_copy
 from shelfscope.llm.tasks import bounds_of, places_in_slices
 from shelfscope.llm.tokens import encoder_for
+from shelfscope.workspace import supersede
 
 CAPACITY = 2048
 END_ID = 1
@@ -61,19 +62,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     """Give each piece a ``sequence_id`` and its ``offset`` there, so that no sequence exceeds ``capacity``.
 
     ``pieces`` needs a ``length``; other columns are carried along. Offsets run from 0 without gaps.
-    Sequence ids are not consecutive, and do not depend on the input's order or partitioning.
+    Sequence ids are not consecutive, and do not depend on the input's order or partitioning. Repeated
+    rows are pieces of their own, and are spread over the groups if they would overfill one.
     """
     tasks.ship_package(pieces.sparkSession)
-    pieces = settle(pieces.drop("sequence_id", "offset"))
-    groups = parts_needed(pieces, "1", group_pieces)
+    given = pieces.drop("sequence_id", "offset")
+    plain_names = ("length" if name.lower() == "length" else f"carried_{at}" for at, name in enumerate(given.columns))
+    pieces = settle(given.toDF(*plain_names))
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    load = weigh(pieces.select(F.xxhash64("*").alias("piece")), F.col("piece"), "1")
+    groups = load.parts(group_pieces)
+    if load.repeats > group_pieces:
+        pieces = _told_apart(pieces)
 
     def place(group: pa.Table) -> pa.Table:
         return _place(group.sort_by("offset"), capacity)
 
     # Until a piece is placed, these two columns hold its group and its rank among equally long pieces.
     dealt = pieces.withColumns({"sequence_id": F.pmod(F.xxhash64("*"), F.lit(groups)), "offset": F.xxhash64("*")})
-    return dealt.groupBy("sequence_id").applyInArrow(place, schema)
+    return dealt.groupBy("sequence_id").applyInArrow(place, schema).toDF(*given.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -153,6 +160,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity
     )
 
 
+def _told_apart(pieces: DataFrame) -> DataFrame:
+    """The stored pieces with a provisional ``offset`` that numbers the repeats of each."""
+    counted = pieces.groupBy(pieces.columns).agg(F.count("*").alias("offset"))
+    return unfold(supersede(pieces, counted), "offset")
+
+
 def _place(group: pa.Table, capacity: int) -> pa.Table:
     windows = fill_windows(group["length"].to_pylist(), capacity)
     placed = group.drop_columns(["sequence_id", "offset"]).take(list(chain.from_iterable(windows)))
