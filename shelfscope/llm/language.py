@@ -30,6 +30,8 @@ MOST_LANGUAGES = 512
 
 # A word is looked at once per this much text.
 _DICTIONARY_BYTES = 16 << 20
+# Scoring holds a figure per word and language, so the languages divide this much text between them.
+_SCORED_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -90,13 +92,13 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log(counts / counts.sum(axis=-1, keepdims=True)).astype(np.float32)
 
 
-def _dictionaries(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Per block of texts: its distinct words, the entry of each word in turn, and where each text begins.
+def _dictionaries(texts: pa.Array, limit: int = _DICTIONARY_BYTES) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Per block of ``limit`` bytes: its distinct words, the entry of each word in turn, and where each text begins.
 
     A text without words has one empty word.
     """
     plain = (text.translate(ALPHABETIC_LOWER).strip() for text in byte_strings(pc.utf8_lower(texts)))
-    for block in blocks(plain, _DICTIONARY_BYTES):
+    for block in blocks(plain, limit):
         words = pc.ascii_split_whitespace(pa.array(block, pa.binary()).view(pa.string()))
         coded = words.flatten().view(pa.binary()).dictionary_encode()
         yield coded.dictionary, coded.indices.to_numpy(), words.offsets.to_numpy()[:-1]
@@ -146,8 +148,9 @@ def _expected_counts(
 
 def _likeliest(broadcast: Broadcast[LanguageModel], texts: pa.Array) -> pa.Array:
     model = broadcast.value
+    limit = min(_DICTIONARY_BYTES, _SCORED_BYTES // len(model.languages))
     evidence = [np.empty((0, len(model.languages)))]
-    for words, entries, text_starts in _dictionaries(texts):
+    for words, entries, text_starts in _dictionaries(texts, limit):
         word_logs = np.empty((len(model.languages), len(words)), np.float32)
         for block, lattice in _lattices(words, model.vocabulary):
             word_logs[:, block] = [lattice.log_likelihoods(logs[lattice.pieces]) for logs in model.piece_logs]

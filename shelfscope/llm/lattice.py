@@ -8,7 +8,10 @@ from itertools import pairwise
 import numpy as np
 import sentencepiece
 
-from shelfscope.llm.tasks import places_in_slices, run_bounds
+from shelfscope.llm.tasks import bounds_of, places_in_slices, run_bounds
+
+# A sweep goes over at most this many bytes one after the other.
+SECTION_BYTES = 256
 
 
 class Vocabulary:
@@ -41,57 +44,102 @@ class Lattice:
     ``pieces`` and ``words`` give the piece and the word of each edge. Every segmentation passes through the
     boundaries that no piece spans, so the *stretches* between them are summed side by side and then multiplied.
     That keeps the sweeps short in scripts that are written without spaces.
+
+    A stretch that is still long, such as a gene sequence, becomes a *chain* of sections. A piece belongs to the
+    section in which it starts, so the last few nodes of a section, its *exits*, stand for the first few of the
+    next, its *entries*. All sections are swept side by side, and only their transfers from entries to exits
+    are multiplied in turn. The sums are the same for any ``section_bytes``.
     """
 
-    def __init__(self, words: Sequence[bytes], vocabulary: Vocabulary) -> None:
+    def __init__(self, words: Sequence[bytes], vocabulary: Vocabulary, section_bytes: int = SECTION_BYTES) -> None:
         data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
         starts, lengths, pieces = _piece_occurrences(data, vocabulary)
         cuts = _unspanned_boundaries(starts, lengths, len(data))
-        stretch, offset = places_in_slices(np.diff(cuts))
-        node_bounds = cuts + np.arange(len(cuts))
-        self._first_nodes, self._last_nodes = node_bounds[:-1], node_bounds[1:] - 1
         self._stretch_words = np.cumsum(data[cuts[:-1]] == ord(" ")) - 1
 
+        section_counts = -(-np.diff(cuts) // section_bytes)
+        stretch, number = places_in_slices(section_counts)
+        sizes = np.diff(cuts[stretch] + number * section_bytes, append=cuts[-1])
+        section, offset = (places[starts] for places in places_in_slices(sizes))
+        chained = section_counts[stretch] > 1
+        in_chain = chained[section]
+        reach = lengths[in_chain].max(initial=1)
+
+        node_bounds, section_bounds = bounds_of(sizes + np.where(chained, reach, 1)), bounds_of(section_counts)
+        self._node_count = node_bounds[-1]
+        self._first_nodes = node_bounds[section_bounds[:-1]]
+        self._last_nodes = (node_bounds[:-1] + sizes)[section_bounds[1:] - 1]
+        self._entries = node_bounds[:-1][chained, None] + np.arange(reach)
+        self._exits = self._entries + sizes[chained, None]
+        self._continuations = np.flatnonzero(number[chained])
+
         # Edges of equal offset and length end in different nodes, so one array operation can follow them all.
-        step = offset[starts] * (lengths.max() + 1) + lengths
+        step = (in_chain * section_bytes + offset) * (lengths.max() + 1) + lengths
         order = np.argsort(step.astype(np.min_scalar_type(step.max())), kind="stable")
-        starts = starts[order]
+        section = section[order]
         self._step_bounds = run_bounds(step[order])
-        self._stretches = stretch[starts]
+        self._chain_step_bounds = self._step_bounds[self._step_bounds >= np.count_nonzero(~in_chain)]
+        self._stretches = stretch[section]
         self.pieces, self.words = pieces[order], self._stretch_words[self._stretches]
-        self._tails = starts + self._stretches
+        self._tails = node_bounds[section] + offset[order]
         self._heads = self._tails + lengths[order]
 
     def log_likelihoods(self, edge_logs: np.ndarray) -> np.ndarray:
         """Each word's log probability, summed over all of its segmentations."""
-        return np.bincount(self._stretch_words, self._forward(edge_logs)[self._last_nodes])
+        forward = self._forward(edge_logs, self._transfers(edge_logs))
+        return np.bincount(self._stretch_words, forward[self._last_nodes])
 
     def edge_posteriors(self, edge_logs: np.ndarray) -> np.ndarray:
         """The probability that the segmentation of its word uses each edge."""
-        forward, backward = self._forward(edge_logs), self._backward(edge_logs)
+        transfers = self._transfers(edge_logs)
+        forward, backward = self._forward(edge_logs, transfers), self._backward(edge_logs, transfers)
         totals = forward[self._last_nodes][self._stretches]
         return np.exp(forward[self._tails] + edge_logs + backward[self._heads] - totals)
 
-    def _forward(self, edge_logs: np.ndarray) -> np.ndarray:
-        steps = (slice(low, high) for low, high in pairwise(self._step_bounds))
-        return self._sweep(edge_logs, self._first_nodes, self._tails, self._heads, steps)
-
-    def _backward(self, edge_logs: np.ndarray) -> np.ndarray:
-        steps = (slice(low, high) for high, low in pairwise(self._step_bounds[::-1]))
-        return self._sweep(edge_logs, self._last_nodes, self._heads, self._tails, steps)
-
-    def _sweep(
-        self, logs: np.ndarray, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, steps: Iterable[slice]
-    ) -> np.ndarray:
-        """For each node, the log of the summed probabilities of all ways to it from its stretch's origin."""
-        sums = np.full(self._last_nodes[-1] + 1, -np.inf)
+    def _transfers(self, edge_logs: np.ndarray) -> np.ndarray:
+        """For each section of a chain, the log probability of all ways from each entry to each exit."""
+        steps = _slices(self._chain_step_bounds)
+        swept = (_sweep(self._begun_at(entry), edge_logs, self._tails, self._heads, steps) for entry in self._entries.T)
+        return np.stack([sums[self._exits] for sums in swept], axis=1)
+
+    def _forward(self, edge_logs: np.ndarray, transfers: np.ndarray) -> np.ndarray:
+        """For each node, the log probability of all ways to it from the start of its stretch."""
+        sums = self._begun_at(self._first_nodes)
+        for later in self._continuations:
+            sums[self._entries[later]] = _log_product(transfers[later - 1].T, sums[self._entries[later - 1]])
+        return _sweep(sums, edge_logs, self._tails, self._heads, _slices(self._step_bounds))
+
+    def _backward(self, edge_logs: np.ndarray, transfers: np.ndarray) -> np.ndarray:
+        """For each node, the log probability of all ways from it to the end of its stretch."""
+        sums = self._begun_at(self._last_nodes)
+        for later in self._continuations[::-1]:
+            sums[self._exits[later - 1]] = _log_product(transfers[later], sums[self._exits[later]])
+        return _sweep(sums, edge_logs, self._heads, self._tails, _slices(self._step_bounds)[::-1])
+
+    def _begun_at(self, origins: np.ndarray) -> np.ndarray:
+        sums = np.full(self._node_count, -np.inf)
         sums[origins] = 0.0
-        for step in steps:
-            reached = targets[step]
-            sums[reached] = np.logaddexp(sums[reached], sums[sources[step]] + logs[step])
         return sums
 
 
+def _sweep(
+    sums: np.ndarray, edge_logs: np.ndarray, sources: np.ndarray, targets: np.ndarray, steps: Iterable[slice]
+) -> np.ndarray:
+    """Carry the nodes' log ``sums`` along the edges, step by step and in place."""
+    for step in steps:
+        reached = targets[step]
+        sums[reached] = np.logaddexp(sums[reached], sums[sources[step]] + edge_logs[step])
+    return sums
+
+
+def _log_product(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return np.logaddexp.reduce(matrix + vector, axis=1)
+
+
+def _slices(bounds: np.ndarray) -> list[slice]:
+    return [slice(low, high) for low, high in pairwise(bounds.tolist())]
+
+
 def _unspanned_boundaries(starts: np.ndarray, lengths: np.ndarray, boundaries: int) -> np.ndarray:
     """The boundaries at which every piece that began before has ended, the first and the last included."""
     begun, ended = (np.bincount(places, minlength=boundaries) for places in (starts + 1, starts + lengths))

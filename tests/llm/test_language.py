@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from shelfscope.llm.language import train_language_model
-from shelfscope.llm.lattice import Lattice, Vocabulary
+from shelfscope.llm.lattice import SECTION_BYTES, Lattice, Vocabulary
 from tests.llm.corpora import collected, documents, tokenizer_file
 
 SYLLABLES = {
@@ -52,11 +52,12 @@ def model(spark, vocabulary):
     return train_language_model(known.union(unusable), vocabulary)
 
 
-def test_the_lattice_sums_over_all_segmentations():
+@pytest.mark.parametrize("section_bytes", [1, 2, 3, 5, SECTION_BYTES])
+def test_the_lattice_sums_over_all_segmentations(section_bytes):
     small = Vocabulary([b" a", b"ab", b"aba", b"ba", b" ab", b"bab", "é".encode(), b"a b"])
-    words = [b"ababa", b"", b"a", "baéb".encode(), b"zz"]
+    words = [b"ababa", b"", b"a", "baéb".encode(), b"zz", b"bababazababab"]
     logs = np.log(np.random.default_rng(1).random(len(small.pieces)))
-    lattice = Lattice(words, small)
+    lattice = Lattice(words, small, section_bytes)
     likelihoods, posteriors = lattice.log_likelihoods(logs[lattice.pieces]), lattice.edge_posteriors(logs[lattice.pieces])
     for number, word in enumerate(words):
         ways = [(math.exp(logs[way].sum()), way) for way in segmentations(b" " + word, small.pieces)]
@@ -75,6 +76,21 @@ def test_a_long_text_without_spaces_is_summed_exactly_in_a_few_steps(vocabulary)
     assert len(lattice._step_bounds) < 20
 
 
+def test_a_word_whose_pieces_all_overlap_is_summed_exactly_in_sections(vocabulary):
+    words = [b"short", b"ta" * 5_000, b"a" * 3_001]
+    logs = np.log(np.random.default_rng(4).random(len(vocabulary.pieces)))
+    whole, chained = Lattice(words, vocabulary, section_bytes=20_000), Lattice(words, vocabulary)
+    likelihoods = [lattice.log_likelihoods(logs[lattice.pieces]) for lattice in (whole, chained)]
+    uses = [np.bincount(lattice.pieces, lattice.edge_posteriors(logs[lattice.pieces])) for lattice in (whole, chained)]
+    np.testing.assert_allclose(*likelihoods)
+    np.testing.assert_allclose(*uses, rtol=1e-6)
+
+
+def test_the_steps_of_a_sweep_do_not_grow_with_a_word(vocabulary):
+    long, longer = (Lattice([b"a" * count], vocabulary) for count in (1_000, 200_000))
+    assert len(longer._step_bounds) == len(long._step_bounds)
+
+
 def test_unseen_texts_are_identified(spark, model):
     assert model.languages == ["east", "north", "south"]
     np.testing.assert_allclose(np.exp(model.piece_logs).sum(axis=1), 1, rtol=1e-4)
