@@ -20,18 +20,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfscope.functions.columns import named
 from shelfscope.llm.frames import parts_needed, settle
+from shelfscope.llm.stored_bytes import StoredBytes
 from shelfscope.llm.tasks import blocks, byte_strings, ship_package
 from shelfscope.sinks.filesystem import Folder
 from shelfscope.workspace import release, supersede
 
 # The pages of one file, before compression.
 FILE_BYTES = 32 << 20
+# Spark hands a task a file as one value, so larger files than this are opened by the task itself.
+LOADED_BYTES = 64 << 20
 
 _GZIP_START = b"\x1f\x8b\x08"
 _RECORD_START = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _HEADER_BYTES = 300
-_INFLATED_AT_ONCE = 1 << 14
 _BATCH_BYTES = 8 << 20
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _RECORD = pa.schema(
@@ -84,7 +86,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes:
 
 def publish_file(address: str, parts: Iterable[bytes]) -> None:
     """Write a file from within a task, under a hidden name until it is complete."""
-    files, path = FileSystem.from_uri(quote(address, safe=":/@"))
+    files, path = _located(address)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     files.create_dir(folder)
@@ -95,30 +97,51 @@ def publish_file(address: str, parts: Iterable[bytes]) -> None:
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.warc`` and ``*.warc.gz`` under ``folder``: its relative path as ``file``, and its ``content``."""
+    """Every ``*.warc`` and ``*.warc.gz`` under ``folder``: ``file`` (relative), ``path``, ``length``, ``content``."""
     found = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     relative = f"substring(path, {len(Folder(spark, folder).address) + 2})"
-    return found.load(folder).selectExpr(f"{relative} AS file", "content")
+    return found.load(folder).selectExpr(f"{relative} AS file", "path", "length", "content")
 
 
-def read_warc(spark: SparkSession, folder: str, *, with_content: bool = True) -> DataFrame:
-    """One row per record of the archives under ``folder``; each file, of up to 2 GB, is read by one task.
+def read_warc(
+    spark: SparkSession, folder: str, *, with_content: bool = True, loaded_bytes: int = LOADED_BYTES
+) -> DataFrame:
+    """One row per record of the archives under ``folder``; each file is read by one task.
 
     ``offset``, ``length`` and ``sha256`` describe the stored bytes, and the rows of a ``file`` cover all of them.
     A stretch that fails its checksums or cannot be parsed is a row that is not ``intact`` and has no
     ``record_type``, ``url`` or ``content``; reading goes on at the next record. An empty file has no rows.
+
+    A file may have any size. One of more than ``loaded_bytes`` gives the same rows, but is read a few megabytes
+    at a time, which needs a file system that PyArrow knows.
     """
     ship_package(spark)
     schema = _RECORD if with_content else _RECORD.remove(_RECORD.get_field_index("content"))
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, data in zip(batch["file"].to_pylist(), byte_strings(batch["content"]), strict=True):
-                records = _records(name, data)
-                for some in blocks(records, _BATCH_BYTES, size=lambda row: len(row["content"] or b"") + _HEADER_BYTES):
-                    yield pa.RecordBatch.from_pylist(some, schema)
+            for name, path, content in zip(*batch.columns, strict=True):
+                with pa.BufferReader(content.as_buffer()) if content.is_valid else _opened(path.as_py()) as file:
+                    for some in blocks(_records(name.as_py(), StoredBytes(file)), _BATCH_BYTES, size=_row_bytes):
+                        yield pa.RecordBatch.from_pylist(some, schema)
+
+    files = archive_files(spark, folder)
+    loaded = files.where(F.col("length") <= loaded_bytes).select("file", "path", "content")
+    left_in_place = files.where(F.col("length") > loaded_bytes).select("file", "path")
+    return loaded.unionByName(left_in_place, allowMissingColumns=True).mapInArrow(parse, from_arrow_schema(schema))
+
+
+def _located(address: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(address, safe=":/@"))
+
+
+def _opened(address: str) -> pa.NativeFile:
+    files, path = _located(address)
+    return files.open_input_file(path)
+
 
-    return archive_files(spark, folder).mapInArrow(parse, from_arrow_schema(schema))
+def _row_bytes(row: dict) -> int:
+    return len(row["content"] or b"") + _HEADER_BYTES
 
 
 def _numbered(rows: DataFrame, crowded: DataFrame, files: int) -> DataFrame:
@@ -151,20 +174,22 @@ def _record(url: bytes, html: bytes, date: str, place: str) -> bytes:
     return "\r\n".join(lines).encode() + _BLANK_LINE + html + _BLANK_LINE
 
 
-def _records(name: str, data: bytes) -> Iterator[dict]:
+def _records(name: str, data: StoredBytes) -> Iterator[dict]:
     read, marker = (_read_member, _GZIP_START) if name.endswith(".gz") else (_read_record, _RECORD_START)
     offset = 0
     while offset < len(data):
         try:
             end, fields, content = read(data, offset)
         except (ValueError, zlib.error):
-            following = data.find(marker, offset + 1)
-            end, fields, content = following if following >= 0 else len(data), {}, None
+            end, fields, content = data.next(marker, offset + 1), {}, None
+        digest = hashlib.sha256()
+        for chunk in data.chunks(offset, end):
+            digest.update(chunk)
         yield {
             "file": name,
             "offset": offset,
             "length": end - offset,
-            "sha256": hashlib.sha256(data[offset:end]).hexdigest(),
+            "sha256": digest.hexdigest(),
             "intact": content is not None,
             "record_type": fields.get("warc-type"),
             "url": fields.get("warc-target-uri"),
@@ -173,32 +198,35 @@ def _records(name: str, data: bytes) -> Iterator[dict]:
         offset = end
 
 
-def _read_member(data: bytes, offset: int) -> tuple[int, dict[str, str], bytes]:
+def _read_member(data: StoredBytes, offset: int) -> tuple[int, dict[str, str], bytes]:
     """Like :func:`_read_record`, for a record in a gzip member."""
     inflater, parts = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16), []
-    while not inflater.eof:
-        compressed = data[offset : offset + _INFLATED_AT_ONCE]
-        if not compressed:
-            raise ValueError("the member is cut short")
+    for compressed in data.chunks(offset, len(data)):
         parts.append(inflater.decompress(compressed))
         offset += len(compressed)
-    record = b"".join(parts)
+        if inflater.eof:
+            break
+    else:
+        raise ValueError("the member is cut short")
+    record = StoredBytes(pa.BufferReader(b"".join(parts)))
     end, fields, content = _read_record(record, 0)
     if end < len(record):
         raise ValueError("the member holds more than one record")
     return offset - len(inflater.unused_data), fields, content
 
 
-def _read_record(data: bytes, offset: int) -> tuple[int, dict[str, str], bytes]:
+def _read_record(data: StoredBytes, offset: int) -> tuple[int, dict[str, str], bytes]:
     """The end, header fields and content of the record at ``offset``; ``ValueError`` if it is damaged."""
-    if not data.startswith(_RECORD_START, offset):
+    if not data.has(_RECORD_START, offset):
         raise ValueError("no record starts here")
-    header_end = data.index(_BLANK_LINE, offset)
+    header_end = data.next(_BLANK_LINE, offset)
+    if header_end == len(data):
+        raise ValueError("the header is cut short")
     lines = (line.partition(":") for line in data[offset:header_end].decode(errors="replace").split("\r\n")[1:])
     fields = {name.lower(): value.strip() for name, _, value in lines}
     start = header_end + len(_BLANK_LINE)
     stop = start + int(fields.get("content-length", ""))
-    if stop < start or not data.startswith(_BLANK_LINE, stop):
+    if stop < start or not data.has(_BLANK_LINE, stop):
         raise ValueError("the record does not end where its length says")
     content = data[start:stop]
     algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")

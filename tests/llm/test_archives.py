@@ -11,9 +11,11 @@ from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from shelfscope.llm.fixity import MerkleTree, audit
+from shelfscope.llm.stored_bytes import StoredBytes
 from shelfscope.llm.warc import read_warc, write_warc
 from tests.llm.corpora import collected
 
@@ -72,6 +74,33 @@ def test_plain_archives_are_checked_against_their_digests(spark, tmp_path):
     )
 
 
+def test_stored_bytes_are_sliced_and_searched_like_bytes():
+    chance = random.Random(5)
+    data = chance.randbytes(50_000)
+    stored = StoredBytes(pa.BufferReader(data), read_ahead=100)
+    for start, stop in (chance.choices(range(51_000), k=2) for _ in range(200)):
+        assert stored[start:stop] == b"".join(stored.chunks(start, stop)) == data[start:stop]
+    for position in [0, *range(16_370, 16_390), 49_992]:
+        assert stored.next(data[position : position + 8], 0) == position
+    assert stored.next(data[:8], 1) == len(data)
+
+
+def test_files_too_large_for_spark_to_load_give_the_same_records(spark, archive, tmp_path):
+    replica = Path(shutil.copytree(archive, tmp_path / "100% replica"))
+    smallest, middle, largest = sorted(replica.iterdir(), key=lambda path: path.stat().st_size)
+    flip(middle, 100_000)
+    largest.write_bytes(largest.read_bytes() + bytes(5_000_000) + largest.read_bytes()[:-7])
+    columns = ["file", "offset", "length", "sha256", "intact", "url", "sha2(content, 256)"]
+    loaded = collected(read_warc(spark, str(replica)).selectExpr(*columns))
+
+    setting, limit = "spark.sql.sources.binaryFile.maxLength", smallest.stat().st_size
+    spark.conf.set(setting, limit)
+    try:
+        assert collected(read_warc(spark, str(replica), loaded_bytes=limit).selectExpr(*columns)) == loaded
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_the_same_pages_give_the_same_root_and_nothing_below_it_is_read(spark, archive, tmp_path):
     write_warc(pages(spark, PAGES[::-1]).repartition(5), str(tmp_path), CAPTURED_AT, file_bytes=350_000)
     primary, replica = MerkleTree.open(spark, f"{archive}-tree"), MerkleTree.build(spark, str(tmp_path))
