@@ -1,13 +1,14 @@
 """Finding and removing benchmark text in training documents.
 
 The hashes of the benchmark's word windows are broadcast. Every window of every document is looked up
-in them, and each hit is verified word by word. The documents are never shuffled.
+in them, and each hit is verified word by word. Unless the benchmark needs several broadcasts, the documents
+are not shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.frames import with_results, working_copy
+from shelfscope.functions.columns import named
+from shelfscope.llm.frames import TEXT_IDENTITY, settle, with_results, working_copy
 from shelfscope.llm.spans import merged, outside
 from shelfscope.llm.tasks import arrow_function, blocks, byte_strings
 from shelfscope.llm.words import ALPHANUMERIC_LOWER, Words
-from shelfscope.workspace import supersede
+from shelfscope.workspace import release
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -84,23 +86,39 @@ def _contaminated(percent: int) -> str:
 
 
 def _with_hits(work: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
-    """Add the struct ``hits``, gathered over all parts of the benchmark. One part is broadcast at a time."""
+    """Add the struct ``hits``, gathered over all parts of the benchmark. One part is broadcast at a time.
+
+    The passes for further parts store only their hits, so no number of parts makes a copy of the corpus.
+    """
     if window < 1:
         raise ValueError("a window needs at least one word")
     spark, parts = work.sparkSession, _parts(benchmark, broadcast_bytes)
+    # Structs with null fields are equal in a join, so rows without an id find their hits too.
+    work = work.withColumn("identity", F.struct(*TEXT_IDENTITY))
 
-    def scanned(rows: DataFrame, items: Sequence[_Item], name: str) -> tuple[DataFrame, Broadcast]:
+    def scanned(items: Sequence[_Item]) -> tuple[DataFrame, Broadcast]:
         index = spark.sparkContext.broadcast(_BenchmarkIndex(items, window))
-        return rows.withColumn(name, arrow_function(spark, partial(_scan, index), _HITS_TYPE)("text")), index
+        return work.withColumn("hits", arrow_function(spark, partial(_scan, index), _HITS_TYPE)("text")), index
 
-    united = F.expr("struct(hits.n_words, array_union(hits.words, more.words), array_union(hits.items, more.items))")
-    rows, index = scanned(work, next(parts, []), "hits")
-    for items in parts:
-        work = supersede(work, rows)
+    def stored_hits(items: Sequence[_Item]) -> DataFrame:
+        rows, index = scanned(items)
+        hits = settle(rows.where("size(hits.words) > 0").select("identity", "hits.words", "hits.items"))
         index.destroy()
-        rows, index = scanned(work, items, "more")
-        rows = rows.withColumn("hits", united.cast(_HITS_TYPE)).drop("more")
-    return rows
+        return hits
+
+    first_part = next(parts, [])
+    further_hits = [stored_hits(items) for items in parts]
+    rows, _ = scanned(first_part)
+    return _with_further_hits(rows, further_hits) if further_hits else rows
+
+
+def _with_further_hits(rows: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """Unite the ``hits`` of each row with those that other passes stored for its ``identity``."""
+    merges = {field: f"array_distinct(flatten(collect_set({field})))" for field in ("words", "items")}
+    further = settle(reduce(DataFrame.unionByName, tables).groupBy("identity").agg(*named(**merges)))
+    release(*tables)
+    united = (F.expr(f"array_union(hits.{field}, coalesce({field}, array())) AS {field}") for field in merges)
+    return rows.join(further, "identity", "left").withColumn("hits", F.struct("hits.n_words", *united))
 
 
 def _parts(benchmark: DataFrame, limit: int) -> Iterator[list[_Item]]:

@@ -48,6 +48,15 @@ def test_hits_match_brute_force(spark, broadcast_bytes):
     assert collected(marked.drop("text")) == expected_hits(rows, items)
 
 
+def test_a_benchmark_in_parts_stores_only_hits_and_finds_them_for_any_row(spark):
+    rows = [(None, "first second"), (None, "second third"), (1, "third"), (1, "third"), (1, "clean"), (2, None)]
+    items = [(1, "first"), (2, "second"), (3, "third")]
+    marked = mark_contamination(documents(spark, rows), documents(spark, items, "item_id"), broadcast_bytes=1)
+    assert collected(marked.drop("text")) == expected_hits(rows, items)
+    stored = spark.read.parquet(*marked.inputFiles())
+    assert "text" not in stored.columns and stored.count() == 3
+
+
 def test_documents_go_from_one_hit_word_in_twenty_on(spark):
     rows = [(1, "secret " + "x " * 19), (2, "secret " + "x " * 20), (3, None), (4, "secrets")]
     assert collected(drop_contaminated(documents(spark, rows), documents(spark, [(1, "Secret?")], "item_id"))) == Counter(
