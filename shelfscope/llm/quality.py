@@ -22,6 +22,7 @@ from shelfscope.functions.columns import named
 from shelfscope.llm.frames import parts_needed, settle, with_results, working_copy
 from shelfscope.llm.tasks import arrow_function, blocks, byte_strings, run_bounds, ship_package
 from shelfscope.llm.words import SPACED, Words, mix, sequence_hashes
+from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import release
 
 # A document is accepted from this score on.
@@ -88,12 +89,12 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn the 0 or 1 column ``label`` of ``labels`` from the texts with the same ``doc_id``.
 
-    Null ids and labels are ignored, several labels of a document are averaged, and of several texts with
-    one id the smallest counts. Without any example, every text scores 0.5. The model does not depend on
-    how the inputs are partitioned or ordered.
+    Null ids and labels are ignored, as are the labels of documents that are not given. Several labels of a
+    document are averaged, and of several texts with one id the smallest counts. Without any example, every
+    text scores 0.5. The model does not depend on how the inputs are partitioned or ordered.
     """
     ship_package(docs.sparkSession)
-    examples = settle(_examples(docs, labels, label, training.max_examples))
+    examples = _examples(docs, labels, label, training.max_examples)
     learners = min(training.learners, parts_needed(examples, "1", training.updates_per_epoch))
     learner = F.expr(f"int(pmod(xxhash64(doc_id, 1), {learners}))")
     shares = examples.withColumn("learner", learner).repartitionById(learners, "learner")
@@ -105,17 +106,20 @@ def train_quality_model(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """At most ``limit`` texts with their ``target``. The limit also bounds the broadcast."""
-    chosen = (
+    """A stored table of at most ``limit`` texts with their ``target``. The limit also bounds the broadcast."""
+    work = working_copy(docs)
+    targets = (
         labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("target"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.avg("target").alias("target"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
     )
-    labelled = working_copy(docs).join(F.broadcast(chosen), "doc_id")
-    return labelled.groupBy("doc_id").agg(*named(text="min(text)", target="min(target)"))
+    present = look_up(work.select("doc_id"), targets, "doc_id").distinct()
+    chosen = settle(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    labelled = work.join(F.broadcast(chosen), "doc_id")
+    examples = settle(labelled.groupBy("doc_id").agg(*named(text="min(text)", target="min(target)")))
+    release(chosen)
+    return examples
 
 
 def _epoch(shares: DataFrame, state: np.ndarray, training: Training, seed: int) -> np.ndarray:

@@ -65,6 +65,11 @@ def test_no_more_examples_are_used_than_allowed(spark):
     assert quality._examples(*tables(spark, labelled_texts(1, 50)), "quality", limit=20).count() == 20
 
 
+def test_labels_of_absent_documents_do_not_use_up_the_examples(spark):
+    docs, labels = tables(spark, labelled_texts(1, 200))
+    assert quality._examples(docs.where("doc_id < 25"), labels, "quality", limit=20).count() == 20
+
+
 def test_without_examples_every_text_is_undecided(spark):
     docs, labels = tables(spark, labelled_texts(1, 3))
     assert collected(train_quality_model(docs, labels.limit(0), training=SMALL).score(docs), "score") == {(0.5,): 3}
