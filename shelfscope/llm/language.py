@@ -32,6 +32,8 @@ MOST_LANGUAGES = 512
 _DICTIONARY_BYTES = 16 << 20
 # Scoring holds a figure per word and language, so the languages divide this much text between them.
 _SCORED_BYTES = 128 << 20
+# Building a lattice takes several hundred times its words in memory.
+_LATTICE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -97,9 +99,9 @@ def _dictionaries(texts: pa.Array, limit: int = _DICTIONARY_BYTES) -> Iterator[t
 
     A text without words has one empty word.
     """
-    plain = (text.translate(ALPHABETIC_LOWER).strip() for text in byte_strings(pc.utf8_lower(texts)))
+    plain = (text.translate(ALPHABETIC_LOWER).strip() for text in byte_strings(texts))
     for block in blocks(plain, limit):
-        words = pc.ascii_split_whitespace(pa.array(block, pa.binary()).view(pa.string()))
+        words = pc.ascii_split_whitespace(pc.utf8_lower(pa.array(block, pa.binary()).view(pa.string())))
         coded = words.flatten().view(pa.binary()).dictionary_encode()
         yield coded.dictionary, coded.indices.to_numpy(), words.offsets.to_numpy()[:-1]
 
@@ -115,7 +117,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _lattices(words: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, Lattice]]:
     """The lattice of each block of words, with the block's place among them."""
     done = 0
-    for block in blocks(words.to_numpy(zero_copy_only=False)):
+    for block in blocks(words.to_numpy(zero_copy_only=False), _LATTICE_BYTES):
         yield slice(done, done + len(block)), Lattice(block, vocabulary)
         done += len(block)
 
