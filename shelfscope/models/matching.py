@@ -1,10 +1,10 @@
 """Finding the catalogue item that a retailer's description means.
 
 1. Each word of a description is read as the catalogue word that it shortens or misspells.
-2. Descriptions and items meet on keys that stand for sets of words, a few per word. A description gets all
-   items of its most selective keys, and from each other key the item with the least else in its name.
-   So a common key never pairs a large group of items with a large group of descriptions.
-3. A description's candidates are scored on both whole texts, and the best is proposed.
+2. Descriptions and items meet on keys that stand for sets of words, a few per word. Each key offers the item
+   with the least else in its name. The best of these, scored on both whole texts, is a first guess.
+3. An index of words and their beginnings gives every item that shares enough weight with the description to
+   reach the guess's score. These are scored too, so the proposal is the best item of the whole catalogue.
 
 An item's words come from its name and its attributes, so items of one name differ by brand or pack.
 """
@@ -27,8 +27,11 @@ _NAME_TEXT = f"coalesce(item_name, concat_ws(' ', module_name, {_ATTRIBUTE_TEXT}
 # Keys are also made from stems of this length, since a shortened word may fit several full ones.
 _STEM_LENGTH = 6
 
-# A description meets every item of this many of its keys, those with the fewest items.
-_SELECTIVE_KEYS = 2
+# A word is recognised by a beginning of at least this length.
+_SHORTEST_BEGINNING = 3
+
+# Scores are rounded and their bounds are summed in another order, which must not rule out an item that ties.
+_ROUNDING_MARGIN = 1e-9
 
 
 def match_descriptions_to_items(observations: DataFrame, products: DataFrame, code_texts: DataFrame) -> DataFrame:
@@ -57,20 +60,31 @@ def propose_items(texts: DataFrame, products: DataFrame) -> DataFrame:
         _terms(look_up(item_words, vocabulary, "word"), "item_id", "in_name")
         .groupBy("terms")
         .agg(*named(item_id="min(item_id)"))
+        .where("item_id IS NOT NULL")
         .withColumn("name_weight", F.expr(_weight_of("filter(terms, term -> term.in_name)")))
     )
     items, read = map_concurrently(texts.sparkSession, materialize, [distinct_items, _terms(said, "text_id", "form")])
     release(vocabulary)
+    guesses = materialize(_best(_scored(_likely_pairs(read, items), read, items)))
+    rivals = _scored(_rival_pairs(guesses, read, items), read, items)
+    return _best(guesses.unionByName(rivals)).withColumnRenamed("item_id", "proposed_item_id")
+
+
+def _scored(pairs: DataFrame, read: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``similarity`` of each pair of ``text_id`` and ``item_id``."""
     return (
-        _candidates(read, items)
-        .join(read.withColumnRenamed("terms", "said"), "text_id")
+        pairs.join(read.withColumnRenamed("terms", "said"), "text_id")
         .join(items, "item_id")
         .selectExpr("text_id", "item_id", f"{_similarity()} AS similarity")
-        .groupBy("text_id")
-        .agg(*named(proposed_item_id="min(struct(-similarity, item_id)).item_id", similarity="max(similarity)"))
     )
 
 
+def _best(scored: DataFrame) -> DataFrame:
+    """Each text's most similar item, the smallest on a tie."""
+    best = named(item_id="min(struct(-similarity, item_id)).item_id", similarity="max(similarity)")
+    return scored.groupBy("text_id").agg(*best)
+
+
 def _readings(written: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The catalogue ``word`` that each ``written`` word stands for: the closest, then the most common.
 
@@ -117,16 +131,41 @@ def _terms(weighted_words: DataFrame, owner: str, detail: str) -> DataFrame:
     return weighted_words.groupBy(owner).agg(*named(terms=terms))
 
 
-def _candidates(read: DataFrame, items: DataFrame) -> DataFrame:
-    """The pairs of ``text_id`` and ``item_id`` that are worth scoring."""
+def _likely_pairs(read: DataFrame, items: DataFrame) -> DataFrame:
+    """A few pairs of ``text_id`` and ``item_id`` per word. The better they score, the fewer rivals they leave."""
     name_and_whole = "array_distinct(array(filter(terms, term -> term.in_name), terms))"
-    index = with_keys(items.withColumn("terms", F.expr(f"explode({name_and_whole})"))).distinct()
-    keys = index.groupBy("key").agg(*named(item_id="min(struct(name_weight, item_id)).item_id", items="count(*)"))
-    met = materialize(look_up(with_keys(read), keys, "key"))
-    selectivity = F.row_number().over(Window.partitionBy("text_id").orderBy("items", "key"))
-    selective = met.withColumn("rank", selectivity).where(f"rank <= {_SELECTIVE_KEYS} AND items > 1")
-    rivals = look_up(selective.select("text_id", "key"), index, "key")
-    return met.select("text_id", "item_id").union(rivals.select("text_id", "item_id")).distinct()
+    index = with_keys(items.withColumn("terms", F.expr(f"explode({name_and_whole})")))
+    keys = index.groupBy("key").agg(*named(item_id="min(struct(name_weight, item_id)).item_id"))
+    return look_up(with_keys(read), keys, "key").select("text_id", "item_id").distinct()
+
+
+def _rival_pairs(guesses: DataFrame, read: DataFrame, items: DataFrame) -> DataFrame:
+    """Every other pair of ``text_id`` and ``item_id`` that could score as high as the text's guess.
+
+    A text's forms are lined up from the most common to the rarest. An item shares at most the weight up to the
+    last form that it fits, so it is looked up by that form, and only if that weight could reach the guess.
+    """
+    beginnings = f"""
+        transform(sequence(least({_SHORTEST_BEGINNING}, length(word)), length(word)), n -> xxhash64(left(word, n)))"""
+    index = items.selectExpr("item_id", "name_weight", "inline(terms)").selectExpr(
+        "item_id", "name_weight", "IF(in_name, weight, 0D) AS weight_in_name", f"explode({beginnings}) AS key"
+    )
+    keys = index.groupBy("key").agg(*named(uses="count(*)", heaviest="max(weight_in_name)"))
+    forms = read.selectExpr("text_id", f"{_weight_of('terms')} AS text_weight", "inline(terms)").selectExpr(
+        "text_id", "weight / text_weight AS share", "xxhash64(form) AS key"
+    )
+    so_far = Window.partitionBy("text_id").orderBy(F.desc("uses"), "key")
+    limits = named(explainable=F.sum("share").over(so_far), mentionable=F.sum("heaviest").over(so_far))
+    goals = guesses.selectExpr("text_id", "item_id AS guess", f"similarity - {_ROUNDING_MARGIN} AS goal")
+    promising = (
+        look_up(forms, keys, "key")
+        .select("text_id", "key", *limits)
+        .join(goals, "text_id")
+        .where(f"{_score('explainable', '1')} >= goal")
+    )
+    highest_score = _score("explainable", "least(1, try_divide(mentionable, name_weight))")
+    rivals = promising.join(index, "key").where(f"item_id <> guess AND {highest_score} >= goal")
+    return rivals.select("text_id", "item_id").distinct()
 
 
 def with_keys(texts: DataFrame) -> DataFrame:
@@ -158,15 +197,19 @@ def _similarity() -> str:
         || transform(said, s -> struct(s.form AS form, false AS meant, s.weight AS weight)), false)"""
     step = f"""CASE
         WHEN next.meant THEN {_sums("next.form", "next.weight", "sums.explained", "sums.mentioned")}
-        WHEN next.form = sums.word OR (length(next.form) > 2 AND startswith(sums.word, next.form))
+        WHEN next.form = sums.word OR (length(next.form) >= {_SHORTEST_BEGINNING} AND startswith(sums.word, next.form))
             THEN {_sums("sums.word", "0D", "sums.explained + next.weight", "sums.mentioned + sums.unmentioned")}
         ELSE sums END"""
     explained = f"sums.explained / {_weight_of('said')}"
     mentioned = "coalesce(try_divide(sums.mentioned, name_weight), 0)"
-    score = f"round(0.75 * {explained} + 0.25 * {mentioned}, 12)"
+    score = f"round({_score(explained, mentioned)}, 12)"
     return f"""aggregate({both}, {_sums("''", "0D", "0D", "0D")}, (sums, next) -> {step}, sums -> {score})"""
 
 
+def _score(explained: str, mentioned: str) -> str:
+    return f"0.75 * {explained} + 0.25 * {mentioned}"
+
+
 def _sums(word: str, unmentioned: str, explained: str, mentioned: str) -> str:
     """The state of that pass: the item's last word, its weight unless already mentioned, and the two totals."""
     return f"struct({word} AS word, {unmentioned} AS unmentioned, {explained} AS explained, {mentioned} AS mentioned)"

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -166,6 +170,45 @@ def test_long_names_and_long_words_are_matched_with_a_few_keys_per_word(spark):
     assert matching.with_keys(text).count() <= 8 * len(many_words)
 
 
+def best_of_all_items(forms, items):
+    """Score whole or shortened words against every item, given as the words of its name and of its attributes."""
+    uses = Counter(word for name, other in items for word in {*name, *other})
+    weights = {word: math.log(1 + len(items) / count) for word, count in uses.items()}
+    said = {form: weights.get(form) or min(weights[w] for w in weights if w.startswith(form)) for form in forms}
+    scores = []
+    for name, other in items:
+        fits = {form: [w for w in name + other if w == form or len(form) > 2 and w.startswith(form)] for form in said}
+        explained = sum(said[form] for form in said if fits[form]) / sum(said.values())
+        meant = {min(fitting) for fitting in fits.values() if fitting}
+        mentioned = sum(weights[word] for word in name if word in meant) / sum(weights[word] for word in name)
+        scores.append(round(0.75 * explained + 0.25 * mentioned, 10))
+    return scores.index(max(scores)), pytest.approx(max(scores))
+
+
+def test_the_proposal_is_the_best_item_of_the_whole_catalogue(spark):
+    # The catalogue and the shortened descriptions are made up for the test.
+    words = "FIZZ FIZZWELL FIZZWELLER OAKVALE OAKWOOD COLA COLD LEMON LEMONADE LIGHT GOLD MILD CAN BOTTLE 1L XL".split()
+    draw = random.Random(1)
+    items = [(draw.sample(words, draw.randint(2, 5)), draw.sample(words, 2)) for _ in range(120)]
+    texts = {
+        " ".join(word[: draw.choice([3, 4, 7, None])] for word in draw.sample(words, draw.randint(1, 5)))
+        for _ in range(300)
+    }
+    products = [
+        product(number, [(1318, word) for word in other], item_name=" ".join(name))
+        for number, (name, other) in enumerate(items)
+    ]
+    matches = queries.match_descriptions_to_items(spark, described(spark, [(text, 999) for text in texts], products))
+    proposals = {row.description: (row.proposed_item_id, row.similarity) for row in matches.collect()}
+    assert proposals == {text: best_of_all_items(text.split(), items) for text in texts}
+
+
+def test_a_product_without_an_id_hides_no_other_item(spark):
+    products = [product(None, item_name="COLA"), product(1, item_name="COLA LIGHT")]
+    matches = queries.match_descriptions_to_items(spark, described(spark, [("cola", 99)], products))
+    assert rows_of(matches, "description", "proposed_item_id") == bag(("cola", 1))
+
+
 def test_segments_are_tight_and_each_store_is_nearest_to_its_own(spark, sample_folder):
     products = Panel(spark, sample_folder).products.select("item_id", "supergroup_id").dropna().toPandas()
     sold = defined_rows(sample_folder, "store_item_prices").query("periodicity == 'monthly'").merge(products)
