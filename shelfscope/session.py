@@ -44,6 +44,9 @@ def map_concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run independent Spark jobs side by side. They stay in the caller's job group and scheduler pool."""
+    items = list(items)
+    if len(items) < 2:
+        return list(map(job, items))
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

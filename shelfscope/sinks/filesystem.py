@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -74,16 +73,10 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
-def parquet_columns(rows: DataFrame) -> set[str] | None:
-    """The columns in the footer and the folder names of the first file behind ``rows``, in lower case."""
-    files = rows._jdf.inputFiles()
-    if not len(files):
-        return None
-    spark, address = rows.sparkSession, files[0]
+def parquet_outline(spark: SparkSession, address: str) -> str:
+    """The schema in the footer of a Parquet file, with a line per field that is indented by its depth."""
     java = spark.sparkContext._jvm
     parquet, path = java.org.apache.parquet.hadoop, java.org.apache.hadoop.fs.Path(java.java.net.URI(address))
     file = parquet.util.HadoopInputFile.fromPath(path, spark._jsparkSession.sessionState().newHadoopConf())
     with closing(parquet.ParquetFileReader.open(file)) as reader:
-        outline = reader.getFileMetaData().getSchema().toString()
-    in_footer = re.findall(r"^  \w+ \S+ (\w+)", outline, re.MULTILINE)
-    return {name.lower() for name in [*in_footer, *re.findall(r"/(\w+)=", address)]}
+        return reader.getFileMetaData().getSchema().toString()

@@ -6,15 +6,16 @@ import copy
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfscope.session import tune_session
-from shelfscope.sinks.filesystem import parquet_columns
 from shelfscope.sources.databases import DatabaseTable
 from shelfscope.sources.extract import Extract, ItemList
+from shelfscope.sources.footers import check_files
 from shelfscope.sources.schemas import SCHEMAS, conform
 from shelfscope.sources.site import Site
 from shelfscope.vocabulary import PERIODICITIES
@@ -48,8 +49,8 @@ class Panel:
 
     A table is read from ``<folder>/<table>.parquet`` unless a keyword gives it another source: a
     Parquet path, a database table, or any DataFrame such as ``spark.table(...)``. A job needs
-    sources only for the tables that it uses, and fails if one lacks a declared column. To see files
-    that arrived later, open a new panel.
+    sources only for the tables that it uses, and fails if one of them, or any of its files, lacks a
+    declared column. To see files that arrived later, open a new panel.
     """
 
     observations = _table("observations")
@@ -142,28 +143,30 @@ class Panel:
             return source.assemble(self._read, schema, extract)
         if isinstance(source, DatabaseTable):
             return source.read(self.spark, schema, extract)
-        return self.spark.read.parquet(source) if isinstance(source, str) else source
+        return self._open_part(source, schema) if isinstance(source, str) else source
 
     def _open_files(self, name: str, path: str) -> DataFrame:
         """List a table's files once, so that all steps of a job see the same ones even as more arrive."""
         if name not in self._opened:
-            rows = None if self._checks_types else self.spark.read.schema(SCHEMAS[name]).parquet(path)
-            if rows is None or _lacks_columns(rows):
-                rows = conform(name, self.spark.read.parquet(path))
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            check_files(name, rows, SCHEMAS[name], self._checks_types)
             self._opened[name] = rows
         return self._opened[name]
 
+    def _open_part(self, path: str, schema: StructType) -> DataFrame:
+        """Likewise for a part of a table. It may hold only some columns of ``schema``, but those in every file."""
+        if path not in self._opened:
+            rows = self.spark.read.option("mergeSchema", True).parquet(path)
+            held = StructType([column for column in schema if column.name in rows.columns])
+            check_files(PurePosixPath(path).stem, rows, held)
+            self._opened[path] = rows
+        return self._opened[path]
+
 
 def _in_one_database(*sources: Source | None) -> bool:
     return all(isinstance(source, DatabaseTable) and source.database == sources[0].database for source in sources)
 
 
-def _lacks_columns(rows: DataFrame) -> bool:
-    """Whether a declared column would be read as nulls. One footer tells, without a Spark job."""
-    stored = parquet_columns(rows)
-    return stored is not None and not stored.issuperset(rows.columns)
-
-
 def open_panel(spark: SparkSession, data: str | Panel) -> Panel:
     """The panel in a folder of Parquet tables, or the given panel as it is."""
     return data if isinstance(data, Panel) else Panel(spark, data)

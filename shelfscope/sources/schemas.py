@@ -142,14 +142,19 @@ class SchemaError(ValueError):
 
 def conform(table: str, rows: DataFrame) -> DataFrame:
     """Return the declared columns of ``table``; raise if one is missing or has another type."""
-    found = dict(rows.dtypes)
+    if faults := faults_of(table, SCHEMAS[table], rows.schema):
+        raise SchemaError("; ".join(faults))
+    return rows.selectExpr(*SCHEMAS[table].names)
+
+
+def faults_of(table: str, declared: StructType, found: StructType) -> list[str]:
+    """A sentence for each declared column that is missing or has another type."""
+    kinds = {field.name.lower(): field.dataType.simpleString() for field in found}
     faults = []
-    for field in SCHEMAS[table]:
+    for field in declared:
         expected = field.dataType.simpleString()
-        if field.name not in found:
+        if field.name not in kinds:
             faults.append(f"{table}.{field.name} is missing")
-        elif found[field.name] != expected:
-            faults.append(f"{table}.{field.name} is {found[field.name]}, expected {expected}")
-    if faults:
-        raise SchemaError("; ".join(faults))
-    return rows.selectExpr(*SCHEMAS[table].names)
+        elif kinds[field.name] != expected:
+            faults.append(f"{table}.{field.name} is {kinds[field.name]}, expected {expected}")
+    return faults

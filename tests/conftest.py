@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -59,3 +61,11 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 def folder(request: pytest.FixtureRequest) -> str:
     """The panel folder whose fixture a test names by indirect parametrisation."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def mounted(spark: SparkSession, tmp_path: Path) -> str:
+    """The test's temporary folder under an address that only Hadoop's file systems understand."""
+    table = uuid.uuid4().hex
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    return f"viewfs://{table}/data"
