@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import all_present, named
 from shelfscope.functions.text import plain_decimal
-from shelfscope.vocabulary import REPORT_ATTRIBUTES
+from shelfscope.vocabulary import IS_REGISTERED_CODE, REPORT_ATTRIBUTES
 
 ITEM_DETAILS = ["supergroup_id", "supergroup_name", "module_id", "module_name", "item_type", "item_name"]
 HAS_CATEGORY = all_present("module_id", "supergroup_id")
@@ -51,7 +51,7 @@ def registered_factors(cross_codes: DataFrame) -> DataFrame:
     Only codes with a key of zero or less count. Repeats are dropped before the shuffle.
     """
     return (
-        cross_codes.where("item_id IS NOT NULL AND code_key <= 0")
+        cross_codes.where(f"item_id IS NOT NULL AND {IS_REGISTERED_CODE}")
         .groupBy("item_id")
         .agg(*named(registered="sort_array(collect_set(conv_factor))"))
     )

@@ -53,6 +53,7 @@ def requested_reports(panel: Panel, requests: DataFrame, demand: DataFrame) -> D
     Only requested periods are read. Requests meet observations first, while the rows are still narrow.
     """
     window = panel.during_each(requested_periods(requests, panel.periods)).for_items(demand)
+    window = window.for_report_details().pinned()
     requested = window.observations.join(demand, ["periodicity", "item_id"])
     in_scope = with_store(requested.where("period_id BETWEEN first_period AND last_period"), window.stores)
     rows = report_rows(

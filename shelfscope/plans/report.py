@@ -47,7 +47,7 @@ class ReportScope:
     def narrow(self, panel: Panel, selection: DataFrame, period_ids: Sequence[int] | None = None) -> Panel:
         """The part of the panel that the report needs, for all its periods or those in ``period_ids``."""
         window = panel.during(self.periodicity, self.period_ids(panel) if period_ids is None else period_ids)
-        return window.for_channels(self.channels).for_items(selection)
+        return window.for_channels(self.channels).for_items(selection).for_report_details()
 
 
 STANDARD_WEEKLY = ReportScope(standard.CHANNELS, WEEKLY, standard.LAST_WEEK, standard.WEEKS_BACK)
@@ -64,7 +64,7 @@ def report_observations(
     panel: Panel, selection: DataFrame, scope: ReportScope, period_ids: Sequence[int] | None = None
 ) -> DataFrame:
     """The observations that a report is made from, with their store's columns."""
-    window = scope.narrow(panel, selection, period_ids)
+    window = scope.narrow(panel, selection, period_ids).pinned()
     return extract_observations(window.observations, window.stores, window.periods, selection, scope.channels)
 
 
@@ -88,13 +88,13 @@ def price_report(
     """The data of a report, from a single scan of the observations.
 
     ``period_ids`` limits it to some of the scope's periods. Periods do not depend on each other,
-    so such parts add up to the whole report.
+    so such parts add up to the whole report. A delivery that arrives after this call is left out whole.
     """
-    panel = panel.for_items(selection)
     period_ids = scope.period_ids(panel) if period_ids is None else period_ids
-    observations = report_observations(panel, selection, scope, period_ids)
-    lookups = report_lookups(panel, selection, scope, period_ids)
-    return in_data_layout(report_rows(observations, panel.code_texts, lookups))
+    window = scope.narrow(panel, selection, period_ids).pinned()
+    observations = report_observations(window, selection, scope, period_ids)
+    lookups = report_lookups(window, selection, scope, period_ids)
+    return in_data_layout(report_rows(observations, window.code_texts, lookups))
 
 
 def store_report(panel: Panel, selection: DataFrame, scope: ReportScope, destination: ReportFolder) -> None:

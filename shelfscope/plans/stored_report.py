@@ -50,6 +50,7 @@ class StoredReport:
         the run after that many periods. The result has a row per period of the report, with the
         run that it was ``completed_in`` and its ``data_rows`` and ``expanded_value``.
         """
+        panel = panel.for_periodicity(scope.periodicity).pinned()
         period_ids = scope.period_ids(panel)
         window = {"period_to": scope.period_to, "periods_back": scope.periods_back, "period_ids": period_ids}
         parameters = {**_content_parameters(panel, selection, scope), **window}
@@ -77,6 +78,7 @@ class StoredReport:
         deliveries since they were stored are restated. The others keep their files. Another
         selection or other channels restate everything; the first call stores the whole report.
         """
+        panel = panel.for_periodicity(scope.periodicity).pinned()
         parameters = _content_parameters(panel, selection, scope)
         if self._selections.notes != parameters:
             self._selections.write(selection, notes=parameters)

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from decimal import Decimal
-from itertools import batched, pairwise, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from shelfscope.functions.columns import one_of
 from shelfscope.sources.extract import Extract
-from shelfscope.vocabulary import ITEM_KEY_TYPE
+from shelfscope.sources.key_ranges import RANGES_PER_STATEMENT, KeyRanges, any_of
+from shelfscope.sources.slicing import Slicer, literal
+from shelfscope.vocabulary import IS_REGISTERED_CODE, ITEM_KEY_TYPE
 
-# Some databases accept no longer list of values in a condition.
-_LONGEST_LIST = 1000
 _EXACT_NUMBERS = (DecimalType, IntegralType)
-# Text that every database reads alike between quotes.
-_PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .-]+")
+# A fetch is divided by the first few of these that its table has, and then by its other numbers.
+_SLICING_KEYS = ("item_id", "item_key", "period_id", "store_id")
+_MOST_SLICING_KEYS = 4
 
 
 @dataclass(frozen=True)
@@ -37,11 +36,35 @@ class Database:
     def table(self, name: str, slices: Sequence[str] = ()) -> DatabaseTable:
         """Refer to a table or view.
 
-        A fetch of more than ``rows_per_task`` is divided into ranges of the table's first numeric column.
-        ``slices`` replace those ranges: SQL conditions of which every row meets exactly one.
+        A fetch of more than ``rows_per_task`` is cut into slices of equal depth, from histograms of its keys.
+        ``slices`` spare those histograms: SQL conditions of which every row meets exactly one. Each period is
+        then fetched in these slices.
         """
         return DatabaseTable(self, name, tuple(slices))
 
+    def read(self, spark: SparkSession, table: str, predicates: list[str] | None = None) -> DataFrame:
+        """The rows of a table or of a named subquery, with one task for each of the ``predicates``."""
+        properties = {"fetchsize": str(self.fetch_size), **self.properties, "pushDownPredicate": "false"}
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+
+
+class Link(NamedTuple):
+    """A semi-join that the database carries out: a row is fetched only if a wanted row of ``table`` matches it.
+
+    ``on`` is the join condition, with ``{own}`` and ``{other}`` for the two tables. A row of ``table`` is wanted
+    if its ``columns`` meet ``extract``, or without one the restrictions of the fetch itself.
+    """
+
+    table: DatabaseTable
+    on: str
+    columns: Sequence[str]
+    extract: Extract | None = None
+
+    @classmethod
+    def by_key(cls, table: DatabaseTable, key: str, column: str) -> Link:
+        """The link by a shared ``key`` to the rows of ``table`` whose ``column`` is wanted."""
+        return cls(table, f"{{other}}.{key} = {{own}}.{key}", (column,))
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -50,93 +73,107 @@ class DatabaseTable:
     database: Database
     name: str
     slices: tuple[str, ...] = ()
-    link: tuple[str, str, str] | None = None
+    links: tuple[Link, ...] = ()
 
-    def linked_to(self, table: str, key: str, column: str) -> DatabaseTable:
-        """The same table, fetched only where ``key`` leads to a row of ``table`` whose ``column`` is wanted."""
-        return replace(self, link=(table, key, column))
+    def linked(self, *links: Link) -> DatabaseTable:
+        """The same table, of which a row is fetched only if one of the ``links`` leads somewhere."""
+        return replace(self, links=links)
 
-    def fetches(self, columns: Sequence[str], extract: Extract) -> list[str]:
-        """One SQL condition per fetch. Together they take in all rows of the extract.
+    def read(self, spark: SparkSession, schema: StructType, extract: Extract) -> DataFrame:
+        """Read each row of an extract once, in tasks of bounded size.
 
-        Many databases ignore case or trailing spaces, so text conditions may take in more, which Spark
-        then filters exactly. Only a long list applied through a link can bring a row twice.
+        Some more rows may come along, which Spark then filters exactly: many databases ignore case or trailing
+        spaces, and the ranges of a very scattered selection take in items between the selected ones.
         """
-        choices = _restrictions(columns, extract)
-        if self.link:
-            table, key, column = self.link
-            for conditions in _restrictions([column], extract):
-                choices.append([f"{key} IN (SELECT {key} FROM {table} WHERE {condition})" for condition in conditions])
-        return [" AND ".join(terms) or "1 = 1" for terms in product(*choices)]
-
-    def read(self, spark: SparkSession, schema: StructType, extract: Extract) -> DataFrame:
-        """Read the rows of an extract, with one task per fetch and slice."""
-        fetches = self.fetches(schema.names, extract) or ["1 = 0"]
-        slices = self.slices or self._ranges(spark, schema, fetches[0])
-        predicates = [f"{fetch} AND ({part})" for fetch in fetches for part in slices]
-        rows = spark.read.jdbc(self.database.url, self.name, predicates=predicates, properties=self._properties())
+        fetches = self._fetches(spark, schema.names, extract)
+        if self.slices:
+            periods = _each_period(schema.names, extract)
+            parts = [f"{period} AND ({part})" for period in periods for part in self.slices]
+            predicates = [f"{fetch} AND {part}" for fetch in fetches for part in parts]
+        else:
+            slicer = Slicer(lambda query: self._ask(spark, query).collect(), self.name, self.database.rows_per_task)
+            keys = _slicing_keys(self.database.read(spark, self.name).schema, schema.names)
+            predicates = [part for fetch in fetches for part in slicer.slices(fetch, keys)]
+        rows = self.database.read(spark, self.name, predicates or ["1 = 0"])
         declared = {column.name: column.dataType for column in schema}
         return rows.selectExpr(
             *(_adapted(column.name, column.dataType, declared.get(column.name.lower())) for column in rows.schema)
         )
 
-    def _ranges(self, spark: SparkSession, schema: StructType, typical_fetch: str) -> list[str]:
-        """Equally wide ranges of a numeric column, as many as the size of a typical fetch calls for."""
-        numbers = (column.name for column in schema if isinstance(column.dataType, _EXACT_NUMBERS))
-        key = next((name for name in numbers if name != "period_id"), None)
-        if key is None:
-            return ["1 = 1"]
-        figures = f"COUNT(*) AS n, MIN({key}) AS low, MAX({key}) AS high"
-        sizing = f"(SELECT {figures} FROM {self.name} WHERE {typical_fetch}) sizing"
-        [(rows, low, high)] = spark.read.jdbc(self.database.url, sizing, properties=self._properties()).collect()
-        parts = -(-int(rows) // self.database.rows_per_task)
-        if parts < 2 or low == high:
-            return ["1 = 1"]
-        cuts = [round(low + Decimal(high - low) * part / parts, 6) for part in range(1, parts)]
-        inner = (f"{key} >= {start} AND {key} < {stop}" for start, stop in pairwise(cuts))
-        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
-
-    def _properties(self) -> dict[str, str]:
-        return {"fetchsize": str(self.database.fetch_size), **self.database.properties, "pushDownPredicate": "false"}
-
-
-def _restrictions(columns: Sequence[str], extract: Extract) -> list[list[str]]:
-    """For each restriction that bears on these columns, disjoint conditions of which a wanted row meets one."""
-    choices = []
+    def last_arrival(self, spark: SparkSession, schema: StructType, extract: Extract) -> DataFrame:
+        """One row with the greatest ``loaded_at`` of an extract, which the database works out itself."""
+        wanted = self._condition(spark, schema.names, extract)
+        return self._ask(spark, f"SELECT MAX(loaded_at) AS loaded_at FROM {self.name} WHERE {wanted}")
+
+    def _fetches(self, spark: SparkSession, columns: Sequence[str], extract: Extract) -> list[str]:
+        """Disjoint conditions for an extract: one for each statement's worth of its item ranges."""
+        if not (extract.items and "item_id" in columns):
+            return [self._condition(spark, columns, extract)]
+        others = self._condition(spark, [column for column in columns if column != "item_id"], extract)
+        return [f"{some.condition('item_id')} AND {others}" for some in extract.items.ranges.batches()]
+
+    def _condition(self, spark: SparkSession, columns: Sequence[str], extract: Extract) -> str:
+        """One condition of bounded length that all rows of an extract meet."""
+        terms, matches = _restrictions(spark, columns, extract), []
+        for link in self.links:
+            wanted = link.table._condition(spark, link.columns, link.extract or extract)
+            if wanted == "1 = 1":
+                return " AND ".join(terms) or "1 = 1"
+            on = link.on.format(own=self.name.split()[-1], other=link.table.name.split()[-1])
+            matches.append(f"EXISTS (SELECT 1 FROM {link.table.name} WHERE {on} AND {wanted})")
+        return " AND ".join([*terms, any_of(matches)] if matches else terms) or "1 = 1"
+
+    def _ask(self, spark: SparkSession, query: str) -> DataFrame:
+        return self.database.read(spark, f"({query}) answer")
+
+
+def _restrictions(spark: SparkSession, columns: Sequence[str], extract: Extract) -> list[str]:
+    """A condition for each restriction that bears on these columns."""
+    terms = []
     if extract.periods is not None and {"periodicity", "period_id"} & set(columns):
-        each = (extract.period_condition(columns, name, [one]) for name, ids in extract.periods.items() for one in ids)
-        choices.append(list(dict.fromkeys(each)))
+        terms.append(any_of([extract.period_condition(columns, *chosen) for chosen in extract.periods.items()]))
+    # A database may keep finer times than Spark's microseconds, so each bound is the start of the next one.
+    if extract.loaded_after is not None and "loaded_at" in columns:
+        terms.append(f"loaded_at >= {_instant(spark, extract.loaded_after + 1)}")
+    if extract.loaded_until is not None and "loaded_at" in columns:
+        terms.append(f"(loaded_at < {_instant(spark, extract.loaded_until + 1)} OR loaded_at IS NULL)")
     if extract.items and "item_id" in columns:
-        choices.append(_in_lists("item_id", extract.items.keys))
+        terms.append(extract.items.ranges.coarsened(RANGES_PER_STATEMENT).condition("item_id"))
     if extract.items and "item_key" in columns:
-        choices += [[f"key_type = '{ITEM_KEY_TYPE}'"], _text_keys_among(extract.items.keys)]
-    if extract.channels is not None and "channel" in columns and all(map(_is_plain, extract.channels)):
-        choices.append(_in_lists("channel", (f"'{channel}'" for channel in sorted(set(extract.channels)))))
+        spelled = extract.items.ranges.coarsened(RANGES_PER_STATEMENT).text_condition("item_key")
+        terms.append(f"key_type = '{ITEM_KEY_TYPE}' AND {spelled}")
+    if extract.channels is not None and "channel" in columns and all(map(literal, extract.channels)):
+        terms.append(any_of([f"channel = {literal(channel)}" for channel in sorted(set(extract.channels))]))
     if extract.hierarchy_ids is not None and "hierarchy_id" in columns:
-        choices.append([one_of("hierarchy_id", extract.hierarchy_ids)])
+        terms.append(one_of("hierarchy_id", extract.hierarchy_ids))
     if extract.node_ids is not None and "node_id" in columns:
-        choices.append(_in_lists("node_id", sorted(set(map(int, extract.node_ids)))))
-    return choices
-
-
-def _text_keys_among(item_ids: Sequence[int]) -> list[str]:
-    """Conditions that ``item_key`` spells one of the numbers, whatever spaces, sign and zeros lead its digits."""
+        nodes = KeyRanges.of_spans((int(node), int(node)) for node in extract.node_ids)
+        terms.append(any_of([some.condition("node_id") for some in nodes.batches()]))
+    if extract.attribute_ids is not None and "attribute_id" in columns:
+        terms.append(one_of("attribute_id", extract.attribute_ids))
+    if extract.registered_codes_only and "code_key" in columns:
+        terms.append(IS_REGISTERED_CODE)
+    return terms
 
-    def digits_after(sign: str, magnitudes: Iterable[int]) -> list[str]:
-        digits = f"TRIM(LEADING '0' FROM TRIM(LEADING '{sign}' FROM TRIM(item_key)))"
-        return _in_lists(digits, (f"'{magnitude or ''}'" for magnitude in magnitudes))
 
-    positive = digits_after("+", (item_id for item_id in item_ids if item_id >= 0))
-    negative = digits_after("-", (-item_id for item_id in item_ids if item_id <= 0))
-    return positive + [f"TRIM(item_key) LIKE '-%' AND {condition}" for condition in negative]
+def _each_period(columns: Sequence[str], extract: Extract) -> list[str]:
+    if extract.periods is None:
+        return ["1 = 1"]
+    each = (extract.period_condition(columns, name, [one]) for name, ids in extract.periods.items() for one in ids)
+    return list(dict.fromkeys(each))
 
 
-def _is_plain(text: str | None) -> bool:
-    return bool(text and _PLAIN_TEXT.fullmatch(text))
+def _instant(spark: SparkSession, microseconds: int) -> str:
+    """An instant in JDBC's portable form. It is in the JVM's time zone, in which drivers also read stored times."""
+    instant = spark.sparkContext._jvm.java.sql.Timestamp(microseconds // 1_000_000 * 1000)
+    instant.setNanos(microseconds % 1_000_000 * 1000)
+    return f"{{ts '{instant.toString()}'}}"
 
 
-def _in_lists(expression: str, literals: Iterable[int | str]) -> list[str]:
-    return [f"{expression} IN ({', '.join(map(str, some))})" for some in batched(literals, _LONGEST_LIST)]
+def _slicing_keys(stored: StructType, declared: Sequence[str]) -> list[str]:
+    kinds = {column.name.lower(): column.dataType for column in stored}
+    numbers = (name for name in declared if isinstance(kinds.get(name), _EXACT_NUMBERS))
+    return list(dict.fromkeys([*(key for key in _SLICING_KEYS if key in kinds), *numbers]))[:_MOST_SLICING_KEYS]
 
 
 def _adapted(name: str, found: DataType, declared: DataType | None) -> str:

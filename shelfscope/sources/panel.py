@@ -6,20 +6,35 @@ import copy
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 from pathlib import PurePosixPath
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfscope.session import tune_session
-from shelfscope.sources.databases import DatabaseTable
-from shelfscope.sources.extract import Extract, ItemList
+from shelfscope.sources.databases import DatabaseTable, Link
+from shelfscope.sources.extract import Extract, Items
 from shelfscope.sources.footers import check_files
 from shelfscope.sources.schemas import SCHEMAS, conform
 from shelfscope.sources.site import Site
 from shelfscope.vocabulary import PERIODICITIES
 
+# When a row of descriptions or suffixes belongs to an observation.
+_DESCRIBES = "{other}.signature = {own}.signature AND {other}.code = {own}.code"
+_SUFFIX_APPLIES = (
+    "{other}.code_group = {own}.code_group AND {other}.period_id BETWEEN {own}.valid_from AND {own}.valid_to"
+)
+
+
+class Part(NamedTuple):
+    """A source, with the schema and the extract that it is read by."""
+
+    source: Source
+    schema: StructType
+    extract: Extract
+
 
 class Composite(ABC):
     """A source that is put together from other sources."""
@@ -28,6 +43,10 @@ class Composite(ABC):
     def assemble(self, read: Reader, schema: StructType, extract: Extract) -> DataFrame:
         """A table of the given schema. ``read`` reads an extract of a part with that part's schema."""
 
+    def stacked(self, schema: StructType, extract: Extract) -> list[Part]:
+        """The parts whose rows, one below the other, make up the table."""
+        return [Part(self, schema, extract)]
+
 
 type Source = str | DataFrame | DatabaseTable | Composite
 type Reader = Callable[[Source, StructType, Extract], DataFrame]
@@ -79,11 +98,7 @@ class Panel:
 
     def table(self, name: str) -> DataFrame:
         """The table called ``name``."""
-        if name not in self._sources:
-            raise ValueError(f"no source was given for table {name}")
-        source, stores = self._sources[name], self._sources.get("stores")
-        if name == "observations" and _in_one_database(source, stores):
-            source = source.linked_to(stores.name, "store_id", "channel")
+        source = self._source(name)
         if isinstance(source, str):
             rows = self._open_files(name, source)
         else:
@@ -119,11 +134,12 @@ class Panel:
         return self._narrowed(periodicities=[periodicity])
 
     def for_items(self, items: Sequence[int] | DataFrame) -> Panel:
-        """Let sources leave out other items. Databases do so for any items, files for those given as values.
+        """Let sources leave out other items; the job still has to join to its own.
 
-        A panel that is already for some items stays as it is.
+        Databases and clustered observations skip by ranges around any items, plain files by those given as
+        values. A panel that is already for some items stays as it is.
         """
-        return self if self._extract.items else self._narrowed(items=ItemList(items))
+        return self if self._extract.items else self._narrowed(items=Items(items))
 
     def for_channels(self, channels: Sequence[str]) -> Panel:
         """Let databases leave out the stores of other channels, and their observations."""
@@ -133,6 +149,65 @@ class Panel:
         """Let databases leave out other hierarchies and nodes."""
         return self._narrowed(hierarchy_ids=hierarchy_ids, node_ids=node_ids)
 
+    def for_report_details(self) -> Panel:
+        """Let databases leave out the details that no report on this panel's observations shows.
+
+        Those are other attributes than the site's, codes that are not registered, and the descriptions and
+        suffixes that belong to none of the observations.
+        """
+        attribute_ids = list(self.site.attributes.values())
+        return self._narrowed(attribute_ids=attribute_ids, registered_codes_only=True, observed_codes_only=True)
+
+    def high_water_mark(self) -> int | None:
+        """When the last of the observations arrived, in microseconds since 1970. A database works this out itself."""
+        parts = self._observation_parts()
+        if all(isinstance(part.source, DatabaseTable) for part in parts):
+            lasts = (source.last_arrival(self.spark, schema, extract) for source, schema, extract in parts)
+            arrivals = reduce(DataFrame.union, lasts)
+        else:
+            arrivals = self.observations
+        return arrivals.selectExpr("unix_micros(max(loaded_at))").first()[0]
+
+    def loaded(self, after: int | None = None, until: int | None = None) -> Panel:
+        """The panel with only the observations that arrived after one high-water mark and up to another."""
+        return self._narrowed(loaded_after=after, loaded_until=until)
+
+    def pinned(self) -> Panel:
+        """The panel with the observations that its databases hold now, whenever and however often tasks fetch them.
+
+        Each task has its own connection, so without a shared mark some would see a new delivery and others not.
+        This relies on deliveries being committed whole, in the order of their ``loaded_at``. Files need no mark,
+        as they are listed once, and a pinned panel keeps the one that it has.
+        """
+        in_database = any(isinstance(part.source, DatabaseTable) for part in self._observation_parts())
+        if not in_database or self._extract.loaded_until is not None:
+            return self
+        return self._narrowed(loaded_until=self.high_water_mark() or 0)
+
+    def _source(self, name: str) -> Source:
+        if name not in self._sources:
+            raise ValueError(f"no source was given for table {name}")
+        source, stores = self._sources[name], self._sources.get("stores")
+        if name == "observations" and _in_one_database(source, stores):
+            return source.linked(Link.by_key(stores, "store_id", "channel"))
+        return source
+
+    def _observation_parts(self) -> list[Part]:
+        whole = Part(self._source("observations"), SCHEMAS["observations"], self._extract)
+        return whole.source.stacked(whole.schema, whole.extract) if isinstance(whole.source, Composite) else [whole]
+
+    def _of_observed_codes(self, texts: DatabaseTable, columns: Sequence[str]) -> DatabaseTable:
+        """A table of descriptions, suffixes or both, linked to the observations if all lie in its database."""
+        parts = self._observation_parts()
+        if not _in_one_database(texts, *(part.source for part in parts)):
+            return texts
+        on = _DESCRIBES
+        if "text_kind" in columns:
+            on += f" AND ({{own}}.text_kind = 'DESCRIPTION' OR {_SUFFIX_APPLIES})"
+        elif "description_suffix" in columns:
+            on += f" AND {_SUFFIX_APPLIES}"
+        return texts.linked(*(Link(source, on, schema.names, extract) for source, schema, extract in parts))
+
     def _narrowed(self, **restrictions: Any) -> Panel:
         narrowed = copy.copy(self)
         narrowed._extract = replace(self._extract, **restrictions)
@@ -142,6 +217,8 @@ class Panel:
         if isinstance(source, Composite):
             return source.assemble(self._read, schema, extract)
         if isinstance(source, DatabaseTable):
+            if extract.observed_codes_only and {"description", "description_suffix"} & set(schema.names):
+                source = self._of_observed_codes(source, schema.names)
             return source.read(self.spark, schema, extract)
         return self._open_part(source, schema) if isinstance(source, str) else source
 

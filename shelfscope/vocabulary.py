@@ -22,6 +22,9 @@ REPORT_ATTRIBUTES = {"pnu": 1016, "wtu": 1015, "piece": 1043, "brand": 1318, "pa
 # Key type of the benchmark rows that price a single item.
 ITEM_KEY_TYPE = "_NAN_"
 
+# The cross codes whose conversion factors count as registered for their item.
+IS_REGISTERED_CODE = "code_key <= 0"
+
 # A review finds fault with a price only by giving another, positive one. Never null.
 CORRECTS_PRICE = "(corrected_price > 0 AND corrected_price IS DISTINCT FROM fact_price) IS TRUE"
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from shelfscope import build_session
 from tests.awkward_panel import awkward_tables
@@ -69,3 +69,16 @@ def mounted(spark: SparkSession, tmp_path: Path) -> str:
     table = uuid.uuid4().hex
     spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
     return f"viewfs://{table}/data"
+
+
+@pytest.fixture
+def fetches(monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFrame]:
+    """The rows of each database table that are sent to Spark."""
+    fetched, read = {}, DataFrameReader.jdbc
+
+    def recording(reader, url, table, **settings):
+        fetched[table] = read(reader, url, table, **settings)
+        return fetched[table]
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", recording)
+    return fetched

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
-from datetime import date, datetime
+from datetime import datetime
+from tempfile import NamedTemporaryFile
 from typing import Any
 
 import pyarrow as pa
@@ -17,27 +18,40 @@ _DERBY_TYPES = {"string": "VARCHAR(99)", "decimal(38,0)": "DECIMAL(31)"}
 
 
 def in_process_database(spark: SparkSession, *statements: str) -> Database:
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    with closing(spark.sparkContext._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex}", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    execute(spark, database, *statements)
+    return database
+
+
+def execute(spark: SparkSession, database: Database, *statements: str) -> None:
+    connect = spark.sparkContext._jvm.java.sql.DriverManager.getConnection
+    with closing(connect(f"{database.url};create=true")) as connection:
         for statement in statements:
             connection.createStatement().execute(statement)
-    return Database(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 
 
 def database_of(spark: SparkSession, **tables: pa.Table) -> Database:
-    statements = []
+    database = in_process_database(spark)
     for name, rows in tables.items():
         kinds = {field.name: field.dataType.simpleString() for field in from_arrow_schema(rows.schema)}
         columns = ", ".join(f"{column} {_DERBY_TYPES.get(kind, kind)}" for column, kind in kinds.items())
-        statements.append(f"CREATE TABLE {name} ({columns})")
-        for row in rows.to_pylist():
-            statements.append(f"INSERT INTO {name} VALUES ({', '.join(map(_literal, row.values()))})")
-    return in_process_database(spark, *statements)
+        execute(spark, database, f"CREATE TABLE {name} ({columns})")
+        insert(spark, database, name, rows)
+    return database
+
+
+def insert(spark: SparkSession, database: Database, table: str, rows: pa.Table) -> None:
+    """Add rows in one transaction."""
+    with NamedTemporaryFile("w", encoding="utf-8") as file:
+        file.writelines(",".join(map(_field, row.values())) + "\n" for row in rows.to_pylist())
+        file.flush()
+        arguments = f"NULL, '{table.upper()}', '{file.name}', NULL, NULL, 'UTF-8', 0"
+        execute(spark, database, f"CALL SYSCS_UTIL.SYSCS_IMPORT_TABLE({arguments})")
 
 
-def _literal(value: Any) -> str:
+def _field(value: Any) -> str:
     if isinstance(value, datetime):
-        return f"'{value:%Y-%m-%d %H:%M:%S}'"
-    if isinstance(value, str | date):
-        return f"'{value}'"
-    return "NULL" if value is None else str(value)
+        return f"{value.astimezone():%Y-%m-%d %H:%M:%S.%f}"
+    if isinstance(value, str):
+        return '"' + value.replace('"', '""') + '"'
+    return "" if value is None else str(value)
