@@ -14,7 +14,7 @@ from shelfscope.operators.enrichment import Lookups, enrich_observations, prepar
 from shelfscope.operators.measures import derive_measures, expand_measures, with_weight
 from shelfscope.operators.observations import attach_descriptions, extract_observations
 from shelfscope.operators.selection import collect_tags, select_by_keys, select_by_tags, tagged_nodes
-from shelfscope.sinks.reports import ReportFolder, in_data_layout
+from shelfscope.sinks.reports import Edition, ReportFolder, in_data_layout
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import MONTHLY, PERIODICITIES, WEEKLY
 
@@ -78,7 +78,11 @@ def report_lookups(
 
 def report_rows(observations: DataFrame, code_texts: DataFrame, lookups: Lookups) -> DataFrame:
     """Give observations that have their store's columns everything else that a report shows."""
-    enriched = enrich_observations(attach_descriptions(observations, code_texts), lookups)
+    return with_report_measures(enrich_observations(attach_descriptions(observations, code_texts), lookups))
+
+
+def with_report_measures(enriched: DataFrame) -> DataFrame:
+    """Add the prices, the plain and expanded measures and the empty comments to rows that have their lookups."""
     return expand_measures(with_weight(derive_measures(enriched))).withColumn("comments", F.lit(""))
 
 
@@ -97,7 +101,7 @@ def price_report(
     return in_data_layout(report_rows(observations, window.code_texts, lookups))
 
 
-def store_report(panel: Panel, selection: DataFrame, scope: ReportScope, destination: ReportFolder) -> None:
+def store_report(panel: Panel, selection: DataFrame, scope: ReportScope, destination: ReportFolder) -> Edition:
     """Write a report's selection and data, replacing an earlier report at the destination.
 
     The data is built from the stored selection, which is then resolved only once and has a known
@@ -106,17 +110,18 @@ def store_report(panel: Panel, selection: DataFrame, scope: ReportScope, destina
     with destination.new_edition() as edition:
         edition.write("selection", selection)
         edition.write("data", price_report(panel, edition.read("selection"), scope))
+    return edition
 
 
 def run_tag_report(
     panel: Panel, scope: ReportScope, tags: Sequence[str], hierarchy_ids: Sequence[int], destination: ReportFolder
-) -> None:
+) -> Edition:
     """Store the report on all items under ``tags`` in the given hierarchies."""
-    store_report(panel, tag_selection(panel, tags, hierarchy_ids), scope, destination)
+    return store_report(panel, tag_selection(panel, tags, hierarchy_ids), scope, destination)
 
 
 def run_item_report(
     panel: Panel, scope: ReportScope, item_ids: Sequence[int] | DataFrame, destination: ReportFolder
-) -> None:
+) -> Edition:
     """Store the report on the given items. The hierarchy is not read and needs no source."""
-    store_report(panel.for_items(item_ids), select_by_keys(panel.spark, item_ids), scope, destination)
+    return store_report(panel.for_items(item_ids), select_by_keys(panel.spark, item_ids), scope, destination)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.columns import named
 from shelfscope.plans.report import ReportScope, price_report
 from shelfscope.scaling.joins import look_up
-from shelfscope.sinks.reports import ReportFolder
+from shelfscope.sinks.reports import Edition, ReportFolder
 from shelfscope.sources.panel import Panel
 
 # The columns that a report with carried comments has after the usual ones.
@@ -38,7 +38,9 @@ def carry_comments(report: DataFrame, reviews: DataFrame) -> DataFrame:
     return matched.withColumns(carried).select(*report.columns, *CARRIED_LAYOUT)
 
 
-def store_commented_report(panel: Panel, selection: DataFrame, scope: ReportScope, destination: ReportFolder) -> None:
+def store_commented_report(
+    panel: Panel, selection: DataFrame, scope: ReportScope, destination: ReportFolder
+) -> Edition:
     """Write a report whose data carries the comments in the panel's reviews, which are only read."""
     period_ids = scope.period_ids(panel)
     reviews = panel.during(scope.periodicity, period_ids).report_reviews
@@ -46,3 +48,4 @@ def store_commented_report(panel: Panel, selection: DataFrame, scope: ReportScop
         edition.write("selection", selection)
         report = price_report(panel, edition.read("selection"), scope, period_ids)
         edition.write("data", carry_comments(report, reviews), **CARRIED_LAYOUT)
+    return edition

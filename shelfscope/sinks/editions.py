@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -13,9 +17,11 @@ from shelfscope.sinks.filesystem import Folder
 
 # The file that marks an edition as complete. It holds the edition's file format.
 _COMPLETE = "_COMPLETE"
+_CLAIM = "_CLAIM-"
+_FIRST_PAUSE_SECONDS = 0.02
 
-# The edition that this process wrote last at each destination.
-_OWN_EDITIONS: dict[str, str] = {}
+# The complete editions that this process has written at each destination and may remove.
+_OWN_EDITIONS: defaultdict[str, set[str]] = defaultdict(set)
 
 
 class Published(NamedTuple):
@@ -28,8 +34,9 @@ class Published(NamedTuple):
 class Editions:
     """The folders ``<path>/edition-<number>``, of which the newest complete one is in force.
 
-    A failed write leaves the earlier edition in force and does not block a retry. Editions that this process
-    wrote are removed once it replaces them, unless ``keep`` is set. Those of other runs may hold an analyst's
+    A failed write leaves the earlier edition in force and does not block a retry. Runs that overlap get separate
+    editions, and the one that began last ends up in force. A run removes the editions that this process had
+    completed before it began, except those written with ``keep``. Those of other processes may hold an analyst's
     comments and are never removed; :meth:`superseded` lists them for a retention job.
     """
 
@@ -52,16 +59,36 @@ class Editions:
 
     @contextmanager
     def new(self, file_format: str = "parquet") -> Iterator[str]:
-        """Write an edition into the folder given to this block; it comes into force if the block succeeds."""
-        earlier = self._names()
-        name = f"edition-{_number(earlier[0]) + 1 if earlier else 1:04d}"
+        """Write an edition into the folder given to this block; it comes into force if the block succeeds.
+
+        The folder exists already, and holds only hidden files.
+        """
+        own = _OWN_EDITIONS[self._folder.address]
+        replaced = own.copy().intersection(self._names())
+        name = self._claim()
         yield f"{self.path}/{name}"
         self._folder.publish_text(f"{name}/{_COMPLETE}", file_format)
-        replaced = _OWN_EDITIONS.pop(self._folder.address, None)
+        own -= replaced
+        for earlier in replaced:
+            self._folder.remove(earlier)
         if not self._keep:
-            _OWN_EDITIONS[self._folder.address] = name
-            if replaced in earlier:
-                self._folder.remove(replaced)
+            own.add(name)
+
+    def _claim(self) -> str:
+        """Take the next number, so that no other run can.
+
+        A run leaves its mark in the edition's folder and then looks for other marks. Of two that race, at least
+        one sees the other's and tries a higher number. That needs no lock and no atomic rename, only listings that
+        show what has been written, so it holds on object stores too.
+        """
+        pause = _FIRST_PAUSE_SECONDS
+        while True:
+            name, mark = f"edition-{max(map(_number, self._names()), default=0) + 1:04d}", _CLAIM + uuid.uuid4().hex
+            self._folder.touch(f"{name}/{mark}")
+            if [entry for entry in self._folder.names_in(name) if entry.startswith(_CLAIM)] == [mark]:
+                return name
+            time.sleep(random.uniform(0, pause))
+            pause *= 2
 
     def _names(self) -> list[str]:
         """All editions, newest first."""
@@ -72,7 +99,7 @@ class Editions:
 def publish_table(rows: DataFrame, destination: str) -> DataFrame:
     """Store ``rows`` as Parquet in a new edition at ``destination``, and read them from there."""
     with Editions(rows.sparkSession, destination).new() as folder:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -45,6 +45,10 @@ class Folder:
         finally:
             stream.close()
 
+    def touch(self, name: str) -> None:
+        """Create a new, empty file."""
+        self._files.create(self._locate(name), False).close()
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a new UTF-8 file that appears whole or not at all."""
         self.publish(name, text.encode())
