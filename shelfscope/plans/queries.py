@@ -12,6 +12,7 @@ from shelfscope.functions.columns import as_doubles, named
 from shelfscope.operators.selection import SELECTION_COLUMNS, select_items
 from shelfscope.plans import batch_reports, benchmark_refresh
 from shelfscope.plans.redeliveries import CurrentObservations
+from shelfscope.plans.releases import publish_release
 from shelfscope.plans.report import STANDARD_MONTHLY, STANDARD_WEEKLY, run_item_report, run_tag_report
 from shelfscope.scaling.joins import look_up
 from shelfscope.sinks.reports import ReportFolder
@@ -91,3 +92,8 @@ def refresh_benchmarks(spark: SparkSession, data: str | Panel, destination: str
     """The benchmark table after upserting prices recomputed from the panel."""
     destination = destination or work_folder(spark, "benchmarks")
     return as_doubles(benchmark_refresh.refresh_benchmarks(open_panel(spark, data), destination))
+
+
+def release_period_totals(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
+    """Category totals after merging versions, applying corrections and filling prices, with each step's value."""
+    return publish_release(open_panel(spark, data), destination or work_folder(spark, "releases"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from shelfscope.vocabulary import IS_AUDIT, ITEM_PERIOD, OBSERVATION, SERIES
 _SERIES_PERIOD = [*SERIES, "period_id"]
 
 
-def impute_audit_prices(observations: DataFrame) -> DataFrame:
-    """A ``price`` for each audit record without one, and where it was ``filled_from``.
+def impute_audit_prices(observations: DataFrame, keep: Sequence[str] = OBSERVATION) -> DataFrame:
+    """For each audit record without a price: its ``keep`` columns, a ``price`` and where that was ``filled_from``.
 
     The store's latest earlier price for the item is preferred (``history``), then the median of the
     item's audited prices in the same period (``peers``). Filled prices never fill other rows.
@@ -26,7 +28,7 @@ def impute_audit_prices(observations: DataFrame) -> DataFrame:
         .transform(look_up, _earlier_prices(audits), _SERIES_PERIOD, "left")
         .transform(look_up, peers, ITEM_PERIOD, "left")
         .selectExpr(
-            *OBSERVATION,
+            *keep,
             "coalesce(earlier_price, peer_price) AS price",
             """CASE WHEN earlier_price IS NOT NULL THEN 'history'
                     WHEN peer_price IS NOT NULL THEN 'peers'

@@ -73,13 +73,23 @@ def judge_corrections(records: DataFrame, reviews: DataFrame) -> DataFrame:
     return corrected.select("review.*", "outcome", *applied)
 
 
-def corrected_records(records: DataFrame, judged: DataFrame) -> DataFrame:
-    """All records, with the changes of the applied corrections. A record has one of those at most."""
+def corrected_records(records: DataFrame, judged: DataFrame, mark: str | None = None) -> DataFrame:
+    """All records, with the changes of the applied corrections. A record has one of those at most.
+
+    ``mark`` names a further column, which tells whether a record has one.
+    """
     changes = judged.where(_APPLIED).select(*RECORD_KEY, "changes")
     changed = {name: F.expr(f"IF(changes IS NULL, {name}, changes.{name})") for name in _CHANGES}
+    if mark:
+        changed[mark] = F.expr("changes IS NOT NULL")
     return records.join(changes, RECORD_KEY, "left").withColumns(changed).drop("changes")
 
 
+def unapplied_corrections(judged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The reviews whose correction was not applied, with their ``outcome``."""
+    return judged.where(f"NOT {_APPLIED}").select(*reviews.columns, "outcome")
+
+
 def apply_corrections(observations: DataFrame, reviews: DataFrame, destination: str) -> DataFrame:
     """Publish the current scan and audit ``records`` as corrected, and return the judged corrections.
 
@@ -89,6 +99,6 @@ def apply_corrections(observations: DataFrame, reviews: DataFrame, destination:
     with Editions(records.sparkSession, destination).new() as folder:
         judged = materialize(judge_corrections(records, reviews), f"{folder}/corrections")
         corrected_records(records, judged).write.parquet(f"{folder}/records")
-        judged.where(f"NOT {_APPLIED}").select(*reviews.columns, "outcome").write.parquet(f"{folder}/quarantine")
+        unapplied_corrections(judged, reviews).write.parquet(f"{folder}/quarantine")
     release(records)
     return judged
