@@ -44,6 +44,9 @@ MEASURE_FORMULAS = {
 
 MEASURES = list(MEASURE_FORMULAS)
 
+# The exact value of a group of observations of any record types; 0 if none has one.
+TOTAL_VALUE = f"coalesce(sum(IF({IS_SCAN_OR_AUDIT}, {MEASURE_FORMULAS['value']}, NULL)), 0)"
+
 
 def derive_measures(observations: DataFrame) -> DataFrame:
     """Keep the scan and audit records and add the columns in ``MEASURES``, as exact decimals."""
