@@ -16,11 +16,12 @@ from shelfscope.pricing import queries as pricing
 from shelfscope.quality import queries as quality
 from shelfscope.reviews import queries as reviews
 from shelfscope.sources import queries as sources
+from shelfscope.storage import queries as storage
 
 # Every public function of a package's ``queries`` module takes a session and a panel or its folder.
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (plans, sources, operators, pricing, reviews, quality, market, estimation, models)
+    for module in (plans, sources, storage, operators, pricing, reviews, quality, market, estimation, models)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

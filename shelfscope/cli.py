@@ -16,16 +16,21 @@ from shelfscope.analyses import ANALYSES
 from shelfscope.functions.tags import DEFAULT_ALPHABET
 from shelfscope.operators.selection import select_by_keys
 from shelfscope.plans.redeliveries import CurrentObservations
+from shelfscope.plans.releases import publish_release
 from shelfscope.plans.report import ReportScope, store_report, tag_selection
 from shelfscope.plans.stored_report import StoredReport
 from shelfscope.reviews.comments import store_commented_report
 from shelfscope.session import build_session
 from shelfscope.sinks.editions import Editions
 from shelfscope.sinks.reports import FILE_FORMATS, ReportFolder, write_table
+from shelfscope.sinks.upserts import CROWDED
 from shelfscope.sources.databases import Database
 from shelfscope.sources.layouts import LAYOUTS, PACKED, database_sources, folder_sources
 from shelfscope.sources.panel import Panel, Source
 from shelfscope.sources.site import Site
+from shelfscope.storage.buckets import BucketedPanel, bucket_panel
+from shelfscope.storage.clustering import SHARES, ClusteredObservations, cluster_observations
+from shelfscope.storage.mirror import Mirror
 from shelfscope.streaming.alerts import PriceAlerts
 from shelfscope.streaming.backlog import ReviewBacklog
 from shelfscope.streaming.delivery_monitor import DeliveryMonitor
@@ -64,9 +69,11 @@ def _report(options: Namespace) -> None:
     """Write a price report's selection and data, and print the folder that holds them."""
     panel = _panel(options)
     destination = ReportFolder(panel.spark, options.destination, options.format)
-    store = store_commented_report if options.carry_comments else store_report
-    store(panel, _selection(panel, options), options.scope, destination)
-    print(destination.current().path)
+    if options.from_buckets:
+        store = BucketedPanel(panel.spark, options.from_buckets).store_report
+    else:
+        store = partial(store_commented_report if options.carry_comments else store_report, panel)
+    print(store(_selection(panel, options), options.scope, destination).path)
 
 
 def _resume(options: Namespace) -> None:
@@ -114,13 +121,36 @@ def _compact(options: Namespace) -> None:
     CurrentObservations(build_session(options.master), options.destination).current.compact()
 
 
+def _mirror(options: Namespace) -> None:
+    """Copy the observations that have arrived in a live panel since the last run."""
+    panel = _panel(options)
+    mirror = Mirror(panel.spark, options.destination)
+    mirror.update(panel, options.run)
+    mirror.compact(options.compact_after)
+
+
+def _cluster(options: Namespace) -> None:
+    """Rewrite the observations into pieces by item, so that a report on few items reads little."""
+    cluster_observations(_panel(options), options.destination, options.shares)
+
+
+def _bucket(options: Namespace) -> None:
+    """Store the facts and lookups in matching buckets, for making many reports from them."""
+    bucket_panel(_panel(options), options.destination, options.buckets)
+
+
+def _release(options: Namespace) -> None:
+    """Merge, correct and fill the deliveries, and publish them with their category totals."""
+    publish_release(_panel(options), options.destination)
+
+
 def _run(options: Namespace) -> None:
     """Run an analysis over the whole panel and write it to a new edition in DESTINATION/result."""
     panel, analysis = _panel(options), ANALYSES[options.analysis]
     if "destination" in inspect.signature(analysis).parameters:
         analysis = partial(analysis, destination=options.tables or options.destination)
     with Editions(panel.spark, f"{options.destination}/result").new(options.format) as folder:
-        write_table(analysis(panel.spark, panel), folder, options.format)
+        write_table(analysis(panel.spark, panel), folder, options.format, mode="append")
     print(folder)
 
 
@@ -148,9 +178,16 @@ def _settings(file: Path | None) -> dict[str, Any]:
 
 
 def _source(spark: SparkSession, entry: str | dict[str, Any]) -> Source:
-    """A Parquet path, ``{"table": ...}`` in the catalog, or ``{"url": ..., "table": ...}`` in a database."""
+    """A Parquet path, ``{"table": ...}`` in the catalog, or ``{"url": ..., "table": ...}`` in a database.
+
+    Observations can also be ``{"mirror": ...}`` or ``{"clustered": ...}``, with the destination of that command.
+    """
     if isinstance(entry, str):
         return entry
+    if "mirror" in entry:
+        return Mirror(spark, entry["mirror"])
+    if "clustered" in entry:
+        return ClusteredObservations(spark, entry["clustered"])
     if "url" not in entry:
         return spark.table(entry["table"])
     return Database(entry["url"], entry.get("properties", {})).table(entry["table"], entry.get("slices", ()))
@@ -220,7 +257,8 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    single = add("report", _report, report, files)
+    single = add("report", _report, report, files).add_mutually_exclusive_group()
+    single.add_argument("--from-buckets", metavar="FOLDER", help="read what the bucket command has stored there")
     single.add_argument("--carry-comments", action="store_true", help="fill the comments from report_reviews")
     resume = add("resume", _resume, report)
     resume.add_argument("--periods-per-step", type=int, default=8, help="periods to commit at a time")
@@ -234,6 +272,13 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--batch", required=True, help="Parquet path of the delivered observations")
     merge.add_argument("--batch-id", type=int, required=True, help="number under which set-aside rows are filed")
     add("compact", _compact, job)
+    mirror = add("mirror", _mirror, panel)
+    mirror.add_argument("--run", type=int, help="number under which the copied rows are filed, if not the next")
+    mirror.add_argument("--compact-after", type=int, default=CROWDED, help="runs after which a period is rewritten")
+    cluster = add("cluster", _cluster, panel)
+    cluster.add_argument("--shares", type=int, default=SHARES, help="a piece holds at most one of so many equal shares")
+    add("bucket", _bucket, panel).add_argument("--buckets", type=int, help="tasks that are to read a report's facts")
+    add("release", _release, panel)
     run = add("run", _run, panel, files)
     run.add_argument("analysis", choices=ANALYSES, metavar="ANALYSIS")
     run.add_argument("--tables", help="folder for the tables that an analysis keeps, if not the destination")
