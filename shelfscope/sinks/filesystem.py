@@ -22,6 +22,11 @@ class Folder:
         """The folder's absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._root).toString()
 
+    @property
+    def store_address(self) -> str:
+        """The address of an existing folder in the store that really holds it, behind any mount table."""
+        return self._files.resolvePath(self._root).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._locate(name))
@@ -32,6 +37,19 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._locate(subfolder))]
 
+    def files(self) -> dict[str, int]:
+        """The size of every file at any depth. Unlike Spark's readers, this leaves out no name as hidden."""
+        sizes, folders = {}, [""]
+        while folders:
+            folder = folders.pop()
+            for status in self._files.listStatus(self._locate(f"./{folder}")):
+                name = folder + status.getPath().getName()
+                if status.isDirectory():
+                    folders.append(f"{name}/")
+                else:
+                    sizes[name] = status.getLen()
+        return sizes
+
     def last_match(self, pattern: str) -> str | None:
         """The file name that sorts last among those matching a glob, without fetching the others."""
         matches = self._files.globStatus(self._locate(pattern))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute ``rows`` once, into a new Parquet table at ``path`` or in a work folder, and read from there.
 
     Unlike a checkpoint, a table tells the planner its true size. A checkpoint inherits an estimate
     that grows with every join, which rules out broadcasts and stalls the planning of long loops.
+    ``options`` go to the Parquet writer.
     """
     folder = path or work_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(folder)
+    rows.write.options(**options or {}).parquet(folder)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     if not path:
         _OWN_FOLDERS[table] = folder
