@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -58,6 +59,23 @@ def blocks[Item](
         yield block
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Consecutive rows with at most ``limit`` bytes in their column ``text``, and those texts as bytes."""
+    for batch in batches:
+        done = 0
+        for texts in blocks(byte_strings(batch["text"]), limit):
+            yield batch.slice(done, len(texts)), texts
+            done += len(texts)
+
+
+def runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut wherever a column of whole numbers changes, each part with its number."""
+    for batch in batches:
+        numbers = batch[column].to_numpy()
+        for first, stop in pairwise(run_bounds(numbers)):
+            yield int(numbers[first]), batch[first:stop]
+
+
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The slices of ``values`` between consecutive ``bounds`` as binary cells, which Spark moves without parsing."""
     offsets = pa.array(bounds * values.itemsize, pa.int32())

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfscope.llm.tasks import bounds_of, pack, unpack
+from shelfscope.llm.tasks import blocks, bounds_of, pack, unpack
+
+# A word is encoded once per this much text.
+ENCODING_BYTES = 12 << 20
 
 # Classes of bytes. A byte is "unsure" if it is a control character or may begin a Unicode space.
 _ALPHANUMERIC, _WIDE, _SIGN, _SPACE, _UNSURE = range(5)
 _UNICODE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PLAIN_SPLITTER = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
 _WORDS_PER_CALL = 256
+_PIECE_SPACE = "\u2581"
 
 
 def _byte_class(byte: bytes) -> int:
@@ -31,21 +38,25 @@ _CLASSES = bytes(_byte_class(bytes([byte])) for byte in range(256))
 
 
 class Encoder:
-    """A tokenizer of the ``tokenizers`` library that adds no special tokens and takes their strings for text.
+    """A tokenizer of the ``tokenizers`` library that adds no special tokens.
+
+    The string of a special token within a text gets that token's id, unless ``special_as_text`` is set.
 
     A plain byte-level BPE never merges across certain places, such as the space before a word. With such
     a tokenizer, texts are cut there and only the distinct parts are encoded, which gives the same ids
     several times faster. Any other tokenizer encodes text by text.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, special_as_text: bool = False) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        settings, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
+        self._by_word = _is_plain_byte_level(settings)
+        self._tokenizer.encode_special_tokens = special_as_text or self._by_word
+        self._special = {one["content"].encode(): one["id"] for one in settings["added_tokens"] if not special_as_text}
+        self.id_count = max(vocabulary.values()) + 1
+        self._token_bytes = np.zeros(self.id_count, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,13 +64,30 @@ class Encoder:
         if not self._by_word:
             encoded = [self._ids([text.decode()]) for text in texts]
             return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
-        data, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
-        is_cut = _safe_cuts(data, text_bounds)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pack(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
+        if not any(special in text for special in self._special for text in texts):
+            return _encode_distinct(texts, _safe_cuts, self._encode_words)
+        special = re.compile(b"(%b)" % b"|".join(map(re.escape, sorted(self._special, key=len, reverse=True))))
+        splits = [special.split(text) for text in texts]
+        ids, bounds = _encode_distinct([one for split in splits for one in split[::2]], _safe_cuts, self._encode_words)
+        # Each stretch of plain text but a text's first has a special token before it.
+        firsts = bounds_of([len(split) // 2 + 1 for split in splits])
+        between = [self._special[one] for split in splits for one in split[1::2]]
+        return np.insert(ids, np.delete(bounds, firsts), between), bounds[firsts] + firsts - np.arange(len(firsts))
+
+    def encode_with_end(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`encode`, with ``end_id`` after each text."""
+        ids, bounds = self.encode(texts)
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id of a byte-level vocabulary stands for.
+
+        Such a vocabulary shows a printable byte as itself, and the others in turn as the characters from 256 on.
+        """
+        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+        shown_as = dict(enumerate(hidden, 256))
+        tokens = (self._tokenizer.id_to_token(number) or "" for number in range(self.id_count))
+        return [token.translate(shown_as).encode("latin-1", errors="replace") for token in tokens]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Words that cannot merge with the one before them share a string with it."""
@@ -80,21 +108,83 @@ class Encoder:
         return np.array(encoding.ids, np.uint32)
 
 
+class PieceEncoder:
+    """A SentencePiece model. If no piece reaches from a word into the next, only distinct words are encoded."""
+
+    def __init__(self, model: bytes) -> None:
+        self._model = SentencePieceProcessor(model_proto=model)
+        keeps_spaces = "".join(self._model.encode(" a  b ", out_type=str)).replace(_PIECE_SPACE, " ") == "  a  b "
+        self._by_word = keeps_spaces and not any(b" " in piece.lstrip(b" ") for piece in self.spellings())
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds of each text's ids."""
+        if self._by_word:
+            return _encode_distinct([b" " + text if text else b"" for text in texts], _word_starts, self._encode_words)
+        ids = _id_lists(self._model.encode(texts, num_threads=1))
+        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        return [
+            bytes.fromhex(piece[3:-1]) if self._model.is_byte(number) else piece.replace(_PIECE_SPACE, " ").encode()
+            for number, piece in enumerate(map(self._model.id_to_piece, range(len(self._model))))
+        ]
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words that begin with a space. The model adds that space itself, except to nothing."""
+        space, encoded = [self._model.piece_to_id(_PIECE_SPACE)], [_id_lists([])]
+        for block in blocks(words.to_numpy(zero_copy_only=False)):
+            ids = self._model.encode([word[1:] for word in block], num_threads=1)
+            encoded.append(_id_lists([some or space for some in ids]))
+        return pa.concat_arrays(encoded)
+
+
 @cache
 def encoder_for(definition: str) -> Encoder:
     """The encoder of a tokenizer's JSON definition, built once per process."""
     return Encoder(definition)
 
 
+def _encode_distinct(
+    texts: list[bytes],
+    find_cuts: Callable[[bytes, np.ndarray], np.ndarray],
+    encode_words: Callable[[pa.Array], pa.ListArray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts into words and encode the distinct ones; returns all ids end to end, and each text's bounds."""
+    data, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
+    is_cut = find_cuts(data, text_bounds)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pack(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
+    ids = encode_words(words.dictionary).take(words.indices)
+    return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
+
+
+def _id_lists(lists: list[list[int]]) -> pa.ListArray:
+    bounds = bounds_of(list(map(len, lists))).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(lists), np.uint32, bounds[-1]))
+
+
+def _word_starts(data: bytes, _: np.ndarray) -> np.ndarray:
+    """Mark the first space of each run. The sign that SentencePiece writes for a space would continue the run."""
+    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = is_space[1:] & ~is_space[:-1]
+    cuts[[found.end() for found in re.finditer(_PIECE_SPACE.encode(), data)]] = False
+    return cuts
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         all(splitter.get(option) == value for option, value in _PLAIN_SPLITTER.items())
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and definition["normalizer"] is None
-        and all(token["special"] for token in definition["added_tokens"])
+        and all(token["special"] for token in added)
+        and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+        and len({token["normalized"] for token in added}) < 2
     )
 
 

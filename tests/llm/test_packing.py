@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,29 +12,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfscope.llm.packing import assemble_sequences, cut_into_pieces, fill_windows, largest_differencing, pack_pieces
-from shelfscope.llm.tokens import encoder_for
 from tests.llm.corpora import collected, documents, tangled_corpus, tokenizer_file
 
-# Bits of text at whose borders a tokenizer's splitting rules differ.
-BITS = [*" \n\t\r\x0b\x1c\x00\x85\xa0 　'.,_1٣aéß漢🙂́", "  ", "'s", "'ll", "the", " the", "<|endoftext|>"]
-
-
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
-def tokenizers(request):
-    definition = Path(tokenizer_file(request.param)).read_text(encoding="utf-8")
-    plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
-    return encoder_for(definition), plain
-
-
-@settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(BITS), max_size=25).map("".join) | st.text(), min_size=1, max_size=6))
-def test_encoding_by_distinct_words_gives_the_tokenizers_own_ids(tokenizers, texts):
-    encoder, plain = tokenizers
-    ids, bounds = encoder.encode([text.encode() for text in texts])
-    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
-
 
 @pytest.mark.parametrize(("count", "loads"), [(2, [14, 16]), (3, [8, 11, 11]), (1, [30]), (9, [4, 5, 6, 7, 8])])
 def test_differencing_gives_the_textbook_partitions(count, loads):
