@@ -1,16 +1,18 @@
 """The corpus operators with their production settings, on the tables of a folder.
 
-The folder holds ``documents``, ``labels`` and ``benchmark`` as ``<table>.parquet``. Texts and token ids are
-reported as digests, so that runs can be compared cheaply.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as ``<table>.parquet``. Texts and
+token ids are reported as digests, so that runs can be compared cheaply.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.llm.alignment import TokenizerPair
 from shelfscope.llm.decontamination import mark_contamination
 from shelfscope.llm.exact_dedup import DigestIndex
 from shelfscope.llm.jaccard_join import similarity_groups
@@ -21,13 +23,18 @@ from shelfscope.llm.packing import cut_into_pieces, pack_pieces
 from shelfscope.llm.quality import QualityModel, train_quality_model
 from shelfscope.llm.substring_dedup import remove_repeated_passages
 from shelfscope.llm.suffix_dedup import remove_repeated_bytes
-from shelfscope.workspace import work_folder
+from shelfscope.llm.token_store import write_token_store
+from shelfscope.llm.vector_codes import compress_vectors, with_group_error
+from shelfscope.workspace import materialize, work_folder
 
 # One document in five is kept from the models, to measure them on. Nor do they learn from rows without an id.
 _FOLD = "crc32(string(doc_id)) % 5"
 _FOR_TRAINING = f"{_FOLD} <> 0"
 _HELD_OUT = f"{_FOLD} = 0 AS held_out"
 
+_BYTE_BPE = "byte_bpe_50k.json"
+_PIECE_BPE = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder."""
@@ -41,7 +48,7 @@ def quality_model(docs: DataFrame, folder: str) -> QualityModel:
 
 def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_into_pieces(docs, _tokenizer_file(tokenizer_folder, "byte_bpe_50k.json"))
+    pieces = cut_into_pieces(docs, _tokenizer_file(tokenizer_folder, _BYTE_BPE))
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
@@ -79,7 +86,7 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def language_id(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """The likeliest language of each document."""
     docs = read_table(spark, folder, "documents")
-    vocabulary = Vocabulary.from_sentencepiece(_tokenizer_file(tokenizer_folder, "piece_bpe_32k.model"))
+    vocabulary = Vocabulary.from_sentencepiece(_tokenizer_file(tokenizer_folder, _PIECE_BPE))
     model = train_language_model(docs.where(_FOR_TRAINING), vocabulary)
     return model.identify(docs).selectExpr("doc_id", _HELD_OUT, "lang_pred", "score")
 
@@ -107,5 +114,34 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     return similarity_groups(read_table(spark, folder, "documents"))
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The four-byte code of each sound embedding, with its error, that of its label, and a digest of the codebooks."""
+    compression = compress_vectors(read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    digest = hashlib.sha256(",".join(map(str, compression.codebooks.flat)).encode()).hexdigest()
+    return with_group_error(compression.rows, "label", "label_error").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def token_store(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None, destination: str | None = None
+) -> DataFrame:
+    """Store the ids of all documents, by default in a work folder, and read each back by its key."""
+    docs, tokenizer = read_table(spark, folder, "documents"), _tokenizer_file(tokenizer_folder, _BYTE_BPE)
+    store = write_token_store(docs, destination or work_folder(spark, "token-store"), tokenizer)
+    return store.fetch(docs).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the two tokenizations of each document line up, and how usual its links are in the whole corpus."""
+    pair = TokenizerPair(*(_tokenizer_file(tokenizer_folder, name) for name in (_BYTE_BPE, _PIECE_BPE)))
+    aligned = pair.align(read_table(spark, folder, "documents"))
+    digested = aligned.withColumn("groups_sha256", F.expr("IF(n_groups > 0, sha2(groups, 256), '')")).drop("groups")
+    stored = materialize(digested)
+    return pair.score_links(stored, pair.link_counts(stored)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
