@@ -18,7 +18,7 @@ from shelfscope.llm.decontamination import drop_contaminated
 from shelfscope.llm.frames import settle
 from shelfscope.llm.jaccard_join import drop_near_duplicates
 from shelfscope.llm.line_dedup import without_repeated_lines
-from shelfscope.llm.queries import packing_plan, quality_model, read_table
+from shelfscope.llm.queries import packed_sequences, quality_model, read_table
 from shelfscope.session import build_session
 from shelfscope.workspace import release
 
@@ -57,11 +57,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a sequence of at most 2,048; returns a row per piece.
+    """Place every token of every document in a sequence of at most 2,048; returns each sequence's ids and pieces.
 
     A null or empty text is just the end token. Rows with null or repeated ids are packed like any other.
     """
-    return packing_plan(docs)
+    return packed_sequences(docs)
 
 
 STAGES = [
@@ -87,7 +87,7 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("destination", help="a new folder for the packed pieces")
+    parser.add_argument("destination", help="a new folder for the packed sequences")
     arguments = parser.parse_args()
     run(build_session(), arguments.folder).write.parquet(arguments.destination)
 

@@ -15,7 +15,7 @@ from shelfscope.llm.jaccard_join import drop_near_duplicates, similar_pairs
 from shelfscope.llm.language import train_language_model
 from shelfscope.llm.lattice import Vocabulary
 from shelfscope.llm.line_dedup import remove_repeated_lines
-from shelfscope.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from shelfscope.llm.packing import pack_documents
 from shelfscope.llm.quality import train_quality_model
 from shelfscope.llm.substring_dedup import remove_repeated_passages
 from shelfscope.llm.suffix_dedup import remove_repeated_bytes
@@ -45,7 +45,7 @@ def _decontaminate(docs: DataFrame, benchmark: str) -> DataFrame:
 
 def _pack(docs: DataFrame, tokenizer: str, pad_id: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences."""
-    return assemble_sequences(pack_pieces(cut_into_pieces(docs, tokenizer)), int(pad_id))
+    return pack_documents(docs, tokenizer, pad_id=int(pad_id))
 
 
 def _archive(spark: SparkSession, source: str, destination: str, captured_at: str) -> None:

@@ -1,126 +1,122 @@
 """Packing tokenized documents into training sequences by multiway differencing.
 
-Documents are cut only where they exceed a sequence. The pieces are dealt into groups of a few thousand,
-and each group is partitioned by the largest differencing method of Karmarkar and Karp, "The Differencing
-Method of Set Partitioning" (1982).
+Documents are dealt into groups of a few megabytes, so it is texts that are shuffled and never ids. A task tokenizes its
+group and partitions it by the largest differencing method of Karmarkar and Karp, "The Differencing Method of Set
+Partitioning" (1982). A document is cut where it exceeds a sequence, and elsewhere only to avoid padding.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfscope.llm import tasks
 from shelfscope.llm.frames import settle, unfold, weigh, working_copy
 from shelfscope.llm.tasks import bounds_of, places_in_slices
 from shelfscope.llm.tokens import encoder_for
-from shelfscope.workspace import supersede
 
 CAPACITY = 2048
 END_ID = 1
-GROUP_PIECES = 8192
+GROUP_BYTES = 8 << 20
+# Windows may be added up to this share of the fewest that could hold the ids. Beyond it, pieces are cut instead.
+SLACK = 0.01
 
-# A word is encoded once per this much text.
-_ENCODING_BYTES = 12 << 20
+# What a row costs beside its text, which bounds the number of pieces in a group.
+_ROW_BYTES = 128
 # A sequence id is its group's number followed by this many bits for its number in the group.
 _SEQUENCE_BITS = 32
+_PIECE = "struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>"
+_SEQUENCE = f"sequence_id long, length long, ids binary, pieces array<{_PIECE}>"
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """Tokenize each row, append ``end_id``, and cut the ids after every ``capacity``.
+class Cut(NamedTuple):
+    """So many ids of a ``piece``, after its first ``skip``."""
 
-    Returns per piece ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens`` and
-    ``ids``, as little-endian unsigned 32-bit numbers. Null and empty texts consist of ``end_id``. Rows with
-    null or repeated ids are cut like any other. ``tokenizer_file`` only has to exist where this is called.
-    """
-    if capacity < 1:
-        raise ValueError("capacity must be positive")
-    tasks.ship_package(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids = batch["doc_id"]
-            for texts in tasks.blocks(tasks.byte_strings(batch["text"]), _ENCODING_BYTES):
-                ids, bounds = encoder_for(definition.value).encode(texts)
-                yield _pieces(doc_ids, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
-                doc_ids = doc_ids[len(texts) :]
+    piece: int
+    skip: int
+    length: int
 
-    rows = working_copy(docs).select("doc_id", "text")
-    return rows.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    pad_id: int = END_ID,
+    group_bytes: int = GROUP_BYTES,
+) -> DataFrame:
+    """Tokenize each row, append ``end_id``, and place every id in exactly one sequence of at most ``capacity``.
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Give each piece a ``sequence_id`` and its ``offset`` there, so that no sequence exceeds ``capacity``.
+    Returns per sequence its ``sequence_id``, its ``length``, the ``ids`` as little-endian unsigned 32-bit numbers, and
+    its ``pieces`` in order. A piece has a ``doc_id``, its ``start`` in that document's ``doc_tokens`` ids, a ``length``
+    and an ``offset``, which runs from 0 without gaps. The ids are filled up to ``capacity`` with ``pad_id``, unless the
+    length is a power of two. Sequence ids are not consecutive, and nothing depends on the input's order or partitions.
 
-    ``pieces`` needs a ``length``; other columns are carried along. Offsets run from 0 without gaps.
-    Sequence ids are not consecutive, and do not depend on the input's order or partitioning. Repeated
-    rows are pieces of their own, and are spread over the groups if they would overfill one.
+    Null and empty texts consist of ``end_id``. A text of any length is packed whole, by a task whose memory grows with
+    it. Rows with null or repeated ids are packed like any other, and a row's repeats are spread over the groups if they
+    would overfill one. Other columns are ignored, whatever their names, and no rows give no sequences.
+    ``tokenizer_file`` only has to exist where this is called.
     """
-    tasks.ship_package(pieces.sparkSession)
-    given = pieces.drop("sequence_id", "offset")
-    plain_names = ("length" if name.lower() == "length" else f"carried_{at}" for at, name in enumerate(given.columns))
-    pieces = settle(given.toDF(*plain_names))
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    load = weigh(pieces.select(F.xxhash64("*").alias("piece")), F.col("piece"), "1")
-    groups = load.parts(group_pieces)
-    if load.repeats > group_pieces:
-        pieces = _told_apart(pieces)
-
-    def place(group: pa.Table) -> pa.Table:
-        return _place(group.sort_by("offset"), capacity)
+    if capacity < 1:
+        raise ValueError("capacity must be positive")
+    tasks.ship_package(docs.sparkSession)
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    rows = working_copy(docs).select("doc_id", "text", "text_key")
+    load = weigh(rows, F.xxhash64("doc_id", "text_key"), f"coalesce(octet_length(text), 0L) + {_ROW_BYTES}")
+    if load.repeats > group_bytes:
+        rows = unfold(settle(rows.groupBy(rows.columns).agg(F.count("*").alias("copy"))), "copy")
 
-    # Until a piece is placed, these two columns hold its group and its rank among equally long pieces.
-    dealt = pieces.withColumns({"sequence_id": F.pmod(F.xxhash64("*"), F.lit(groups)), "offset": F.xxhash64("*")})
-    return dealt.groupBy("sequence_id").applyInArrow(place, schema).toDF(*given.columns, "sequence_id", "offset")
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("doc_id", "ascending"), ("text_key", "ascending")])
+        ids, bounds = encoder_for(definition.value).encode_with_end(list(tasks.byte_strings(group["text"])), end_id)
+        first_id = group["group"][0].as_py() << _SEQUENCE_BITS
+        return _sequences(group["doc_id"].combine_chunks(), ids, bounds, first_id, capacity, pad_id)
 
+    groups = load.parts(group_bytes)
+    dealt = rows.withColumn("group", F.pmod(F.xxhash64(*rows.drop("text").columns), F.lit(groups)).cast("int"))
+    return dealt.repartitionById(groups, "group").groupBy("group").applyInArrow(pack, _SEQUENCE)
 
-def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """Join packed pieces into one row per sequence, with its ``ids`` and the ``pieces`` that it is made of.
 
-    A sequence is filled up to ``capacity`` with ``pad_id``, unless its ``length`` is a power of two.
-    """
-    members = "sort_array(collect_list(struct(offset, length, doc_id, start, ids)))"
-    decode = tasks.arrow_function(packed.sparkSession, _joined_ids, "array<int>")
-    padding = F.expr(f"array_repeat({int(pad_id)}, IF(bit_count(length) = 1, 0, int({int(capacity)} - length)))")
-    return (
-        packed.groupBy("sequence_id")
-        .agg(F.expr(f"{members} AS members"), F.sum("length").alias("length"))
-        .select(
-            "sequence_id",
-            "length",
-            F.concat(decode("members.ids"), padding).alias("ids"),
-            F.transform("members", lambda member: member.dropFields("ids")).alias("pieces"),
-        )
-    )
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of the packed sequences, with its ``sequence_id`` and its own ``ids``."""
+    pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)")
+    return pieces.withColumn("ids", F.expr("substring(ids, int(4 * offset + 1), int(4 * length))"))
 
 
-def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Partition the positions of ``lengths`` into few windows, none of which adds up to more than ``capacity``.
+def fill_windows(lengths: Sequence[int], capacity: int, slack: float = SLACK) -> list[list[Cut]]:
+    """Partition pieces of these ``lengths`` into few windows, none of which adds up to more than ``capacity``.
 
-    Differencing starts with as many windows as the total needs. Those that fit are final; the pieces of the
-    others are differenced again, into more windows than they had.
+    Differencing starts with as many windows as the total needs. Those that fit are final; the pieces of the others
+    are differenced again, into more windows than they had. Once more windows would exceed the ``slack``, the overflow
+    is cut off and goes to the emptiest windows.
     """
     if max(lengths, default=0) > capacity:
         raise ValueError(f"a piece is longer than the capacity of {capacity}")
-    windows = [[piece] for piece, length in enumerate(lengths) if length == capacity]
+    most_windows = -(-sum(lengths) // capacity) * (1 + slack)
+    fitting = [(length, [piece]) for piece, length in enumerate(lengths) if length == capacity]
     waiting = {piece: length for piece, length in enumerate(lengths) if length < capacity}
-    overfull = []
+    overfull, rise = [], 1
     while waiting:
-        count = max(-(-sum(waiting.values()) // capacity), len(overfull) + 1)
+        count = max(-(-sum(waiting.values()) // capacity), len(overfull) + rise)
+        if len(fitting) + count > most_windows:
+            break
         partition = largest_differencing(waiting, count)
-        windows += [members for load, members in partition if load <= capacity]
-        overfull = [members for load, members in partition if load > capacity]
-        waiting = {piece: lengths[piece] for piece in chain.from_iterable(overfull)}
-    return windows
+        fitting += [window for window in partition if window[0] <= capacity]
+        overfull = [window for window in partition if window[0] > capacity]
+        # Where a few more windows change little, the count rises faster.
+        rise = 2 * rise if len(overfull) > 0.75 * count else 1
+        waiting = {piece: lengths[piece] for _, members in overfull for piece in members}
+    windows = [[Cut(piece, 0, lengths[piece]) for piece in members] for _, members in fitting + overfull]
+    return _cut_to_fit(windows, capacity)
 
 
 def largest_differencing(lengths: Mapping[int, int], count: int) -> list[tuple[int, list[int]]]:
@@ -146,36 +142,55 @@ def largest_differencing(lengths: Mapping[int, int], count: int) -> list[tuple[i
     return partitions[0][3]
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int) -> pa.RecordBatch:
-    rows, numbers = places_in_slices(-(-doc_tokens // capacity))
-    lengths = np.minimum(doc_tokens[rows] - numbers * capacity, capacity)
-    return pa.record_batch(
+def _cut_to_fit(windows: list[list[Cut]], capacity: int) -> list[list[Cut]]:
+    """Cut each window's overflow off its longest pieces, and give the longest offcuts to the emptiest windows."""
+    loads, offcuts = [sum(cut.length for cut in window) for window in windows], []
+    for window, load in zip(windows, loads, strict=True):
+        while load > capacity:
+            window.sort(key=attrgetter("length"))
+            piece, _, length = window.pop()
+            if kept := max(length - (load - capacity), 0):
+                window.append(Cut(piece, 0, kept))
+            offcuts.append(Cut(piece, kept, length - kept))
+            load -= length - kept
+    emptiest = sorted((load, number) for number, load in enumerate(loads) if load < capacity)
+    for piece, skip, length in sorted(offcuts, key=attrgetter("length"), reverse=True):
+        while length:
+            load, number = emptiest[0]
+            taken = min(length, capacity - load)
+            windows[number].append(Cut(piece, skip, taken))
+            heapq.heapreplace(emptiest, (load + taken, number))
+            skip, length = skip + taken, length - taken
+    return windows
+
+
+def _sequences(
+    doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, first_id: int, capacity: int, pad_id: int
+) -> pa.Table:
+    """The sequences of one group, whose documents' ids lie end to end between ``bounds``."""
+    doc_tokens = np.diff(bounds)
+    docs, numbers = places_in_slices(-(-doc_tokens // capacity))
+    windows = fill_windows(np.minimum(doc_tokens[docs] - numbers * capacity, capacity).tolist(), capacity)
+    pieces, skips, lengths = np.array(list(chain.from_iterable(windows))).T
+    docs, starts = docs[pieces], numbers[pieces] * capacity + skips
+
+    window_bounds, before = bounds_of(list(map(len, windows))), bounds_of(lengths)
+    window, filled = places_in_slices(np.diff(window_bounds))[0], np.diff(before[window_bounds])
+    offsets = before[:-1] - before[window_bounds[window]]
+    id_bounds = bounds_of(np.where(filled & (filled - 1), capacity, filled))
+    packed = np.full(id_bounds[-1], pad_id, "<u4")
+    for target, source, length in zip(id_bounds[window] + offsets, bounds[docs] + starts, lengths, strict=True):
+        packed[target : target + length] = ids[source : source + length]
+
+    described = pa.StructArray.from_arrays(
+        [doc_ids.take(docs), starts, lengths, doc_tokens[docs], offsets],
+        ["doc_id", "start", "length", "doc_tokens", "offset"],
+    )
+    return pa.table(
         {
-            "doc_id": doc_ids.take(rows),
-            "start": numbers * capacity,
-            "length": lengths,
-            "doc_tokens": doc_tokens[rows],
-            "ids": tasks.pack(ids.astype("<u4", copy=False), bounds_of(lengths)),
+            "sequence_id": first_id + np.arange(len(windows)),
+            "length": filled,
+            "ids": tasks.pack(packed, id_bounds),
+            "pieces": pa.ListArray.from_arrays(window_bounds.astype(np.int32), described),
         }
     )
-
-
-def _told_apart(pieces: DataFrame) -> DataFrame:
-    """The stored pieces with a provisional ``offset`` that numbers the repeats of each."""
-    counted = pieces.groupBy(pieces.columns).agg(F.count("*").alias("offset"))
-    return unfold(supersede(pieces, counted), "offset")
-
-
-def _place(group: pa.Table, capacity: int) -> pa.Table:
-    windows = fill_windows(group["length"].to_pylist(), capacity)
-    placed = group.drop_columns(["sequence_id", "offset"]).take(list(chain.from_iterable(windows)))
-    window, place = places_in_slices(np.array([len(members) for members in windows]))
-    before = bounds_of(placed["length"].to_numpy())[:-1]
-    first_id = group["sequence_id"][0].as_py() << _SEQUENCE_BITS
-    offsets = before - before[np.arange(len(place)) - place]
-    return placed.append_column("sequence_id", pa.array(first_id + window)).append_column("offset", pa.array(offsets))
-
-
-def _joined_ids(cell_lists: pa.ListArray) -> pa.Array:
-    ids, bounds = tasks.unpack(cell_lists.flatten(), np.int32)
-    return pa.ListArray.from_arrays(bounds[bounds_of(cell_lists.value_lengths().to_numpy())].astype(np.int32), ids)

@@ -19,7 +19,7 @@ from shelfscope.llm.jaccard_join import similarity_groups
 from shelfscope.llm.language import train_language_model
 from shelfscope.llm.lattice import Vocabulary
 from shelfscope.llm.line_dedup import remove_repeated_lines
-from shelfscope.llm.packing import cut_into_pieces, pack_pieces
+from shelfscope.llm.packing import pack_documents, pieces_of
 from shelfscope.llm.quality import QualityModel, train_quality_model
 from shelfscope.llm.substring_dedup import remove_repeated_passages
 from shelfscope.llm.suffix_dedup import remove_repeated_bytes
@@ -46,10 +46,9 @@ def quality_model(docs: DataFrame, folder: str) -> QualityModel:
     return train_quality_model(docs, read_table(docs.sparkSession, folder, "labels").where(_FOR_TRAINING))
 
 
-def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_into_pieces(docs, _tokenizer_file(tokenizer_folder, _BYTE_BPE))
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+def packed_sequences(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The documents as training sequences of 2,048 ids of the byte-level tokenizer."""
+    return pack_documents(docs, _tokenizer_file(tokenizer_folder, _BYTE_BPE))
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +91,10 @@ def language_id(spark: SparkSession, folder: str, tokenizer_folder: str | None =
 
 
 def packing(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """The :func:`packing_plan` of all documents, for sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"), tokenizer_folder)
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids there."""
+    return pieces_of(packed_sequences(read_table(spark, folder, "documents"), tokenizer_folder)).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfscope.llm.packing import assemble_sequences, cut_into_pieces, fill_windows, largest_differencing, pack_pieces
+from shelfscope.llm import packing
+from shelfscope.llm.packing import fill_windows, largest_differencing, pack_documents, pieces_of
 from tests.llm.corpora import collected, documents, tangled_corpus, tokenizer_file
 
 
@@ -20,43 +21,62 @@ def test_differencing_gives_the_textbook_partitions(count, loads):
     assert sorted(load for load, _ in largest_differencing(dict(enumerate([8, 7, 6, 5, 4])), count)) == loads
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_differencing_equals_merging_whole_sorted_partitions(seed):
+    chance = random.Random(seed)
+    lengths, count = chance.sample(range(1, 10**9), 60), chance.randint(2, 25)
+    partitions = [[0] * (count - 1) + [length] for length in lengths]
+    while len(partitions) > 1:
+        *partitions, one, other = sorted(partitions, key=lambda loads: loads[-1] - loads[0])
+        partitions.append(sorted(map(sum, zip(one, reversed(other), strict=True))))
+    assert sorted(load for load, _ in largest_differencing(dict(enumerate(lengths)), count)) == partitions[0]
+
+
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 64), max_size=200))
-def test_every_piece_lies_in_one_window_and_no_window_overflows(lengths):
-    windows = fill_windows(lengths, 64)
-    assert sorted(chain.from_iterable(windows)) == list(range(len(lengths)))
-    assert all(0 < sum(lengths[piece] for piece in window) <= 64 for window in windows)
+@given(st.lists(st.integers(1, 64), max_size=200), st.sampled_from([0, 0.1, 1]))
+def test_every_id_lies_in_one_window_and_no_window_overflows(lengths, slack):
+    windows = fill_windows(lengths, 64, slack)
+    placed = [(cut.piece, cut.skip + place) for cut in chain.from_iterable(windows) for place in range(cut.length)]
+    assert sorted(placed) == [(piece, place) for piece, length in enumerate(lengths) for place in range(length)]
+    assert all(0 < min(cut.length for cut in window) <= sum(cut.length for cut in window) <= 64 for window in windows)
+    assert len(windows) <= -(-sum(lengths) // 64) * (1 + slack)
 
 
-def test_the_window_count_rises_only_as_far_as_needed():
-    assert len(fill_windows([1100] * 3000, 2048)) == 3000
+def test_mixed_lengths_stay_whole_and_the_window_count_rises_only_as_far_as_needed():
     chance = random.Random(1)
     lengths = [int(chance.lognormvariate(6, 1.2)) % 2048 + 1 for _ in range(4000)]
-    assert sum(lengths) / (2048 * len(fill_windows(lengths, 2048))) > 0.99
+    windows = fill_windows(lengths, 2048)
+    assert sum(lengths) / (2048 * len(windows)) > 0.99 and sum(map(len, windows)) == len(lengths)
+
+
+@pytest.mark.parametrize("length", [683, 1025, 1100, 2000])
+def test_equal_lengths_that_fit_badly_are_cut_after_a_few_differencings(length, monkeypatch):
+    calls = []
+    monkeypatch.setattr(packing, "largest_differencing", lambda *given: calls.append(1) or largest_differencing(*given))
+    assert 8192 * length / (2048 * len(fill_windows([length] * 8192, 2048))) > 0.989 and len(calls) < 10
 
 
 def test_documents_come_back_from_their_sequences(spark):
-    path = tokenizer_file("byte_bpe_50k.json")
-    rows = list(enumerate([*(text for _, text in tangled_corpus(11, size=60)), "long " * 30_000, " a" * 255]))
-    packed = pack_pieces(cut_into_pieces(documents(spark, rows), path, capacity=256), capacity=256, group_pieces=100)
+    path, padding = tokenizer_file("byte_bpe_50k.json"), 99_999
+    texts = [text for _, text in tangled_corpus(11, size=60)]
+    rows = list(enumerate([*texts, "long " * 30_000, " a" * 255, "a <|endoftext|> b", *[" b" * 130] * 50]))
     restored = {doc_id: {} for doc_id, _ in rows}
-    for sequence in assemble_sequences(packed, pad_id=-1, capacity=256).collect():
-        filled = 0
+    for sequence in pack_documents(documents(spark, rows), path, 256, pad_id=padding, group_bytes=40_000).collect():
+        filled, ids = 0, np.frombuffer(sequence.ids, "<u4").tolist()
         for piece in sequence.pieces:
             assert piece.offset == filled and piece.start not in restored[piece.doc_id]
             filled += piece.length
-            restored[piece.doc_id][piece.start] = sequence.ids[piece.offset : filled]
+            restored[piece.doc_id][piece.start] = ids[piece.offset : filled]
         assert filled == sequence.length <= 256
-        assert sequence.ids[filled:] == [-1] * (0 if filled.bit_count() == 1 else 256 - filled)
+        assert ids[filled:] == [padding] * (0 if filled.bit_count() == 1 else 256 - filled)
     plain = Tokenizer.from_file(path)
     for doc_id, text in rows:
-        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 1]
-        assert restored[doc_id] == {start: ids[start : start + 256] for start in range(0, len(ids), 256)}
+        placed = [one for start, ids in sorted(restored[doc_id].items()) for one in enumerate(ids, start)]
+        assert placed == list(enumerate([*plain.encode(text or "", add_special_tokens=False).ids, 1]))
 
 
 def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark):
-    rows = tangled_corpus(12, size=30)
-    pieces = cut_into_pieces(documents(spark, rows), tokenizer_file("byte_bpe_50k.json"))
-    plans = [pack_pieces(pieces.repartition(count), group_pieces=20) for count in (1, 5)]
+    rows, path = tangled_corpus(12, size=30), tokenizer_file("byte_bpe_50k.json")
+    plans = [pack_documents(documents(spark, rows).repartition(count), path, group_bytes=8000) for count in (1, 5)]
     assert collected(plans[0]) == collected(plans[1])
-    assert plans[0].where("start = 0").count() == len(rows)
+    assert pieces_of(plans[0]).where("start = 0").count() == len(rows)

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfscope import definitions
 from shelfscope.llm import queries
+from shelfscope.llm.packing import pieces_of
 from shelfscope.workspace import materialize
 from tests.comparison import assert_same_table
 from tests.llm.corpora import collected, odd_rows, tokenizer_file
@@ -146,7 +147,12 @@ def test_each_stage_of_the_pipeline_takes_effect_and_spares_clean_documents(spar
         current = result
     planted[5004] = lined[600:]
     assert collected(current.where("doc_id > 5000"), "text", "n_chars") == {(t, len(t)): 1 for t in planted.values()}
-    assert collected(corpus_pipeline.run(spark, folder)) == collected(queries.packing_plan(current))
+
+    packed, tokenizer = {}, Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    for piece in pieces_of(corpus_pipeline.run(spark, folder)).orderBy("start").collect():
+        packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    decoded = {doc_id: tokenizer.decode(ids[:-1], skip_special_tokens=False) for doc_id, ids in packed.items()}
+    assert decoded == dict(current.select("doc_id", "text").collect())
 
 
 def test_the_pipeline_carries_clashing_columns_and_accepts_empty_tables(spark, odd_corpus, empty_corpus):
