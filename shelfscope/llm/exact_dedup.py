@@ -64,19 +64,22 @@ class DigestIndex:
         """The rows whose ``digest`` is not in the index."""
         return self._in_buckets(digests).join(self.entries().hint("merge"), "digest", "left_anti")
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, instalments: int = 1) -> DataFrame:
         """Append the new texts of a batch, and return a verdict for each of its rows.
 
         A text stays with the batch that brought it first, and there with the smallest ``doc_id``; a null
         id comes last. The result has ``doc_id``, ``keep_id``, ``group_size`` (the batch's rows with that
-        text), ``kept`` and ``digest``. Of repeated rows one is kept. Adding a batch again, as after a
-        failure, appends what was missing and gives the same verdicts.
+        text), ``kept`` and ``digest``. Of repeated rows one is kept. Texts of any length are hashed whole, other
+        columns are ignored whatever their names, and no rows change nothing and give no verdicts.
+
+        A large batch can go in as ``instalments`` of ascending ids, each merged against what the earlier ones
+        appended. Adding a batch again, as after a failure, appends what was missing and gives the same verdicts.
         """
         digests = working_copy(docs).select("doc_id", text_digest("text").alias("digest"))
         rows = settle(digests.groupBy("digest", "doc_id").agg(F.count("*").alias("copies")))
-        # Unless the groups are stored, Spark joins a small index first and sends all copies of a text to one task.
-        groups = settle(rows.groupBy("digest").agg(*named(keep_id="min(doc_id)", group_size="sum(copies)")))
-        self.unseen(groups).select("digest", "keep_id").write.insertInto(self._table)
+        groups = _groups_of(rows)
+        for instalment in map(_groups_of, _by_ascending_id(rows, instalments)) if instalments > 1 else [groups]:
+            self.unseen(instalment).select("digest", "keep_id").write.insertInto(self._table)
 
         verdicts = self._in_buckets(groups.drop("keep_id")).join(self.entries().hint("merge"), "digest")
         copies = unfold(rows, "copies").withColumnRenamed("copies", "copy")
@@ -104,3 +107,15 @@ class DigestIndex:
 
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._buckets, "digest")
+
+
+def _groups_of(rows: DataFrame) -> DataFrame:
+    """Unless the groups are stored, Spark joins a small index first and sends all copies of a text to one task."""
+    return settle(rows.groupBy("digest").agg(*named(keep_id="min(doc_id)", group_size="sum(copies)")))
+
+
+def _by_ascending_id(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """The rows in about equally large ranges of ``doc_id``. Those without one belong to the last."""
+    cuts = rows.agg(F.percentile_approx("doc_id", [part / parts for part in range(1, parts)])).first()[0] or []
+    number = " + ".join(["0", *(f"IF(doc_id <= {cut}, 0, 1)" for cut in cuts)])
+    return [rows.where(f"{number} = {part}") for part in range(len(cuts) + 1)]

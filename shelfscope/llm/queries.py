@@ -104,9 +104,12 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
-    """Add the documents to a digest index, by default a new one, and tell which stays of those with equal texts."""
+    """Add the documents to a digest index, by default a new one, and tell which stays of those with equal texts.
+
+    The lower half of the ids goes in first, and the upper half is deduplicated against it.
+    """
     index = DigestIndex(spark, index_path or work_folder(spark, "digest-index"))
-    verdicts = index.add(read_table(spark, folder, "documents"))
+    verdicts = index.add(read_table(spark, folder, "documents"), instalments=2)
     return verdicts.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
 
 
