@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.llm.decontamination import mark_contamination, remove_hit_spans
 from shelfscope.llm.exact_dedup import DigestIndex
-from shelfscope.llm.fixity import MerkleTree, audit
 from shelfscope.llm.jaccard_join import drop_near_duplicates, similar_pairs
 from shelfscope.llm.language import train_language_model
 from shelfscope.llm.lattice import Vocabulary
 from shelfscope.llm.line_dedup import remove_repeated_lines
 from shelfscope.llm.packing import pack_documents
 from shelfscope.llm.quality import train_quality_model
+from shelfscope.llm.queries import fixity_audit
 from shelfscope.llm.substring_dedup import remove_repeated_passages
 from shelfscope.llm.suffix_dedup import remove_repeated_bytes
 from shelfscope.llm.warc import write_warc
@@ -55,7 +55,7 @@ def _archive(spark: SparkSession, source: str, destination: str, captured_at: st
 
 def _audit(spark: SparkSession, source: str, destination: str, replica: str) -> None:
     """List the records in which a replica differs from a folder of WARC files."""
-    audit(MerkleTree.build(spark, source), MerkleTree.build(spark, replica)).write.parquet(destination)
+    fixity_audit(spark, source, replica).write.parquet(destination)
 
 
 def _rewrite_index(spark: SparkSession, source: str, destination: str, buckets: str) -> None:

@@ -39,7 +39,7 @@ class MerkleTree:
     def build(cls, spark: SparkSession, archive_folder: str, path: str | None = None) -> MerkleTree:
         """Hash the archives under a folder, and store the tree in the new folder ``path`` or in a work folder."""
         path = path or work_folder(spark, "merkle-tree")
-        records = read_warc(spark, archive_folder, with_content=False)
+        records = read_warc(spark, archive_folder, with_content=False).where("place = 0").drop("place")
         leaves = records.withColumn("node", F.expr(f"concat_ws('/', {', '.join(_STEPS)})"))
         levels = [settle(leaves, f"{path}/depth-{_LEAF_DEPTH}")]
         for depth in reversed(range(_LEAF_DEPTH)):
@@ -66,7 +66,7 @@ def audit(primary: MerkleTree, replica: MerkleTree) -> DataFrame:
     and a ``finding``: ``missing_in_primary``, ``missing_in_replica``, ``damaged_in_primary``,
     ``damaged_in_replica``, ``damaged_in_both``, or ``different`` if both records are sound in themselves.
     Bytes that are inserted or lost move the later records of their file, which are then reported as well.
-    Equal collections, empty ones included, give no rows.
+    Records that were gzipped together are reported as one. Equal collections, empty ones included, give no rows.
     """
     suspects = _descend(primary, replica)
     ours, theirs = (

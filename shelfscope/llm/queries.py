@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm.alignment import TokenizerPair
 from shelfscope.llm.decontamination import mark_contamination
 from shelfscope.llm.exact_dedup import DigestIndex
+from shelfscope.llm.fixity import MerkleTree, audit
 from shelfscope.llm.jaccard_join import similarity_groups
 from shelfscope.llm.language import train_language_model
 from shelfscope.llm.lattice import Vocabulary
@@ -103,6 +104,11 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept_bytes, 256) AS kept_sha256")
 
 
+def fixity_audit(spark: SparkSession, primary_folder: str, replica_folder: str) -> DataFrame:
+    """Every record in which two folders of WARC files differ."""
+    return audit(MerkleTree.build(spark, primary_folder), MerkleTree.build(spark, replica_folder))
+
+
 def exact_dedup(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
     """Add the documents to a digest index, by default a new one, and tell which stays of those with equal texts.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,3 +44,43 @@ class StoredBytes:
             if (place := self[low : low + _CHUNK_BYTES + len(marker) - 1].find(marker)) >= 0:
                 return low + place
         return self._size
+
+
+class InflatedBytes:
+    """The content of the gzip member at ``offset``, inflated only as far as it is sliced and searched.
+
+    Once all of it has been, ``stored_end`` is where the member ends. Damage raises ``ValueError`` or ``zlib.error``.
+    """
+
+    def __init__(self, stored: StoredBytes, offset: int) -> None:
+        self.stored_end = offset
+        self._chunks, self._inflater = stored.chunks(offset, len(stored)), zlib.decompressobj(zlib.MAX_WBITS | 16)
+        self._held_from, self._held = 0, bytearray()
+
+    def __getitem__(self, span: slice) -> bytes:
+        while self._held_from + len(self._held) < span.stop and not self._inflater.eof:
+            self._inflate()
+        return bytes(self._held[span.start - self._held_from : span.stop - self._held_from])
+
+    def has(self, marker: bytes, position: int) -> bool:
+        """Whether ``marker`` stands at ``position``."""
+        return self[position : position + len(marker)] == marker
+
+    def next(self, marker: bytes, start: int) -> int:
+        """The first position of ``marker`` from ``start`` on, or the end of the content."""
+        start -= self._held_from
+        while (place := self._held.find(marker, start)) < 0 and not self._inflater.eof:
+            start = max(start, len(self._held) - len(marker))
+            self._inflate()
+        return self._held_from + (len(self._held) if place < 0 else place)
+
+    def forget(self, position: int) -> None:
+        """Free what lies before ``position``, which must not be asked for again."""
+        del self._held[: position - self._held_from]
+        self._held_from = position
+
+    def _inflate(self) -> None:
+        if not (chunk := next(self._chunks, b"")):
+            raise ValueError("the member is cut short")
+        self._held += self._inflater.decompress(chunk)
+        self.stored_end += len(chunk) - len(self._inflater.unused_data)

@@ -13,22 +13,22 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfscope.functions.columns import named
 from shelfscope.llm.frames import parts_needed, settle
-from shelfscope.llm.stored_bytes import StoredBytes
+from shelfscope.llm.stored_bytes import InflatedBytes, StoredBytes
+from shelfscope.llm.task_files import opened, publishing
 from shelfscope.llm.tasks import blocks, byte_strings, ship_package
 from shelfscope.sinks.filesystem import Folder
 from shelfscope.workspace import release, supersede
 
 # The pages of one file, before compression.
 FILE_BYTES = 32 << 20
-# Spark hands a task a file as one value, so larger files than this are opened by the task itself.
-LOADED_BYTES = 64 << 20
+# Smaller files are read by one task together, up to about this many stored bytes.
+_TASK_BYTES = 16 << 20
 
 _GZIP_START = b"\x1f\x8b\x08"
 _RECORD_START = b"WARC/1."
@@ -43,6 +43,7 @@ _RECORD = pa.schema(
         "length": pa.int64(),
         "sha256": pa.string(),
         "intact": pa.bool_(),
+        "place": pa.int64(),
         "record_type": pa.string(),
         "url": pa.string(),
         "content": pa.binary(),
@@ -55,15 +56,15 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes:
 
     Every record is a gzip member of its own, so it can be read from its offset. A null URL is stored as
     ``about:blank`` and a null page as empty; repeated rows are repeated records, other columns are ignored, and
-    no rows make no files. The same rows always give the same bytes and a file appears only when it is whole,
-    so tasks can be retried. ``folder`` must be new or empty.
+    no rows make no files. A page of any length is stored whole. The same rows always give the same bytes and a file
+    appears only when it is complete, so tasks can be retried. ``folder`` must be new or empty.
     """
     ship_package(pages.sparkSession)
     target = Folder(pages.sparkSession, folder)
     if target.names_in("."):
         raise FileExistsError(f"{folder} is not empty")
     target.make(".")
-    address, date = target.address, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    address, date = target.store_address, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.selectExpr("coalesce(url, 'about:blank') AS url", "coalesce(html, '') AS html")
     rows = rows.select("*", *named(key="xxhash64(url, html)", size=f"octet_length(html) + {_HEADER_BYTES}L"))
     loads = settle(rows.groupBy("key").agg(F.sum("size").alias("load")))
@@ -75,7 +76,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes:
         counted = zip(byte_strings(group["url"]), byte_strings(group["html"]), group["copies"].to_pylist(), strict=True)
         ordered = ((url, html) for url, html, copies in sorted(counted) for _ in range(copies))
         records = (_record(url, html, date, f"{name}#{place}") for place, (url, html) in enumerate(ordered))
-        publish_file(f"{address}/{name}", (gzip.compress(record, compresslevel=1, mtime=0) for record in records))
+        with publishing(f"{address}/{name}") as file:
+            file.writelines(gzip.compress(record, compresslevel=1, mtime=0) for record in records)
         return pa.table({"file": [name], "records": [len(group)]})
 
     numbered = _numbered(rows, crowded, files).repartitionById(files, "number")
@@ -84,60 +86,40 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes:
     return written
 
 
-def publish_file(address: str, parts: Iterable[bytes]) -> None:
-    """Write a file from within a task, under a hidden name until it is complete."""
-    files, path = _located(address)
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        for part in parts:
-            stream.write(part)
-    files.move(draft, path)
-
-
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.warc`` and ``*.warc.gz`` under ``folder``: ``file`` (relative), ``path``, ``length``, ``content``."""
-    found = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    relative = f"substring(path, {len(Folder(spark, folder).address) + 2})"
-    return found.load(folder).selectExpr(f"{relative} AS file", "path", "length", "content")
+    """Every ``*.warc`` and ``*.warc.gz`` under ``folder``, however its name begins: ``file`` (relative), ``address``.
+
+    A large file has a partition to itself, and small ones share.
+    """
+    listed = Folder(spark, folder)
+    sizes = {name: size for name, size in sorted(listed.files().items()) if name.endswith((".warc", ".warc.gz"))}
+    tasks = list(blocks(sizes, _TASK_BYTES, size=sizes.get))
+    numbers = pa.array((number for number, names in enumerate(tasks) for _ in names), pa.int32())
+    files = spark.createDataFrame(pa.table({"file": pa.array(sizes, pa.string()), "task": numbers}))
+    address = F.concat(F.lit(f"{listed.store_address}/"), "file").alias("address")
+    return files.repartitionById(len(tasks) or 1, "task").select("file", address)
 
 
-def read_warc(
-    spark: SparkSession, folder: str, *, with_content: bool = True, loaded_bytes: int = LOADED_BYTES
-) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, *, with_content: bool = True) -> DataFrame:
     """One row per record of the archives under ``folder``; each file is read by one task.
 
     ``offset``, ``length`` and ``sha256`` describe the stored bytes, and the rows of a ``file`` cover all of them.
-    A stretch that fails its checksums or cannot be parsed is a row that is not ``intact`` and has no
-    ``record_type``, ``url`` or ``content``; reading goes on at the next record. An empty file has no rows.
+    Records that were gzipped together share these three, and differ in their ``place``, counted from 0. A stretch
+    that fails its checksums or cannot be parsed is a row that is not ``intact`` and has no ``record_type``, ``url``
+    or ``content``; reading goes on at the next record. An empty file has no rows.
 
-    A file may have any size. One of more than ``loaded_bytes`` gives the same rows, but is read a few megabytes
-    at a time, which needs a file system that PyArrow knows.
+    Files of all sizes are read a few megabytes at a time, so a task's memory depends only on the longest record.
     """
     ship_package(spark)
     schema = _RECORD if with_content else _RECORD.remove(_RECORD.get_field_index("content"))
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, path, content in zip(*batch.columns, strict=True):
-                with pa.BufferReader(content.as_buffer()) if content.is_valid else _opened(path.as_py()) as file:
-                    for some in blocks(_records(name.as_py(), StoredBytes(file)), _BATCH_BYTES, size=_row_bytes):
-                        yield pa.RecordBatch.from_pylist(some, schema)
-
-    files = archive_files(spark, folder)
-    loaded = files.where(F.col("length") <= loaded_bytes).select("file", "path", "content")
-    left_in_place = files.where(F.col("length") > loaded_bytes).select("file", "path")
-    return loaded.unionByName(left_in_place, allowMissingColumns=True).mapInArrow(parse, from_arrow_schema(schema))
-
+        for archive in (row for batch in batches for row in batch.to_pylist()):
+            with opened(archive["address"]) as file:
+                for some in blocks(_records(archive["file"], StoredBytes(file)), _BATCH_BYTES, size=_row_bytes):
+                    yield pa.RecordBatch.from_pylist(some, schema)
 
-def _located(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(address, safe=":/@"))
-
-
-def _opened(address: str) -> pa.NativeFile:
-    files, path = _located(address)
-    return files.open_input_file(path)
+    return archive_files(spark, folder).mapInArrow(parse, from_arrow_schema(schema))
 
 
 def _row_bytes(row: dict) -> int:
@@ -175,52 +157,56 @@ def _record(url: bytes, html: bytes, date: str, place: str) -> bytes:
 
 
 def _records(name: str, data: StoredBytes) -> Iterator[dict]:
-    read, marker = (_read_member, _GZIP_START) if name.endswith(".gz") else (_read_record, _RECORD_START)
-    offset = 0
+    is_gzipped, offset = name.endswith(".gz"), 0
     while offset < len(data):
         try:
-            end, fields, content = read(data, offset)
+            if is_gzipped:
+                end, records = _read_member(data, offset)
+            else:
+                end, *record = _read_record(data, offset)
+                records = [record]
         except (ValueError, zlib.error):
-            end, fields, content = data.next(marker, offset + 1), {}, None
+            end, records = data.next(_GZIP_START if is_gzipped else _RECORD_START, offset + 1), [({}, None)]
         digest = hashlib.sha256()
         for chunk in data.chunks(offset, end):
             digest.update(chunk)
-        yield {
-            "file": name,
-            "offset": offset,
-            "length": end - offset,
-            "sha256": digest.hexdigest(),
-            "intact": content is not None,
-            "record_type": fields.get("warc-type"),
-            "url": fields.get("warc-target-uri"),
-            "content": content,
-        }
+        for place, (fields, content) in enumerate(records):
+            yield {
+                "file": name,
+                "offset": offset,
+                "length": end - offset,
+                "sha256": digest.hexdigest(),
+                "intact": content is not None,
+                "place": place,
+                "record_type": fields.get("warc-type"),
+                "url": fields.get("warc-target-uri"),
+                "content": content,
+            }
         offset = end
 
 
-def _read_member(data: StoredBytes, offset: int) -> tuple[int, dict[str, str], bytes]:
-    """Like :func:`_read_record`, for a record in a gzip member."""
-    inflater, parts = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16), []
-    for compressed in data.chunks(offset, len(data)):
-        parts.append(inflater.decompress(compressed))
-        offset += len(compressed)
-        if inflater.eof:
-            break
-    else:
-        raise ValueError("the member is cut short")
-    record = StoredBytes(pa.BufferReader(b"".join(parts)))
-    end, fields, content = _read_record(record, 0)
-    if end < len(record):
-        raise ValueError("the member holds more than one record")
-    return offset - len(inflater.unused_data), fields, content
-
-
-def _read_record(data: StoredBytes, offset: int) -> tuple[int, dict[str, str], bytes]:
+def _read_member(data: StoredBytes, offset: int) -> tuple[int, Iterable[tuple[dict[str, str], bytes]]]:
+    """The end of a sound gzip member, and its records. One with several is first checked whole and then read again."""
+    member = InflatedBytes(data, offset)
+    records = _records_in(member)
+    first, further = [next(records)], sum(1 for _ in records)
+    return member.stored_end, _records_in(InflatedBytes(data, offset)) if further else first
+
+
+def _records_in(member: InflatedBytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    position = 0
+    while position == 0 or member[position : position + 1]:
+        position, fields, content = _read_record(member, position)
+        member.forget(position)
+        yield fields, content
+
+
+def _read_record(data: StoredBytes | InflatedBytes, offset: int) -> tuple[int, dict[str, str], bytes]:
     """The end, header fields and content of the record at ``offset``; ``ValueError`` if it is damaged."""
     if not data.has(_RECORD_START, offset):
         raise ValueError("no record starts here")
     header_end = data.next(_BLANK_LINE, offset)
-    if header_end == len(data):
+    if not data.has(_BLANK_LINE, header_end):
         raise ValueError("the header is cut short")
     lines = (line.partition(":") for line in data[offset:header_end].decode(errors="replace").split("\r\n")[1:])
     fields = {name.lower(): value.strip() for name, _, value in lines}

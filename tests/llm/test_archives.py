@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 
 from shelfscope.llm.fixity import MerkleTree, audit
+from shelfscope.llm.queries import fixity_audit
 from shelfscope.llm.stored_bytes import StoredBytes
 from shelfscope.llm.warc import read_warc, write_warc
 from tests.llm.corpora import collected
@@ -85,20 +86,42 @@ def test_stored_bytes_are_sliced_and_searched_like_bytes():
     assert stored.next(data[:8], 1) == len(data)
 
 
-def test_files_too_large_for_spark_to_load_give_the_same_records(spark, archive, tmp_path):
-    replica = Path(shutil.copytree(archive, tmp_path / "100% replica"))
-    smallest, middle, largest = sorted(replica.iterdir(), key=lambda path: path.stat().st_size)
-    flip(middle, 100_000)
-    largest.write_bytes(largest.read_bytes() + bytes(5_000_000) + largest.read_bytes()[:-7])
-    columns = ["file", "offset", "length", "sha256", "intact", "url", "sha2(content, 256)"]
-    loaded = collected(read_warc(spark, str(replica)).selectExpr(*columns))
-
-    setting, limit = "spark.sql.sources.binaryFile.maxLength", smallest.stat().st_size
-    spark.conf.set(setting, limit)
-    try:
-        assert collected(read_warc(spark, str(replica), loaded_bytes=limit).selectExpr(*columns)) == loaded
-    finally:
-        spark.conf.unset(setting)
+def test_a_large_file_and_one_gzipped_whole_are_read_behind_a_mount_whatever_their_names(spark, mounted, tmp_path):
+    write_warc(pages(spark, PAGES), f"{mounted}/100% sound", CAPTURED_AT)
+    (written,) = (tmp_path / "100% sound").iterdir()
+    plain = gzip.decompress(written.read_bytes())
+    written.with_name(".hidden").mkdir()
+    written.with_name(".hidden").joinpath("whole.warc.gz").write_bytes(gzip.compress(plain))
+    with written.with_name("_large.warc").open("wb") as large:
+        large.writelines([plain] * 75)
+        assert large.tell() > 64 << 20
+    records = read_warc(spark, f"{mounted}/100% sound").selectExpr("file", "intact", "url", "md5(content)")
+    assert collected(records) == {
+        (file, True, url, hashlib.md5(html.encode()).hexdigest()): copies
+        for file, copies in {written.name: 1, ".hidden/whole.warc.gz": 1, "_large.warc": 75}.items()
+        for url, html in PAGES
+    }
+
+
+def test_an_audit_finds_what_comparing_the_files_byte_by_byte_finds(spark, archive, tmp_path):
+    primary, chance = Path(shutil.copytree(archive, tmp_path / "primary")), random.Random(8)
+    plain = gzip.decompress(min(primary.iterdir()).read_bytes())
+    (primary / "_b.warc").write_bytes(plain)
+    (primary / "whole.warc.gz").write_bytes(gzip.compress(plain, mtime=0))
+    replica = Path(shutil.copytree(primary, tmp_path / "replica"))
+    for file in sorted(replica.iterdir()) * 3:
+        flip(file, chance.randrange(file.stat().st_size))
+    differing = {
+        (file.name, place)
+        for file in primary.iterdir()
+        for place, (ours, theirs) in enumerate(zip(file.read_bytes(), (replica / file.name).read_bytes(), strict=True))
+        if ours != theirs
+    }
+    inside = [
+        {(file, place) for file, place in differing if file == found.file and 0 <= place - found.offset < found.length}
+        for found in fixity_audit(spark, str(primary), str(replica)).collect()
+    ]
+    assert len(differing) == 15 and all(inside) and set().union(*inside) == differing
 
 
 def test_the_same_pages_give_the_same_root_and_nothing_below_it_is_read(spark, archive, tmp_path):
