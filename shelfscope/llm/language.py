@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.frames import settle, with_results, working_copy
-from shelfscope.llm.lattice import Lattice, Vocabulary
+from shelfscope.llm.lattice import LATTICE_BYTES, Lattice, LongWord, Vocabulary
 from shelfscope.llm.tasks import arrow_function, blocks, byte_strings, ship_package
 from shelfscope.llm.words import ALPHABETIC_LOWER
 from shelfscope.workspace import release
@@ -32,8 +32,6 @@ MOST_LANGUAGES = 512
 _DICTIONARY_BYTES = 16 << 20
 # Scoring holds a figure per word and language, so the languages divide this much text between them.
 _SCORED_BYTES = 128 << 20
-# Building a lattice takes several hundred times its words in memory.
-_LATTICE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -50,6 +48,8 @@ class LanguageModel:
 
         Case, ASCII digits and ASCII punctuation are ignored, and a tie goes to the language that sorts first.
         Null texts, texts without a letter, and all texts under a model without languages get ``und`` and 0.
+        A text of any length, with or without spaces, takes a few times its size in memory. Repeated rows fare alike,
+        the two results replace columns of their names, and no rows give no rows.
         """
         work = working_copy(docs)
         if not self.languages:
@@ -114,11 +114,12 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(counts).filter(pc.not_equal(words, b""))
 
 
-def _lattices(words: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, Lattice]]:
-    """The lattice of each block of words, with the block's place among them."""
+def _lattices(words: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, Lattice | LongWord]]:
+    """The lattice of each block of words, with the block's place among them. A word longer than a block is its own."""
     done = 0
-    for block in blocks(words.to_numpy(zero_copy_only=False), _LATTICE_BYTES):
-        yield slice(done, done + len(block)), Lattice(block, vocabulary)
+    for block in blocks(words.to_numpy(zero_copy_only=False), LATTICE_BYTES):
+        is_long = len(block[0]) > LATTICE_BYTES
+        yield slice(done, done + len(block)), LongWord(block[0], vocabulary) if is_long else Lattice(block, vocabulary)
         done += len(block)
 
 
@@ -135,8 +136,12 @@ def _expected_counts(
             rows = pc.index_in(batch["language"], pa.array(languages)).to_numpy() * len(trie.value.pieces)
             counts = batch["count"].to_numpy()
             for block, lattice in _lattices(batch["word"], trie.value):
-                cells = rows[block][lattice.words] + lattice.pieces
-                np.add.at(totals, cells, lattice.edge_posteriors(logs[cells]) * counts[block][lattice.words])
+                if isinstance(lattice, LongWord):
+                    cells = rows[block] + np.arange(len(trie.value.pieces))
+                    totals[cells] += lattice.piece_counts(logs[cells]) * counts[block]
+                else:
+                    cells = rows[block][lattice.words] + lattice.pieces
+                    np.add.at(totals, cells, lattice.edge_posteriors(logs[cells]) * counts[block][lattice.words])
         used = np.flatnonzero(totals)
         yield pa.record_batch({"cell": used, "count": totals[used]})
 
@@ -155,7 +160,10 @@ def _likeliest(broadcast: Broadcast[LanguageModel], texts: pa.Array) -> pa.Array
     for words, entries, text_starts in _dictionaries(texts, limit):
         word_logs = np.empty((len(model.languages), len(words)), np.float32)
         for block, lattice in _lattices(words, model.vocabulary):
-            word_logs[:, block] = [lattice.log_likelihoods(logs[lattice.pieces]) for logs in model.piece_logs]
+            if isinstance(lattice, LongWord):
+                word_logs[:, block.start] = lattice.log_likelihoods(model.piece_logs)
+            else:
+                word_logs[:, block] = [lattice.log_likelihoods(logs[lattice.pieces]) for logs in model.piece_logs]
         evidence.append(np.stack([np.add.reduceat(logs[entries], text_starts, dtype=float) for logs in word_logs], 1))
     joint = np.concatenate(evidence) + model.log_priors
     scores = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)

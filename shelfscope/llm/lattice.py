@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,8 @@ from shelfscope.llm.tasks import bounds_of, places_in_slices, run_bounds
 
 # A sweep goes over at most this many bytes one after the other.
 SECTION_BYTES = 256
+# Building a lattice takes several hundred times its words in memory.
+LATTICE_BYTES = 1 << 16
 
 
 class Vocabulary:
@@ -20,6 +23,7 @@ class Vocabulary:
     def __init__(self, pieces: Iterable[bytes]) -> None:
         within_words = {piece for piece in pieces if piece and b" " not in piece[1:]}
         self.pieces = sorted(within_words | {bytes([byte]) for byte in range(256)})
+        self.longest = max(map(len, self.pieces))
         prefixes = sorted({piece[:length] for piece in self.pieces for length in range(len(piece) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         # State 0 is the empty prefix; as a successor it means that no piece goes on this way.
@@ -56,14 +60,26 @@ class Lattice:
         starts, lengths, pieces = _piece_occurrences(data, vocabulary)
         cuts = _unspanned_boundaries(starts, lengths, len(data))
         self._stretch_words = np.cumsum(data[cuts[:-1]] == ord(" ")) - 1
-
+        self._lay_out(starts, lengths, pieces, cuts, section_bytes)
+
+    def _lay_out(
+        self,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        pieces: np.ndarray,
+        cuts: np.ndarray,
+        section_bytes: int,
+        open_ends: int = 0,
+    ) -> None:
+        """Number the nodes and order the edges. With ``open_ends``, the whole has so many entries and exits too."""
         section_counts = -(-np.diff(cuts) // section_bytes)
         stretch, number = places_in_slices(section_counts)
         sizes = np.diff(cuts[stretch] + number * section_bytes, append=cuts[-1])
         section, offset = (places[starts] for places in places_in_slices(sizes))
         chained = section_counts[stretch] > 1
+        chained[[0, -1]] |= open_ends > 0
         in_chain = chained[section]
-        reach = lengths[in_chain].max(initial=1)
+        reach = lengths[in_chain].max(initial=open_ends or 1)
 
         node_bounds, section_bounds = bounds_of(sizes + np.where(chained, reach, 1)), bounds_of(section_counts)
         self._node_count = node_bounds[-1]
@@ -102,16 +118,20 @@ class Lattice:
         swept = (_sweep(self._begun_at(entry), edge_logs, self._tails, self._heads, steps) for entry in self._entries.T)
         return np.stack([sums[self._exits] for sums in swept], axis=1)
 
-    def _forward(self, edge_logs: np.ndarray, transfers: np.ndarray) -> np.ndarray:
+    def _forward(self, edge_logs: np.ndarray, transfers: np.ndarray, entering: np.ndarray | None = None) -> np.ndarray:
         """For each node, the log probability of all ways to it from the start of its stretch."""
         sums = self._begun_at(self._first_nodes)
+        if entering is not None:
+            sums[self._entries[0]] = entering
         for later in self._continuations:
             sums[self._entries[later]] = _log_product(transfers[later - 1].T, sums[self._entries[later - 1]])
         return _sweep(sums, edge_logs, self._tails, self._heads, _slices(self._step_bounds))
 
-    def _backward(self, edge_logs: np.ndarray, transfers: np.ndarray) -> np.ndarray:
+    def _backward(self, edge_logs: np.ndarray, transfers: np.ndarray, leaving: np.ndarray | None = None) -> np.ndarray:
         """For each node, the log probability of all ways from it to the end of its stretch."""
         sums = self._begun_at(self._last_nodes)
+        if leaving is not None:
+            sums[self._exits[-1]] = leaving
         for later in self._continuations[::-1]:
             sums[self._exits[later - 1]] = _log_product(transfers[later], sums[self._exits[later]])
         return _sweep(sums, edge_logs, self._heads, self._tails, _slices(self._step_bounds)[::-1])
@@ -122,6 +142,63 @@ class Lattice:
         return sums
 
 
+class _Fragment(Lattice):
+    """The pieces that start in some bytes of a word. Its exits stand for the entries of the next fragment."""
+
+    def __init__(self, spelled: bytes, start: int, size: int, vocabulary: Vocabulary) -> None:
+        size = min(size, len(spelled) - start)
+        data = np.frombuffer(spelled[start : start + size + vocabulary.longest] + b" ", np.uint8)
+        occurrences = _piece_occurrences(data, vocabulary)
+        starts, lengths, pieces = (figure[occurrences[0] < size] for figure in occurrences)
+        # A piece of the fragment before may span any of the first boundaries.
+        cuts = _unspanned_boundaries(starts, lengths, len(data))
+        cuts = np.concatenate([[0], cuts[(cuts >= vocabulary.longest) & (cuts < size)], [size]])
+        self._stretch_words = np.zeros(len(cuts) - 1, int)
+        self._lay_out(starts, lengths, pieces, cuts, SECTION_BYTES, vocabulary.longest)
+
+    def advance(self, piece_logs: np.ndarray, entering: np.ndarray) -> np.ndarray:
+        """The log probability of all ways from the word's start to each exit, given that to each entry."""
+        edge_logs = piece_logs[self.pieces]
+        forward = self._forward(edge_logs, self._transfers(edge_logs), entering)
+        return forward[self._last_nodes[:-1]].sum() + forward[self._exits[-1]]
+
+    def retreat(self, piece_logs: np.ndarray, entering: np.ndarray, leaving: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each edge's posterior, and the relative log probability of all ways from each entry to the word's end."""
+        edge_logs = piece_logs[self.pieces]
+        transfers = self._transfers(edge_logs)
+        forward, backward = self._forward(edge_logs, transfers, entering), self._backward(edge_logs, transfers, leaving)
+        totals = np.append(forward[self._last_nodes[:-1]], np.logaddexp.reduce(forward[self._exits[-1]] + leaving))
+        posteriors = np.exp(forward[self._tails] + edge_logs + backward[self._heads] - totals[self._stretches])
+        return posteriors, backward[self._entries[0]]
+
+
+class LongWord:
+    """A word too long for one lattice, such as a text without spaces. It is summed exactly, fragment by fragment."""
+
+    def __init__(self, word: bytes, vocabulary: Vocabulary, fragment_bytes: int = LATTICE_BYTES) -> None:
+        self._fragment_at = partial(_Fragment, b" " + word, size=fragment_bytes, vocabulary=vocabulary)
+        self._starts = range(0, len(word) + 1, fragment_bytes)
+        self._at_boundary = np.array([0, *[-np.inf] * (vocabulary.longest - 1)])
+
+    def log_likelihoods(self, models: np.ndarray) -> list[float]:
+        """The word's log probability under each row of ``models``, which gives that of every piece."""
+        reached = [self._at_boundary] * len(models)
+        for fragment in map(self._fragment_at, self._starts):
+            reached = list(map(fragment.advance, models, reached))
+        return [sums[0] for sums in reached]
+
+    def piece_counts(self, piece_logs: np.ndarray) -> np.ndarray:
+        """How often the word's segmentation is expected to use each piece."""
+        entering = [self._at_boundary]
+        for fragment in map(self._fragment_at, self._starts[:-1]):
+            entering.append(fragment.advance(piece_logs, entering[-1]))
+        counts, leaving = np.zeros(len(piece_logs)), self._at_boundary
+        for fragment in map(self._fragment_at, reversed(self._starts)):
+            posteriors, leaving = fragment.retreat(piece_logs, entering.pop(), leaving)
+            counts += np.bincount(fragment.pieces, posteriors, len(counts))
+        return counts
+
+
 def _sweep(
     sums: np.ndarray, edge_logs: np.ndarray, sources: np.ndarray, targets: np.ndarray, steps: Iterable[slice]
 ) -> np.ndarray:

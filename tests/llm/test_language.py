@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from collections.abc import Iterator
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 
 from shelfscope.llm.language import train_language_model
-from shelfscope.llm.lattice import SECTION_BYTES, Lattice, Vocabulary
+from shelfscope.llm.lattice import SECTION_BYTES, Lattice, LongWord, Vocabulary
 from tests.llm.corpora import collected, documents, tokenizer_file
 
 SYLLABLES = {
@@ -68,6 +69,54 @@ def test_the_lattice_sums_over_all_segmentations(section_bytes):
         np.testing.assert_allclose(np.bincount(lattice.pieces[own], posteriors[own], len(logs)), expected)
 
 
+@pytest.mark.parametrize("fragment_bytes", [1, 2, 7, 300, 10_000])
+def test_a_word_summed_in_fragments_gives_what_one_lattice_gives(fragment_bytes):
+    small = Vocabulary([b" a", b"ab", b"aba", b"ba", b"aaaa", b"bab"])
+    word = "".join(random.Random(3).choices("aabbz", k=300)).encode() + b"a" * 600 + b"zab"
+    models, whole = np.log(np.random.default_rng(3).random((2, len(small.pieces)))), Lattice([word], small)
+    in_fragments = LongWord(word, small, fragment_bytes)
+    likelihoods = [whole.log_likelihoods(logs[whole.pieces])[0] for logs in models]
+    np.testing.assert_allclose(in_fragments.log_likelihoods(models), likelihoods)
+    counts = np.bincount(whole.pieces, whole.edge_posteriors(models[0][whole.pieces]), len(small.pieces))
+    np.testing.assert_allclose(in_fragments.piece_counts(models[0]), counts)
+
+
+def test_memory_does_not_grow_with_a_text_without_spaces(vocabulary):
+    models, peaks = np.log(np.random.default_rng(4).random((1, len(vocabulary.pieces)))), []
+    for count in (30_000, 300_000):
+        word = LongWord(("漢字" * count).encode(), vocabulary)
+        tracemalloc.start()
+        word.log_likelihoods(models)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.1 * peaks[0] < 50 << 20
+
+
+def test_training_and_scoring_equal_enumerating_every_segmentation(spark):
+    small = Vocabulary([b" a", b"ab", b"aba", b"ba", b" b"])
+    texts = {"x": "abab aba a ab abab", "y": "bba ba baab"}
+
+    def ways(word: str, chances: np.ndarray) -> list[tuple[float, list[int]]]:
+        return [(chances[way].prod(), way) for way in segmentations(f" {word}".encode(), small.pieces)]
+
+    joint = {}
+    for language, text in texts.items():
+        chances = np.full(len(small.pieces), 1 / len(small.pieces))
+        for _ in range(3):
+            counts = np.full(len(chances), 0.01)
+            for found in (ways(word, chances) for word in text.split()):
+                for weight, way in found:
+                    np.add.at(counts, way, weight / sum(weight for weight, _ in found))
+            chances = counts / counts.sum()
+        likelihoods = (sum(weight for weight, _ in ways(word, chances)) for word in ("ab", "bab"))
+        joint[language] = len(text.split()) * math.prod(likelihoods)
+
+    trained = train_language_model(spark.createDataFrame(texts.items(), "lang string, text string").coalesce(1), small)
+    guess = trained.identify(documents(spark, [(1, "AB, bab!")])).first()
+    assert guess.lang_pred == max(joint, key=joint.get)
+    assert 1 - guess.score == pytest.approx(min(joint.values()) / sum(joint.values()), rel=1e-3)
+
+
 def test_a_long_text_without_spaces_is_summed_exactly_in_a_few_steps(vocabulary):
     lattice = Lattice([("漢字" * count).encode() for count in (1, 2, 100_001)], vocabulary)
     logs = np.log(np.random.default_rng(2).random(len(vocabulary.pieces)))
