@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -93,3 +95,42 @@ def test_updates_follow_the_published_rule():
             n[place] += gradient**2
     state = quality._learn(example, np.zeros((2, 256)), training, seed=0)
     np.testing.assert_allclose(state[:, features], [z, n])
+
+
+def plain_features(text: str) -> dict:
+    """The words, their shapes and the pairs of both, unhashed, each with the square root of its share."""
+
+    def kind(char: str) -> str:
+        is_small = char.islower() or not char.isascii()
+        return "a" if is_small else "A" if char.isupper() else "0" if char.isdigit() else char
+
+    words = text.split(" ")
+    shapes = [(kind(word[0]), kind(word[-1]), word == before) for before, word in pairwise([None, *words])]
+    counts = Counter([*words, *shapes, *pairwise(words), *pairwise(shapes)])
+    return {None: 1.0} | {gram: math.sqrt(count / counts.total()) for gram, count in counts.items()}
+
+
+def test_scores_equal_those_of_a_plain_learner_on_unhashed_features(spark):
+    chance, training = random.Random(6), Training(feature_bits=20, learners=1, epochs=2, updates_per_epoch=12)
+    words = ["the", "Cat", "sat.", "BUY!!", "42", "été"]
+    examples = [(" ".join(chance.choices(words, k=6)), number % 2) for number in range(12)]
+    sums, squares = Counter(), Counter()
+
+    def weight(gram) -> float:
+        excess = math.copysign(max(abs(sums[gram]) - training.l1, 0), sums[gram])
+        return -excess / ((training.beta + math.sqrt(squares[gram])) / training.alpha + training.l2)
+
+    def score(text: str) -> float:
+        return 1 / (1 + math.exp(-sum(weight(gram) * value for gram, value in plain_features(text).items())))
+
+    for epoch in range(training.epochs):
+        for text, label in (examples[number] for number in np.random.default_rng(epoch).permutation(12)):
+            error = score(text) - label
+            for gram, value in plain_features(text).items():
+                grown = squares[gram] + (error * value) ** 2
+                sums[gram] += error * value - (grown**0.5 - squares[gram] ** 0.5) / training.alpha * weight(gram)
+                squares[gram] = grown
+
+    docs, labels = tables(spark, examples)
+    scores = dict(train_quality_model(docs, labels, training=training).score(docs).select("doc_id", "score").collect())
+    assert scores == pytest.approx({doc_id: score(text) for doc_id, (text, _) in enumerate(examples)})
