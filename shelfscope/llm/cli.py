@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.llm.alignment import TokenizerPair
 from shelfscope.llm.decontamination import mark_contamination, remove_hit_spans
 from shelfscope.llm.exact_dedup import DigestIndex
 from shelfscope.llm.jaccard_join import drop_near_duplicates, similar_pairs
@@ -19,8 +20,12 @@ from shelfscope.llm.quality import train_quality_model
 from shelfscope.llm.queries import fixity_audit
 from shelfscope.llm.substring_dedup import remove_repeated_passages
 from shelfscope.llm.suffix_dedup import remove_repeated_bytes
+from shelfscope.llm.token_store import TokenStore, write_token_store
+from shelfscope.llm.vector_codes import Quantization, compress_vectors
 from shelfscope.llm.warc import write_warc
 from shelfscope.session import build_session
+from shelfscope.sinks.filesystem import Folder
+from shelfscope.workspace import materialize
 
 
 def _admit(docs: DataFrame, index: str) -> DataFrame:
@@ -48,6 +53,30 @@ def _pack(docs: DataFrame, tokenizer: str, pad_id: str) -> DataFrame:
     return pack_documents(docs, tokenizer, pad_id=int(pad_id))
 
 
+def _align(docs: DataFrame, byte_bpe: str, sentencepiece: str) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and score its links by their counts in the corpus."""
+    pair = TokenizerPair(byte_bpe, sentencepiece)
+    aligned = materialize(pair.align(docs))
+    return pair.score_links(aligned, pair.link_counts(aligned))
+
+
+def _fetch_tokens(keys: DataFrame, store: str) -> DataFrame:
+    """Look the ids of a table's documents up in a token store."""
+    return TokenStore.open(Folder(keys.sparkSession, store).store_address).fetch(keys)
+
+
+def _store_tokens(spark: SparkSession, source: str, destination: str, tokenizer: str) -> None:
+    """Tokenize the documents into raw shards, with an index that finds each by its id."""
+    write_token_store(spark.read.parquet(source), destination, tokenizer)
+
+
+def _compress(spark: SparkSession, source: str, destination: str, parts: str) -> None:
+    """Learn codebooks from a table of vec_id and embedding, and write them and each row's code."""
+    compression = compress_vectors(spark.read.parquet(source), settings=Quantization(int(parts)))
+    compression.rows.write.parquet(f"{destination}/codes")
+    compression.codebook_table().write.parquet(f"{destination}/codebooks")
+
+
 def _archive(spark: SparkSession, source: str, destination: str, captured_at: str) -> None:
     """Store a table of pages as WARC files."""
     write_warc(spark.read.parquet(source), destination, datetime.fromisoformat(captured_at))
@@ -75,8 +104,12 @@ _DOCUMENT_COMMANDS = {
     "identify-language": (_identify, {"--vocabulary": "a SentencePiece model file"}),
     "decontaminate": (_decontaminate, {"--benchmark": "Parquet table of item_id and text"}),
     "pack": (_pack, {"--tokenizer": "JSON file of a tokenizer", "--pad-id": "the id that fills up a sequence"}),
+    "align": (_align, {"--byte-bpe": "JSON file of a byte-level tokenizer", "--sentencepiece": "a model file"}),
+    "fetch-tokens": (_fetch_tokens, {"--store": "folder that store-tokens has written"}),
 }
 _FOLDER_COMMANDS = {
+    "store-tokens": (_store_tokens, {"--tokenizer": "JSON file of a tokenizer"}),
+    "compress-vectors": (_compress, {"--parts": "bytes per code"}),
     "archive": (_archive, {"--captured-at": "time of the crawl, such as 2025-01-01T00:00Z"}),
     "audit": (_audit, {"--replica": "folder of the other copy"}),
     "rewrite-index": (_rewrite_index, {"--buckets": "buckets of the copy; allow one per ten million texts"}),
