@@ -98,7 +98,7 @@ def test_updates_follow_the_published_rule():
 
 
 def plain_features(text: str) -> dict:
-    """The words, their shapes and the pairs of both, unhashed, each with the square root of its share."""
+    """The intercept; and the words, their shapes and the pairs of both, each with the square root of its share."""
 
     def kind(char: str) -> str:
         is_small = char.islower() or not char.isascii()
@@ -106,8 +106,8 @@ def plain_features(text: str) -> dict:
 
     words = text.split(" ")
     shapes = [(kind(word[0]), kind(word[-1]), word == before) for before, word in pairwise([None, *words])]
-    counts = Counter([*words, *shapes, *pairwise(words), *pairwise(shapes)])
-    return {None: 1.0} | {gram: math.sqrt(count / counts.total()) for gram, count in counts.items()}
+    counts = Counter([None, *words, *shapes, *pairwise(words), *pairwise(shapes)])
+    return {gram: math.sqrt(count / counts.total()) for gram, count in counts.items()} | {None: 1.0}
 
 
 def test_scores_equal_those_of_a_plain_learner_on_unhashed_features(spark):
