@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
@@ -20,6 +19,15 @@ _EXACT_NUMBERS = (DecimalType, IntegralType)
 _SLICING_KEYS = ("item_id", "item_key", "period_id", "store_id")
 _MOST_SLICING_KEYS = 4
 
+# What is known of a code from its observations, and when a suffix can then apply to one of them.
+_SEEN = (
+    "signature AS seen_signature, code AS seen_code, MIN(code_group) AS least_group, MAX(code_group) AS greatest_group,"
+    " MIN(period_id) AS first_period, MAX(period_id) AS last_period"
+)
+_SUFFIX_MAY_APPLY = (
+    "code_group BETWEEN least_group AND greatest_group AND valid_from <= last_period AND valid_to >= first_period"
+)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -48,24 +56,6 @@ class Database:
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
 
-class Link(NamedTuple):
-    """A semi-join that the database carries out: a row is fetched only if a wanted row of ``table`` matches it.
-
-    ``on`` is the join condition, with ``{own}`` and ``{other}`` for the two tables. A row of ``table`` is wanted
-    if its ``columns`` meet ``extract``, or without one the restrictions of the fetch itself.
-    """
-
-    table: DatabaseTable
-    on: str
-    columns: Sequence[str]
-    extract: Extract | None = None
-
-    @classmethod
-    def by_key(cls, table: DatabaseTable, key: str, column: str) -> Link:
-        """The link by a shared ``key`` to the rows of ``table`` whose ``column`` is wanted."""
-        return cls(table, f"{{other}}.{key} = {{own}}.{key}", (column,))
-
-
 @dataclass(frozen=True)
 class DatabaseTable:
     """A table in a :class:`Database`, usable as a source of a panel."""
@@ -73,11 +63,34 @@ class DatabaseTable:
     database: Database
     name: str
     slices: tuple[str, ...] = ()
-    links: tuple[Link, ...] = ()
-
-    def linked(self, *links: Link) -> DatabaseTable:
-        """The same table, of which a row is fetched only if one of the ``links`` leads somewhere."""
-        return replace(self, links=links)
+    link: tuple[str, str, str] | None = None
+
+    def linked_to(self, table: str, key: str, column: str) -> DatabaseTable:
+        """The same table, fetched only where ``key`` leads to a row of ``table`` whose ``column`` is wanted."""
+        return replace(self, link=(table, key, column))
+
+    def of_observed_codes(
+        self,
+        spark: SparkSession,
+        columns: Sequence[str],
+        observations: Iterable[tuple[DatabaseTable, StructType, Extract]],
+    ) -> DatabaseTable:
+        """These descriptions or suffixes, semi-joined in the database to extracts of its tables of observations.
+
+        It is written as a join to one row per signature and code, so that the observations are scanned once even by
+        a database that would run a correlated subquery for every text.
+        """
+        wanted = " UNION ALL ".join(
+            f"SELECT signature, code, code_group, period_id FROM {table._rows_of(spark, schema, extract)}"
+            for table, schema, extract in observations
+        )
+        on, own = "signature = seen_signature AND code = seen_code", self.name.split()[-1]
+        if "text_kind" in columns:
+            on += f" AND (text_kind = 'DESCRIPTION' OR {_SUFFIX_MAY_APPLY})"
+        elif "description_suffix" in columns:
+            on += f" AND {_SUFFIX_MAY_APPLY}"
+        seen = f"(SELECT {_SEEN} FROM ({wanted}) wanted GROUP BY signature, code) seen"
+        return replace(self, name=f"(SELECT {own}.* FROM {seen} JOIN {self.name} ON {on}) {own.rpartition('.')[2]}")
 
     def read(self, spark: SparkSession, schema: StructType, extract: Extract) -> DataFrame:
         """Read each row of an extract once, in tasks of bounded size.
@@ -102,8 +115,10 @@ class DatabaseTable:
 
     def last_arrival(self, spark: SparkSession, schema: StructType, extract: Extract) -> DataFrame:
         """One row with the greatest ``loaded_at`` of an extract, which the database works out itself."""
-        wanted = self._condition(spark, schema.names, extract)
-        return self._ask(spark, f"SELECT MAX(loaded_at) AS loaded_at FROM {self.name} WHERE {wanted}")
+        return self._ask(spark, f"SELECT MAX(loaded_at) AS loaded_at FROM {self._rows_of(spark, schema, extract)}")
+
+    def _rows_of(self, spark: SparkSession, schema: StructType, extract: Extract) -> str:
+        return f"{self.name} WHERE {self._condition(spark, schema.names, extract)}"
 
     def _fetches(self, spark: SparkSession, columns: Sequence[str], extract: Extract) -> list[str]:
         """Disjoint conditions for an extract: one for each statement's worth of its item ranges."""
@@ -114,14 +129,12 @@ class DatabaseTable:
 
     def _condition(self, spark: SparkSession, columns: Sequence[str], extract: Extract) -> str:
         """One condition of bounded length that all rows of an extract meet."""
-        terms, matches = _restrictions(spark, columns, extract), []
-        for link in self.links:
-            wanted = link.table._condition(spark, link.columns, link.extract or extract)
-            if wanted == "1 = 1":
-                return " AND ".join(terms) or "1 = 1"
-            on = link.on.format(own=self.name.split()[-1], other=link.table.name.split()[-1])
-            matches.append(f"EXISTS (SELECT 1 FROM {link.table.name} WHERE {on} AND {wanted})")
-        return " AND ".join([*terms, any_of(matches)] if matches else terms) or "1 = 1"
+        terms = _restrictions(spark, columns, extract)
+        if self.link:
+            table, key, column = self.link
+            wanted = _restrictions(spark, [column], extract)
+            terms += [f"{key} IN (SELECT {key} FROM {table} WHERE {condition})" for condition in wanted]
+        return " AND ".join(terms) or "1 = 1"
 
     def _ask(self, spark: SparkSession, query: str) -> DataFrame:
         return self.database.read(spark, f"({query}) answer")

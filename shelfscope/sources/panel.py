@@ -14,19 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfscope.session import tune_session
-from shelfscope.sources.databases import DatabaseTable, Link
+from shelfscope.sources.databases import DatabaseTable
 from shelfscope.sources.extract import Extract, Items
 from shelfscope.sources.footers import check_files
 from shelfscope.sources.schemas import SCHEMAS, conform
 from shelfscope.sources.site import Site
 from shelfscope.vocabulary import PERIODICITIES
 
-# When a row of descriptions or suffixes belongs to an observation.
-_DESCRIBES = "{other}.signature = {own}.signature AND {other}.code = {own}.code"
-_SUFFIX_APPLIES = (
-    "{other}.code_group = {own}.code_group AND {other}.period_id BETWEEN {own}.valid_from AND {own}.valid_to"
-)
-
 
 class Part(NamedTuple):
     """A source, with the schema and the extract that it is read by."""
@@ -189,25 +183,13 @@ class Panel:
             raise ValueError(f"no source was given for table {name}")
         source, stores = self._sources[name], self._sources.get("stores")
         if name == "observations" and _in_one_database(source, stores):
-            return source.linked(Link.by_key(stores, "store_id", "channel"))
+            return source.linked_to(stores.name, "store_id", "channel")
         return source
 
     def _observation_parts(self) -> list[Part]:
         whole = Part(self._source("observations"), SCHEMAS["observations"], self._extract)
         return whole.source.stacked(whole.schema, whole.extract) if isinstance(whole.source, Composite) else [whole]
 
-    def _of_observed_codes(self, texts: DatabaseTable, columns: Sequence[str]) -> DatabaseTable:
-        """A table of descriptions, suffixes or both, linked to the observations if all lie in its database."""
-        parts = self._observation_parts()
-        if not _in_one_database(texts, *(part.source for part in parts)):
-            return texts
-        on = _DESCRIBES
-        if "text_kind" in columns:
-            on += f" AND ({{own}}.text_kind = 'DESCRIPTION' OR {_SUFFIX_APPLIES})"
-        elif "description_suffix" in columns:
-            on += f" AND {_SUFFIX_APPLIES}"
-        return texts.linked(*(Link(source, on, schema.names, extract) for source, schema, extract in parts))
-
     def _narrowed(self, **restrictions: Any) -> Panel:
         narrowed = copy.copy(self)
         narrowed._extract = replace(self._extract, **restrictions)
@@ -218,7 +200,9 @@ class Panel:
             return source.assemble(self._read, schema, extract)
         if isinstance(source, DatabaseTable):
             if extract.observed_codes_only and {"description", "description_suffix"} & set(schema.names):
-                source = self._of_observed_codes(source, schema.names)
+                observations = self._observation_parts()
+                if _in_one_database(source, *(part.source for part in observations)):
+                    source = source.of_observed_codes(self.spark, schema.names, observations)
             return source.read(self.spark, schema, extract)
         return self._open_part(source, schema) if isinstance(source, str) else source
 

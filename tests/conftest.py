@@ -73,12 +73,13 @@ def mounted(spark: SparkSession, tmp_path: Path) -> str:
 
 @pytest.fixture
 def fetches(monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFrame]:
-    """The rows of each database table that are sent to Spark."""
+    """The rows that are sent to Spark, of each database table by its name and of each other query by its text."""
     fetched, read = {}, DataFrameReader.jdbc
 
     def recording(reader, url, table, **settings):
-        fetched[table] = read(reader, url, table, **settings)
-        return fetched[table]
+        name = table.split()[-1] if settings["predicates"] else table
+        fetched[name] = read(reader, url, table, **settings)
+        return fetched[name]
 
     monkeypatch.setattr(DataFrameReader, "jdbc", recording)
     return fetched
