@@ -10,10 +10,11 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfscope.llm.tasks import blocks, bounds_of, pack, unpack
+from shelfscope.llm.tasks import bounds_of, pack, unpack
 
 # A word is encoded once per this much text.
 ENCODING_BYTES = 12 << 20
@@ -23,6 +24,9 @@ _ALPHANUMERIC, _WIDE, _SIGN, _SPACE, _UNSURE = range(5)
 _UNICODE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PLAIN_SPLITTER = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
 _WORDS_PER_CALL = 256
+_PIECE_WORDS_PER_CALL = 4096
+# A process remembers the ids of words that it has met, up to this many bytes of words.
+_REMEMBERED_BYTES = 16 << 20
 _PIECE_SPACE = "\u2581"
 
 
@@ -58,6 +62,7 @@ class Encoder:
         self.id_count = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.id_count, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._encode_plain = _ByWord(_safe_cuts, self._encode_words)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
@@ -65,10 +70,10 @@ class Encoder:
             encoded = [self._ids([text.decode()]) for text in texts]
             return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
         if not any(special in text for special in self._special for text in texts):
-            return _encode_distinct(texts, _safe_cuts, self._encode_words)
+            return self._encode_plain(texts)
         special = re.compile(b"(%b)" % b"|".join(map(re.escape, sorted(self._special, key=len, reverse=True))))
         splits = [special.split(text) for text in texts]
-        ids, bounds = _encode_distinct([one for split in splits for one in split[::2]], _safe_cuts, self._encode_words)
+        ids, bounds = self._encode_plain([one for split in splits for one in split[::2]])
         # Each stretch of plain text but a text's first has a special token before it.
         firsts = bounds_of([len(split) // 2 + 1 for split in splits])
         between = [self._special[one] for split in splits for one in split[1::2]]
@@ -115,11 +120,12 @@ class PieceEncoder:
         self._model = SentencePieceProcessor(model_proto=model)
         keeps_spaces = "".join(self._model.encode(" a  b ", out_type=str)).replace(_PIECE_SPACE, " ") == "  a  b "
         self._by_word = keeps_spaces and not any(b" " in piece.lstrip(b" ") for piece in self.spellings())
+        self._encode_spaced = _ByWord(_word_starts, self._encode_words)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
         if self._by_word:
-            return _encode_distinct([b" " + text if text else b"" for text in texts], _word_starts, self._encode_words)
+            return self._encode_spaced([b" " + text if text else b"" for text in texts])
         ids = _id_lists(self._model.encode(texts, num_threads=1))
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
@@ -133,7 +139,8 @@ class PieceEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of words that begin with a space. The model adds that space itself, except to nothing."""
         space, encoded = [self._model.piece_to_id(_PIECE_SPACE)], [_id_lists([])]
-        for block in blocks(words.to_numpy(zero_copy_only=False)):
+        for first in range(0, len(words), _PIECE_WORDS_PER_CALL):
+            block = words[first : first + _PIECE_WORDS_PER_CALL].to_numpy(zero_copy_only=False)
             ids = self._model.encode([word[1:] for word in block], num_threads=1)
             encoded.append(_id_lists([some or space for some in ids]))
         return pa.concat_arrays(encoded)
@@ -145,19 +152,40 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _encode_distinct(
-    texts: list[bytes],
-    find_cuts: Callable[[bytes, np.ndarray], np.ndarray],
-    encode_words: Callable[[pa.Array], pa.ListArray],
-) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts into words and encode the distinct ones; returns all ids end to end, and each text's bounds."""
-    data, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
-    is_cut = find_cuts(data, text_bounds)
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pack(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
-    ids = encode_words(words.dictionary).take(words.indices)
-    return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
+class _ByWord:
+    """Encodes texts by their distinct words, and remembers the ids of those for the texts to come."""
+
+    def __init__(
+        self, find_cuts: Callable[[bytes, np.ndarray], np.ndarray], encode_words: Callable[[pa.Array], pa.ListArray]
+    ) -> None:
+        self._find_cuts, self._encode_words = find_cuts, encode_words
+        self._known = pa.array([], pa.binary()), _id_lists([])
+
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        data, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
+        is_cut = self._find_cuts(data, text_bounds)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pack(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        known_words, known_ids = self._known
+        places, met_at = np.full(len(words), -1), pc.index_in(known_words, words).fill_null(-1).to_numpy()
+        places[met_at[met_at >= 0]] = np.flatnonzero(met_at >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(known_words) + np.arange(len(new_words))
+        known_words = pa.concat_arrays([known_words, new_words])
+        known_ids = pa.concat_arrays([known_ids, self._encode_words(new_words)])
+        ids = known_ids.take(places)
+        if known_words.nbytes > _REMEMBERED_BYTES:
+            # Words that were just met again stay, then the others by age, since common words are met early.
+            order = np.concatenate([np.flatnonzero(met_at >= 0), np.flatnonzero(met_at < 0)])
+            kept = order[np.cumsum(pc.binary_length(known_words).to_numpy()[order] + 4) <= _REMEMBERED_BYTES * 0.75]
+            known_words, known_ids = known_words.take(kept), known_ids.take(kept)
+        self._known = known_words, known_ids
+        return ids
 
 
 def _id_lists(lists: list[list[int]]) -> pa.ListArray:

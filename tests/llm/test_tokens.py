@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from shelfscope.llm import tokens
 from shelfscope.llm.tokens import Encoder, PieceEncoder
-from tests.llm.corpora import BITS, tokenizer_file
+from tests.llm.corpora import BITS, tangled_corpus, tokenizer_file
 
 TEXTS = st.lists(st.sampled_from([*BITS, "▁", "<s>", "<|"]), max_size=25).map("".join) | st.text()
 
@@ -41,3 +42,10 @@ def test_encoding_by_distinct_words_gives_the_tokenizers_own_ids(tokenizers, tex
     ids, bounds = encoder.encode([text.encode() for text in texts])
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(plain_ids, texts))
     assert bounds[-1] == len(ids)
+
+
+def test_ids_stay_the_same_while_remembered_words_are_dropped(tokenizers, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
+    encoder, plain_ids = tokenizers
+    for text in (text or "" for _, text in tangled_corpus(4, size=40, vocabulary=300)):
+        assert encoder.encode([text.encode()])[0].tolist() == plain_ids(text)
