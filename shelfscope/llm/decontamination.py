@@ -50,6 +50,7 @@ def mark_contamination(
     Adds ``n_words``, ``hit_words`` (their positions, from 0), ``n_hit``, ``item_ids`` (as sorted strings)
     and ``contaminated``: some words, and at least ``percent`` of all, are hit. Null texts have no words.
     An item without an id causes hits but is not listed. Each row is judged on its own, whatever its id.
+    Texts of any length are read whole. The results replace columns of their names, and no rows give no rows.
     """
     return with_results(
         docs,

@@ -70,6 +70,7 @@ def similarity_groups(
     are one shingle. Words are separated by ASCII white space, with A-Z in lower case. Two documents link if
     their sets have ``percent`` of their union in common. Null and wordless texts link with nothing. Rows of
     the same id are one node of the graph. A row without an id links with nothing and has no component.
+    A text of any length is read whole by one task, which needs up to about forty times its size in memory.
     Other columns are ignored, and an empty table gives no rows.
     """
     profiles, sets, copies = _profiled(docs, shingle_words, percent, shard_bytes)

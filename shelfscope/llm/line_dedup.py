@@ -25,7 +25,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     of nothing but blank lines never counts.
 
     Adds ``n_lines``, ``n_removed`` and ``kept_text``. A null text has no lines and stays null. Repeated
-    rows get equal results. A row without an id neither loses lines nor causes a loss.
+    rows get equal results. A row without an id neither loses lines nor causes a loss. Texts of any length are read
+    whole. The results replace columns of their names, and no rows give no rows.
     """
     return with_results(
         docs,

@@ -71,6 +71,7 @@ class QualityModel:
         """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from ``threshold`` on, else 0.
 
         Only the text counts, all of it. Null and empty texts get the score of the intercept.
+        The results replace columns of their names, and no rows give no rows.
         """
         return with_results(docs, self._scored(docs), score="score", predicted=f"int(score >= {float(threshold)}D)")
 

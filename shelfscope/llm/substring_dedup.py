@@ -40,6 +40,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, shard_
     Adds ``n_words``, ``n_removed`` and ``kept_text``, the remaining words joined by single spaces. Words
     are separated by ASCII white space and compared as they are. A null text has no words. Repeats within
     a document, or between rows of the same id, stay. A row without an id neither loses words nor causes a loss.
+    A text of any length is read whole by one task, which needs up to about forty times its size in memory.
+    The results replace columns of their names, and no rows give no rows.
     """
     work = working_copy(docs)
     spans = _spans_by_text(work, window, shard_bytes)

@@ -48,6 +48,8 @@ def remove_repeated_bytes(
     Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_bytes``, which is binary
     because a cut may divide a character. A null text is empty. Repeats within a document, or between rows
     of the same id, stay. A row without an id neither loses bytes nor causes a loss.
+    A text of any length is read whole by one task, which needs up to about forty times its size in memory.
+    The results replace columns of their names, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one byte")
