@@ -26,7 +26,7 @@ _PLAIN_SPLITTER = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": F
 _WORDS_PER_CALL = 256
 _PIECE_WORDS_PER_CALL = 4096
 # A process remembers the ids of words that it has met, up to this many bytes of words.
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 6 << 20
 _PIECE_SPACE = "\u2581"
 
 
