@@ -23,29 +23,29 @@ from shelfscope.workspace import work_folder
 def report_tags_weekly(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The price report on the standing tags over the last twelve weeks."""
     report = ReportFolder(spark, destination or work_folder(spark, "report"))
-    run_tag_report(open_panel(spark, data), STANDARD_WEEKLY, standard.TAGS, standard.HIERARCHY_IDS, report)
-    return report.read("data")
+    edition = run_tag_report(open_panel(spark, data), STANDARD_WEEKLY, standard.TAGS, standard.HIERARCHY_IDS, report)
+    return edition.read("data")
 
 
 def report_tags_monthly(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The price report on the standing tags over the last six months."""
     report = ReportFolder(spark, destination or work_folder(spark, "report"))
-    run_tag_report(open_panel(spark, data), STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
-    return report.read("data")
+    edition = run_tag_report(open_panel(spark, data), STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
+    return edition.read("data")
 
 
 def report_items_weekly(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The price report on every item requested by key, over the last twelve weeks."""
     panel, report = open_panel(spark, data), ReportFolder(spark, destination or work_folder(spark, "report"))
-    run_item_report(panel, STANDARD_WEEKLY, select_items(panel.report_requests), report)
-    return report.read("data")
+    edition = run_item_report(panel, STANDARD_WEEKLY, select_items(panel.report_requests), report)
+    return edition.read("data")
 
 
 def report_items_monthly(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The price report on every item requested by key, over the last six months."""
     panel, report = open_panel(spark, data), ReportFolder(spark, destination or work_folder(spark, "report"))
-    run_item_report(panel, STANDARD_MONTHLY, select_items(panel.report_requests), report)
-    return report.read("data")
+    edition = run_item_report(panel, STANDARD_MONTHLY, select_items(panel.report_requests), report)
+    return edition.read("data")
 
 
 def report_all_requests(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
@@ -77,8 +77,8 @@ def write_report(spark: SparkSession, data: str | Panel, destination: str | None
 def write_report_csv(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """The monthly tag report, exported as CSV for spreadsheets and read back."""
     report = ReportFolder(spark, destination or work_folder(spark, "report"), file_format="csv")
-    run_tag_report(open_panel(spark, data), STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
-    return report.read("data")
+    edition = run_tag_report(open_panel(spark, data), STANDARD_MONTHLY, standard.TAGS, standard.HIERARCHY_IDS, report)
+    return edition.read("data")
 
 
 def merge_redeliveries(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
