@@ -78,8 +78,8 @@ class TokenStore:
 
     def get(self, doc_id: int) -> np.ndarray | None:
         """The ids of one document, by three reads whatever the store's size; none if it is not there."""
-        part = xxhash.xxh64_digest(doc_id.to_bytes(8, "little", signed=True), _SPARK_SEED)
-        part = int.from_bytes(part, signed=True) % len(self.index_keys)
+        spark_hash = xxhash.xxh64_digest(int(doc_id).to_bytes(8, "little", signed=True), _SPARK_SEED)
+        part = int.from_bytes(spark_hash, signed=True) % len(self.index_keys)
         fingerprint, keys = fingerprints_of(np.array([doc_id])), self.index_keys[part]
         if not keys:
             return None

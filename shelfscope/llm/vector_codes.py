@@ -101,7 +101,7 @@ def compress_vectors(
     spark = rows.sparkSession
     tune_session(spark)
     tasks.ship_package(spark)
-    names = [name.lower() for name in rows.columns]
+    vector, key, *names = (name.lower() for name in (vector, key, *rows.columns))
     carried = {f"carried_{at}": rows.columns[at] for at, name in enumerate(names) if name not in (vector, *_RESULTS)}
     sound = (
         rows.toDF(*(f"carried_{at}" for at in range(len(names))))

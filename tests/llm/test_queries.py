@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from shelfscope.llm import queries
 from shelfscope.llm.packing import pieces_of
 from shelfscope.workspace import materialize
 from tests.comparison import assert_same_table
-from tests.llm.corpora import collected, odd_rows, tokenizer_file
+from tests.llm.corpora import collected, odd_rows, random_words, tokenizer_file
 
 TABLES = ["documents", "labels", "benchmark"]
 DEFINED = ["substring_dedup", "line_dedup", "decontamination", "exact_dedup", "jaccard_join"]
@@ -52,10 +53,11 @@ def empty_corpus(sample_folder, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def odd_corpus(sample_folder, tmp_path_factory):
-    """Some sample documents and the odd rows, with a column of each clashing name."""
+    """Some sample documents, the odd rows and a very long text, with a column of each clashing name."""
     folder = copy_tables(sample_folder, tmp_path_factory.mktemp("odd-corpus"), 100)
     docs = pq.read_table(f"{folder}/documents.parquet")
     odd = [{"doc_id": doc_id, "text": text} for doc_id, text in odd_rows(docs["text"][0].as_py(), first_id=10_000)]
+    odd.append({"doc_id": 20_000, "text": " ".join(random_words(random.Random(2), 80_000))})
     docs = pa.concat_tables([docs, pa.Table.from_pylist(odd, docs.schema)])
     for name in CLASHING:
         docs = docs.append_column(name, pa.repeat("mine", len(docs)))
@@ -160,4 +162,5 @@ def test_the_pipeline_carries_clashing_columns_and_accepts_empty_tables(spark, o
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, odd_corpus))
     assert set(collected(docs, *(f"`{name}`" for name in CLASHING))) == {("mine",) * len(CLASHING)}
+    assert pieces_of(corpus_pipeline.pack(spark, docs, odd_corpus)).where("start = 0").count() == docs.count()
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
