@@ -25,7 +25,7 @@ from shelfscope.llm.tasks import bounds_of
 from shelfscope.llm.tokens import Encoder, PieceEncoder
 
 # A word is encoded once per this much text, and so much of that is aligned at a time.
-_ENCODING_BYTES = 8 << 20
+_ENCODING_BYTES = 4 << 20
 _ALIGNING_BYTES = 1 << 19
 # What follows an id in the written groups: within a side, after A's side, after a group, and at the end of a text.
 _SEPARATORS = (",", "|", ";", "")
