@@ -20,10 +20,11 @@ _COPIES_AT_ONCE = 1 << 16
 
 
 class Load(NamedTuple):
-    """What some rows weigh in ``total``, and the most that the ``repeats`` of any one row add to that."""
+    """What some rows weigh in ``total``, the most that the ``repeats`` of one row add, and the ``heaviest`` row."""
 
     total: int
     repeats: int
+    heaviest: int
 
     def parts(self, per_part: int) -> int:
         """Into how many parts to deal the rows so that each weighs about ``per_part``."""
@@ -65,7 +66,7 @@ def parts_needed(rows: DataFrame, weight: str, per_part: int) -> int:
 def weigh(rows: DataFrame, identity: Column, weight: str) -> Load:
     """Add up the formula ``weight``. Rows of equal ``identity`` are repeats, which no hash can deal apart."""
     alike = rows.groupBy(identity).agg(*named(load=f"sum({weight})", single=f"max({weight})"))
-    return Load(*alike.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load - single), 0)").first())
+    return Load(*(figure or 0 for figure in alike.selectExpr("sum(load)", "max(load - single)", "max(single)").first()))
 
 
 def unfold(table: DataFrame, count: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter
 
 import pyarrow as pa
 
@@ -25,6 +27,12 @@ def covered_runs(span_lists: pa.Array) -> Iterator[list[tuple[int, int]]]:
         yield merged(zip(*fields, strict=True))
 
 
+def runs_within(runs: list[tuple[int, int]], begin: int, end: int) -> list[tuple[int, int]]:
+    """What ordered runs cover from ``begin`` up to ``end``, counted from ``begin``."""
+    reaching = runs[bisect_right(runs, begin, key=itemgetter(1)) : bisect_left(runs, end, key=itemgetter(0))]
+    return [(max(start, begin) - begin, min(stop, end) - begin) for start, stop in reaching]
+
+
 def outside[Items: Sequence](items: Items, runs: Iterable[tuple[int, int]]) -> Iterator[Items]:
     """The slices of ``items`` before, between and after ordered runs."""
     position = 0

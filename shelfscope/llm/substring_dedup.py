@@ -15,7 +15,6 @@ document is a walk through the graph.
 from __future__ import annotations
 
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
 from shelfscope.llm.frames import TEXT_IDENTITY, settle, with_results, working_copy
-from shelfscope.llm.spans import covered_runs, outside
+from shelfscope.llm.spans import covered_runs, outside, runs_within
 from shelfscope.llm.tally import SHARD_BYTES, Tally, map_with_tally
-from shelfscope.llm.tasks import arrow_function, byte_strings, run_bounds
-from shelfscope.llm.words import SPACED, Words
+from shelfscope.llm.tasks import BLOCK_BYTES, arrow_function, byte_strings, run_bounds
+from shelfscope.llm.words import SPACED, Words, word_pieces
 from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import release
 
@@ -40,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, shard_
     Adds ``n_words``, ``n_removed`` and ``kept_text``, the remaining words joined by single spaces. Words
     are separated by ASCII white space and compared as they are. A null text has no words. Repeats within
     a document, or between rows of the same id, stay. A row without an id neither loses words nor causes a loss.
-    A text of any length is read whole by one task, which needs up to about forty times its size in memory.
+    A text of more than ``shard_bytes`` is searched in overlapping pieces by many tasks, with the same result.
     The results replace columns of their names, and no rows give no rows.
     """
     work = working_copy(docs)
@@ -69,6 +68,7 @@ def _spans_by_text(work: DataFrame, window: int, shard_bytes: int) -> DataFrame:
         _repeated_walks,
         "doc_id long, text_key long, start long, words string",
         shard_bytes,
+        cut=partial(word_pieces, overlap=window - 1),
     )
     walks = settle(found.withColumn("digest", F.expr("unhex(sha2(words, 256))")))
     routes = settle(
@@ -102,7 +102,7 @@ def _repeated_walks(shard: pa.Table, edges: _Edges, tally: Tally) -> pa.Table:
     return (
         shard.select(TEXT_IDENTITY)
         .take(rows)
-        .append_column("start", pa.array(first_words - edges.words.bounds[rows]))
+        .append_column("start", pa.array(shard["start"].to_numpy()[rows] + first_words - edges.words.bounds[rows]))
         .append_column("words", pa.array(map(edges.words.spell, first_words, lengths), pa.string()))
     )
 
@@ -155,7 +155,10 @@ def _later_occurrences(walks: DataFrame, paths: DataFrame) -> DataFrame:
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
     results = []
     for text, runs in zip(byte_strings(texts), covered_runs(spans), strict=True):
-        words = text.split()
-        kept = list(chain.from_iterable(outside(words, runs))) if runs else words
-        results.append((len(words), len(words) - len(kept), b" ".join(kept)))
+        n_words, kept = 0, []
+        for first, piece in word_pieces(text, BLOCK_BYTES):
+            words = piece.split()
+            n_words += len(words)
+            kept += (b" ".join(part) for part in outside(words, runs_within(runs, first, n_words)) if part)
+        results.append((n_words, sum(stop - start for start, stop in runs), b" ".join(kept)))
     return pa.array(results, pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()}))

@@ -48,7 +48,7 @@ def remove_repeated_bytes(
     Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_bytes``, which is binary
     because a cut may divide a character. A null text is empty. Repeats within a document, or between rows
     of the same id, stay. A row without an id neither loses bytes nor causes a loss.
-    A text of any length is read whole by one task, which needs up to about forty times its size in memory.
+    A text of more than ``shard_bytes`` is searched in overlapping pieces by many tasks, with the same result.
     The results replace columns of their names, and no rows give no rows.
     """
     if window < 1:
@@ -63,9 +63,8 @@ def remove_repeated_bytes(
 def _spans_by_text(work: DataFrame, window: int, shard_bytes: int, array_bytes: int) -> DataFrame:
     """For each text that repeats strings of earlier documents, the array of their ``spans``."""
     anchor = -(-window * 5 // 8)
-    fragments = map_with_tally(
-        work, partial(_Anchors, window=window, length=anchor), _shared_fragments, _FRAGMENT, shard_bytes
-    )
+    anchors, cut = partial(_Anchors, window=window, length=anchor), partial(_byte_pieces, overlap=window - 1)
+    fragments = map_with_tally(work, anchors, _shared_fragments, _FRAGMENT, shard_bytes, cut=cut, with_homes=True)
     findings = [_search(fragments, window, array_bytes, divide=True)]
     for length in (anchor, window):
         unsettled = findings[-1].where("content IS NOT NULL")
@@ -80,6 +79,10 @@ def _spans_by_text(work: DataFrame, window: int, shard_bytes: int, array_bytes:
     return spans
 
 
+def _byte_pieces(text: bytes, size: int, overlap: int) -> Iterator[tuple[int, bytes]]:
+    return ((start, text[start : start + size + overlap]) for start in range(0, len(text) - overlap, size))
+
+
 class _Anchors:
     """The windows of some texts in stretches that share an anchor: those from ``starts`` up to ``stops``."""
 
@@ -135,7 +138,7 @@ def _anchor_stretches(texts: list[bytes], window: int, length: int) -> tuple[np.
 
 
 def _shared_fragments(shard: pa.Table, anchors: _Anchors, tally: Tally) -> pa.Table:
-    return anchors.fragments(shard.append_column("start", pa.repeat(0, len(shard))), tally.homes[tally.ranks])
+    return anchors.fragments(shard, tally.homes[tally.ranks])
 
 
 def _sent_by_anchor(unsettled: DataFrame, window: int, length: int) -> DataFrame:

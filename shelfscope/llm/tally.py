@@ -1,46 +1,48 @@
-"""Finding the fingerprints that several documents share, at about four shuffled bytes per fingerprint.
+"""Finding the fingerprints that several texts share, at a few shuffled bytes per fingerprint.
 
 A corpus has about as many windows as words and most occur once, so a row per window would shuffle many
-times the corpus. Instead, documents are dealt into *shards* of a few megabytes. Each shard sends its
+times the corpus. Instead, texts are dealt into *shards* of a few megabytes. Each shard sends its
 distinct fingerprints as packed arrays to *buckets* of the hash space, and the buckets answer only for
-those that are shared. However common a fingerprint is, its bucket hears of it once per shard.
+those that are shared.
 
-There are as many buckets as shards, so messages would multiply with the square of the corpus until each
-held a single fingerprint. Very many shards therefore send through *relays*, which keeps a message at a
-hundred fingerprints or so up to 100 TB. The detour shuffles nine more bytes per fingerprint.
+There are as many buckets as shards, so direct messages would multiply with the square of the corpus until each
+held a single fingerprint. Shards therefore sit in *teams*, as many as a team has *seats*, and send through their
+team's *relays*, each of which serves a range of buckets. Nobody then sends or receives more messages than a team
+has seats, and however common a fingerprint is, its bucket hears of it once per team. The way is the same at every size.
 
-A bucket compares 32 bits of a fingerprint beyond those that chose the bucket. So about one fingerprint
-in ten thousand is tallied together with another, at any corpus size. None is ever missed, and equal
+Messages are sorted and hold only the gaps between their *tags*: a fingerprint's bucket and 32 bits more. So about
+one fingerprint in ten thousand is tallied together with another, at any corpus size. None is ever missed, and equal
 fingerprints always get equal answers; the operators compare real content afterwards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfscope.llm.frames import TEXT_IDENTITY, weigh
-from shelfscope.llm.tasks import byte_strings, pack, places_in_slices, run_bounds, ship_package, unpack
+from shelfscope.llm.tasks import byte_strings, run_bounds, ship_package
+from shelfscope.llm.varints import pack_ascending, pack_numbers, unpack_ascending, unpack_numbers
 
 # A task needs about forty times this much memory. Larger shards make fewer, fuller messages.
 SHARD_BYTES = 4 << 20
-# A shard that would send more messages than this sends through relays.
-MOST_MESSAGES = 1 << 15
 
-_HALF = np.uint64(32)
+_HALF = 32
 _ROW_OVERHEAD = 64
-_HOME_STRIDE = 65_537
-_REPORT = "bucket long, shard long, first_rank long, tags binary, counts binary"
-_ANSWER = "shard long, ranks binary, counts binary, homes binary"
+_SHARDS_PER_TASK = 8
+_PIECES_PER_SHARD = 4
+_REPORT = "receiver long, sender long, first_rank long, tags binary, counts binary, seats binary"
+_ANSWER = "asker long, ranks binary, counts binary, homes binary"
 
-type _Counter = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+# Cuts a text into pieces of about a number of bytes, each with the position at which it starts.
+type Cutter = Callable[[bytes, int], Iterable[tuple[int, bytes]]]
 
 
 class Fingerprints(Protocol):
@@ -59,9 +61,23 @@ class Tally:
     ranks: np.ndarray
     """For each occurrence, its place in ``distinct``."""
     counts: np.ndarray
-    """For each distinct fingerprint, the documents that hold it; a shard or relay contributes 255 at most."""
+    """For each distinct fingerprint, the texts, or pieces of texts, that hold it."""
     homes: np.ndarray
-    """For each distinct fingerprint, a number made from its first and last shard, or their teams; -1 if unshared."""
+    """For each distinct fingerprint, -1 if unshared. Else 0, or on request a number made from shards that hold it."""
+
+
+class _Grid(NamedTuple):
+    """Into how many ``shards`` a corpus is dealt, and how many ``tasks`` share each step's work."""
+
+    shards: int
+    tasks: int
+
+    @property
+    def seats(self) -> int:
+        return math.isqrt(self.shards - 1) + 1
+
+    def grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartition(self.tasks, key).groupBy(key)
 
 
 def map_with_tally[Found: Fingerprints](
@@ -70,27 +86,34 @@ def map_with_tally[Found: Fingerprints](
     finish: Callable[[pa.Table, Found, Tally], pa.Table],
     schema: str,
     shard_bytes: int = SHARD_BYTES,
+    *,
+    cut: Cutter | None = None,
+    with_homes: bool = False,
 ) -> DataFrame:
     """Call ``finish`` on each shard of a working copy with its rows, its fingerprints and their tally.
 
     Equal rows fall into the same shard. If that would overfill one, they arrive as a single row, whose
-    column ``repeats`` says how many rows it stands for.
+    column ``repeats`` says how many rows it stands for. Given a way to ``cut`` it, a long text is spread over
+    shards as a row per piece. The column ``start`` says where a row begins in its text.
     """
     ship_package(texts.sparkSession)
-    dealt, shards = _dealt(texts, shard_bytes)
+    dealt, grid = _dealt(texts, shard_bytes, cut)
+    shards, seats = grid.grouped(dealt, "shard"), grid.seats
 
-    def count(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return _counted(fingerprint(list(byte_strings(shard["text"]))))
+    def report(shard: pa.Table) -> pa.Table:
+        distinct, counts = _counted(fingerprint(list(byte_strings(shard["text"]))))
+        tags = (distinct // np.uint64(math.ceil(2**_HALF / seats**2))).view(np.int64)
+        number = shard["shard"][0].as_py()
+        relays = number - number % seats + (tags >> _HALF) // seats
+        return _reports(number, relays, tags, counts, np.full(len(tags), number % seats * with_homes))
 
     def conclude(shard: pa.Table, answers: pa.Table) -> pa.Table:
         found = fingerprint(list(byte_strings(shard["text"])))
-        return finish(shard, found, _tally(found.hashes, answers))
+        distinct, ranks = np.unique(found.hashes, return_inverse=True)
+        return finish(shard, found, Tally(distinct, ranks, *_answered(answers, len(distinct))))
 
-    if shards <= MOST_MESSAGES:
-        answers = _ask_directly(dealt, count, buckets=shards)
-    else:
-        answers = _ask_through_relays(dealt, count, width=math.isqrt(shards - 1) + 1)
-    return dealt.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(conclude, schema)
+    answers = _answers(shards.applyInArrow(report, _REPORT), grid, with_homes)
+    return shards.cogroup(grid.grouped(answers, "asker")).applyInArrow(conclude, schema)
 
 
 def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,50 +123,105 @@ def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
     return (pairs >> _HALF).view(np.int64), pairs.astype(np.uint32).astype(np.int64)
 
 
-def _dealt(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """The texts with their ``shard``, and the number of shards."""
+def _dealt(texts: DataFrame, shard_bytes: int, cut: Cutter | None) -> tuple[DataFrame, _Grid]:
+    """The texts, or their pieces, each with its ``shard``."""
     load = weigh(texts, F.xxhash64(*TEXT_IDENTITY), f"coalesce(octet_length(text), 0) + {_ROW_OVERHEAD}")
     if load.repeats > shard_bytes:
         rows = texts.groupBy(*TEXT_IDENTITY, "text").agg(F.count("*").alias("repeats"))
     else:
-        rows = texts.selectExpr(*TEXT_IDENTITY, "text", "1L AS repeats")
-    shards = load.parts(shard_bytes)
-    return rows.withColumn("shard", F.pmod(F.xxhash64(*TEXT_IDENTITY), F.lit(shards))), shards
-
-
-def _ask_directly(dealt: DataFrame, count: _Counter, buckets: int) -> DataFrame:
-    """The answers to the shards, each of which sends a message to every bucket."""
-
-    def report(shard: pa.Table) -> pa.Table:
-        return _report(*count(shard), shard["shard"][0].as_py(), buckets, np.uint32)
+        rows = texts.withColumn("repeats", F.expr("1L"))
+    rows = rows.selectExpr(*TEXT_IDENTITY, "repeats", "0L AS start", "binary(text) AS text")
+    if cut and load.heaviest > shard_bytes:
+        is_long = F.expr(f"coalesce(length(text), 0) > {shard_bytes}")
+        pieces = _pieces(rows.where(is_long), cut, -(-shard_bytes // _PIECES_PER_SHARD))
+        rows = rows.where(~is_long).unionByName(pieces)
 
-    return _answers(dealt.groupBy("shard").applyInArrow(report, _REPORT), senders_per_home=1)
+    shards = load.parts(shard_bytes)
+    usual_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grid = _Grid(shards, tasks=max(min(usual_tasks, shards**2), shards // _SHARDS_PER_TASK))
+    return rows.withColumn("shard", F.pmod(F.xxhash64(*TEXT_IDENTITY, "start"), F.lit(shards))), grid
 
 
-def _ask_through_relays(dealt: DataFrame, count: _Counter, width: int) -> DataFrame:
-    """The answers to the shards, with nobody sending or receiving more than ``width`` messages.
+def _pieces(rows: DataFrame, cut: Cutter, piece_bytes: int) -> DataFrame:
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(byte_strings(batch["text"])):
+                origin = batch.select([*TEXT_IDENTITY, "repeats"]).slice(row, 1)
+                for start, piece in cut(text, piece_bytes):
+                    yield origin.append_column("start", pa.array([start])).append_column("text", pa.array([piece]))
 
-    Each team of ``width`` shards has as many relays, and each of those serves a range of ``width`` buckets.
-    Towards its buckets, a relay acts like a shard that holds the team's fingerprints of that range.
-    """
+    return rows.mapInArrow(split, "doc_id long, text_key long, repeats long, start long, text binary")
 
-    def report(shard: pa.Table) -> pa.Table:
-        return _report(*count(shard), shard["shard"][0].as_py(), width, np.uint64)
 
-    def pass_on(reports: pa.Table) -> pa.Table:
-        distinct, ranks = np.unique(unpack(reports["tags"], np.uint64)[0], return_inverse=True)
-        counts = np.bincount(ranks, unpack(reports["counts"], np.uint8)[0])
-        return _report(distinct, counts, reports["relay"][0].as_py(), width**2, np.uint32)
+def _answers(reports: DataFrame, grid: _Grid, with_homes: bool) -> DataFrame:
+    """The answers to the shards. Towards the buckets, a relay acts like a shard that holds all that it has heard."""
+    seats = grid.seats
 
-    def pass_back(reports: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes, bounds = unpack(reports["tags"], np.uint64)
-        tally = _tally(hashes, answers)
-        return _replies(reports, *places_in_slices(np.diff(bounds)), tally)
+    def pass_on(messages: pa.Table) -> pa.Table:
+        inbox, relay = _Inbox(messages), messages["receiver"][0].as_py()
+        first_seats = inbox.combined(np.minimum, inbox.numbers("seats"))
+        return _reports(relay, inbox.tags >> _HALF, inbox.tags, inbox.totals(), first_seats)
 
-    reports = dealt.groupBy("shard").applyInArrow(report, _REPORT)
-    relays = reports.withColumn("relay", F.expr(f"shard - shard % {width} + bucket")).groupBy("relay")
-    answers = _answers(relays.applyInArrow(pass_on, _REPORT), senders_per_home=width)
-    return relays.cogroup(answers.groupBy("shard")).applyInArrow(pass_back, _ANSWER)
+    def answer(messages: pa.Table) -> pa.Table:
+        inbox = _Inbox(messages)
+        homes = np.zeros_like(inbox.tags)
+        if with_homes:
+            holders = inbox.senders() // seats * seats + inbox.numbers("seats")
+            homes = inbox.combined(np.minimum, holders) * grid.shards + inbox.combined(np.maximum, holders)
+        return inbox.replies(inbox.totals(), homes)
+
+    def pass_back(messages: pa.Table, answers: pa.Table) -> pa.Table:
+        inbox = _Inbox(messages)
+        return inbox.replies(*_answered(answers, len(inbox.tags)))
+
+    relays = grid.grouped(reports, "receiver")
+    answers = grid.grouped(relays.applyInArrow(pass_on, _REPORT), "receiver").applyInArrow(answer, _ANSWER)
+    return relays.cogroup(grid.grouped(answers, "asker")).applyInArrow(pass_back, _ANSWER)
+
+
+class _Inbox:
+    """The reports to one relay or bucket. Their *entries* are laid end to end; ``tags`` holds each tag once."""
+
+    def __init__(self, messages: pa.Table) -> None:
+        self._messages = messages
+        tags, self._bounds = unpack_ascending(messages["tags"])
+        self._order = np.argsort(tags, kind="stable")
+        tags = tags[self._order]
+        self._runs = run_bounds(tags)
+        self.tags = tags[self._runs[:-1]]
+
+    def numbers(self, column: str) -> np.ndarray:
+        """What each entry says in a packed column."""
+        return unpack_numbers(self._messages[column])[0]
+
+    def senders(self) -> np.ndarray:
+        """Who sent each entry."""
+        return np.repeat(self._messages["sender"].to_numpy(), np.diff(self._bounds))
+
+    def combined(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """Reduce a value per entry to one per tag."""
+        return operation.reduceat(values[self._order], self._runs[:-1])
+
+    def totals(self) -> np.ndarray:
+        """How many texts of all senders hold each tag."""
+        return self.combined(np.add, self.numbers("counts"))
+
+    def replies(self, counts: np.ndarray, homes: np.ndarray) -> pa.Table:
+        """Tell each sender the count and home of those of its tags that are shared."""
+        tag_of = np.empty_like(self._order)
+        tag_of[self._order] = np.repeat(np.arange(len(self.tags)), np.diff(self._runs))
+        shared = np.flatnonzero((counts > 1)[tag_of])
+        message = np.searchsorted(self._bounds, shared, "right") - 1
+        ranks = (self._messages["first_rank"].to_numpy() - self._bounds[:-1])[message] + shared
+        bounds = run_bounds(message)
+        return pa.table(
+            {
+                "asker": self._messages["sender"].to_numpy()[message[bounds[:-1]]],
+                "ranks": pack_ascending(ranks, bounds),
+                "counts": pack_numbers(counts[tag_of[shared]], bounds),
+                "homes": pack_numbers(homes[tag_of[shared]], bounds),
+            }
+        )
 
 
 def _counted(found: Fingerprints) -> tuple[np.ndarray, np.ndarray]:
@@ -152,61 +230,25 @@ def _counted(found: Fingerprints) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.bincount(distinct_pairs(ranks, found.rows)[0])
 
 
-def _report(distinct: np.ndarray, counts: np.ndarray, shard: int, buckets: int, tag_type: type) -> pa.Table:
-    """One message per bucket: tags of the ``distinct`` fingerprints, and how many documents hold each."""
-    bucket = (((distinct >> _HALF) * np.uint64(buckets)) >> _HALF).view(np.int64)
-    bounds = run_bounds(bucket)
+def _reports(sender: int, receivers: np.ndarray, tags: np.ndarray, counts: np.ndarray, seats: np.ndarray) -> pa.Table:
+    """One message per receiver: its ascending ``tags``, how many texts hold each, and the first seat that does."""
+    bounds = run_bounds(receivers)
     return pa.table(
         {
-            "bucket": bucket[bounds[:-1]],
-            "shard": np.full(len(bounds) - 1, shard),
+            "receiver": receivers[bounds[:-1]],
+            "sender": np.full(len(bounds) - 1, sender),
             "first_rank": bounds[:-1],
-            "tags": pack(distinct.astype(tag_type), bounds),
-            "counts": pack(np.minimum(counts, 255).astype(np.uint8), bounds),
-        }
-    )
-
-
-def _answers(reports: DataFrame, senders_per_home: int) -> DataFrame:
-    """Let each bucket add up its messages and reply to them."""
-
-    def answer(messages: pa.Table) -> pa.Table:
-        tags, bounds = unpack(messages["tags"], np.uint32)
-        counts, _ = unpack(messages["counts"], np.uint8)
-        message, place = places_in_slices(np.diff(bounds))
-
-        sorted_tags, order = distinct_pairs(tags, np.arange(len(tags)))
-        runs = run_bounds(sorted_tags)
-        totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
-        holders = (messages["shard"].to_numpy() // senders_per_home)[message[order]]
-        homes = np.minimum.reduceat(holders, runs[:-1]) * _HOME_STRIDE + np.maximum.reduceat(holders, runs[:-1])
-        run = np.empty_like(order)
-        run[order] = np.repeat(np.arange(len(totals)), np.diff(runs))
-        return _replies(messages, message, place, Tally(sorted_tags[runs[:-1]], run, totals, homes))
-
-    return reports.groupBy("bucket").applyInArrow(answer, _ANSWER)
-
-
-def _replies(messages: pa.Table, message: np.ndarray, place: np.ndarray, tally: Tally) -> pa.Table:
-    """Tell each sender about its shared fingerprints. Each tallied one came at a ``place`` in a ``message``."""
-    shared = np.flatnonzero(tally.counts[tally.ranks] > 1)
-    replies, found = run_bounds(message[shared]), tally.ranks[shared]
-    ranks = messages["first_rank"].to_numpy()[message[shared]] + place[shared]
-    return pa.table(
-        {
-            "shard": messages["shard"].to_numpy()[message[shared[replies[:-1]]]],
-            "ranks": pack(ranks.astype(np.uint32), replies),
-            "counts": pack(np.minimum(tally.counts[found], np.iinfo(np.uint32).max).astype(np.uint32), replies),
-            "homes": pack(tally.homes[found].astype(np.uint32), replies),
+            "tags": pack_ascending(tags, bounds),
+            "counts": pack_numbers(counts, bounds),
+            "seats": pack_numbers(seats, bounds),
         }
     )
 
 
-def _tally(hashes: np.ndarray, answers: pa.Table) -> Tally:
-    """Ranks do not depend on the order of the ``hashes``, so the answers also fit a recomputed shard or relay."""
-    distinct, ranks = np.unique(hashes, return_inverse=True)
-    counts, homes = np.ones(len(distinct), np.int64), np.full(len(distinct), -1)
-    shared, _ = unpack(answers["ranks"], np.uint32)
-    counts[shared], _ = unpack(answers["counts"], np.uint32)
-    homes[shared], _ = unpack(answers["homes"], np.uint32)
-    return Tally(distinct, ranks, counts, homes)
+def _answered(answers: pa.Table, reported: int) -> tuple[np.ndarray, np.ndarray]:
+    """The count and home of each reported tag. Tags go by rank, so answers also fit a recomputed shard or relay."""
+    counts, homes = np.ones(reported, np.int64), np.full(reported, -1)
+    shared, _ = unpack_ascending(answers["ranks"])
+    counts[shared], _ = unpack_numbers(answers["counts"])
+    homes[shared], _ = unpack_numbers(answers["homes"])
+    return counts, homes

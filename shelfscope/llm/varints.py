@@ -1,0 +1,59 @@
+"""Whole numbers in as few bytes as each needs: seven bits to a byte, whose eighth says that another follows.
+
+Like :func:`shelfscope.llm.tasks.pack`, each function treats an array as slices between ``bounds``, a binary cell each.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from shelfscope.llm.tasks import bounds_of, pack, unpack
+
+_BITS = 7
+_DIGIT = (1 << _BITS) - 1
+
+
+def pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Pack 64-bit integers that are not negative."""
+    sizes = np.ones(len(values), np.uint8)
+    for shift in range(_BITS, int(values.max(initial=0)).bit_length(), _BITS):
+        sizes += values >= 1 << shift
+    if sizes.max(initial=1) == 1:
+        return pack(values.astype(np.uint8), bounds)
+    starts = bounds_of(sizes)
+    coded, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        more = values > _DIGIT
+        coded[places] = values.astype(np.uint8) | more.view(np.uint8) << _BITS
+        values, places = values[more] >> _BITS, places[more] + 1
+    return pack(coded, starts[bounds])
+
+
+def unpack_numbers(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`pack_numbers`: all values, and the bounds of each cell's slice."""
+    coded, bounds = unpack(cells, np.uint8)
+    if coded.max(initial=0) <= _DIGIT:
+        return coded.astype(np.int64), bounds
+    lasts = np.flatnonzero(coded <= _DIGIT)
+    values, unfinished, places = coded[lasts].astype(np.int64), np.arange(len(lasts)), lasts - 1
+    # Values are read backwards. The place before the first is the very last byte, which ends a value too.
+    while len(more := np.flatnonzero(coded[places] > _DIGIT)):
+        unfinished, places = unfinished[more], places[more]
+        values[unfinished] = values[unfinished] << _BITS | coded[places] & _DIGIT
+        places -= 1
+    return values, np.searchsorted(lasts, bounds)
+
+
+def pack_ascending(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Pack slices that are in ascending order, and not empty, as their first value and the gaps after it."""
+    gaps = np.diff(values, prepend=0)
+    gaps[bounds[:-1]] = values[bounds[:-1]]
+    return pack_numbers(gaps, bounds)
+
+
+def unpack_ascending(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`pack_ascending`."""
+    gaps, bounds = unpack_numbers(cells)
+    gaps[bounds[1:-1]] -= np.add.reduceat(gaps, bounds[:-1])[:-1]
+    return np.cumsum(gaps), bounds

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -18,6 +19,7 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Words up to this many bytes are hashed with array operations, the few longer ones one by one.
 _SHORT_WORD = 32
+_SPACE = re.compile(rb"\s")
 
 
 def word_rule(separators: Iterable[str], *, fold_case: bool) -> bytes:
@@ -55,6 +57,21 @@ def sequence_hashes(symbols: np.ndarray, firsts: np.ndarray, width: int) -> np.n
     return mix(combined)
 
 
+def word_pieces(text: bytes, size: int, overlap: int = 0) -> Iterator[tuple[int, bytes]]:
+    """Cut a text at ASCII white space, about every ``size`` bytes, and say how many words precede each piece.
+
+    A piece repeats the last ``overlap`` words before it, so each window of one word more lies in exactly one piece.
+    """
+    begin, before, carried = 0, 0, []
+    while space := _SPACE.search(text, begin + size):
+        words = carried + text[begin : space.end()].split()
+        done = max(len(words) - overlap, 0)
+        if done:
+            yield before, b" ".join(words)
+        begin, before, carried = space.end(), before + done, words[done:]
+    yield before, b" ".join([*carried, text[begin:]])
+
+
 class Words:
     """The words of some texts, numbered through. Those of text ``i`` are ``bounds[i]`` to ``bounds[i + 1]``."""
 

@@ -75,6 +75,17 @@ def test_word_windows_match_brute_force(spark, rows, window):
     assert collected(cleaned.drop("text")) == expected_words(rows, window)
 
 
+def test_a_book_that_quotes_itself_and_others_is_cut_as_if_read_whole(spark):
+    chance = random.Random(11)
+    chapter, quotation = random_words(chance, 30_000), random_words(chance, 9_000)
+    texts = [quotation, chapter + quotation + chapter[:5000], chapter[14_990:15_400]]
+    rows = list(enumerate(map("\n".join, texts)))
+    docs = documents(spark, rows)
+    assert collected(remove_repeated_passages(docs, shard_bytes=30_000).drop("text")) == expected_words(rows, 13)
+    cleaned = suffix_dedup.remove_repeated_bytes(docs, shard_bytes=30_000)
+    assert collected(cleaned.drop("text")) == expected_bytes(rows, 50)
+
+
 def test_paths_are_maximal_and_end_where_the_graph_branches(spark):
     rows = [(1, "a b c d e f g"), (2, "x a b c d e f g y"), (3, "d e f g z"), (4, "p q r s t"), (5, "u p q r s t")]
     assert collected(repeated_passages(documents(spark, rows), window=3)) == Counter(

@@ -1,4 +1,4 @@
-"""The tally against plain counting, whether the shards ask directly or through relays."""
+"""The tally against plain counting, and the form in which its messages travel."""
 
 from __future__ import annotations
 
@@ -8,24 +8,30 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from shelfscope.llm import tally
+from shelfscope.llm import tally, varints
 from shelfscope.llm.frames import working_copy
 from shelfscope.llm.jaccard_join import _Shingles, similarity_groups
 from shelfscope.llm.substring_dedup import remove_repeated_passages
 from shelfscope.llm.suffix_dedup import remove_repeated_bytes
+from shelfscope.llm.tasks import bounds_of, byte_strings
+from shelfscope.llm.words import word_pieces
 from tests.llm.corpora import collected, documents, tangled_corpus
 
+NUMBERS = st.integers(0, 63).flatmap(lambda bits: st.integers(0, 2**bits - 1))
 
-@pytest.mark.parametrize("most_messages", [tally.MOST_MESSAGES, 1])
-def test_every_shard_learns_how_many_texts_hold_each_of_its_fingerprints(spark, monkeypatch, most_messages):
+
+@pytest.mark.parametrize(("shard_bytes", "with_homes"), [(1500, True), (1500, False), (tally.SHARD_BYTES, True)])
+def test_every_shard_learns_how_many_texts_hold_each_of_its_fingerprints(spark, shard_bytes, with_homes):
     def listed(_shard, _found, known):
         return pa.table({"hash": known.distinct.view(np.int64), "texts": known.counts, "home": known.homes})
 
-    monkeypatch.setattr(tally, "MOST_MESSAGES", most_messages)
-    rows, shingles = tangled_corpus(21), partial(_Shingles, width=3)
-    texts = working_copy(documents(spark, rows))
-    answers = set(tally.map_with_tally(texts, shingles, listed, "hash long, texts long, home long", 1500).collect())
+    rows = [*tangled_corpus(21), *((5000 + copy, "very common words") for copy in range(300))]
+    texts, shingles = working_copy(documents(spark, rows)), partial(_Shingles, width=3)
+    schema = "hash long, texts long, home long"
+    answers = set(tally.map_with_tally(texts, shingles, listed, schema, shard_bytes, with_homes=with_homes).collect())
 
     found = shingles([(text or "").encode() for _, text in rows])
     expected = Counter(value for value, _ in set(zip(found.hashes.view(np.int64).tolist(), found.rows, strict=True)))
@@ -33,9 +39,43 @@ def test_every_shard_learns_how_many_texts_hold_each_of_its_fingerprints(spark,
     assert all((answer.home >= 0) == (answer.texts > 1) for answer in answers)
 
 
+@pytest.mark.parametrize("shard_bytes", [1500, 400], ids=["many shards", "texts in pieces"])
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes, similarity_groups])
-def test_relays_change_no_result(spark, monkeypatch, operator):
+def test_the_size_of_shards_changes_no_result(spark, operator, shard_bytes):
     docs = documents(spark, tangled_corpus(22, size=60))
-    direct = collected(operator(docs))
-    monkeypatch.setattr(tally, "MOST_MESSAGES", 1)
-    assert collected(operator(docs, shard_bytes=1500)) == direct
+    assert collected(operator(docs, shard_bytes=shard_bytes)) == collected(operator(docs))
+
+
+def test_a_long_text_is_spread_over_the_shards(spark):
+    def sized(shard, _found, _known):
+        return pa.table({"size": [sum(map(len, byte_strings(shard["text"])))]})
+
+    texts = working_copy(documents(spark, [(1, " ".join(map(str, range(100_000))))]))
+    sizes = tally.map_with_tally(texts, partial(_Shingles, width=1), sized, "size long", 20_000, cut=word_pieces)
+    largest, total = sizes.selectExpr("max(size)", "sum(size)").first()
+    assert largest < total / 8
+
+
+@given(st.text("ab \n\x0b\x1c\xa0", max_size=60), st.integers(1, 12), st.integers(1, 4))
+def test_each_window_of_words_lies_in_exactly_one_piece(text, size, width):
+    def windows(piece, start):
+        words = piece.split()
+        return [(start + place, words[place : place + width]) for place in range(len(words) - width + 1)]
+
+    pieces = word_pieces(text.encode(), size, overlap=width - 1)
+    assert [window for start, piece in pieces for window in windows(piece, start)] == windows(text.encode(), 0)
+
+
+@given(st.lists(st.lists(NUMBERS, min_size=1, max_size=8).map(sorted), max_size=5))
+def test_packed_numbers_come_back(slices):
+    values, bounds = np.array(sum(slices, []), np.int64), bounds_of(list(map(len, slices)))
+    for found_values, found_bounds in (
+        varints.unpack_numbers(varints.pack_numbers(values, bounds)),
+        varints.unpack_ascending(varints.pack_ascending(values, bounds)),
+    ):
+        assert (found_values.tolist(), found_bounds.tolist()) == (values.tolist(), bounds.tolist())
+
+
+def test_close_numbers_take_a_byte_each():
+    cells = varints.pack_ascending(np.arange(300, 10_300, 100), np.array([0, 100]))
+    assert cells.to_pylist() == [b"\xac\x02" + bytes([100] * 99)]
