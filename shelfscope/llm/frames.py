@@ -47,14 +47,18 @@ def with_results(docs: DataFrame, work: DataFrame, /, **results: str | Column) -
 
 
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Materialize ``rows`` and free the shuffle files behind them at once, as these are of the corpus's size."""
+    """Materialize ``rows`` and free the shuffle files behind them at once, as these are of the corpus's size.
+
+    Spark has this switch only for a whole session. If the session's owner has set it either way, it is left alone.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    if settings.get(_FREE_SHUFFLES, None) is not None:
+        return materialize(rows, path)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows, path)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        settings.unset(_FREE_SHUFFLES)
 
 
 def parts_needed(rows: DataFrame, weight: str, per_part: int) -> int:
