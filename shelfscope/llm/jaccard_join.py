@@ -5,7 +5,7 @@ corpus would separate nothing. The first regions therefore come from rare shingl
 share one of the rarest few of each (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). These
 regions are then divided by pivots, as :mod:`shelfscope.llm.regions` describes: by Spark while they are too
 large for a task, and within the task from there on. A large region that pivots cannot shrink is compared in
-tiles, leaving out pairs that are already connected. Nothing is sampled or capped, and no link is lost.
+:mod:`~shelfscope.llm.tiles`, leaving out pairs that are already connected. Nothing is capped, and no link is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from shelfscope.functions.columns import named
 from shelfscope.llm.frames import settle, unfold, with_results, working_copy
 from shelfscope.llm.regions import DEEPEST, PIVOTS, SHRINK, Region, Search, core_bit, visitor_bit
 from shelfscope.llm.tally import SHARD_BYTES, Tally, distinct_pairs, map_with_tally
-from shelfscope.llm.words import SPACED_LOWER, Words
+from shelfscope.llm.tasks import BLOCK_BYTES, blocks
+from shelfscope.llm.tiles import promising, tiled
+from shelfscope.llm.words import SPACED_LOWER, Words, word_pieces
 from shelfscope.scaling.components import component_roots
 from shelfscope.scaling.joins import look_up
 from shelfscope.workspace import release
@@ -135,15 +137,19 @@ def _profiled(docs: DataFrame, shingle_words: int, percent: int, shard_bytes: in
 
 
 class _Shingles:
-    """Every shingle of a shard's texts."""
+    """Every shingle of a shard's texts, which are split into words a block at a time."""
 
     def __init__(self, texts: list[bytes], width: int) -> None:
-        words = Words(texts, SPACED_LOWER)
-        rows, firsts = words.windows(width)
-        found = [(rows, words.window_hashes(firsts, width))]
-        for fewer in range(1, width):
-            rows = np.flatnonzero(words.counts == fewer)
-            found.append((rows, words.window_hashes(words.bounds[rows], fewer)))
+        cut, found = partial(word_pieces, size=BLOCK_BYTES, overlap=width - 1), []
+        pieces = ((row, *piece) for row, text in enumerate(texts) for piece in cut(text))
+        for block in blocks(pieces, size=lambda piece: len(piece[-1])):
+            rows, starts, contents = zip(*block, strict=True)
+            rows, is_first, words = np.array(rows, np.int32), np.equal(starts, 0), Words(contents, SPACED_LOWER)
+            places, firsts = words.windows(width)
+            found.append((rows[places], words.window_hashes(firsts, width)))
+            for fewer in range(1, width):
+                places = np.flatnonzero(is_first & (words.counts == fewer))
+                found.append((rows[places], words.window_hashes(words.bounds[places], fewer)))
         self.rows, self.hashes = map(np.concatenate, zip(*found, strict=True))
 
 
@@ -216,13 +222,15 @@ def _join_regions(members: DataFrame, search: Search, task_weight: int) -> DataF
         regions = settle(_plan_regions(members, in_core, depth, task_weight))
         tables.append(regions)
         plans = {"join", *(row.plan for row in regions.select("plan").distinct().collect())}
-        planned = {plan: look_up(members, regions.where(F.col("plan") == plan), "region") for plan in plans}
-        leaves.append(planned["join"].select(*_MEMBER, F.lit(depth).alias("depth")))
+        planned = {plan: regions.where(F.col("plan") == plan) for plan in plans}
+        leaves.append(look_up(members, planned["join"], "region").select(*_MEMBER, F.lit(depth).alias("depth")))
         if "tile" in planned:
-            leaves.append(_tiles(planned["tile"], in_core, task_weight // 2))
+            tiles, *behind_tiles = _tiles(members, planned["tile"], in_core, search, task_weight)
+            leaves.append(tiles)
+            tables += behind_tiles
         if "divide" not in planned:
             break
-        members = settle(_divide(planned["divide"], depth, search, task_weight))
+        members = settle(_divide(look_up(members, planned["divide"], "region"), depth, search, task_weight))
         tables.append(members)
         if not search.every_link:
             links.append(members.select("doc_id", "partner").dropna())
@@ -235,12 +243,14 @@ def _join_regions(members: DataFrame, search: Search, task_weight: int) -> DataF
 
 
 def _plan_regions(members: DataFrame, in_core: str, depth: int, task_weight: int) -> DataFrame:
-    """The regions that still hold a pair to compare, with their ``load`` and the ``plan`` for them."""
+    """The regions that still hold a pair to compare, with their sizes and the ``plan`` for them."""
     can_shrink = f"{depth} < {DEEPEST} AND coalesce(sum(weight) <= {SHRINK} * max(parent_load), true)"
     is_small = f"sum(weight) <= {task_weight} AND count(*) <= {_MOST_SETS}"
     figures = named(
         load="sum(weight)",
-        core_load=f"sum(IF({in_core}, weight, 0))",
+        sets="count(*)",
+        core_sets=f"count_if({in_core})",
+        shared=f"avg(weight - {_FIXED_WEIGHT})",
         has_pairs="count(*) > 1 AND bit_and(apart) = 0",
         plan=f"CASE WHEN {is_small} THEN 'join' WHEN {can_shrink} THEN 'divide' ELSE 'tile' END",
     )
@@ -279,23 +289,12 @@ def _divide(members: DataFrame, depth: int, search: Search, task_weight: int) ->
     return cells.selectExpr(*_MEMBER, "partner", "load AS parent_load")
 
 
-def _tiles(members: DataFrame, in_core: str, strip_weight: int) -> DataFrame:
-    """Cut regions into strips, and let each strip of unconnected sets meet every strip in a leaf of its own.
-
-    Few unconnected sets are cheap to copy, so the core is then spread over more and thinner strips.
-    """
-    core_strip = f"greatest(least(load - core_load, {strip_weight}), {strip_weight} / {PIVOTS})"
-    strips = named(loose=f"ceil((load - core_load) / {strip_weight})", firm=f"ceil(core_load / {core_strip})")
-    strip = f"IF({in_core}, loose + pmod(xxhash64(set_id), firm), pmod(xxhash64(set_id), loose))"
-    side = f"CASE WHEN strip < other THEN {visitor_bit(DEEPEST)} WHEN strip > other THEN {core_bit(DEEPEST)} ELSE 0 END"
-    return (
-        members.select("*", *strips)
-        .withColumn("strip", F.expr(strip))
-        .withColumn("other", F.expr(f"explode(sequence(0, IF({in_core}, loose, loose + firm) - 1))"))
-        .withColumn("region", F.expr("concat_ws(':', region, least(strip, other), greatest(strip, other))"))
-        .withColumn("apart", F.expr(f"apart | {side}"))
-        .select(*_MEMBER, F.lit(DEEPEST).alias("depth"))
-    )
+def _tiles(members: DataFrame, regions: DataFrame, in_core: str, search: Search, task_weight: int) -> list[DataFrame]:
+    """The leaves in which ``regions`` are compared directly, followed by the stored tables that these read."""
+    close = promising(members, regions, in_core, search.percent, task_weight)
+    left = settle(members.join(close, ["region", "set_id"], "left_semi"))
+    regions = settle(_plan_regions(left, in_core, DEEPEST, task_weight))
+    return [tiled(left, regions, in_core, task_weight).select(*_MEMBER, F.lit(DEEPEST).alias("depth")), left, regions]
 
 
 def _connect_leaves(leaves: DataFrame, search: Search) -> DataFrame:

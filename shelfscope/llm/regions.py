@@ -12,6 +12,7 @@ near copies from costing the square of its size; a search for every link has to
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -19,7 +20,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from shelfscope.llm.sketches import ELEMENTS_PER_WORD, MOST_WORDS, allowances, may_link, sketch
 from shelfscope.llm.tasks import bounds_of, places_in_slices, unpack
+from shelfscope.llm.words import mix
 
 PIVOTS = 16
 # A cell that keeps more than this share of its region is compared directly instead of divided again.
@@ -40,6 +43,12 @@ def core_bit(depth: int) -> int:
     return 2 << 2 * depth
 
 
+def probes_among(apart: np.ndarray) -> np.ndarray:
+    """Sets that include an end of every pair to be compared: all but those whose mask has the commonest bit."""
+    marked = (apart[:, None] >> np.arange(2 * DEEPEST + 2)) & 1
+    return np.flatnonzero(marked[:, marked.sum(axis=0).argmax()] == 0)
+
+
 @dataclass(frozen=True)
 class Search:
     """What a join looks for: links from a similarity of ``percent`` on; all, or just enough to connect the sets."""
@@ -144,9 +153,15 @@ class Region:
         return Match(self.doc_ids[member], self.doc_ids[linked], 1 - distances[linked])
 
     def _probes(self) -> np.ndarray:
-        """Sets that include an end of every pair to be compared: all but those with the commonest bit."""
-        marked = (self.apart[:, None] >> np.arange(2 * DEEPEST + 2)) & 1
-        return np.flatnonzero(marked[:, marked.sum(axis=0).argmax()] == 0)
+        """Sets that include an end of every link to be found. If they are many, sketches thin them out."""
+        probes = probes_among(self.apart)
+        if len(probes) <= PIVOTS:
+            return probes
+        sketched = np.diff(self.bounds)
+        words = min(math.ceil(sketched.mean() / ELEMENTS_PER_WORD), MOST_WORDS)
+        bits = sketch(mix(self.elements.astype(np.uint64)), self.bounds, np.full(len(sketched), words))
+        allowed = allowances(self.sizes, sketched, self.search.percent)
+        return probes[may_link(bits.reshape(-1, words), allowed, self.apart, probes)[probes]]
 
     def _compare(self, member: int) -> tuple[np.ndarray, np.ndarray]:
         """The distance of one set to each set, and, in whole numbers, whether they link."""

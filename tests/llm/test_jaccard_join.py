@@ -9,10 +9,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from shelfscope.llm import jaccard_join
+from shelfscope.llm import jaccard_join, sketches
 from shelfscope.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
 from shelfscope.llm.regions import Region, Search
+from shelfscope.llm.tasks import bounds_of
+from shelfscope.llm.words import mix
 from tests.llm.corpora import Document, collected, documents, edited, random_words, tangled_corpus
 
 
@@ -58,6 +62,19 @@ def crowded_corpus() -> list[Document]:
     return list(enumerate(map(" ".join, texts)))
 
 
+def template_pages(count: int, near_copies: int) -> list[Document]:
+    """Pages in which every tenth word has ten variants. The last ones differ from earlier ones in 1 to 7 of those."""
+    chance = random.Random(12)
+    choices = [chance.choices(range(10), k=20) for _ in range(count - near_copies)]
+    for copy in range(near_copies):
+        changed = chance.sample(range(20), copy % 7 + 1)
+        choices.append([(variant + (slot in changed)) % 10 for slot, variant in enumerate(choices[copy])])
+    return [
+        (page, " ".join(f"w{place}-{variants[place // 10] if place % 10 == 9 else ''}" for place in range(204)))
+        for page, variants in enumerate(choices)
+    ]
+
+
 def region_of(sets: list[set[int]], percent: int, every_link: bool = False) -> Region:
     columns = {
         "doc_id": range(len(sets)),
@@ -79,7 +96,7 @@ def test_regions_too_large_for_a_task_are_divided_and_tiled_exactly(spark, monke
     steps = []
     for name in ("_divide", "_tiles"):
         step = getattr(jaccard_join, name)
-        monkeypatch.setattr(jaccard_join, name, lambda *given, step=step: steps.append(step.__name__) or step(*given))
+        monkeypatch.setattr(jaccard_join, name, lambda *taken, step=step: steps.append(step.__name__) or step(*taken))
     rows = crowded_corpus()
     assert collected(similarity_groups(documents(spark, rows), task_weight=20_000)) == expected_groups(rows)
     assert set(steps) == {"_divide", "_tiles"}
@@ -126,6 +143,42 @@ def test_texts_from_one_template_that_are_just_too_different_are_never_compared(
     assert jaccard_join._circles(sets, 75).isEmpty()
 
 
+def test_of_many_pages_from_one_template_only_those_near_another_are_tiled(spark, monkeypatch):
+    tiled_sets, tiled = [], jaccard_join.tiled
+
+    def counting(members, *rest):
+        tiled_sets.append(members.select("set_id").distinct().count())
+        return tiled(members, *rest)
+
+    monkeypatch.setattr(jaccard_join, "tiled", counting)
+    rows = template_pages(500, near_copies=28)
+    expected = expected_groups(rows)
+    assert collected(similarity_groups(documents(spark, rows))) == expected
+    assert sum(doc_id != component for doc_id, _, component in expected) == 20
+    assert 40 <= max(tiled_sets) <= 60
+
+
+@given(st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=2, max_size=8), st.integers(1, 100))
+def test_sketches_never_rule_out_a_link(sets, percent):
+    holders = Counter(element for elements in sets for element in elements)
+    shared = [[element for element in elements if holders[element] > 1] for elements in sets]
+    sizes, sketched = (np.array(list(map(len, each))) for each in (sets, shared))
+    bits = sketches.sketch(mix(np.array(sum(shared, []), np.uint64)), bounds_of(sketched), np.ones_like(sizes))
+    allowed = sketches.allowances(sizes, sketched, percent)
+    for pair in map(list, combinations(range(len(sets)), 2)):
+        left, right = sets[pair[0]], sets[pair[1]]
+        if 100 * len(left & right) >= percent * len(left | right):
+            assert sketches.may_link(bits[pair, None], allowed[pair], np.zeros(2, int), np.array([0])).all()
+
+
+def test_very_long_texts_are_shingled_across_their_blocks(spark):
+    chance = random.Random(13)
+    book = random_words(chance, 60_000)
+    texts = [" ".join(book), "\n".join(edited(chance, book, 300)), " ".join(book[:30_000])]
+    rows = list(enumerate([*texts, "x" * 600_000, f"few{' ' * 600_000}words", "few words", "a b c d e " * 60_000]))
+    assert collected(similarity_groups(documents(spark, rows))) == expected_groups(rows)
+
+
 def test_the_threshold_is_inclusive_and_one_document_of_each_group_stays(spark):
     rows = [
         (3, "a b c d e f g"),
