@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from shelfscope.llm.byte_planes import pack_ascending, pack_numbers, unpack_ascending, unpack_numbers
 from shelfscope.llm.frames import TEXT_IDENTITY, weigh
 from shelfscope.llm.tasks import byte_strings, run_bounds, ship_package
-from shelfscope.llm.varints import pack_ascending, pack_numbers, unpack_ascending, unpack_numbers
 
 # A task needs about forty times this much memory. Larger shards make fewer, fuller messages.
 SHARD_BYTES = 4 << 20
@@ -185,10 +185,13 @@ class _Inbox:
     def __init__(self, messages: pa.Table) -> None:
         self._messages = messages
         tags, self._bounds = unpack_ascending(messages["tags"])
-        self._order = np.argsort(tags, kind="stable")
-        tags = tags[self._order]
-        self._runs = run_bounds(tags)
-        self.tags = tags[self._runs[:-1]]
+        order = np.argsort(tags, kind="stable")
+        tags = tags[order]
+        is_first = np.append(True, tags[1:] != tags[:-1])
+        self.tags, self._firsts = tags[is_first], order[is_first]
+        # Few tags come more than once, so their further entries are listed apart, each with its place in ``tags``.
+        further = np.flatnonzero(~is_first)
+        self._further, self._further_tags = order[further], further - np.arange(1, len(further) + 1)
 
     def numbers(self, column: str) -> np.ndarray:
         """What each entry says in a packed column."""
@@ -200,7 +203,9 @@ class _Inbox:
 
     def combined(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Reduce a value per entry to one per tag."""
-        return operation.reduceat(values[self._order], self._runs[:-1])
+        results = values[self._firsts]
+        operation.at(results, self._further_tags, values[self._further])
+        return results
 
     def totals(self) -> np.ndarray:
         """How many texts of all senders hold each tag."""
@@ -208,9 +213,8 @@ class _Inbox:
 
     def replies(self, counts: np.ndarray, homes: np.ndarray) -> pa.Table:
         """Tell each sender the count and home of those of its tags that are shared."""
-        tag_of = np.empty_like(self._order)
-        tag_of[self._order] = np.repeat(np.arange(len(self.tags)), np.diff(self._runs))
-        shared = np.flatnonzero((counts > 1)[tag_of])
+        tags = np.flatnonzero(counts > 1)
+        shared, tags = distinct_pairs(np.append(self._firsts[tags], self._further), np.append(tags, self._further_tags))
         message = np.searchsorted(self._bounds, shared, "right") - 1
         ranks = (self._messages["first_rank"].to_numpy() - self._bounds[:-1])[message] + shared
         bounds = run_bounds(message)
@@ -218,8 +222,8 @@ class _Inbox:
             {
                 "asker": self._messages["sender"].to_numpy()[message[bounds[:-1]]],
                 "ranks": pack_ascending(ranks, bounds),
-                "counts": pack_numbers(counts[tag_of[shared]], bounds),
-                "homes": pack_numbers(homes[tag_of[shared]], bounds),
+                "counts": pack_numbers(counts[tags], bounds),
+                "homes": pack_numbers(homes[tags], bounds),
             }
         )
 

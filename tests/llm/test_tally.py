@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfscope.llm import tally, varints
+from shelfscope.llm import byte_planes, tally
 from shelfscope.llm.frames import working_copy
 from shelfscope.llm.jaccard_join import _Shingles, similarity_groups
 from shelfscope.llm.substring_dedup import remove_repeated_passages
@@ -70,12 +70,12 @@ def test_each_window_of_words_lies_in_exactly_one_piece(text, size, width):
 def test_packed_numbers_come_back(slices):
     values, bounds = np.array(sum(slices, []), np.int64), bounds_of(list(map(len, slices)))
     for found_values, found_bounds in (
-        varints.unpack_numbers(varints.pack_numbers(values, bounds)),
-        varints.unpack_ascending(varints.pack_ascending(values, bounds)),
+        byte_planes.unpack_numbers(byte_planes.pack_numbers(values, bounds)),
+        byte_planes.unpack_ascending(byte_planes.pack_ascending(values, bounds)),
     ):
         assert (found_values.tolist(), found_bounds.tolist()) == (values.tolist(), bounds.tolist())
 
 
 def test_close_numbers_take_a_byte_each():
-    cells = varints.pack_ascending(np.arange(300, 10_300, 100), np.array([0, 100]))
-    assert cells.to_pylist() == [b"\xac\x02" + bytes([100] * 99)]
+    cells = byte_planes.pack_ascending(np.arange(300, 10_300, 100), np.array([0, 100]))
+    assert cells.to_pylist() == [(300).to_bytes(8, "little") + bytes([1] + [100] * 99)]
