@@ -50,6 +50,10 @@ class Folder:
                     sizes[name] = status.getLen()
         return sizes
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The file name that sorts last among those matching a glob, without fetching the others."""
         matches = self._files.globStatus(self._locate(pattern))

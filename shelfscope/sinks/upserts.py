@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,15 @@ from shelfscope.sinks.versioned import Addition, Partition, VersionedTable
 CROWDED = 32
 
 
+def layers_to_fold(sizes: Sequence[int]) -> int:
+    """How many of the newest layers to merge: all from the oldest that the newer ones outweigh, but at least two.
+
+    A layer is thus rewritten once as much again has come on top of it, which happens only logarithmically often.
+    """
+    outweighed = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+    return len(sizes) - next(outweighed, len(sizes) - 2)
+
+
 class UpsertTable:
     """Rows that ``merge`` reduces to one per key. Each batch is stored beside the earlier ones, and merged on reading.
 
@@ -42,5 +51,15 @@ class UpsertTable:
         if crowded:
             self.stored.write(self._merged(crowded))
 
+    def compact_by_size(self, min_batches: int = CROWDED) -> None:
+        """In partitions that hold at least ``min_batches``, rewrite only the :func:`layers_to_fold` as one.
+
+        A stream can call this after every batch: its small batches are merged with each other, not with all history.
+        """
+        crowded = [partition for partition, count in self.stored.layers().items() if count >= min_batches]
+        if crowded:
+            newest = {partition: layers_to_fold(self.stored.layer_sizes(partition)) for partition in crowded}
+            self.stored.fold(newest, self._merge)
+
     def _merged(self, partitions: Iterable[Partition]) -> DataFrame:
         return self._merge(self.stored.read(partitions))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +68,10 @@ class VersionedTable:
         """Each partition with the number of writes that its rows come from."""
         return {partition: len(folders) for partition, folders in self._locations.items()}
 
+    def layer_sizes(self, partition: Partition) -> list[int]:
+        """The bytes that each write has added to a partition, oldest first."""
+        return [self._folder.size(folder) for folder in self._locations[str(partition)]]
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
         if not self.exists:
@@ -91,6 +95,15 @@ class VersionedTable:
         self._commit(rows, self._locations | grown, notes)
         return Addition(self._read_folders(staged.values()), list(staged))
 
+    def fold(self, newest: Mapping[Partition, int], merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Commit a version in which so many of each partition's ``newest`` layers are replaced by their ``merge``."""
+        layers = {str(partition): self._locations[str(partition)][-count:] for partition, count in newest.items()}
+        rows = merge(self._read_folders(folder for folders in layers.values() for folder in folders))
+        folded = {partition: self._locations[partition][: -len(folders)] for partition, folders in layers.items()}
+        for partition, folder in self.stage(rows).items():
+            folded[partition].append(folder)
+        self._commit(rows, self._locations | folded, notes=None)
+
     def stage(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` without making them part of the table, and return each partition's folder."""
         staged = f"files/{uuid.uuid4().hex}"

@@ -41,7 +41,7 @@ class ReviewBacklog(StreamingJob):
         answers = reviews.select(*OBSERVATION, *named(fact_price="double(fact_price)", answer=answer))
         table = self._table()
         table.upsert(raised.unionByName(answers, allowMissingColumns=True))
-        table.compact(CROWDED)
+        table.compact_by_size(CROWDED)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         sides = {"delivery": deliveries, "review": self._reviews}

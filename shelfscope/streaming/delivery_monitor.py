@@ -41,7 +41,7 @@ class DeliveryMonitor(StreamingJob):
             .select(*_DAY, *counts, F.col("delay").alias("max_delay_days"))
         )
         table.upsert(figures, notes={"last_batch": batch_id})
-        table.compact(CROWDED)
+        table.compact_by_size(CROWDED)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return deliveries.writeStream.foreachBatch(self.apply)

@@ -35,7 +35,7 @@ class LatestPrices(StreamingJob):
         entry = "struct(period_id, struct(loaded_at, double(fact_price) AS price) AS latest)"
         table = self._table()
         table.upsert(priced.where("fact_price > 0").selectExpr(*SERIES, f"array({entry}) AS newest"))
-        table.compact(CROWDED)
+        table.compact_by_size(CROWDED)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return deliveries.writeStream.foreachBatch(lambda batch, _: self.apply(batch))

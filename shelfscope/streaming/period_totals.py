@@ -40,7 +40,7 @@ class PeriodTotals(StreamingJob):
         totals = self._totals()
         totals.upsert(restated.withColumn("revision", F.lit(records.stored.version)))
         for table in (records, totals):
-            table.compact(CROWDED)
+            table.compact_by_size(CROWDED)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return deliveries.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
