@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -17,19 +18,22 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 18
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+# Executors refuse every later task of a session if a file that they have fetched is written again.
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable in the session's Python workers, unless it was submitted as an archive."""
     name = f"{_PACKAGE.name}-code.zip"
-    if not _PACKAGE.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        return
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", name)
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as code:
-        for source in _PACKAGE.rglob("*.py"):
-            code.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-    spark.sparkContext.addPyFile(str(archive))
+    with _SHIPPING:
+        if not _PACKAGE.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
+            return
+        archive = Path(SparkFiles.getRootDirectory(), "outgoing", name)
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as code:
+            for source in _PACKAGE.rglob("*.py"):
+                code.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
 
 
 def arrow_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
