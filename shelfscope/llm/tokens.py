@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, cached_property
 from itertools import chain, pairwise
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from shelfscope.llm.stretches import STRETCH_BYTES, Encode, encode_in_stretches
 from shelfscope.llm.tasks import bounds_of, pack, unpack
 
 # A word is encoded once per this much text.
@@ -28,6 +29,8 @@ _PIECE_WORDS_PER_CALL = 4096
 # A process remembers the ids of words that it has met, up to this many bytes of words.
 _REMEMBERED_BYTES = 6 << 20
 _PIECE_SPACE = "\u2581"
+# The protocol buffer of "normalizer_spec { add_dummy_prefix: false }". Appended to a model, it overrides that setting.
+_ADD_NO_SPACE = b"\x1a\x02\x18\x00"
 
 
 def _byte_class(byte: bytes) -> int:
@@ -48,7 +51,7 @@ class Encoder:
 
     A plain byte-level BPE never merges across certain places, such as the space before a word. With such
     a tokenizer, texts are cut there and only the distinct parts are encoded, which gives the same ids
-    several times faster. Any other tokenizer encodes text by text.
+    several times faster. A very long part goes in stretches. Any other tokenizer encodes text by text.
     """
 
     def __init__(self, definition: str, special_as_text: bool = False) -> None:
@@ -62,7 +65,7 @@ class Encoder:
         self.id_count = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.id_count, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._encode_plain = _ByWord(_safe_cuts, self._encode_words)
+        self._encode_plain = _ByWord(_safe_cuts, self._encode_words, self.encode_long_word)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
@@ -84,6 +87,10 @@ class Encoder:
         ids, bounds = self.encode(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def encode_long_word(self, word: bytes, size: int = STRETCH_BYTES) -> np.ndarray:
+        """The ids of plain text under a byte-level BPE, which is shown about ``size`` bytes at a time."""
+        return encode_in_stretches(word, lambda stretch: self._ids([stretch.decode()]), self._token_bytes, size)
+
     def spellings(self) -> list[bytes]:
         """The bytes that each id of a byte-level vocabulary stands for.
 
@@ -119,8 +126,10 @@ class PieceEncoder:
     def __init__(self, model: bytes) -> None:
         self._model = SentencePieceProcessor(model_proto=model)
         keeps_spaces = "".join(self._model.encode(" a  b ", out_type=str)).replace(_PIECE_SPACE, " ") == "  a  b "
-        self._by_word = keeps_spaces and not any(b" " in piece.lstrip(b" ") for piece in self.spellings())
-        self._encode_spaced = _ByWord(_word_starts, self._encode_words)
+        spellings = self.spellings()
+        self._by_word = keeps_spaces and not any(b" " in piece.lstrip(b" ") for piece in spellings)
+        self._token_bytes = np.array(list(map(len, spellings)))
+        self._encode_spaced = _ByWord(_word_starts, self._encode_words, self.encode_long_word)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
@@ -129,6 +138,12 @@ class PieceEncoder:
         ids = _id_lists(self._model.encode(texts, num_threads=1))
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
+    def encode_long_word(self, word: bytes, size: int = STRETCH_BYTES) -> np.ndarray:
+        """The ids of a word with no space added. A BPE model is shown about ``size`` bytes at a time."""
+        word = word.replace(_PIECE_SPACE.encode(), b" ")
+        size = len(word) if _is_unigram(self._model) else size
+        return encode_in_stretches(word, lambda part: np.uint32(self._bare_model.encode(part)), self._token_bytes, size)
+
     def spellings(self) -> list[bytes]:
         """The bytes that each id stands for."""
         return [
@@ -136,6 +151,10 @@ class PieceEncoder:
             for number, piece in enumerate(map(self._model.id_to_piece, range(len(self._model))))
         ]
 
+    @cached_property
+    def _bare_model(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._model.serialized_model_proto() + _ADD_NO_SPACE)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of words that begin with a space. The model adds that space itself, except to nothing."""
         space, encoded = [self._model.piece_to_id(_PIECE_SPACE)], [_id_lists([])]
@@ -156,9 +175,12 @@ class _ByWord:
     """Encodes texts by their distinct words, and remembers the ids of those for the texts to come."""
 
     def __init__(
-        self, find_cuts: Callable[[bytes, np.ndarray], np.ndarray], encode_words: Callable[[pa.Array], pa.ListArray]
+        self,
+        find_cuts: Callable[[bytes, np.ndarray], np.ndarray],
+        encode_words: Callable[[pa.Array], pa.ListArray],
+        encode_long_word: Encode,
     ) -> None:
-        self._find_cuts, self._encode_words = find_cuts, encode_words
+        self._find_cuts, self._encode_words, self._encode_long_word = find_cuts, encode_words, encode_long_word
         self._known = pa.array([], pa.binary()), _id_lists([])
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +199,7 @@ class _ByWord:
         new_words = words.filter(places < 0)
         places[places < 0] = len(known_words) + np.arange(len(new_words))
         known_words = pa.concat_arrays([known_words, new_words])
-        known_ids = pa.concat_arrays([known_ids, self._encode_words(new_words)])
+        known_ids = pa.concat_arrays([known_ids, *self._encoded(new_words)])
         ids = known_ids.take(places)
         if known_words.nbytes > _REMEMBERED_BYTES:
             # Words that were just met again stay, then the others by age, since common words are met early.
@@ -187,6 +209,16 @@ class _ByWord:
         self._known = known_words, known_ids
         return ids
 
+    def _encoded(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of the words in order: each very long one by itself, and those between them together."""
+        done = 0
+        for place in np.flatnonzero(pc.binary_length(words).to_numpy() > STRETCH_BYTES):
+            yield self._encode_words(words[done:place])
+            ids = self._encode_long_word(words[place].as_py())
+            yield pa.ListArray.from_arrays([0, len(ids)], ids)
+            done = place + 1
+        yield self._encode_words(words[done:])
+
 
 def _id_lists(lists: list[list[int]]) -> pa.ListArray:
     bounds = bounds_of(list(map(len, lists))).astype(np.int32)
@@ -202,6 +234,15 @@ def _word_starts(data: bytes, _: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank several segmentations."""
+    try:
+        model.nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return False
+    return True
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
