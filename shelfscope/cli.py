@@ -29,6 +29,7 @@ from shelfscope.sources.layouts import LAYOUTS, PACKED, database_sources, folder
 from shelfscope.sources.panel import Panel, Source
 from shelfscope.sources.site import Site
 from shelfscope.storage.buckets import BucketedPanel, bucket_panel
+from shelfscope.storage.catch_up import CaughtUp
 from shelfscope.storage.clustering import SHARES, ClusteredObservations, cluster_observations
 from shelfscope.storage.mirror import Mirror
 from shelfscope.streaming.alerts import PriceAlerts
@@ -181,13 +182,14 @@ def _source(spark: SparkSession, entry: str | dict[str, Any]) -> Source:
     """A Parquet path, ``{"table": ...}`` in the catalog, or ``{"url": ..., "table": ...}`` in a database.
 
     Observations can also be ``{"mirror": ...}`` or ``{"clustered": ...}``, with the destination of that command.
+    Beside it, ``"live"`` may give another such entry as the source of the rows that have arrived since.
     """
     if isinstance(entry, str):
         return entry
-    if "mirror" in entry:
-        return Mirror(spark, entry["mirror"])
-    if "clustered" in entry:
-        return ClusteredObservations(spark, entry["clustered"])
+    for kind, opened in (("mirror", Mirror), ("clustered", ClusteredObservations)):
+        if kind in entry:
+            copy = opened(spark, entry[kind])
+            return CaughtUp(copy, _source(spark, entry["live"])) if "live" in entry else copy
     if "url" not in entry:
         return spark.table(entry["table"])
     return Database(entry["url"], entry.get("properties", {})).table(entry["table"], entry.get("slices", ()))

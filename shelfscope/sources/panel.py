@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import starmap
 from pathlib import PurePosixPath
 from typing import Any, NamedTuple
 
@@ -29,6 +30,10 @@ class Part(NamedTuple):
     schema: StructType
     extract: Extract
 
+    def unstacked(self) -> list[Part]:
+        """The parts whose rows, one below the other, make up this one."""
+        return self.source.stacked(self.schema, self.extract) if isinstance(self.source, Composite) else [self]
+
 
 class Composite(ABC):
     """A source that is put together from other sources."""
@@ -155,9 +160,8 @@ class Panel:
     def high_water_mark(self) -> int | None:
         """When the last of the observations arrived, in microseconds since 1970. A database works this out itself."""
         parts = self._observation_parts()
-        if all(isinstance(part.source, DatabaseTable) for part in parts):
-            lasts = (source.last_arrival(self.spark, schema, extract) for source, schema, extract in parts)
-            arrivals = reduce(DataFrame.union, lasts)
+        if any(isinstance(part.source, DatabaseTable) for part in parts):
+            arrivals = reduce(DataFrame.union, starmap(self._arrivals, parts))
         else:
             arrivals = self.observations
         return arrivals.selectExpr("unix_micros(max(loaded_at))").first()[0]
@@ -187,8 +191,13 @@ class Panel:
         return source
 
     def _observation_parts(self) -> list[Part]:
-        whole = Part(self._source("observations"), SCHEMAS["observations"], self._extract)
-        return whole.source.stacked(whole.schema, whole.extract) if isinstance(whole.source, Composite) else [whole]
+        return Part(self._source("observations"), SCHEMAS["observations"], self._extract).unstacked()
+
+    def _arrivals(self, source: Source, schema: StructType, extract: Extract) -> DataFrame:
+        """Times of arrival that include a part's last. A database is asked once, and so sees only whole deliveries."""
+        if isinstance(source, DatabaseTable):
+            return source.last_arrival(self.spark, schema, extract)
+        return extract.applied_to(self._read(source, schema, extract), schema.names).select("loaded_at")
 
     def _narrowed(self, **restrictions: Any) -> Panel:
         narrowed = copy.copy(self)

@@ -47,8 +47,9 @@ def cluster_observations(
 
     No piece holds more than one of ``shares`` equal shares of the rows, unless it has a single item and period.
     The index has each ``piece`` with its ``periodicity``, its least and greatest item and period (null is lowest),
-    its ``row_count``, ``checksum`` and ``value``. A piece of any size is written by many tasks, into files that are
-    sorted by item. Readers see the pieces only once their count and checksum have been found equal to the source's.
+    its ``row_count``, ``checksum``, ``value`` and the last arrival as ``reach``. A piece of any size is written by many
+    tasks, into files that are sorted by item. Readers see the pieces only once their count and checksum have been
+    found equal to the source's.
     """
     if shares < 1:
         raise ValueError(f"shares must be at least 1, not {shares}")
@@ -85,6 +86,11 @@ class ClusteredObservations(Composite):
         self._folder = Editions(spark, path).current().path
         self._pieces = spark.read.parquet(f"{self._folder}/index").collect()
 
+    @property
+    def reach(self) -> int | None:
+        """When the last stored row arrived, in microseconds since 1970; none if no row tells."""
+        return max((piece.reach for piece in self._pieces if piece.reach is not None), default=None)
+
     def assemble(self, read: Reader, schema: StructType, extract: Extract) -> DataFrame:
         folders = [f"{self._folder}/pieces/piece={piece.piece}" for piece in self._pieces if _may_hold(piece, extract)]
         rows = self._spark.read.schema(schema).parquet(*folders)
@@ -142,7 +148,7 @@ def _index_of(stored: DataFrame) -> DataFrame:
     return stored.groupBy("piece", "periodicity").agg(
         *named(first_item=least("item_id"), last_item="max(item_id)"),
         *named(first_period=least("period_id"), last_period="max(period_id)"),
-        *named(**_FIGURES, value=TOTAL_VALUE),
+        *named(**_FIGURES, value=TOTAL_VALUE, reach="unix_micros(max(loaded_at))"),
     )
 
 

@@ -17,7 +17,7 @@ from shelfscope.workspace import materialize, work_folder
 def cluster_panel(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
     """Rewrite the observations into balanced pieces by item, and list the pieces."""
     index = cluster_observations(open_panel(spark, data), destination or work_folder(spark, "clustered"))
-    return as_doubles(index.drop("piece", "checksum"))
+    return as_doubles(index.drop("piece", "checksum", "reach"))
 
 
 def reports_from_buckets(spark: SparkSession, data: str | Panel, destination: str | None = None) -> DataFrame:
