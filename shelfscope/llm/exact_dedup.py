@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +61,10 @@ class DigestIndex:
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The rows whose ``digest`` is not in the index."""
-        return self._in_buckets(digests).join(self.entries().hint("merge"), "digest", "left_anti")
+    def unseen(self, digests: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+        """The rows whose ``digest`` is not in the index, or not among some ``entries`` that were read from it."""
+        entries = self.entries() if entries is None else entries
+        return self._in_buckets(digests).join(entries.hint("merge"), "digest", "left_anti")
 
     def add(self, docs: DataFrame, instalments: int = 1) -> DataFrame:
         """Append the new texts of a batch, and return a verdict for each of its rows.
@@ -72,16 +74,17 @@ class DigestIndex:
         text), ``kept`` and ``digest``. Of repeated rows one is kept. Texts of any length are hashed whole, other
         columns are ignored whatever their names, and no rows change nothing and give no verdicts.
 
-        A large batch can go in as ``instalments`` of ascending ids, each merged against what the earlier ones
-        appended. Adding a batch again, as after a failure, appends what was missing and gives the same verdicts.
+        The index is read once. A large batch can go in as ``instalments`` of ascending ids, each of which reads it
+        with what the earlier ones appended. Adding a batch again, as after a failure, appends what was missing and
+        gives the same verdicts.
         """
         digests = working_copy(docs).select("doc_id", text_digest("text").alias("digest"))
         rows = settle(digests.groupBy("digest", "doc_id").agg(F.count("*").alias("copies")))
         groups = _groups_of(rows)
-        for instalment in map(_groups_of, _by_ascending_id(rows, instalments)) if instalments > 1 else [groups]:
-            self.unseen(instalment).select("digest", "keep_id").write.insertInto(self._table)
+        parts = map(_groups_of, _by_ascending_id(rows, instalments)) if instalments > 1 else [groups]
+        entries = settle(reduce(DataFrame.unionByName, map(self._merge, parts)).distinct())
 
-        verdicts = self._in_buckets(groups.drop("keep_id")).join(self.entries().hint("merge"), "digest")
+        verdicts = groups.drop("keep_id").join(entries, "digest")
         copies = unfold(rows, "copies").withColumnRenamed("copies", "copy")
         return look_up(copies, verdicts, "digest").selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AND copy = 0 AS kept", "digest"
@@ -105,6 +108,13 @@ class DigestIndex:
         copy.unseen(entries).write.insertInto(copy._table)
         return copy
 
+    def _merge(self, groups: DataFrame) -> DataFrame:
+        """Append the stored ``groups`` that are new, and return the entries of all, after one pass over the index."""
+        met = settle(self.entries().hint("merge").join(self._in_buckets(groups), "digest", "left_semi"))
+        new = self.unseen(groups, met).select(*met.columns)
+        new.write.insertInto(self._table)
+        return met.unionByName(new)
+
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._buckets, "digest")
 
