@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
-from shelfscope.models.features import hasher_for
+from shelfscope.models.features import hasher_for, without_empty_slots
 from shelfscope.operators.benchmarks import usable_benchmarks
 from shelfscope.operators.items import pivot_attributes
 from shelfscope.scaling.medians import group_medians
 from shelfscope.session import map_concurrently
 from shelfscope.vocabulary import REPORT_ATTRIBUTES
-from shelfscope.workspace import materialize
 
 
 def _log_amount(attribute: str) -> str:
@@ -50,7 +49,7 @@ def estimate_benchmarks(
     fold = f"pmod(xxhash64(item_id), {int(folds)})"
     described = pivot_attributes(products, attributes).select("item_id", *named(fold=fold, **_FEATURES))
     hashed = hasher_for(described, list(_FEATURES)).transform(described).select("item_id", "fold", "features")
-    items = materialize(hashed.join(known, "item_id", "left").withColumn("label", F.log("known_price")))
+    items = without_empty_slots(hashed.join(known, "item_id", "left").withColumn("label", F.log("known_price")))
     by_fold = map_concurrently(items.sparkSession, partial(_predict_fold, items), range(folds))
     predicted = reduce(DataFrame.unionByName, by_fold)
     return predicted.selectExpr("item_id", "known_price", "exp(prediction) AS estimated_price")

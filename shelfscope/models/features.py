@@ -5,7 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfscope.functions.columns import named
+from shelfscope.scaling.ranking import number_members
+from shelfscope.workspace import materialize, release
 
 _SLOTS_PER_VALUE = 16
 
@@ -17,3 +24,30 @@ def hasher_for(examples: DataFrame, features: Sequence[str]) -> FeatureHasher:
     (values,) = examples.selectExpr(f"1 + {' + '.join(counts)}").first()
     slots = 1 << (_SLOTS_PER_VALUE * values).bit_length()
     return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
+
+
+def without_empty_slots(hashed: DataFrame) -> DataFrame:
+    """Materialize the rows with ``features`` that have only the slots which some row fills.
+
+    Empty slots don't change a linear model, but each step of its fit would send them all to Spark's driver.
+    """
+    rows = materialize(hashed.withColumn("_row", F.monotonically_increasing_id()))
+    others = [name for name in rows.columns if name != "features"]
+    entries = rows.withColumn("features", F.unwrap_udt("features")).selectExpr(
+        *others, "inline_outer(arrays_zip(features.indices, features.values)) AS (_slot, _amount)"
+    )
+    filled = entries.select("_slot").dropna().distinct().hint("merge")
+    positions = materialize(number_members(filled, [], "_slot").selectExpr("_slot", "int(position) AS _position"))
+    gathered = "sort_array(collect_list(struct(_position, _amount)) FILTER (WHERE _slot IS NOT NULL))"
+    # SQL has no constructor for sparse vectors, but reads them from their stored form.
+    stored = f"struct(0 AS type, {positions.count()} AS size, entries._position AS indices, entries._amount AS values)"
+    vector = F.from_json(F.expr(f"to_json(struct({stored} AS features))"), StructType().add("features", VectorUDT()))
+    narrowed = materialize(
+        entries.join(positions, "_slot", "left")
+        .groupBy(*others)
+        .agg(*named(entries=gathered))
+        .withColumn("features", vector["features"])
+        .select(*hashed.columns)
+    )
+    release(rows, positions)
+    return narrowed
