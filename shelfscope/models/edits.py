@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import named
-from shelfscope.models.features import hasher_for
+from shelfscope.models.features import hasher_for, without_empty_slots
 from shelfscope.operators.benchmarks import typical_benchmarks
 from shelfscope.operators.measures import derive_measures
 from shelfscope.scaling.joins import look_up
@@ -51,12 +51,22 @@ def predict_edited_rows(panel: Panel, cutoff: datetime) -> DataFrame:
 
     seen, edits = examples.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(label * count), 0)").first()
     if 0 < edits < seen:
-        hasher = hasher_for(examples, list(_FEATURES))
-        # This penalty is a prior of about half a logit on each effect, however many records there are.
-        regression = LogisticRegression(weightCol="count", regParam=4 / seen, standardization=False, maxIter=30)
-        scored = regression.fit(hasher.transform(examples)).transform(hasher.transform(new_records))
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
+        scored = _scored(materialize(new_records), examples, seen)
     else:
         scored = new_records.withColumn("score", F.lit((edits + 1) / (seen + 2)))
     release(examples)
     return scored.select(*OBSERVATION, "loaded_at", "edited", "score")
+
+
+def _scored(records: DataFrame, examples: DataFrame, seen: int) -> DataFrame:
+    """Fit to the examples, which count ``seen`` rows, and give each record the ``score`` of its features."""
+    unlabelled = records.select(*_FEATURES).distinct()
+    hasher = hasher_for(examples, list(_FEATURES))
+    hashed = without_empty_slots(hasher.transform(examples.unionByName(unlabelled, allowMissingColumns=True)))
+    # This penalty is a prior of about half a logit on each effect, however many records there are.
+    regression = LogisticRegression(weightCol="count", regParam=4 / seen, standardization=False, maxIter=30)
+    predicted = regression.fit(hashed.where("label IS NOT NULL")).transform(hashed.where("label IS NULL"))
+    combination = F.struct(*_FEATURES).alias("combination")
+    scores = predicted.select(combination, vector_to_array("probability")[1].alias("score"))
+    # Both sides grow with the stores, and are far larger than their files suggest, so neither is broadcast.
+    return records.select("*", combination).join(scores.hint("merge"), "combination")

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from shelfscope import Panel
@@ -97,6 +98,17 @@ def test_without_any_past_edit_every_row_gets_the_same_low_score(spark):
     assert rows_of(scored, "edited", "score") == bag((None, 0.1))
 
 
+def test_the_edit_model_has_no_empty_slots_and_scores_unseen_stores(spark, monkeypatch):
+    models, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *given: models.append(fit(*given)) or models[-1])
+    past = [scan(store_id=f"S{number}", modified_flag=number % 2) for number in range(4)]
+    new = [scan(store_id=name, loaded_at=day(366)) for name in ("S0", "S3", "S3", "new", None)]
+    scored = queries.predict_edited_rows(spark, panel_of(spark, observations=past + new)).collect()
+    scores = {row.store_id: row.score for row in scored}
+    assert len(scored) == len(new) and scores["S0"] < scores[None] < scores["S3"]
+    assert models[0].numFeatures <= 9
+
+
 def described(spark, texts_and_items, products):
     return panel_of(
         spark,
