@@ -50,8 +50,12 @@ def typical_benchmarks(price_benchmarks: DataFrame) -> DataFrame:
     return usable_benchmarks(price_benchmarks).groupBy("item_id").agg(*named(log_benchmark="avg(ln(mean_price))"))
 
 
-def join_benchmarks(rows: DataFrame, benchmarks: DataFrame, how: str) -> DataFrame:
-    """Join by item and store group. A benchmark without a group applies to stores without one."""
+def join_benchmarks(rows: DataFrame, benchmarks: DataFrame, how: str, by_item: bool = False) -> DataFrame:
+    """Join by item and store group. A benchmark without a group applies to stores without one.
+
+    ``by_item`` keeps the group out of the join's key, so that rows just joined by item are not shuffled again.
+    """
     keyed = benchmarks.withColumnsRenamed({"item_id": "benchmark_item", "store_group": "benchmark_group"})
-    applies = F.expr("item_id = benchmark_item AND store_group <=> benchmark_group")
+    spelt_out = "(store_group = benchmark_group OR coalesce(store_group, benchmark_group) IS NULL)"
+    applies = F.expr(f"item_id = benchmark_item AND {spelt_out if by_item else 'store_group <=> benchmark_group'}")
     return rows.join(keyed, applies, how).drop("benchmark_item", "benchmark_group")

@@ -1,11 +1,12 @@
 """A panel prepared once for many reports: its lookups worked out, and the facts stored in the buckets of the largest.
 
     <path>/edition-<number>/{facts,store_periods}/periodicity=<name>/period_id=<id>/*.parquet
-    <path>/edition-<number>/{periods,items,benchmarks}/*.parquet
+    <path>/edition-<number>/{periods,items,benchmarks,code_texts}/*.parquet
 
-The facts already carry their store's columns and their descriptions. They and the markets, samples and weight of each
-store and period are bucketed alike, so a report joins them bucket by bucket and shuffles neither. The item lookups
-are cut down to the selection and left to adaptive execution, because buckets by item could not split a hot item.
+The facts already carry their store's columns. They and the markets, samples and weight of each store and period are
+bucketed alike, so a report joins them bucket by bucket and shuffles neither. The item lookups are cut down to the
+selection and left to adaptive execution, because buckets by item could not split a hot item. Descriptions are joined
+to a report's own rows, which spares shuffling the whole panel by code.
 """
 
 from __future__ import annotations
@@ -59,12 +60,17 @@ def bucket_panel(panel: Panel, destination: str, buckets: int | None = None) ->
         with_lanes = rows.join(F.broadcast(crowded), STORE_PERIOD, "left").fillna(1, ["lanes"])
         return with_lanes.select("*", *named(store_period=_STORE_PERIOD_KEY, lane=lane)).drop("lanes")
 
-    facts = attach_descriptions(with_store(records, panel.stores), panel.code_texts)
+    facts = with_store(records, panel.stores)
     bucketed = {
         "facts": keyed(facts, "pmod(xxhash64(item_id, code, slot1, slot2), lanes)"),
         "store_periods": keyed(lookups.store_periods, "explode(sequence(0, lanes - 1))").drop("store_id"),
     }
-    plain = {"periods": lookups.periods, "items": lookups.items, "benchmarks": lookups.benchmarks}
+    plain = {
+        "periods": lookups.periods,
+        "items": lookups.items,
+        "benchmarks": lookups.benchmarks,
+        "code_texts": panel.code_texts,
+    }
     with Editions(spark, destination).new() as folder:
         writes = [partial(_write_bucketed, rows, f"{folder}/{name}", buckets) for name, rows in bucketed.items()]
         writes += [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in plain.items()]
@@ -93,8 +99,10 @@ class BucketedPanel:
         rows = (
             # Hashing one bucket of the lookup at a time spares sorting the facts, too.
             facts.join(store_periods.hint("shuffle_hash"), _BUCKET_KEY, "left")
+            .transform(look_up, selection.select("item_id").distinct(), "item_id")
+            .transform(self._described)
             .transform(look_up, self._plain("items").join(collect_tags(selection), "item_id"), "item_id")
-            .transform(join_benchmarks, of_selected_items(self._plain("benchmarks"), selection), "left")
+            .transform(join_benchmarks, of_selected_items(self._plain("benchmarks"), selection), "left", by_item=True)
             .transform(in_listed_periods, periods, "period_label")
         )
         return in_data_layout(with_report_measures(rows))
@@ -106,6 +114,11 @@ class BucketedPanel:
             edition.write("data", self.price_report(edition.read("selection"), scope))
         return edition
 
+    def _described(self, facts: DataFrame) -> DataFrame:
+        """Editions that were written without ``code_texts`` hold the descriptions in their facts."""
+        has_texts = "code_texts" in self._layout["schemas"]
+        return attach_descriptions(facts, self._plain("code_texts")) if has_texts else facts
+
     def _plain(self, name: str) -> DataFrame:
         return self._spark.read.schema(self._layout["schemas"][name]).parquet(f"{self._folder}/{name}")
 

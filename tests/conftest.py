@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from shelfscope import build_session
 from tests.awkward_panel import awkward_tables
 from tests.builders import write_panel
+from tests.plans import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -83,3 +84,20 @@ def fetches(monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFrame]:
 
     monkeypatch.setattr(DataFrameReader, "jdbc", recording)
     return fetched
+
+
+@pytest.fixture
+def large(spark: SparkSession) -> SparkSession:
+    """A session that plans as if no table were small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of each table that the test writes."""
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or writer(rows)))
+    return plans

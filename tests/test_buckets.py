@@ -9,7 +9,8 @@ import pytest
 
 from shelfscope import ReportScope, price_report, select_by_keys
 from shelfscope.storage.buckets import BucketedPanel, bucket_panel
-from tests.builders import benchmark, market, membership, panel_of, rows_of, sample, scan, store
+from tests.builders import benchmark, description, market, membership, panel_of, rows_of, sample, scan, store, suffix
+from tests.plans import plan_of
 
 SCOPE = ReportScope(["GROC"], "weekly", 202401, 1)
 STORES = [f"S{number}" for number in range(20)]
@@ -62,3 +63,13 @@ def test_another_session_opens_the_buckets_and_gets_the_same_report(spark, store
     selection = select_by_keys(spark, [1])
     report = rows_of(BucketedPanel(spark, str(stored[1])).price_report(selection, SCOPE))
     assert report.total() == 1200 and report == rows_of(price_report(stored[0], selection, SCOPE))
+
+
+def test_the_panel_is_not_shuffled_by_code_and_a_report_only_once(large, tmp_path, written_plans):
+    texts = [description("COLA"), suffix("NEW", 0, 999999), suffix("OTHER", 0, 999999, code_group="GEN")]
+    bucketed = bucket_panel(panel_of(large, observations=[scan()], code_texts=texts), str(tmp_path), buckets=2)
+    assert not any("hashpartitioning(signature" in plan for plan in written_plans)
+    report = bucketed.price_report(select_by_keys(large, [1]), SCOPE)
+    # One exchange is for the report's rows, the other for the descriptions.
+    assert plan_of(report).count("hashpartitioning(signature") == 2
+    assert rows_of(report, "description", "description_suffix") == {("COLA", "NEW"): 1}
