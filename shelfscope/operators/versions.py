@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import all_present
+from shelfscope.functions.columns import all_present, named
 from shelfscope.vocabulary import STORE_PERIOD
 
 RECORD_KEY = [*STORE_PERIOD, "record_type", "code_group", "code"]
@@ -14,15 +13,27 @@ HAS_RECORD_KEY = all_present(*RECORD_KEY)
 # What a version consists of, in the order that decides between two of them. Null is lowest.
 VERSION = ["loaded_at", "modified_flag", "item_id", "conv_factor", "slot1", "slot2", "slot3", "slot4", "slot5"]
 
+MARKED = "is_marked"
 
-def current_versions(observations: DataFrame) -> DataFrame:
+
+def current_versions(observations: DataFrame, marked: DataFrame | None = None, by_range: bool = True) -> DataFrame:
     """One row per record, its latest version. Rows with an incomplete key are left out.
 
-    This is a maximum, so it combines on the map side and can be reapplied to its own result.
+    This is a maximum, so it can be reapplied to its own result. Most records have a single version, so sorting them
+    to combine before the shuffle would gain nothing. They are dealt by ranges of their key instead, which keeps a
+    store's rows together, where they compress well, and still splits a large store. Turn ``by_range`` off for rows
+    that a join has brought together already.
+
+    With ``marked``, a table of record keys, the column ``MARKED`` tells which records it names, in the same shuffle.
     """
-    return (
-        observations.where(HAS_RECORD_KEY)
-        .groupBy(*RECORD_KEY)
-        .agg(F.expr(f"max(struct({', '.join(VERSION)})) AS latest"))
-        .select(*RECORD_KEY, "latest.*")
-    )
+    versions = observations.select(*RECORD_KEY, *VERSION)
+    results = {"latest": f"max(struct({', '.join(VERSION)}))"}
+    if marked is not None:
+        marks = marked.selectExpr(*RECORD_KEY, "true AS is_mark")
+        versions = versions.unionByName(marks, allowMissingColumns=True)
+        results = {"latest": f"{results['latest']} FILTER (WHERE is_mark IS NULL)", MARKED: "count(is_mark) > 0"}
+    versions = versions.where(HAS_RECORD_KEY)
+    if by_range:
+        versions = versions.repartitionByRange(*RECORD_KEY)
+    records = versions.groupBy(*RECORD_KEY).agg(*named(**results)).where("latest IS NOT NULL")
+    return records.select("*", "latest.*").drop("latest")

@@ -17,13 +17,19 @@ from shelfscope.operators.calendar import in_listed_periods
 from shelfscope.operators.facts import with_period_weight
 from shelfscope.operators.measures import MEASURE_FORMULAS
 from shelfscope.operators.stores import with_store
-from shelfscope.operators.versions import HAS_RECORD_KEY, RECORD_KEY, current_versions
+from shelfscope.operators.versions import HAS_RECORD_KEY, RECORD_KEY
 from shelfscope.pricing.imputation import impute_audit_prices
-from shelfscope.reviews.corrections import corrected_records, judge_corrections, unapplied_corrections
+from shelfscope.reviews.corrections import (
+    correctable_records,
+    corrected_records,
+    judge_corrections,
+    unapplied_corrections,
+)
+from shelfscope.scaling.joins import left_join_where
 from shelfscope.session import map_concurrently
 from shelfscope.sinks.editions import Editions
 from shelfscope.sources.panel import Panel
-from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, PERIOD, STORE_PERIOD
+from shelfscope.vocabulary import IS_AUDIT, IS_SCAN_OR_AUDIT, PERIOD, STORE_PERIOD
 from shelfscope.workspace import materialize, release
 
 _VALUE = MEASURE_FORMULAS["value"]
@@ -44,7 +50,7 @@ def released_records(merged: DataFrame, judged: DataFrame) -> DataFrame:
     )
     return (
         corrected.withColumn("corrected_value", F.expr(_VALUE))
-        .join(fills, RECORD_KEY, "left")
+        .transform(left_join_where, f"{IS_AUDIT} AND slot3 IS NULL", fills, RECORD_KEY)
         .withColumn("slot3", F.coalesce("slot3", "filled_price"))
         .drop("filled_price")
     )
@@ -78,7 +84,7 @@ def publish_release(panel: Panel, destination: str) -> DataFrame:
     panel = panel.pinned()
     delivered, reviews = panel.observations.where(IS_SCAN_OR_AUDIT), panel.report_reviews
     with Editions(panel.spark, destination, keep=True).new() as folder:
-        merged = materialize(current_versions(delivered))
+        merged = correctable_records(delivered, reviews)
         judged = materialize(judge_corrections(merged, reviews))
         tables = {
             "records": released_records(merged, judged),

@@ -18,3 +18,12 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: s
     """
     columns = [key] if isinstance(key, str) else list(key)
     return rows.join(computed_once(lookup, columns[-1]), columns, how)
+
+
+def left_join_where(rows: DataFrame, condition: str, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left join in which only rows that meet ``condition`` can match. The others pass without being shuffled.
+
+    ``rows`` is read twice, so it should be cheap to compute.
+    """
+    joined = rows.where(condition).join(lookup, list(key), "left")
+    return joined.unionByName(rows.where(f"({condition}) IS NOT TRUE"), allowMissingColumns=True)

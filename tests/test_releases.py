@@ -15,6 +15,7 @@ from shelfscope.sinks.editions import Editions
 from shelfscope.sinks.filesystem import Folder
 from shelfscope.vocabulary import AUDIT
 from tests.builders import audit, bag, day, panel_of, review, rows_of, scan, store
+from tests.plans import unshuffled_scans
 
 OBSERVATIONS = [
     scan(2, 10),
@@ -104,3 +105,10 @@ def test_a_report_that_is_overtaken_finishes_without_displacing_the_newer_one(sp
         slow.write("data", quick.read("data").limit(0))
     assert ReportFolder(spark, str(tmp_path)).current() == quick != slow
     assert (quick.read("data").count(), slow.read("data").count()) == (1, 0)
+
+
+def test_records_that_are_neither_corrected_nor_filled_are_not_shuffled_again(large, tmp_path, written_plans):
+    panel = panel_of(large, observations=OBSERVATIONS, report_reviews=[review(corrected_price=2)])
+    publish_release(panel, str(tmp_path))
+    (records,) = (plan for plan in written_plans if "filled_from" in plan)
+    assert len(unshuffled_scans(records)) == 1
