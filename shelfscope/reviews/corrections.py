@@ -110,7 +110,7 @@ def apply_corrections(observations: DataFrame, reviews: DataFrame, destination:
 
     The edition also holds those as ``corrections``, and the ones that were not applied as ``quarantine``.
     """
-    records = materialize(current_versions(observations.where(IS_SCAN_OR_AUDIT)))
+    records = correctable_records(observations, reviews)
     with Editions(records.sparkSession, destination).new() as folder:
         judged = materialize(judge_corrections(records, reviews), f"{folder}/corrections")
         corrected_records(records, judged).write.parquet(f"{folder}/records")

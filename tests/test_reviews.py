@@ -8,6 +8,7 @@ from shelfscope.reviews.comments import carry_comments
 from shelfscope.sinks.editions import Editions
 from shelfscope.vocabulary import AUDIT
 from tests.builders import audit, bag, benchmark, day, panel_of, review, rows_of, scan, store
+from tests.plans import unshuffled_scans
 
 
 def test_the_latest_real_comment_is_carried_and_a_new_price_is_pointed_out(spark):
@@ -88,3 +89,13 @@ def test_checks_are_measured_against_the_latest_verdicts(spark):
         *((name, 3, 1, 1, 1, 0.5, 0.5) for name in ("benchmark_deviations", "any")),
         *((name, 0, 0, 0, 2, None, 0) for name in ("peer_price_outliers", "price_jumps")),
     )
+
+
+def test_records_without_a_correction_are_stored_without_another_shuffle(large, tmp_path, written_plans):
+    reviews = [review(1, corrected_price=2), review(2, corrected_price=2, code="gone")]
+    panel = panel_of(large, observations=[scan(), scan(), scan(code="002")], report_reviews=reviews)
+    judged = queries.apply_price_corrections(large, panel, str(tmp_path))
+    assert rows_of(judged, "review_id", "outcome") == bag((1, "applied"), (2, "no_record"))
+    assert any("slot1" in step for plan in written_plans for step in unshuffled_scans(plan))
+    records = large.read.parquet(f"{Editions(large, str(tmp_path)).current().path}/records")
+    assert len(records.columns) == 15 and rows_of(records, "code", "slot2") == bag(("001", 2), ("002", 1))
