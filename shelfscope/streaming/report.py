@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfscope.operators.enrichment import Lookups
 from shelfscope.plans.report import ReportScope, report_lookups, report_observations, report_rows
 from shelfscope.sinks.reports import DATA_LAYOUT, in_data_layout, schema_of
 from shelfscope.sources.panel import Panel
@@ -16,7 +17,8 @@ class GrowingReport(StreamingJob):
     """Appends the report rows of each observation, however late it comes.
 
     A row depends on no other observation, so the stream holds no state. The selection and the
-    lookups are computed once, when the job is made, and not again for every batch.
+    lookups are computed once, when the job is made, and not again for every batch. Lookups that grow with
+    the panel are joined on the executors: a broadcast would take them through Spark's driver in each batch.
     """
 
     def __init__(self, panel: Panel, destination: str, selection: DataFrame, scope: ReportScope) -> None:
@@ -24,7 +26,8 @@ class GrowingReport(StreamingJob):
         self._scope = scope
         self._period_ids = scope.period_ids(panel)
         self._selection = materialize(selection)
-        self._lookups = report_lookups(panel, self._selection, scope, self._period_ids).materialized()
+        periods, *growing = report_lookups(panel, self._selection, scope, self._period_ids).materialized()
+        self._lookups = Lookups(periods, *(lookup.hint("merge") for lookup in growing))
 
     def read(self) -> DataFrame:
         """The report's data so far."""
@@ -33,5 +36,5 @@ class GrowingReport(StreamingJob):
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         arriving = self.panel.with_sources(observations=deliveries)
         observations = report_observations(arriving, self._selection, self._scope, self._period_ids)
-        rows = in_data_layout(report_rows(observations, self.panel.code_texts, self._lookups))
+        rows = in_data_layout(report_rows(observations, self.panel.code_texts.hint("merge"), self._lookups))
         return rows.writeStream.format("parquet").option("path", self.table_path)
