@@ -24,7 +24,7 @@ class CurrentObservations:
     """The tables ``<path>/current``, with one row per record, and ``<path>/quarantine``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.current = UpsertTable(spark, f"{path}/current", BY_PERIOD, current_versions)
+        self.current = UpsertTable(spark, f"{path}/current", BY_PERIOD, current_versions, clustered=True)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", partition_by="batch_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -27,12 +27,18 @@ class UpsertTable:
 
     ``merge`` keeps the columns and types that it is given, and can be applied again to its own results, as a
     grouped maximum or sum can. ``partition_by`` depends on the key alone. :meth:`compact` makes reading cheap again.
+    If ``merge`` leaves its rows ``clustered`` by partition, they are written without another shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str,
+        merge: Callable[[DataFrame], DataFrame],
+        clustered: bool = False,
     ) -> None:
-        self.stored = VersionedTable(spark, path, partition_by)
+        self.stored = VersionedTable(spark, path, partition_by, clustered=clustered)
         self._merge = merge
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Addition:

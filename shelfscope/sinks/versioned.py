@@ -41,11 +41,17 @@ class VersionedTable:
 
     ``partition_by`` is a SQL expression that gives each row one of a limited number of integers or
     plain words, such as its period. Without it, every write replaces the whole table. ``notes`` holds
-    what the writer recorded along with the version.
+    what the writer recorded along with the version. Rows are shuffled by partition before they are written, unless
+    they come ``clustered``: with few partitions in each task.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, version: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        version: int | None = None,
+        clustered: bool = False,
     ) -> None:
         self.path = path
         self.version = 0
@@ -53,6 +59,7 @@ class VersionedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._clustered = clustered
         self._schema: StructType | None = None
         self._locations: dict[str, list[str]] = {}
         manifest = self._folder.last_match("versions/*.json") if version is None else _manifest_name(version)
@@ -110,7 +117,9 @@ class VersionedTable:
         if self._partition_by is None:
             rows.write.parquet(f"{self.path}/{staged}/{_PART}={_WHOLE}")
             return {_WHOLE: f"{staged}/{_PART}={_WHOLE}"}
-        partitioned = rows.withColumn(_PART, F.expr(self._partition_by)).hint("rebalance", _PART)
+        partitioned = rows.withColumn(_PART, F.expr(self._partition_by))
+        if not self._clustered:
+            partitioned = partitioned.hint("rebalance", _PART)
         partitioned.write.partitionBy(_PART).parquet(f"{self.path}/{staged}")
         return {folder.rpartition("=")[2]: folder for folder in self._partition_folders(staged)}
 
