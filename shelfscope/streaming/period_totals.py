@@ -32,11 +32,13 @@ class PeriodTotals(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         """Merge a batch of deliveries into the stored records and totals."""
-        records = UpsertTable(self.panel.spark, f"{self.destination}/records", BY_PERIOD, current_versions)
+        path = f"{self.destination}/records"
+        records = UpsertTable(self.panel.spark, path, BY_PERIOD, current_versions, clustered=True)
         added = records.upsert(batch.where(IS_SCAN_OR_AUDIT))
         touched = added.rows.select(*STORE_PERIOD).distinct()
         versions = look_up(records.stored.read(added.partitions), touched, STORE_PERIOD, "left_semi")
-        restated = derive_measures(current_versions(versions)).groupBy(*STORE_PERIOD).agg(*named(**_TOTALS))
+        current = current_versions(versions, by_range=False)
+        restated = derive_measures(current).groupBy(*STORE_PERIOD).agg(*named(**_TOTALS))
         totals = self._totals()
         totals.upsert(restated.withColumn("revision", F.lit(records.stored.version)))
         for table in (records, totals):

@@ -179,3 +179,8 @@ def test_a_started_job_takes_one_file_per_batch_until_stopped(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(job.read()) == bag(("weekly", "S1", 1, 202403, 3, 202402, 2))
+
+
+def test_period_totals_shuffle_a_batch_once_to_store_its_records(panel, tmp_path, written_plans):
+    PeriodTotals(panel, str(tmp_path)).apply(panel.observations)
+    assert written_plans[0].count("Exchange") == 1
