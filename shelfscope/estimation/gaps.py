@@ -12,6 +12,7 @@ from shelfscope.workspace import materialize
 
 _AMOUNTS = ["fact_sales", "value"]
 _STORE = ["periodicity", "store_id"]
+_ITEM = ["periodicity", "item_id"]
 _STEP = [*ITEM_PERIOD, "source_period"]
 
 
@@ -23,21 +24,45 @@ def estimate_missing_deliveries(gaps: DataFrame, prices: DataFrame) -> DataFrame
     """
     sold = materialize(prices.select(*SERIES, "period_id", *_AMOUNTS))
     earlier = sold.withColumnsRenamed({"period_id": "source_period", **{name: f"source_{name}" for name in _AMOUNTS}})
-    calendars = sold.groupBy(*_STORE).agg(*named(sold_in="collect_set(period_id)"))
+    calendars = sold.select(*STORE_PERIOD).distinct().groupBy(*_STORE).agg(*named(sold_in="collect_set(period_id)"))
     sources = gaps.join(calendars, _STORE).selectExpr(
         *STORE_PERIOD, "array_max(filter(sold_in, period -> period < period_id)) AS source_period"
     )
-    lacking = sources.join(earlier, [*_STORE, "source_period"])
+    lacking = materialize(sources.join(earlier, [*_STORE, "source_period"]))
 
     changes = {f"{name}_change": f"double(sum({name})) / double(sum(source_{name}))" for name in _AMOUNTS}
-    trends = (
-        look_up(earlier, lacking.select(*_STEP).distinct(), ["periodicity", "item_id", "source_period"])
-        .join(sold, [*SERIES, "period_id"])
-        .groupBy(*_STEP)
-        .agg(*named(donor_stores="count(*)", **changes))
-    )
+    steps = lacking.select(*_STEP).distinct()
+    trends = _donors(sold, steps).groupBy(*_STEP).agg(*named(donor_stores="count(*)", **changes))
     estimates = {name: f"double(source_{name}) * coalesce({name}_change, 1)" for name in _AMOUNTS}
     donors = F.expr("coalesce(donor_stores, 0) AS donor_stores")
     return look_up(lacking, trends, _STEP, "left").select(
         *STORE_PERIOD, "item_id", "source_period", donors, *named(**estimates)
     )
+
+
+def _donors(sold: DataFrame, steps: DataFrame) -> DataFrame:
+    """One row per step and store that sold the item in both of its periods, with the amounts of both.
+
+    A store's history of an item meets all the item's steps in one row, so the pairs are never shuffled. The
+    calendar bounds the size of both.
+    """
+    wanted = (
+        steps.groupBy(*_ITEM, "source_period")
+        .agg(*named(targets="collect_list(period_id)"))
+        .groupBy(*_ITEM)
+        .agg(*named(targets="map_from_entries(collect_list(struct(source_period, targets)))"))
+    )
+    histories = (
+        sold.where("store_id IS NOT NULL")
+        .groupBy(*SERIES)
+        .agg(*named(history=f"collect_list(struct(period_id, {', '.join(_AMOUNTS)}))"))
+    )
+    amounts = {name: f"later.{name}" for name in _AMOUNTS} | {f"source_{name}": f"earlier.{name}" for name in _AMOUNTS}
+    return (
+        look_up(histories, wanted.hint("merge"), _ITEM)
+        .withColumn("earlier", F.explode("history"))
+        .withColumn("period_id", F.expr("explode(targets[earlier.period_id])"))
+        .withColumn("later", F.explode("history"))
+        .where("later.period_id = period_id")
+        .select(*ITEM_PERIOD, *named(source_period="earlier.period_id", **amounts))
+    )
