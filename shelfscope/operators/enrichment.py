@@ -53,8 +53,8 @@ def enrich_observations(rows: DataFrame, lookups: Lookups) -> DataFrame:
     each benchmark of its item and store group; other details are null where there are none.
     """
     return (
-        join_benchmarks(rows, lookups.benchmarks, "left")
-        .transform(look_up, lookups.store_periods, STORE_PERIOD, "left")
+        look_up(rows, lookups.store_periods, STORE_PERIOD, "left")
         .transform(look_up, lookups.items, "item_id")
+        .transform(join_benchmarks, lookups.benchmarks, "left", by_item=True)
         .transform(in_listed_periods, lookups.periods, "period_label")
     )
