@@ -3,8 +3,9 @@
 1. Each word of a description is read as the catalogue word that it shortens or misspells.
 2. Descriptions and items meet on keys that stand for sets of words, a few per word. Each key offers the item
    with the least else in its name. The best of these, scored on both whole texts, is a first guess.
-3. An index of words and their beginnings gives every item that shares enough weight with the description to
-   reach the guess's score. These are scored too, so the proposal is the best item of the whole catalogue.
+3. Only some sets of the description's words weigh enough to reach the guess's score. An index of words and their
+   beginnings gives the best item for each such set, once for all descriptions that have the set. These items are
+   scored too, so the proposal is the best item of the whole catalogue.
 
 An item's words come from its name and its attributes, so items of one name differ by brand or pack.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import named
+from shelfscope.functions.columns import computed_once, named
 from shelfscope.functions.text import skeleton_formula, words
 from shelfscope.models.descriptions import coded_uses, label_descriptions
 from shelfscope.scaling.joins import look_up
@@ -33,6 +34,16 @@ _SHORTEST_BEGINNING = 3
 # Scores are rounded and their bounds are summed in another order, which must not rule out an item that ties.
 _ROUNDING_MARGIN = 1e-9
 
+# The part of a score that comes from explaining the description. The rest comes from mentioning the item's name.
+_EXPLAINING = 0.75
+_MENTIONED = "coalesce(try_divide(sums.mentioned, name_weight), 0)"
+
+# Each form that a rival could lack doubles a text's sets. With more such forms, its rivals are found form by form.
+_MOST_OPTIONAL_FORMS = 10
+
+# So many 64-bit numbers mark the keys of an item, to rule out most items that lack a form without reading them.
+_SIEVES = [f"sieve_{number}" for number in range(6)]
+
 
 def match_descriptions_to_items(observations: DataFrame, products: DataFrame, code_texts: DataFrame) -> DataFrame:
     """Each description's ``known_item_id``, and a ``proposed_item_id`` and ``similarity`` from text alone."""
@@ -140,32 +151,146 @@ def _likely_pairs(read: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _rival_pairs(guesses: DataFrame, read: DataFrame, items: DataFrame) -> DataFrame:
-    """Every other pair of ``text_id`` and ``item_id`` that could score as high as the text's guess.
+    """Pairs of ``text_id`` and ``item_id`` that include each text's best item, unless that is its guess."""
+    index = _index(items)
+    about_key = {
+        "uses": "count(*)",
+        "heaviest": "max(weight_in_name)",
+        "lightest_name": "min(name_weight)",
+        "heaviest_name": "max(name_weight)",
+        "most_words": "max(word_count)",
+    }
+    shares = (
+        read.selectExpr("text_id", f"{_weight_of('terms')} AS text_weight", "inline(terms)")
+        .groupBy("text_id", "form")
+        .agg(*named(share="sum(weight / text_weight)", key="xxhash64(form)"))
+    )
+    rarest_first = """
+        sort_array(collect_list(struct(uses, key, form, share, heaviest, lightest_name, heaviest_name, most_words)))"""
+    goals = guesses.selectExpr("text_id", "item_id AS guess", f"similarity - {_ROUNDING_MARGIN} AS goal")
+    # The slack is the share of a text that an item can leave unexplained and still reach the goal.
+    texts = materialize(
+        look_up(shares, index.groupBy("key").agg(*named(**about_key)).hint("merge"), "key")
+        .groupBy("text_id")
+        .agg(*named(forms=rarest_first, explainable="sum(share)"))
+        .join(goals, "text_id")
+        .withColumn("slack", F.expr(f"({_score('explainable', '1')} - goal) / {_EXPLAINING}"))
+    )
+    has_few_sets = F.expr(f"size(filter(forms, f -> f.share <= slack)) <= {_MOST_OPTIONAL_FORMS}")
+    by_set = _rivals_by_set(texts.where(has_few_sets), index, items)
+    by_form = _rivals_by_form(texts.where(~has_few_sets), index)
+    return by_set.unionByName(by_form).where("item_id <> guess").select("text_id", "item_id").distinct()
 
-    A text's forms are lined up from the most common to the rarest. An item shares at most the weight up to the
-    last form that it fits, so it is looked up by that form, and only if that weight could reach the guess.
-    """
+
+def _index(items: DataFrame) -> DataFrame:
+    """One row per item, word and beginning of that word, as ``key``."""
     beginnings = f"""
-        transform(sequence(least({_SHORTEST_BEGINNING}, length(word)), length(word)), n -> xxhash64(left(word, n)))"""
-    index = items.selectExpr("item_id", "name_weight", "inline(terms)").selectExpr(
-        "item_id", "name_weight", "IF(in_name, weight, 0D) AS weight_in_name", f"explode({beginnings}) AS key"
+        transform(sequence(least({_SHORTEST_BEGINNING}, length(t.word)), length(t.word)),
+                  n -> struct(xxhash64(left(t.word, n)) AS key, IF(t.in_name, t.weight, 0D) AS weight_in_name))"""
+    return (
+        items.withColumn("entries", F.expr(f"flatten(transform(terms, t -> {beginnings}))"))
+        .select("item_id", "name_weight", "entries", *named(word_count="size(terms)", **_sieves("entries.key")))
+        .selectExpr("* EXCEPT (entries)", "inline_outer(entries)")
+    )
+
+
+def _sieves(keys: str, prefix: str = "") -> dict[str, str]:
+    """Each key sets one bit in each sieve, so the sieves of some keys lie within those of more keys."""
+    return {
+        prefix + name: f"aggregate({keys}, 0L, (bits, k) -> bits | shiftleft(1L, int(shiftright(k, {6 * n}) & 63)))"
+        for n, name in enumerate(_SIEVES)
+    }
+
+
+def _rivals_by_set(texts: DataFrame, index: DataFrame, items: DataFrame) -> DataFrame:
+    """For each set of a text's forms that could reach its goal, the item that fits all of them best.
+
+    Items that fit the same forms explain as much of any text, and differ only in how much of their name those
+    forms mention. So a set is searched once, under its rarest form, however many texts have it.
+    """
+    asked = materialize(_promising_sets(texts))
+    bands = f"explode(sequence({_band('lightest_name')}, {_band('heaviest_name')}))"
+    sets = (
+        asked.groupBy("shared")
+        .agg(*named(lightest_name="min(lightest_name)", heaviest_name="max(heaviest_name)"))
+        .withColumn("keys", F.expr("transform(shared, form -> xxhash64(form))"))
+        .select("*", *named(**_sieves("keys", "wanted_")))
+        .select("*", *named(key="keys[0]", band=bands))
     )
-    keys = index.groupBy("key").agg(*named(uses="count(*)", heaviest="max(weight_in_name)"))
-    forms = read.selectExpr("text_id", f"{_weight_of('terms')} AS text_weight", "inline(terms)").selectExpr(
-        "text_id", "weight / text_weight AS share", "xxhash64(form) AS key"
+    may_fit = " AND ".join(f"({name} & wanted_{name}) = wanted_{name}" for name in _SIEVES)
+    fit = _compared(f"IF(sums.explained = size(said), round({_MENTIONED}, 12), NULL)")
+    leaders = (
+        sets.join(index.withColumn("band", F.expr(_band("name_weight"))).hint("merge"), ["key", "band"])
+        .where(f"name_weight <= heaviest_name AND {may_fit}")
+        .select("shared", "item_id")
+        .join(items.hint("merge"), "item_id")
+        .withColumn("said", F.expr("transform(shared, form -> struct(form AS form, 1D AS weight))"))
+        .selectExpr("shared", "item_id", f"{fit} AS fit")
+        .transform(computed_once, "fit")
+        .where("fit IS NOT NULL")
+        .groupBy("shared")
+        .agg(*named(item_id="min(struct(-fit, item_id)).item_id"))
     )
+    return look_up(asked, leaders.hint("merge"), "shared").select("text_id", "guess", "item_id")
+
+
+def _promising_sets(texts: DataFrame) -> DataFrame:
+    """Each set of forms that a text may have ``shared`` with a rival, and the weights that its name can have."""
+    sets = """
+        aggregate(forms, array(struct(0D AS lost, slice(forms, 1, 0) AS kept)), (sets, f) ->
+            transform(sets, s -> struct(s.lost AS lost, s.kept || array(f) AS kept))
+            || transform(filter(sets, s -> s.lost + f.share <= slack),
+                         s -> struct(s.lost + f.share AS lost, s.kept AS kept)))"""
+    to_mention = f"(goal - {_EXPLAINING} * (explainable - lost)) / {1 - _EXPLAINING}"
+    mentionable = "aggregate(kept, 0D, (total, f) -> total + f.heaviest)"
+    limits = named(
+        lightest_name="array_max(kept.lightest_name)",
+        heaviest_name=f"least(array_min(kept.heaviest_name), try_divide({mentionable}, greatest({to_mention}, 0)))",
+    )
+    return (
+        texts.selectExpr("text_id", "guess", "goal", "explainable", f"inline({sets})")
+        .select("text_id", "guess", *named(shared="kept.form"), *limits)
+        .where("lightest_name <= heaviest_name")
+    )
+
+
+def _band(size: str) -> str:
+    """Items of about the same size. In a join's key, bands spread a common form over tasks and skip unfit sizes."""
+    return f"int(8 * ln(1 + {size}))"
+
+
+def _rivals_by_form(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Every item that could reach a text's goal.
+
+    A text's forms are lined up from the most common to the rarest. An item shares at most the weight up to the
+    last form that it fits, so it is looked up by that form, and only if that weight could reach the goal.
+    Items with too few words to explain enough of a long text are never met.
+    """
+    # One word fits only forms that begin alike, so it explains at most their joint share.
+    alike = Window.partitionBy("text_id", "beginning")
+    largest_first = Window.partitionBy("text_id").orderBy(F.desc("joint_share"), "beginning")
     so_far = Window.partitionBy("text_id").orderBy(F.desc("uses"), "key")
-    limits = named(explainable=F.sum("share").over(so_far), mentionable=F.sum("heaviest").over(so_far))
-    goals = guesses.selectExpr("text_id", "item_id AS guess", f"similarity - {_ROUNDING_MARGIN} AS goal")
-    promising = (
-        look_up(forms, keys, "key")
-        .select("text_id", "key", *limits)
-        .join(goals, "text_id")
-        .where(f"{_score('explainable', '1')} >= goal")
+    enough = F.when(F.sum("share").over(largest_first) >= F.col("to_explain"), F.dense_rank().over(largest_first))
+    fewest_words = F.greatest(
+        F.min("enough_words").over(Window.partitionBy("text_id")),
+        F.ceil(F.col("to_explain") / F.max("joint_share").over(so_far)),
+    )
+    limits = named(
+        explainable=F.sum("share").over(so_far), mentionable=F.sum("heaviest").over(so_far), fewest_words=fewest_words
     )
     highest_score = _score("explainable", "least(1, try_divide(mentionable, name_weight))")
-    rivals = promising.join(index, "key").where(f"item_id <> guess AND {highest_score} >= goal")
-    return rivals.select("text_id", "item_id").distinct()
+    return (
+        texts.selectExpr("text_id", "guess", "goal", "explainable - slack AS to_explain", "inline(forms)")
+        .withColumn("beginning", F.expr(f"left(form, {_SHORTEST_BEGINNING})"))
+        .withColumn("joint_share", F.sum("share").over(alike))
+        .withColumn("enough_words", enough)
+        .select("text_id", "guess", "goal", "key", "most_words", *limits)
+        .where(f"{_score('explainable', '1')} >= goal AND fewest_words <= most_words")
+        .withColumn("band", F.expr(f"explode(sequence({_band('fewest_words')}, {_band('most_words')}))"))
+        .join(index.withColumn("band", F.expr(_band("word_count"))).hint("merge"), ["key", "band"])
+        .where(f"word_count >= fewest_words AND {highest_score} >= goal")
+        .select("text_id", "guess", "item_id")
+    )
 
 
 def with_keys(texts: DataFrame) -> DataFrame:
@@ -189,8 +314,17 @@ def with_keys(texts: DataFrame) -> DataFrame:
 def _similarity() -> str:
     """How much of the description an item explains, and how much of the item's name the description mentions.
 
-    Retailers leave words out more often than they add them, so the first counts for more. Both come from one
-    pass over all words in descending order, where an item's word comes just before the forms that it begins with.
+    Retailers leave words out more often than they add them, so the first counts for more.
+    """
+    explained = f"sums.explained / {_weight_of('said')}"
+    return _compared(f"round({_score(explained, _MENTIONED)}, 12)")
+
+
+def _compared(result: str) -> str:
+    """The ``result`` of the ``sums`` of the weights that an item's ``terms`` and the forms ``said`` have in common.
+
+    They come from one pass over all words in descending order, where an item's word comes just before the forms
+    that it begins with.
     """
     both = """sort_array(
         transform(terms, t -> struct(t.word AS form, true AS meant, IF(t.in_name, t.weight, 0D) AS weight))
@@ -200,14 +334,11 @@ def _similarity() -> str:
         WHEN next.form = sums.word OR (length(next.form) >= {_SHORTEST_BEGINNING} AND startswith(sums.word, next.form))
             THEN {_sums("sums.word", "0D", "sums.explained + next.weight", "sums.mentioned + sums.unmentioned")}
         ELSE sums END"""
-    explained = f"sums.explained / {_weight_of('said')}"
-    mentioned = "coalesce(try_divide(sums.mentioned, name_weight), 0)"
-    score = f"round({_score(explained, mentioned)}, 12)"
-    return f"""aggregate({both}, {_sums("''", "0D", "0D", "0D")}, (sums, next) -> {step}, sums -> {score})"""
+    return f"""aggregate({both}, {_sums("''", "0D", "0D", "0D")}, (sums, next) -> {step}, sums -> {result})"""
 
 
 def _score(explained: str, mentioned: str) -> str:
-    return f"0.75 * {explained} + 0.25 * {mentioned}"
+    return f"{_EXPLAINING} * {explained} + {1 - _EXPLAINING} * {mentioned}"
 
 
 def _sums(word: str, unmentioned: str, explained: str, mentioned: str) -> str:
