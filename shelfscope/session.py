@@ -15,6 +15,10 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and a stage that builds wide report rows can exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Tasks are sized by compressed bytes, and a report row takes some twenty times more in memory than in a
+    # shuffle. By default one task would get gigabytes of them to sort.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
 }
 
 _DEFAULT_SETTINGS = {
