@@ -19,6 +19,8 @@ _TUNING = {
     # shuffle. By default one task would get gigabytes of them to sort.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    # An observation takes about 15 bytes in Parquet, and ten times that in a task that groups or sorts it.
+    "spark.sql.files.maxPartitionBytes": "16m",
 }
 
 _DEFAULT_SETTINGS = {
