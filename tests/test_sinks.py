@@ -10,7 +10,7 @@ import pytest
 
 from shelfscope import Panel, ReportFolder, ReportScope, run_item_report, run_tag_report
 from shelfscope.analyses import ANALYSES
-from shelfscope.sinks.reports import DATA_LAYOUT, Edition
+from shelfscope.sinks.reports import DATA_LAYOUT, Edition, write_table
 from shelfscope.sinks.versioned import VersionedTable
 from shelfscope.workspace import materialize, release, supersede, work_folder
 from tests.builders import GROUP_NODE, bag, description, node, panel_of, rows_of, scan
@@ -144,3 +144,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(cluster, "trial")
+
+
+def test_a_large_task_writes_several_csv_files_each_with_a_header(spark, tmp_path):
+    write_table(spark.range(120_000, numPartitions=1), str(tmp_path / "rows"), "csv")
+    files = [file.read_text().splitlines() for file in (tmp_path / "rows").glob("*.csv")]
+    assert sorted(len(lines) - 1 for lines in files) == [20_000, 50_000, 50_000]
+    assert {lines[0] for lines in files} == {'"id"'}
