@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.functions.columns import as_doubles
 from shelfscope.market import availability, totals, trends
-from shelfscope.operators.facts import expanded_records, store_item_prices
+from shelfscope.operators.facts import expanded_records, measured_records, store_item_prices
+from shelfscope.scaling.shares import tasks_for
 from shelfscope.sources.panel import Panel, open_panel
 
 
@@ -19,7 +20,8 @@ def market_totals(spark: SparkSession, data: str | Panel) -> DataFrame:
 def category_rollup(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Expanded sales and value per channel and period by module, by supergroup and overall."""
     panel = open_panel(spark, data)
-    return totals.category_rollup(expanded_records(panel), panel.products)
+    tasks = tasks_for(panel.observations)
+    return totals.category_rollup(expanded_records(panel), panel.products, measured_records(panel), tasks)
 
 
 def tag_totals(spark: SparkSession, data: str | Panel) -> DataFrame:

@@ -17,6 +17,7 @@ from shelfscope.operators.items import pivot_attributes, with_category
 from shelfscope.operators.stores import MARKET, valid_memberships
 from shelfscope.scaling.joins import look_up
 from shelfscope.scaling.ranking import rank_largest_first
+from shelfscope.scaling.shares import in_shares
 from shelfscope.vocabulary import IS_MONTHLY, ITEM_PERIOD, PERIOD, REPORT_ATTRIBUTES, STORE_PERIOD
 from shelfscope.workspace import materialize
 
@@ -42,18 +43,24 @@ def market_totals(expanded: DataFrame, products: DataFrame, store_markets: DataF
     )
 
 
-def category_rollup(expanded: DataFrame, products: DataFrame) -> DataFrame:
+def category_rollup(
+    expanded: DataFrame, products: DataFrame, unweighted: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """Totals per period and channel at three grains: ``module``, ``supergroup`` and ``total``.
 
     Every figure is first made additive per module, so only module rows are rolled up. An item lies
     in one module anyway. A store is counted for the coarser grains in the first module that it sells.
+
+    Counting items needs no weights, so it reads ``unweighted``, the same records before expansion, if given.
+    A store has few records per module and period, so they are dealt to ``tasks`` tasks first and only then summed.
     """
     outlet = [*PERIOD, "channel"]
     module = [*outlet, "supergroup_id", "module_id"]
     records = with_category(expanded.where("period_id IS NOT NULL"), products, "supergroup_id", "module_id")
     modules_of_store = Window.partitionBy(*STORE_PERIOD).orderBy("supergroup_id", "module_id")
     stores = (
-        records.groupBy(*module, "store_id")
+        in_shares(records, STORE_PERIOD, tasks)
+        .groupBy(*module, "store_id")
         .agg(*_expanded_totals())
         .withColumn("previous", F.lag("supergroup_id").over(modules_of_store))
         .groupBy(*module)
@@ -66,7 +73,13 @@ def category_rollup(expanded: DataFrame, products: DataFrame) -> DataFrame:
             *_expanded_totals(),
         )
     )
-    items = records.groupBy(*module).agg(*named(items="count(DISTINCT item_id)"))
+    sold = (expanded if unweighted is None else unweighted).where("period_id IS NOT NULL").select(*outlet, "item_id")
+    categories = products.select("item_id", "supergroup_id", "module_id").distinct()
+    items = (
+        with_category(sold.distinct(), categories, "supergroup_id", "module_id")
+        .groupBy(*module)
+        .agg(*named(items="count(*)"))
+    )
     by_grain = "CASE grouping_id() WHEN 0 THEN {} WHEN 1 THEN {} ELSE {} END"
     return (
         stores.unionByName(items, allowMissingColumns=True)
