@@ -51,16 +51,20 @@ def missing_deliveries(observations: DataFrame, store_samples: DataFrame) -> Dat
     )
 
 
-def double_counted_value(reportable: DataFrame) -> DataFrame:
+def double_counted_value(reportable: DataFrame, tasks: int | None = None) -> DataFrame:
     """Stores and periods in which reports show repeated or corrected records, given the observations they show.
 
     ``reported_value`` adds up every row and ``current_value`` only the latest version of each record;
     ``added_value`` is the difference. A row without a code or code group can only be repeated exactly.
+
+    Most records have one version, so rows are sorted only after they are dealt to ``tasks`` ranges of their key.
+    Ranges split a large store, yet keep its records together, so that little is left of them for the second shuffle.
     """
+    dealt = reportable.repartitionByRange(tasks, *RECORD_KEY) if tasks else reportable.repartitionByRange(*RECORD_KEY)
     keyless_row = f"IF({HAS_RECORD_KEY}, NULL, struct({', '.join(SCHEMAS['observations'].names)}))"
     latest = f"max(struct({', '.join(VERSION)}, value)).value"
     return (
-        derive_measures(reportable)
+        derive_measures(dealt)
         .groupBy(*RECORD_KEY, *named(keyless_row=keyless_row))
         .agg(*named(versions="count(*)", value="sum(value)", latest_value=latest))
         .groupBy(*STORE_PERIOD)

@@ -9,6 +9,7 @@ from shelfscope.functions.columns import as_doubles
 from shelfscope.operators.facts import measured_records, store_item_prices
 from shelfscope.operators.stores import sample_weights
 from shelfscope.quality import coding, coverage, deliveries, lookups, revisions
+from shelfscope.scaling.shares import tasks_for
 from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.workspace import work_folder
 
@@ -44,8 +45,9 @@ def missing_deliveries(spark: SparkSession, data: str | Panel) -> DataFrame:
 
 def double_counted_value(spark: SparkSession, data: str | Panel) -> DataFrame:
     """How much repeats and superseded versions add to the value that reports show for a store."""
-    reportable = coverage.with_outcome(open_panel(spark, data)).where("outcome = 'reportable'")
-    return as_doubles(deliveries.double_counted_value(reportable))
+    panel = open_panel(spark, data)
+    reportable = coverage.with_outcome(panel).where("outcome = 'reportable'")
+    return as_doubles(deliveries.double_counted_value(reportable, tasks_for(panel.observations)))
 
 
 def period_revisions(spark: SparkSession, data: str | Panel) -> DataFrame:

@@ -44,3 +44,10 @@ def test_the_rollup_joins_the_weights_only_once(spark):
     assert rows_of(rollup, "grain", "store_count", "item_count", "expanded_value") == bag(
         ("module", 1, 1, 6000), ("supergroup", 1, 1, 6000), ("total", 1, 1, 6000)
     )
+
+
+@pytest.mark.parametrize(("rows", "tasks"), SIZES)
+def test_versions_are_sorted_only_in_tasks_that_follow_the_rows(spark, rows, tasks):
+    plan = plan_of(ANALYSES["double_counted_value"](spark, repeated_panel(spark, rows)))
+    assert tasks_by(plan, "periodicity", "period_id", "store_id", "record_type", "code_group", "code") == [tasks]
+    assert "Aggregate" not in plan.partition("Exchange rangepartitioning")[2]
