@@ -50,7 +50,9 @@ def match_descriptions_to_items(spark: SparkSession, data: str | Panel) -> DataF
 def store_segments(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Up to five groups of stores with a similar mix of monthly sales."""
     panel = open_panel(spark, data)
-    return as_doubles(segments.store_segments(store_item_prices(panel).where(IS_MONTHLY), panel.products))
+    # K-means picks its first centres by the order of the rows, so dealing the prices anew would give other segments.
+    monthly = store_item_prices(panel, dealt=False).where(IS_MONTHLY)
+    return as_doubles(segments.store_segments(monthly, panel.products))
 
 
 def price_anomaly_scores(spark: SparkSession, data: str | Panel) -> DataFrame:

@@ -10,6 +10,7 @@ from shelfscope.operators.calendar import in_listed_periods
 from shelfscope.operators.measures import derive_measures, expand_measures, with_weight
 from shelfscope.operators.stores import sample_weights, with_store
 from shelfscope.scaling.joins import look_up
+from shelfscope.scaling.shares import in_shares, tasks_for
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import STORE_PERIOD
 
@@ -30,15 +31,21 @@ def expanded_records(panel: Panel) -> DataFrame:
     return expand_measures(with_period_weight(measured_records(panel), panel))
 
 
-def store_item_prices(panel: Panel) -> DataFrame:
+def store_item_prices(panel: Panel, dealt: bool = True) -> DataFrame:
     """One positive ``price`` per listed period, known store and item, with the store's columns.
 
     The price is total ``value`` over total ``fact_sales`` of the item's ``records`` that sold
     something, whatever their code or pack size. Prices below half a cent are left out.
+
+    Most prices rest on a single record, so records are ``dealt`` to tasks of a fixed size and only then summed.
+    Turn that off to leave their layout to Spark.
     """
-    sold = derive_measures(panel.observations).where("fact_sales > 0 AND value > 0 AND item_id IS NOT NULL")
+    observations = panel.observations
+    tasks = tasks_for(observations) if dealt else None
+    sold = derive_measures(observations).where("fact_sales > 0 AND value > 0 AND item_id IS NOT NULL")
     totals = (
         in_listed_periods(sold, panel.periods)
+        .transform(in_shares, [*STORE_PERIOD, "item_id"], tasks)
         .groupBy(*STORE_PERIOD, "item_id")
         .agg(
             *named(

@@ -16,16 +16,17 @@ from shelfscope.functions.columns import all_present, computed_once, named
 from shelfscope.operators.benchmarks import highest_benchmarks, join_benchmarks
 from shelfscope.operators.calendar import in_neighbouring_period, with_period_number, with_run
 from shelfscope.operators.measures import derive_measures
+from shelfscope.scaling.shares import in_shares
 from shelfscope.vocabulary import IS_SCAN, IS_WEEKLY, SERIES, STORE_PERIOD
 
 _RUN_BOUNDS = {"first_period": "min(period_id)", "last_period": "max(period_id)"}
 
 
-def price_jumps(prices: DataFrame, periods: DataFrame) -> DataFrame:
+def price_jumps(prices: DataFrame, periods: DataFrame, tasks: int | None = None) -> DataFrame:
     """Prices that at least doubled or halved since the period before.
 
     ``reverted`` marks a spike: the next price is back within a tenth of the previous one. It is
-    null while the next period has no price.
+    null while the next period has no price. The series are followed by ``tasks`` tasks, if given.
     """
     neighbours = {
         "previous_price": in_neighbouring_period("price", SERIES, -1),
@@ -33,6 +34,7 @@ def price_jumps(prices: DataFrame, periods: DataFrame) -> DataFrame:
     }
     return (
         with_period_number(prices, periods)
+        .transform(in_shares, SERIES, tasks)
         .withColumns(neighbours)
         .where("price >= 2 * previous_price OR previous_price >= 2 * price")
         .selectExpr(

@@ -9,15 +9,20 @@ from shelfscope.functions.columns import computed_once, named
 from shelfscope.functions.money import QUANTITY, VALUE
 from shelfscope.scaling.joins import look_up
 from shelfscope.scaling.medians import histogram, with_median
+from shelfscope.scaling.shares import in_shares
 from shelfscope.vocabulary import ITEM_PERIOD, PERIOD, STORE_PERIOD
 
 
-def peer_price_outliers(prices: DataFrame, min_stores: int = 5, deviations: int = 5) -> DataFrame:
+def peer_price_outliers(
+    prices: DataFrame, min_stores: int = 5, deviations: int = 5, tasks: int | None = None
+) -> DataFrame:
     """Store prices that are far from the median of at least ``min_stores`` stores.
 
     Far means more than ``deviations`` median absolute deviations, and more than a fifth of the median.
+    The medians are found by ``tasks`` tasks, if given.
     """
-    centred = with_median(histogram(prices, ITEM_PERIOD, "price"), ITEM_PERIOD, "price", "median_price")
+    counted = in_shares(histogram(prices, ITEM_PERIOD, "price"), ITEM_PERIOD, tasks)
+    centred = with_median(counted, ITEM_PERIOD, "price", "median_price")
     gaps = centred.withColumn("gap", F.expr("abs(price - median_price)"))
     peers = (
         with_median(gaps, ITEM_PERIOD, "gap", "median_deviation")

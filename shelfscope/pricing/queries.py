@@ -10,6 +10,7 @@ from shelfscope.operators.calendar import newest_period_ids
 from shelfscope.operators.facts import measured_records, store_item_prices, with_period_weight
 from shelfscope.operators.measures import expand_measures
 from shelfscope.pricing import deviations, history, imputation, peers
+from shelfscope.scaling.shares import tasks_for
 from shelfscope.sources.panel import Panel, open_panel
 from shelfscope.vocabulary import IS_MONTHLY, MONTHLY, OBSERVATION
 
@@ -54,7 +55,8 @@ def review_queue(spark: SparkSession, data: str | Panel) -> DataFrame:
 
 def peer_price_outliers(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Stores whose price for an item is far from other stores' in the same period."""
-    return as_doubles(peers.peer_price_outliers(store_item_prices(open_panel(spark, data))))
+    panel = open_panel(spark, data)
+    return as_doubles(peers.peer_price_outliers(store_item_prices(panel), tasks=tasks_for(panel.observations)))
 
 
 def retailer_price_index(spark: SparkSession, data: str | Panel) -> DataFrame:
@@ -65,7 +67,7 @@ def retailer_price_index(spark: SparkSession, data: str | Panel) -> DataFrame:
 def price_jumps(spark: SparkSession, data: str | Panel) -> DataFrame:
     """Sudden price changes within a store, telling spikes from lasting changes."""
     panel = open_panel(spark, data)
-    return as_doubles(history.price_jumps(store_item_prices(panel), panel.periods))
+    return as_doubles(history.price_jumps(store_item_prices(panel), panel.periods, tasks_for(panel.observations)))
 
 
 def price_spells(spark: SparkSession, data: str | Panel) -> DataFrame:

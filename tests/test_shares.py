@@ -7,18 +7,19 @@ import re
 import pytest
 
 from shelfscope.analyses import ANALYSES
-from tests.builders import bag, market, membership, panel_of, rows_of, sample, scan
+from tests.builders import bag, market, membership, panel_of, rows_of, sample, scan, weeks
 from tests.plans import plan_of
 
 # Observations, and the tasks that they need. Panels of these sizes are only counted and planned.
 SIZES = [(90_000_000, 300), (180_000_001, 601)]
 
 
-def repeated_panel(spark, rows: int):
+def repeated_panel(spark, rows: int, periodicity: str = "weekly"):
     """A panel in which a store of weight 2 sent one record, worth 3, ``rows`` times."""
     panel = panel_of(
         spark,
-        observations=[scan(1, 3)],
+        observations=[scan(1, 3, periodicity=periodicity)],
+        periods=[{**week, "periodicity": periodicity} for week in weeks(202401)],
         markets=[market()],
         store_markets=[membership()],
         store_samples=[sample(weight=2)],
@@ -51,3 +52,29 @@ def test_versions_are_sorted_only_in_tasks_that_follow_the_rows(spark, rows, tas
     plan = plan_of(ANALYSES["double_counted_value"](spark, repeated_panel(spark, rows)))
     assert tasks_by(plan, "periodicity", "period_id", "store_id", "record_type", "code_group", "code") == [tasks]
     assert "Aggregate" not in plan.partition("Exchange rangepartitioning")[2]
+
+
+@pytest.mark.parametrize(("rows", "tasks"), SIZES)
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("store_item_prices", ["periodicity", "period_id", "store_id", "item_id"]),
+        ("peer_price_outliers", ["periodicity", "period_id", "item_id"]),
+        ("price_jumps", ["periodicity", "store_id", "item_id"]),
+    ],
+)
+def test_prices_are_summed_and_checked_in_tasks_that_follow_the_rows(spark, name, key, rows, tasks):
+    assert tasks in tasks_by(plan_of(ANALYSES[name](spark, repeated_panel(spark, rows))), *key)
+
+
+def test_measuring_the_checks_sums_prices_after_their_shuffle_and_deals_both_windows(spark, written_plans):
+    plan = plan_of(ANALYSES["price_check_accuracy"](spark, repeated_panel(spark, 1000)))
+    (prices,) = written_plans
+    assert "Aggregate" in prices and "Aggregate" not in prices.rpartition("Exchange hashpartitioning(periodicity")[2]
+    assert plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_the_prices_behind_store_segments_are_not_dealt_anew(spark, written_plans):
+    ANALYSES["store_segments"](spark, repeated_panel(spark, 1000, periodicity="monthly"))
+    (profiles,) = written_plans
+    assert "Aggregate" in profiles and "REPARTITION_BY_NUM" not in profiles
