@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sqlite3
+from contextlib import closing
 from dataclasses import replace
 
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pytest
 from shelfscope import Panel, ReportScope, database_sources
 from shelfscope.plans.database_extract import extract_from_databases
 from shelfscope.sources.extract import Extract, Items
+from shelfscope.sources.key_ranges import KeyRanges
 from shelfscope.sources.schemas import CATALOGUE_SCHEMAS
 from tests import builders as build
 from tests.builders import arrow_table, bag, day, rows_of, scan
@@ -70,3 +73,24 @@ def test_an_attribute_value_that_distant_items_share_is_fetched_once(spark):
     values = database.table("attribute_values").linked_to("item_attributes", "value_id", "item_id")
     fetched = values.read(spark, CATALOGUE_SCHEMAS["attribute_values"], Extract(items=Items(SELECTED)))
     assert rows_of(fetched, "value_id") == bag(*zip([*SELECTED, shared]))
+
+
+def test_benchmarks_of_the_selected_items_are_fetched_once_in_every_spelling(spark):
+    def spelled(items) -> list[str]:
+        return [form.format(item) for item in items for form in ("{}", " {:+07} ")]
+
+    benchmarks = [build.benchmark(1, key) for key in [*spelled(ITEMS), "x", None]]
+    database = database_of(spark, price_benchmarks=arrow_table("price_benchmarks", benchmarks))
+    fetched = Panel(spark, **database_sources(database)).for_items(SELECTED).price_benchmarks
+    assert rows_of(fetched, "item_key") == bag(*zip(spelled(SELECTED)))
+    assert fetched.rdd.getNumPartitions() == 5
+
+
+def test_a_key_is_compared_with_few_of_a_thousand_bounds():
+    condition = KeyRanges.of_spans((item, item) for item in SELECTED).condition("noted(:item)")
+    compared = []
+    with closing(sqlite3.connect(":memory:")) as connection:
+        connection.create_function("noted", 1, lambda item: compared.append(item) or item)
+        found = [item for item in ITEMS if connection.execute(f"SELECT 1 WHERE {condition}", {"item": item}).fetchall()]
+    assert found == SELECTED
+    assert max(bag(*zip(compared)).values()) <= 22
