release_period_totals: correct records once, not for every fill step

Symptom: A release read its whole table of merged records eleven times and joined the corrections five times.
Evidence: On 0.1 GB (5.6 million observations) it read 85.7 million rows in 32 scans and 50 stages; each step of the price fill worked out the corrected records again.
Fix: Set audits and records with a correction apart, correct them once and store them for the fill; all other records pass straight from the merged table, which is now read twice.
Effect: at 1 GB of input CPU 2026 -> 1809 s, shuffle 6.42 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 7.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 248 -> 248 MB; at 6 GB of input CPU 10387 -> 9012 s, shuffle 50.61 -> 50.66 GB, spill 1.00 -> 1.00 GB, read 74.55 -> 43.94 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2094 -> 2018 s, shuffle 6.30 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 11.93 -> 7.04 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 248 -> 248 MB.

@@ -17,7 +17,7 @@ from shelfscope.operators.calendar import in_listed_periods
 from shelfscope.operators.facts import with_period_weight
 from shelfscope.operators.measures import MEASURE_FORMULAS
 from shelfscope.operators.stores import with_store
-from shelfscope.operators.versions import HAS_RECORD_KEY, RECORD_KEY
+from shelfscope.operators.versions import HAS_RECORD_KEY, MARKED, RECORD_KEY
 from shelfscope.pricing.imputation import impute_audit_prices
 from shelfscope.reviews.corrections import (
     correctable_records,
@@ -25,35 +25,49 @@ from shelfscope.reviews.corrections import (
     judge_corrections,
     unapplied_corrections,
 )
-from shelfscope.scaling.joins import left_join_where
 from shelfscope.session import map_concurrently
 from shelfscope.sinks.editions import Editions
 from shelfscope.sources.panel import Panel
 from shelfscope.vocabulary import IS_AUDIT, IS_SCAN_OR_AUDIT, PERIOD, STORE_PERIOD
-from shelfscope.workspace import materialize, release
+from shelfscope.workspace import materialize, release, supersede
 
 _VALUE = MEASURE_FORMULAS["value"]
 _AMOUNTS = ["delivered_value", "merged_value", "corrected_value", "released_value", "released_sales"]
+_MAY_CHANGE = f"{MARKED} OR ({IS_AUDIT} AND slot3 IS NULL)"
 
 
-def released_records(merged: DataFrame, judged: DataFrame) -> DataFrame:
+def corrected_state(records: DataFrame, judged: DataFrame) -> DataFrame:
+    """``records`` after the applied corrections. Those that ``may_change`` had a correction or a missing price."""
+    before = records.select("*", *named(may_change=_MAY_CHANGE, merged_value=_VALUE))
+    return corrected_records(before, judged, mark="corrected").withColumn("corrected_value", F.expr(_VALUE))
+
+
+def released_records(merged: DataFrame, corrected: DataFrame) -> DataFrame:
     """Current records after the applied corrections, with missing audit prices filled from that corrected state.
 
-    ``corrected`` and ``filled_from`` (null if not filled) mark what was changed. ``merged_value`` and
+    That is the :func:`corrected_state` of the marked records and of all audits. It is read several times, so it
+    should be stored; ``merged`` is read once, for the records that stay as they are.
+
+    The columns ``corrected`` and ``filled_from`` (null if not filled) mark what was changed. ``merged_value`` and
     ``corrected_value`` are a record's value before each of the two steps.
     """
-    corrected = corrected_records(merged.withColumn("merged_value", F.expr(_VALUE)), judged, mark="corrected")
     fills = (
         impute_audit_prices(corrected, RECORD_KEY)
         .where("price IS NOT NULL")
         .selectExpr(*RECORD_KEY, "CAST(price AS DECIMAL(18, 4)) AS filled_price", "filled_from")
     )
-    return (
-        corrected.withColumn("corrected_value", F.expr(_VALUE))
-        .transform(left_join_where, f"{IS_AUDIT} AND slot3 IS NULL", fills, RECORD_KEY)
+    changed = (
+        corrected.where("may_change")
+        .join(fills, RECORD_KEY, "left")
         .withColumn("slot3", F.coalesce("slot3", "filled_price"))
-        .drop("filled_price")
+        .drop("may_change", "filled_price")
+    )
+    unchanged = (
+        merged.where(f"NOT ({_MAY_CHANGE})")
+        .select("*", *named(merged_value=_VALUE, corrected="false", corrected_value=_VALUE))
+        .drop(MARKED)
     )
+    return changed.unionByName(unchanged, allowMissingColumns=True)
 
 
 def release_totals(panel: Panel, delivered: DataFrame, released: DataFrame) -> DataFrame:
@@ -85,13 +99,16 @@ def publish_release(panel: Panel, destination: str) -> DataFrame:
     delivered, reviews = panel.observations.where(IS_SCAN_OR_AUDIT), panel.report_reviews
     with Editions(panel.spark, destination, keep=True).new() as folder:
         merged = correctable_records(delivered, reviews)
-        judged = materialize(judge_corrections(merged, reviews))
+        # Correcting and filling read their records several times, and need no scan record that is not marked.
+        involved = materialize(merged.where(f"{MARKED} OR {IS_AUDIT}"))
+        judged = materialize(judge_corrections(involved, reviews))
+        corrected = supersede(involved, corrected_state(involved, judged))
         tables = {
-            "records": released_records(merged, judged),
+            "records": released_records(merged, corrected),
             "incomplete_keys": delivered.where(f"NOT ({HAS_RECORD_KEY})"),
             "unapplied_corrections": unapplied_corrections(judged, reviews),
         }
         writes = [partial(materialize, rows, f"{folder}/{name}") for name, rows in tables.items()]
         released, *_ = map_concurrently(panel.spark, operator.call, writes)
-        release(merged, judged)
+        release(merged, judged, corrected)
         return materialize(release_totals(panel, delivered, released), f"{folder}/totals")

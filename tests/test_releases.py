@@ -9,6 +9,7 @@ from threading import Barrier
 import pytest
 
 from shelfscope import ReportFolder, ReportScope, run_item_report
+from shelfscope.operators.versions import MARKED, RECORD_KEY, VERSION
 from shelfscope.plans import releases
 from shelfscope.plans.releases import publish_release
 from shelfscope.sinks.editions import Editions
@@ -112,3 +113,46 @@ def test_records_that_are_neither_corrected_nor_filled_are_not_shuffled_again(la
     publish_release(panel, str(tmp_path))
     (records,) = (plan for plan in written_plans if "filled_from" in plan)
     assert len(unshuffled_scans(records)) == 1
+
+
+def test_corrections_are_joined_once_and_all_merged_records_are_read_once_to_release_them(
+    large, tmp_path, written_plans
+):
+    publish_release(panel_with(large), str(tmp_path))
+    (records,) = (plan for plan in written_plans if "filled_from" in plan)
+    assert sum("FileScan" in step and MARKED in step for step in records.splitlines()) == 1
+    assert sum("FileScan" in step and "changes#" in step for plan in written_plans for step in plan.splitlines()) == 1
+
+
+def test_each_record_is_released_once_whether_or_not_its_correction_and_fill_succeed(spark, tmp_path):
+    observations = [
+        audit(price=4, code="priced"),
+        audit(price=None, code="refused"),
+        audit(price=None, code="corrected"),
+        audit(price=None, item_id=None, code="no item"),
+        audit(price=None, store_id=None, code="no store"),
+        scan(1, 5, code="outdated"),
+        scan(None, None, item_id=None, code="empty"),
+    ]
+    reviews = [
+        review(1, 0, corrected_price=-1, record_type=AUDIT, code="refused"),
+        review(2, 0, corrected_price=8, record_type=AUDIT, code="corrected"),
+        review(3, 9, corrected_price=2, code="outdated"),
+        review(4, 9, corrected_price=2, code=None),
+    ]
+    publish_release(panel_of(spark, observations=observations * 2, report_reviews=reviews), str(tmp_path))
+    records = spark.read.parquet(f"{Editions(spark, str(tmp_path)).current().path}/records")
+    marks = ["merged_value", "corrected", "corrected_value", "filled_from"]
+    assert records.columns == [*RECORD_KEY, *VERSION, *marks]
+    assert rows_of(records, "code", "slot3", *marks) == bag(
+        ("priced", 4, 4, False, 4, None),
+        ("refused", 6, None, False, None, "peers"),
+        ("corrected", 8, None, True, 8, None),
+        ("no item", None, None, False, None, None),
+        ("outdated", None, 5, False, 5, None),
+        ("empty", None, None, False, None, None),
+    )
+
+
+def test_an_empty_panel_gives_an_empty_release(spark, tmp_path):
+    assert publish_release(panel_of(spark), str(tmp_path)).count() == 0
