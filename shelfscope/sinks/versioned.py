@@ -86,6 +86,10 @@ class VersionedTable:
         wanted = self._locations.keys() if partitions is None else self._locations.keys() & map(str, partitions)
         return self._read_folders(folder for partition in sorted(wanted) for folder in self._locations[partition])
 
+    def read_last_layers(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows that the latest write to each of these partitions has put there."""
+        return self._read_folders(self._locations[partition][-1] for partition in sorted(map(str, partitions)))
+
     def write(self, rows: DataFrame, clear: Iterable[Partition] = (), notes: Mapping[str, Any] | None = None) -> None:
         """Commit a version in which ``rows`` replace the partitions that they fall in.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +14,7 @@ from shelfscope.operators.versions import current_versions
 from shelfscope.plans.redeliveries import BY_PERIOD
 from shelfscope.scaling.joins import look_up
 from shelfscope.sinks.upserts import CROWDED, UpsertTable
+from shelfscope.sinks.versioned import Partition, VersionedTable
 from shelfscope.streaming.job import StreamingJob
 from shelfscope.vocabulary import IS_SCAN_OR_AUDIT, STORE_PERIOD
 
@@ -35,9 +38,7 @@ class PeriodTotals(StreamingJob):
         path = f"{self.destination}/records"
         records = UpsertTable(self.panel.spark, path, BY_PERIOD, current_versions, clustered=True)
         added = records.upsert(batch.where(IS_SCAN_OR_AUDIT))
-        touched = added.rows.select(*STORE_PERIOD).distinct()
-        versions = look_up(records.stored.read(added.partitions), touched, STORE_PERIOD, "left_semi")
-        current = current_versions(versions, by_range=False)
+        current = _touched_records(records.stored, added.partitions)
         restated = derive_measures(current).groupBy(*STORE_PERIOD).agg(*named(**_TOTALS))
         totals = self._totals()
         totals.upsert(restated.withColumn("revision", F.lit(records.stored.version)))
@@ -51,6 +52,21 @@ class PeriodTotals(StreamingJob):
         return UpsertTable(self.panel.spark, self.table_path, BY_PERIOD, _newest_revisions)
 
 
+def _touched_records(stored: VersionedTable, partitions: Sequence[Partition]) -> DataFrame:
+    """The current records of the stores and periods in the batch that was just added to ``partitions``.
+
+    A batch is merged as it is stored, so only partitions that also hold earlier batches are merged again.
+    """
+    layers = stored.layers()
+    revised = {partition for partition in partitions if layers[partition] > 1}
+    new = stored.read(set(partitions) - revised)
+    if not revised:
+        return new
+    touched = stored.read_last_layers(revised).select(*STORE_PERIOD).distinct()
+    versions = look_up(stored.read(revised), touched, STORE_PERIOD, "left_semi")
+    return new.unionByName(current_versions(versions, by_range=False))
+
+
 def _newest_revisions(totals: DataFrame) -> DataFrame:
     newest = totals.groupBy(*STORE_PERIOD).agg(F.max(F.struct("revision", *_TOTALS)).alias("newest"))
     return newest.select(*STORE_PERIOD, "newest.*")

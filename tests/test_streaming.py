@@ -184,3 +184,31 @@ def test_a_started_job_takes_one_file_per_batch_until_stopped(spark, tmp_path):
 def test_period_totals_shuffle_a_batch_once_to_store_its_records(panel, tmp_path, written_plans):
     PeriodTotals(panel, str(tmp_path)).apply(panel.observations)
     assert written_plans[0].count("Exchange") == 1
+
+
+def test_period_totals_read_a_new_period_back_once_and_merge_only_earlier_ones_again(large, tmp_path, written_plans):
+    large.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    job = PeriodTotals(panel_of(large), str(tmp_path))
+    job.apply(table(large, "observations", [scan()]))
+    assert written_plans[-1].count("FileScan") == 1 and "Join" not in written_plans[-1]
+    job.apply(table(large, "observations", [scan(loaded_at=day(30)), scan(period_id=202402)]))
+    assert written_plans[-1].count("part=w2402") == 1
+
+
+def test_period_totals_of_new_and_revised_periods_ignore_repeats_and_incomplete_keys(spark, tmp_path):
+    job = PeriodTotals(panel_of(spark), str(tmp_path))
+    incomplete = [scan(code=None), scan(store_id=None), scan(period_id=None), scan(record_type=None)]
+    first = [scan(2, 20), scan(1, 5, code="002"), scan(3, 7, store_id="S2"), *incomplete]
+    second = [
+        scan(1, 9, loaded_at=day(30)),
+        scan(8, 8, code="002", loaded_at=day(1)),
+        scan(4, 4, period_id=202402),
+        scan(None, None, period_id=202402, item_id=None, loaded_at=day(30)),
+        scan(6, 6, period_id=212401),
+        *incomplete,
+    ]
+    for batch in (incomplete, first * 2, second * 2, []):
+        job.apply(table(spark, "observations", batch))
+    assert rows_of(job.read().drop("periodicity")) == bag(
+        (202401, "S1", 2, 2, 14), (202401, "S2", 1, 3, 7), (202402, "S1", 1, 0, 0), (212401, "S1", 1, 6, 6)
+    )
