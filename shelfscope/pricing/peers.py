@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import computed_once, named
@@ -19,22 +19,24 @@ def peer_price_outliers(
     """Store prices that are far from the median of at least ``min_stores`` stores.
 
     Far means more than ``deviations`` median absolute deviations, and more than a fifth of the median.
-    The medians are found by ``tasks`` tasks, if given.
+
+    The medians are found by ``tasks`` tasks, if given. An item has one price per store and period, and counting
+    equal ones before they are dealt would take a second shuffle, so they are counted in those tasks too.
     """
-    counted = in_shares(histogram(prices, ITEM_PERIOD, "price"), ITEM_PERIOD, tasks)
-    centred = with_median(counted, ITEM_PERIOD, "price", "median_price")
-    gaps = centred.withColumn("gap", F.expr("abs(price - median_price)"))
-    peers = (
-        with_median(gaps, ITEM_PERIOD, "gap", "median_deviation")
-        .groupBy(*ITEM_PERIOD, "median_price", "median_deviation")
-        .agg(*named(store_count="sum(frequency)", widest_gap="max(gap)"))
-        .withColumn("allowed_gap", F.expr(f"greatest({deviations} * median_deviation, 0.2 * median_price)"))
-        .where(f"store_count >= {min_stores} AND widest_gap > allowed_gap")
+    counted = histogram(in_shares(prices, ITEM_PERIOD, tasks), ITEM_PERIOD, "price")
+    peers = Window.partitionBy(*ITEM_PERIOD)
+    gaps = (
+        with_median(counted, ITEM_PERIOD, "price", "median_price")
+        .withColumn("gap", F.expr("abs(price - median_price)"))
+        .withColumns({"store_count": F.sum("frequency").over(peers), "widest_gap": F.max("gap").over(peers)})
+        .where(f"store_count >= {min_stores} AND widest_gap > 0.2 * median_price")
+    )
+    far = with_median(gaps, ITEM_PERIOD, "gap", "median_deviation").where(
+        f"gap > greatest({deviations} * median_deviation, 0.2 * median_price)"
     )
     return (
         computed_once(prices, "price")
-        .transform(look_up, peers, ITEM_PERIOD)
-        .where("abs(price - median_price) > allowed_gap")
+        .transform(look_up, far, [*ITEM_PERIOD, "price"])
         .select(*STORE_PERIOD, "item_id", "price", "median_price", "median_deviation", "store_count")
     )
 

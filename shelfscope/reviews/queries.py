@@ -38,7 +38,8 @@ def price_check_accuracy(spark: SparkSession, data: str | Panel) -> DataFrame:
     tasks = tasks_for(prices)
     findings = {
         "benchmark_deviations": deviations.benchmark_deviations(measured_records(panel), panel.price_benchmarks),
-        "peer_price_outliers": peers.peer_price_outliers(prices, tasks=tasks),
+        # These tasks both count and sort their prices, so each gets half as many.
+        "peer_price_outliers": peers.peer_price_outliers(prices, tasks=2 * tasks),
         "price_jumps": history.price_jumps(prices, panel.periods, tasks),
     }
     return accuracy.check_accuracy(findings, panel.report_reviews, panel.products)

@@ -2,8 +2,20 @@
 
 from __future__ import annotations
 
-from shelfscope.pricing import queries
+from decimal import Decimal
+
+import pytest
+
+from shelfscope.pricing import peers, queries
 from tests.builders import audit, bag, benchmark, panel_of, rows_of, scan, store, weeks
+from tests.plans import plan_of
+
+
+def price_table(spark, rows):
+    """Weekly prices, given as period, store, item and price."""
+    typed = [("weekly", *place, None if price is None else Decimal(price)) for *place, price in rows]
+    columns = "periodicity string, period_id int, store_id string, item_id bigint, price decimal(26, 2)"
+    return spark.createDataFrame(typed, columns)
 
 
 def weekly_series(spark, prices, **columns):
@@ -82,6 +94,24 @@ def test_a_peer_outlier_is_beyond_both_limits_and_needs_five_stores(spark):
     assert rows_of(outliers, "price", "median_price", "median_deviation") == bag((12.01, 10, 0), (8.01, 3, 1))
 
 
+def test_prices_are_shuffled_once_to_find_their_medians(large):
+    plan = plan_of(peers.peer_price_outliers(price_table(large, [(1, "S1", 1, 2)]), tasks=3))
+    counting = plan[plan.index("Aggregate") :]
+    assert counting.count("Exchange") == 1 and "REPARTITION_BY_NUM" in counting
+
+
+@pytest.mark.parametrize("tasks", [None, 3])
+def test_peer_outliers_keep_repeated_rows_and_skip_null_keys_and_prices(spark, tasks):
+    prices = [*((str(number), 10) for number in range(7)), ("twice", 50), ("twice", 50), (None, 50), ("blank", None)]
+    places = [(1, 1), (None, 1), (1, None)]
+    rows = [(period_id, store_id, item_id, price) for period_id, item_id in places for store_id, price in prices]
+    outliers = peers.peer_price_outliers(price_table(spark, rows), tasks=tasks)
+    assert rows_of(outliers.drop("periodicity")) == bag(
+        *((1, store_id, 1, 50, 10, 0, 11) for store_id in ("twice", "twice", None))
+    )
+    assert peers.peer_price_outliers(price_table(spark, []), tasks=tasks).count() == 0
+
+
 def test_a_retailer_is_compared_on_shared_items_only(spark):
     panel = panel_of(
         spark,
